@@ -6,14 +6,16 @@ lookup per feature. It is exact and uses no Python.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimlens.detectors.training import POINT, Settings, TrainingSet
-from claimlens.operators.joins import join_lookup, store_if_large
+from claimlens.operators.joins import fits_broadcast, join_lookup, store_if_large
 from claimlens.scratch import materialize
+from claimlens.session import concurrently
 
 # A feature whose skewness is smaller than this has no side to prefer, and both tails count.
 SYMMETRY_TOLERANCE = 1e-12
@@ -53,51 +55,63 @@ class Ecod:
         return replace(self, counts=materialize(_with_count_below(merged)))
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the sum of the features' terms. The model must cover the rows' values."""
-        terms = [self._term(feature) for feature in range(len(self.varies))]
-        return self._with_tails(rows).select(*rows.columns, sum(terms).alias(output))
+        """Replace the point with the sum of its terms. The model must cover the rows' values."""
+        total = " + ".join(f"_term{feature}" for feature in range(len(self.varies)))
+        carried = rows.drop(POINT).columns
+        return self._look_up(rows, ["term"]).select(*carried, F.expr(total).alias(output))
 
     def explain(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add the feature with the largest term, the first on ties, with its tail and term."""
+        """Replace the point with its feature of largest term, the first on ties, and that term."""
         candidates = (
             F.struct(
-                self._term(feature).alias("top_term"),
+                F.col(f"_term{feature}").alias("top_term"),
                 F.lit(-feature).alias("precedence"),
                 F.lit(name).alias("top_feature"),
-                F.expr(f"if(_low{feature} > _high{feature}, 'low', 'high')").alias("tail"),
+                F.col(f"_tail{feature}").alias("tail"),
             )
             for feature, name in enumerate(names)
         )
         return (
-            self._with_tails(rows)
+            self._look_up(rows, ["term", "tail"])
             .withColumn("_top", F.array_max(F.array(*candidates)))
-            .select(*rows.columns, "_top.top_feature", "_top.tail", "_top.top_term")
+            .select(*rows.drop(POINT).columns, "_top.top_feature", "_top.tail", "_top.top_term")
         )
 
-    def _with_tails(self, rows: DataFrame) -> DataFrame:
-        """Add, per feature, minus the log of the share of rows at most and at least the value."""
+    def _terms(self) -> DataFrame:
+        """Each value's rarer ``tail``, and minus the log of that tail's share as its ``term``."""
 
         def surprise(count: Column) -> Column:
             return 0.0 - F.log(F.greatest(count, F.lit(1)) / self.size)
 
-        below, equal = F.col("below"), F.col("equal")
-        tails = self.counts.select(
-            "feature", "value", "equal", surprise(below + equal), surprise(self.size - below)
+        def among(features: np.ndarray) -> Column:
+            return F.col("feature").isin(np.flatnonzero(features).tolist())
+
+        below = F.col("below")
+        low, high = surprise(below + F.col("equal")), surprise(self.size - below)
+        term = (
+            F.when(among(~self.varies), 0.0)
+            .when(among(self.symmetric), low + high)
+            .otherwise(F.greatest(low, high))
         )
-        features = range(len(self.varies))
-        rows = rows.selectExpr("*", *(f"{POINT}[{i}] AS _value{i}" for i in features))
-        for i in features:
-            lookup = tails.where(f"feature = {i}").drop("feature")
-            named = lookup.toDF(f"_value{i}", "equal", f"_low{i}", f"_high{i}")
-            rows = join_lookup(rows, named, [f"_value{i}"], weight="equal")
+        tail = F.when(low > high, "low").otherwise("high")
+        return self.counts.withColumns({"term": term, "tail": tail})
+
+    def _look_up(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        """Add the ``wanted`` columns of ``_terms`` once per feature, with its number as suffix."""
+        terms, features = self._terms(), range(len(self.varies))
+
+        def lookup(i: int) -> DataFrame:
+            columns = (f"{name} AS _{name}{i}" for name in ("value", *wanted))
+            return store_if_large(terms.where(f"feature = {i}").selectExpr("equal", *columns))
+
+        lookups = concurrently(rows.sparkSession, *(partial(lookup, i) for i in features))
+        rows = rows.selectExpr("*", *(f"{POINT}[{i}] AS _value{i}" for i in features)).drop(POINT)
+        # Lookups that need a shuffle come first, while the rows are still narrow.
+        for i in sorted(features, key=lambda i: fits_broadcast(lookups[i])):
+            key = f"_value{i}"
+            rows = join_lookup(rows, lookups[i], [key], weight="equal").drop(key)
         return rows
 
-    def _term(self, feature: int) -> Column:
-        low, high = F.col(f"_low{feature}"), F.col(f"_high{feature}")
-        if not self.varies[feature]:
-            return F.when(low.isNotNull(), 0.0)
-        return low + high if self.symmetric[feature] else F.greatest(low, high)
-
 
 def _values(rows: DataFrame) -> DataFrame:
     return rows.select(F.posexplode(POINT).alias("feature", "value"))

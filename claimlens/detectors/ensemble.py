@@ -73,9 +73,9 @@ def fit_ensemble(
     detectors: Sequence[str] = S.DETECTORS,
 ) -> tuple[Ensemble, DataFrame]:
     """Fit ``detectors``; return them, and ``features`` with a score and a flag from each."""
-    rows = materialize(with_point(features, settings))
-    models = _fit_models(TrainingSet(rows), settings, detectors)
-    scored = materialize(_with_raw_scores(rows, models, detectors).drop(POINT))
+    training = TrainingSet(features, settings)
+    models = _fit_models(training, settings, detectors)
+    scored = materialize(_with_raw_scores(training.table, models, detectors).drop(POINT))
     thresholds = _find_thresholds(scored, settings, detectors)
     return Ensemble(settings, models, thresholds), _with_flags(scored, thresholds)
 

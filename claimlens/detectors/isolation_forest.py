@@ -1,12 +1,14 @@
 """Isolation forest (Liu, Ting and Zhou, 2008): odd claims are cut off by few random splits.
 
 Each tree is grown in a task from its own small sample. Scoring is the part that grows with the
-table; it walks a batch of claims through all trees one level at a time.
+table, so it walks no trees: a leaf is a box, one table per feature tells which boxes admit a
+value, and intersecting those bit sets leaves exactly one leaf of every tree.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,31 +17,65 @@ from claimlens.detectors.training import Settings, TrainingSet, per_point
 
 TREE_ROWS = 256
 
-# Trees are walked in groups whose nodes fit the processor's cache.
-TREES_PER_GROUP = 20
+# Bit tables grow with the square of the trees that they cover; these stay near a megabyte.
+TREES_PER_INDEX = 50
+WORD_BITS = 64
 
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Full binary trees in heap order: node ``i`` has the children ``2i`` and ``2i + 1``.
+    """The leaves of all trees. A leaf holds the points above ``lower`` and up to ``upper``.
 
-    An inner node's ``value`` is its split, infinite where growth stopped early. A leaf's
-    ``value`` is its path length as a multiple of the expected one.
+    Its ``path`` is the number of splits that isolate its rows, relative to the usual number.
     """
 
-    feature: np.ndarray
-    value: np.ndarray
+    tree: np.ndarray
+    lower: np.ndarray
+    upper: np.ndarray
+    path: np.ndarray
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: Settings) -> "IsolationForest":
         """Grow ``settings.trees`` trees on the logged, unscaled features."""
         trees = training.fit_on_samples(_grow_tree, settings.trees, TREE_ROWS, settings.seed)
-        feature, value = np.stack(trees, axis=1)
-        return cls(feature.astype(np.int8), value)
+        leaves = np.concatenate(trees)
+        tree = np.repeat(np.arange(len(trees)), [len(tree) for tree in trees])
+        return cls(tree, *np.hsplit(leaves[:, :-1], 2), leaves[:, -1])
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add a score between 0 and 1; about 0.5 is ordinary."""
-        return rows.withColumn(output, per_point(partial(_score, self.feature, self.value)))
+        """Add a score between 0 and 1; up to about 0.5 is ordinary."""
+        group = self.tree // TREES_PER_INDEX
+        indexes = [self._index(group == number) for number in np.unique(group)]
+        return rows.withColumn(output, per_point(partial(_score, indexes, self.tree[-1] + 1)))
+
+    def _index(self, chosen: np.ndarray) -> "_LeafIndex":
+        # Every tree starts in a word of its own, so that a point sets at most one bit per word.
+        _, first_leaf, n_leaves = np.unique(self.tree[chosen], return_index=True, return_counts=True)
+        n_words = -(-n_leaves // WORD_BITS)
+        first_bit = (n_words.cumsum() - n_words) * WORD_BITS
+        bit = np.arange(n_leaves.sum()) + np.repeat(first_bit - first_leaf, n_leaves)
+        lower, upper = np.full((2, self.lower.shape[1], n_words.sum() * WORD_BITS), np.inf)
+        lower[:, bit], upper[:, bit] = self.lower[chosen].T, self.upper[chosen].T
+
+        splits = [np.unique(bounds) for bounds in upper]
+        admitted = [
+            np.packbits((low < cut[:, None]) & (cut[:, None] <= high), 1, "little").view("<u8")
+            for cut, low, high in zip(splits, lower, upper)
+        ]
+        paths = np.zeros((n_words.sum(), WORD_BITS + 1))
+        paths[np.divmod(bit, WORD_BITS)] = self.path[chosen]
+        return _LeafIndex(splits, admitted, paths)
+
+
+class _LeafIndex(NamedTuple):
+    """Per feature, its sorted ``splits`` and the leaves ``admitted`` up to each of them.
+
+    ``paths`` is by word and bit, with a last column of zeros for words that have no bit set.
+    """
+
+    splits: list[np.ndarray]
+    admitted: list[np.ndarray]
+    paths: np.ndarray
 
 
 def expected_path(size: int) -> float:
@@ -50,37 +86,34 @@ def expected_path(size: int) -> float:
 
 
 def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    height = math.ceil(math.log2(len(sample)))
-    feature, value = np.zeros(2 << height), np.full(2 << height, np.inf)
-    usual_path = expected_path(len(sample))
-    open_nodes = [(1, 0, sample)]
+    """One row per leaf: its lower corner, upper corner and relative path length."""
+    height, usual_path = math.ceil(math.log2(len(sample))), expected_path(len(sample))
+    unbounded = np.full(sample.shape[1], np.inf)
+    leaves, open_nodes = [], [(sample, 0, -unbounded, unbounded)]
     while open_nodes:
-        node, depth, members = open_nodes.pop()
+        members, depth, lower, upper = open_nodes.pop()
         can_split = depth < height and len(members) > 1
         varying = np.flatnonzero((members != members[0]).any(axis=0)) if can_split else []
         if len(varying) == 0:
             path = depth + expected_path(len(members))
-            value[node << (height - depth)] = path / usual_path if usual_path else 1.0
+            leaves.append([*lower, *upper, path / usual_path if usual_path else 1.0])
             continue
-        feature[node] = chosen = varying[random.integers(len(varying))]
-        column = members[:, chosen]
-        value[node] = random.uniform(column.min(), column.max())
-        above = column > value[node]
-        open_nodes.append((2 * node, depth + 1, members[~above]))
-        open_nodes.append((2 * node + 1, depth + 1, members[above]))
-    return np.stack([feature, value])
-
-
-def _score(feature: np.ndarray, value: np.ndarray, points: np.ndarray) -> np.ndarray:
-    trees, nodes = value.shape
-    cells, row_start = points.ravel(), np.arange(len(points)) * points.shape[1]
-    paths = np.zeros(len(points))
-    for first in range(0, trees, TREES_PER_GROUP):
-        tree_start = np.arange(first, min(first + TREES_PER_GROUP, trees))[:, None] * nodes
-        at = np.repeat(tree_start + 1, len(points), axis=1)
-        for _ in range(nodes.bit_length() - 2):
-            above = cells.take(row_start + feature.take(at)) > value.take(at)
-            at += at - tree_start + above
-        for path in value.take(at):
-            paths += path
-    return np.exp2(-paths / trees)
+        feature = varying[random.integers(len(varying))]
+        values = members[:, feature]
+        left_upper, right_lower = upper.copy(), lower.copy()
+        left_upper[feature] = right_lower[feature] = random.uniform(values.min(), values.max())
+        above = values > right_lower[feature]
+        open_nodes.append((members[~above], depth + 1, lower, left_upper))
+        open_nodes.append((members[above], depth + 1, right_lower, upper))
+    return np.array(leaves)
+
+
+def _score(indexes: list[_LeafIndex], n_trees: int, points: np.ndarray) -> np.ndarray:
+    total = np.zeros(len(points))
+    for splits, admitted, paths in indexes:
+        words = np.full((len(points), len(paths)), ~np.uint64(0))
+        for cuts, leaves, values in zip(splits, admitted, points.T):
+            words &= leaves.take(cuts.searchsorted(values), axis=0)
+        bit = np.bitwise_count(words - np.uint64(1))
+        total += paths.take(bit + np.arange(len(paths)) * paths.shape[1]).sum(axis=1)
+    return np.exp2(-total / n_trees)

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 
 from claimlens.detectors.training import Settings, TrainingSet, per_point, scaled
 
-SAMPLE_ROWS = 4096
+SAMPLE_ROWS = 16_384
+LANDMARK_CANDIDATES = 4096
 LANDMARKS = 256
 MAX_STEPS = 50
 
 # Fitting ends when the duality gap is below this share of the objective.
-TOLERANCE = 1e-3
+TOLERANCE = 2e-4
 SAMPLE_TOLERANCE = 1e-6
 
 # A scan sorts claims into this many strata near the margin, instead of sorting them in full.
@@ -47,19 +48,19 @@ class OneClassSvm:
         (sample,) = training.fit_on_samples(
             lambda rows, _: scaled(rows, scaling), 1, SAMPLE_ROWS, settings.seed
         )
-        chosen, embedded = _choose_landmarks(sample, np.random.default_rng(settings.seed))
-        landmarks = sample[chosen]
-        embedding = np.linalg.inv(embedded[chosen]).T
+        random = np.random.default_rng(settings.seed)
+        landmarks, embedding = _choose_landmarks(sample[:LANDMARK_CANDIDATES], random)
+        embedded = _kernel(sample, landmarks) @ embedding
 
         def lowest_in_sample(model: np.ndarray) -> np.ndarray:
-            ranked = embedded[np.argsort(embedded @ model, kind="stable")]
-            return _mean_of_first(ranked, np.ones(len(ranked)), nu)
+            rank = np.argsort(embedded @ model, kind="stable").argsort()
+            return _weights_of_first(np.ones(len(sample)), nu)[rank] @ embedded
 
         def lowest_in_table(model: np.ndarray) -> np.ndarray:
             edges = _strata_edges(embedded @ model, nu)
             tally = partial(_tally_strata, scaling, landmarks, embedding @ model, edges)
             totals = training.total(tally).reshape(len(edges) + 1, -1)
-            return _mean_of_first(totals[:, :-1], totals[:, -1], nu) @ embedding
+            return _weights_of_first(totals[:, -1], nu) @ totals[:, :-1] @ embedding
 
         start = _shortest_mean(lowest_in_sample, embedded.mean(axis=0), SAMPLE_TOLERANCE)
         model = _shortest_mean(lowest_in_table, lowest_in_table(start), TOLERANCE)
@@ -91,32 +92,34 @@ def _score(
 
 def _choose_landmarks(
     sample: np.ndarray, random: np.random.Generator
-) -> tuple[list[int], np.ndarray]:
-    """The landmarks' rows, and the sample's feature vectors in their terms.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The landmarks, and the matrix that turns a claim's kernels at them into its feature vector.
 
     Randomly pivoted Cholesky (Chen et al., 2022) draws each landmark where the earlier ones
-    explain the kernel least, so that sparse regions get some too.
+    explain the kernel least, so that sparse regions get some too. The matrix is built along the
+    way, because ``np.linalg.inv`` can deadlock in a process that has forked to start Spark.
     """
-    factor = np.zeros((LANDMARKS, len(sample)))
+    factor, embedding = np.zeros((LANDMARKS, len(sample))), np.eye(LANDMARKS)
     unexplained = np.ones(len(sample))
     chosen = []
-    while len(chosen) < LANDMARKS and unexplained.any():
+    while (k := len(chosen)) < LANDMARKS and unexplained.any():
         row = random.choice(len(sample), p=unexplained / unexplained.sum())
-        earlier = factor[: len(chosen)]
-        residual = _kernel(sample[[row]], sample)[0] - earlier[:, row] @ earlier
-        factor[len(chosen)] = residual / math.sqrt(residual[row])
-        unexplained -= factor[len(chosen)] ** 2
+        known, norm = factor[:k, row], math.sqrt(unexplained[row])
+        factor[k] = (_kernel(sample[[row]], sample)[0] - known @ factor[:k]) / norm
+        embedding[:, k] = (embedding[:, k] - embedding[:, :k] @ known) / norm
+        unexplained -= factor[k] ** 2
         unexplained[unexplained < 1e-7] = 0
         chosen.append(row)
-    return chosen, factor[: len(chosen)].T.copy()
+    return sample[chosen], embedding[:k, :k]
 
 
 def _strata_edges(sample_values: np.ndarray, nu: float) -> np.ndarray:
     """Edges that cover the table's ``nu`` quantile to five standard errors of the sample's."""
     reach = 5 * math.sqrt(nu * (1 - nu) / len(sample_values))
-    shares = np.clip(np.linspace(nu - reach, nu + reach, STRATA + 1), 0, 1)
-    # The small shift keeps an edge off the values of the claims that it was taken from.
-    return np.quantile(sample_values, shares) + 1e-9
+    shares = np.clip(np.linspace(nu - reach, nu + reach, STRATA // 2), 0, 1)
+    marks = np.quantile(sample_values, shares, method="nearest")
+    # An edge on either side gives a claim with many copies a stratum of its own.
+    return np.unique([marks - 1e-9, marks + 1e-9])
 
 
 def _tally_strata(
@@ -134,11 +137,11 @@ def _tally_strata(
     return np.column_stack([membership @ kernel, membership.sum(axis=1)])
 
 
-def _mean_of_first(sums: np.ndarray, sizes: np.ndarray, share: float) -> np.ndarray:
-    """The mean of the first ``share`` of rows in ordered groups; one group may count in part."""
+def _weights_of_first(sizes: np.ndarray, share: float) -> np.ndarray:
+    """Per ordered group, its rows' weight in the mean of the first ``share`` of all rows."""
     wanted = share * sizes.sum()
     taken = np.clip(wanted - (np.cumsum(sizes) - sizes), 0, sizes)
-    return (taken / np.maximum(sizes, 1)) @ sums / wanted
+    return taken / np.maximum(sizes, 1) / wanted
 
 
 def _shortest_mean(

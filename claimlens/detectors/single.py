@@ -9,7 +9,6 @@ from claimlens import schema as S
 from claimlens.detectors.ensemble import fit_ensemble
 from claimlens.detectors.kmeans import KMeans
 from claimlens.detectors.training import POINT, Settings, TrainingSet, with_point
-from claimlens.scratch import materialize
 
 
 def _with_nulls(rows: DataFrame, **types: str) -> DataFrame:
@@ -25,7 +24,7 @@ def isolation_forest(features: DataFrame, settings: Settings = Settings()) -> Da
 
 def kmeans_clusters(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The complete claims, with their ``cluster_id`` and ``distance`` to its centre."""
-    training = TrainingSet(materialize(with_point(features, settings)))
+    training = TrainingSet(features, settings)
     if not training.moments.size:
         return _with_nulls(training.rows, cluster_id="int", distance="double").drop(POINT)
     model = KMeans.fit(training, settings)

@@ -55,10 +55,16 @@ class Settings:
 def with_point(features: DataFrame, settings: Settings) -> DataFrame:
     """Add the detectors' input: the logged features as an array, or null if one is missing."""
     S.require_columns(features, settings.features, "the feature table")
-    inputs = (damped(F.col(c)) if c in settings.logged else F.col(c) for c in settings.features)
-    is_complete = F.expr(" AND ".join(f"abs(`{c}`) < double('inf')" for c in settings.features))
-    vector = F.array(*(rounded(value.cast("double")) for value in inputs))
-    return features.withColumn(POINT, F.when(is_complete, vector))
+    inputs = {
+        f"_input{i}": damped(F.col(name)) if name in settings.logged else F.col(name).cast("double")
+        for i, name in enumerate(settings.features)
+    }
+    point = F.when(_is_complete(settings), F.array(*(rounded(F.col(name)) for name in inputs)))
+    return features.withColumns(inputs).withColumn(POINT, point).drop(*inputs)
+
+
+def _is_complete(settings: Settings) -> Column:
+    return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in settings.features))
 
 
 def matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -93,11 +99,12 @@ def scaled(points: np.ndarray, scaling: np.ndarray) -> np.ndarray:
 
 
 class TrainingSet:
-    """The complete rows of a stored table that has the point column."""
+    """A feature table, stored and given points: ``table`` is all of it, ``rows`` the complete part."""
 
-    def __init__(self, rows: DataFrame):
-        self.spark = rows.sparkSession
-        self.rows = rows.where(F.isnotnull(POINT))
+    def __init__(self, features: DataFrame, settings: Settings):
+        self.spark = features.sparkSession
+        self.table = with_point(materialize(features), settings)
+        self.rows = self.table.where(_is_complete(settings))
         self._points: DataFrame | None = None
         self._points_lock = threading.Lock()
 

@@ -38,7 +38,9 @@ def select_claim_columns(raw: DataFrame) -> DataFrame:
 
 def reversed_claim_ids(raw: DataFrame) -> DataFrame:
     """The distinct ids of claims that have a negative amount on any row."""
-    negative = raw.where(F.isnotnull(S.CLAIM_ID) & _has_negative_amount())
+    # Stated on its own, the test for a minus sign reaches the scan, which can then skip row groups.
+    has_minus = reduce(or_, (F.col(amount).contains("-") for amount in S.AMOUNTS))
+    negative = raw.where(has_minus & F.isnotnull(S.CLAIM_ID) & _has_negative_amount())
     return negative.select(S.CLAIM_ID).distinct()
 
 

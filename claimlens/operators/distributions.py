@@ -7,17 +7,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
+from claimlens.session import local_frame
 
 HISTOGRAM_BINS = 25
 DENSITY_POINTS = 200
 
+# With cells this narrow, this many terms give a sum of Gaussians to double precision.
+CELLS_PER_BANDWIDTH = 8
+SERIES_TERMS = 10
+
 # Beyond this many bandwidths a Gaussian is below 1e-31 of its peak and adds nothing to a sum.
 KERNEL_REACH = 12
 
 
-def _by_model(results: DataFrame, scores: Mapping[str, str]) -> DataFrame:
+def score_ranges(results: DataFrame, scores: Mapping[str, str] = S.SCORES) -> DataFrame:
+    """One row per model that has scores: their number, extremes and sample deviation."""
+    measures = (F.struct(F.count(c), F.min(c), F.max(c), F.stddev_samp(c)) for c in scores.values())
+    rows = [(model, *row) for model, row in zip(scores, results.agg(*measures).first()) if row[0]]
+    schema = "model string, n long, low double, high double, deviation double"
+    return local_frame(results.sparkSession, rows, schema)
+
+
+def _scores_with(results: DataFrame, scores: Mapping[str, str], ranges: DataFrame) -> DataFrame:
     named = results.select(*(F.col(column).alias(model) for model, column in scores.items()))
-    return named.unpivot([], list(scores), "model", "score").where(F.isnotnull("score"))
+    values = named.unpivot([], list(scores), "model", "score").where(F.isnotnull("score"))
+    return values.join(F.broadcast(ranges), "model")
 
 
 def _grid_value(index: Column, steps: int) -> Column:
@@ -27,35 +41,35 @@ def _grid_value(index: Column, steps: int) -> Column:
 
 
 def score_histogram(
-    results: DataFrame, scores: Mapping[str, str] = S.SCORES, bins: int = HISTOGRAM_BINS
+    results: DataFrame,
+    scores: Mapping[str, str] = S.SCORES,
+    bins: int = HISTOGRAM_BINS,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Per model, equal bins from its lowest score to its highest, empty ones included.
 
     A bin holds ``lo <= score < hi`` and the last also the highest score. If all scores are equal
-    the range is widened by 0.5 on each side.
+    the range is widened by 0.5 on each side. Passing ``score_ranges`` saves a scan.
     """
-    values = _by_model(results, scores)
-    score = F.col("score")
-    margin = F.when(F.min(score) == F.max(score), 0.5).otherwise(0.0)
-    per_model = values.groupBy("model").agg(
-        (F.min(score) - margin).alias("low"), (F.max(score) + margin).alias("high")
-    )
+    ranges = score_ranges(results, scores) if ranges is None else ranges
+    margin = "if(low = high, 0.5d, 0d)"
+    widened = ranges.selectExpr("model", f"low - {margin} AS low", f"high + {margin} AS high")
 
     # Division can miss by one next to an edge, so the guess is checked against the edges returned.
-    guess = F.col("guess")
+    score, guess = F.col("score"), F.col("guess")
     index = (
         F.when(score < _grid_value(guess, bins), guess - 1)
         .when(score >= _grid_value(guess + 1, bins), guess + 1)
         .otherwise(guess)
     )
     counts = (
-        values.join(F.broadcast(per_model), "model")
+        _scores_with(results, scores, widened)
         .withColumn("guess", F.expr(f"int((score - low) / (high - low) * {bins})"))
         .groupBy("model", F.least(index + 1, F.lit(bins)).alias("bin"))
         .count()
     )
-    every_bin = per_model.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    return every_bin.join(counts, ["model", "bin"], "left").select(
+    every_bin = widened.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    return every_bin.join(F.broadcast(counts), ["model", "bin"], "left").select(
         "model",
         "bin",
         _grid_value(F.col("bin") - 1, bins).alias("lo"),
@@ -69,45 +83,57 @@ def score_density(
     scores: Mapping[str, str] = S.SCORES,
     points: int = DENSITY_POINTS,
     bins: int = HISTOGRAM_BINS,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Per model, a Gaussian kernel density with Scott's bandwidth at evenly spaced points.
 
-    ``expected_count`` scales the curve to overlay a histogram of ``bins`` bins. A score visits
-    only the points within its kernel's reach, and that reach narrows as the table grows.
+    ``expected_count`` scales the curve to overlay a histogram of ``bins`` bins.
+
+    Scores are not compared with every point. They are summed per narrow cell into the terms of a
+    power series in their offset from its centre (Greengard and Strain, 1991), and only the cells
+    visit the points. The result is exact to rounding.
     """
-    values = _by_model(results, scores)
-    per_model = (
-        values.groupBy("model")
-        .agg(
-            F.min("score").alias("low"),
-            F.max("score").alias("high"),
-            F.count("*").alias("n"),
-            (F.stddev_samp("score") * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
-        )
-        .where("low < high")
-    )
-    score, bandwidth, span = F.col("score"), F.col("bandwidth"), F.col("high") - F.col("low")
+    ranges = score_ranges(results, scores) if ranges is None else ranges
+    curves = ranges.where("low < high").withColumn("bandwidth", F.expr("deviation * pow(n, -0.2)"))
+    bandwidth, span = F.col("bandwidth"), F.col("high") - F.col("low")
     x = _grid_value(F.col("point") - 1, points - 1)
 
-    def point_near(value: Column) -> Column:
-        point = F.rint((value - F.col("low")) / span * (points - 1)) + 1
+    def point_at(bandwidths: Column) -> Column:
+        point = F.rint(bandwidths * bandwidth / span * (points - 1)) + 1
         return F.least(F.greatest(point, F.lit(1)), F.lit(points)).cast("int")
 
-    reach = KERNEL_REACH * bandwidth
-    within_reach = F.sequence(point_near(score - reach), point_near(score + reach))
-    offset = (x - score) / bandwidth
+    centre = F.col("centre")
+    within_reach = F.sequence(point_at(centre - KERNEL_REACH), point_at(centre + KERNEL_REACH))
+    series = " + ".join(
+        f"term{k} * pow(distance, {k}) / {math.factorial(k)}" for k in range(SERIES_TERMS)
+    )
     sums = (
-        values.join(F.broadcast(per_model), "model")
+        _cell_terms(_scores_with(results, scores, curves))
+        .join(F.broadcast(curves), "model")
         .withColumn("point", F.explode(within_reach))
+        .withColumn("distance", (x - F.col("low")) / bandwidth - centre)
         .groupBy("model", "point")
-        .agg(F.sum(F.exp(-0.5 * offset * offset)).alias("kernels"))
+        .agg(F.expr(f"sum(exp(-distance * distance / 2) * ({series}))").alias("kernels"))
     )
     density = F.coalesce("kernels", F.lit(0.0)) / (F.col("n") * bandwidth * math.sqrt(math.tau))
-    every_point = per_model.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
-    return every_point.join(sums, ["model", "point"], "left").select(
+    every_point = curves.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
+    return every_point.join(F.broadcast(sums), ["model", "point"], "left").select(
         "model",
         "point",
         x.alias("x"),
         density.alias("density"),
         (density * F.col("n") * span / bins).alias("expected_count"),
     )
+
+
+def _cell_terms(values: DataFrame) -> DataFrame:
+    """Per model and cell ``centre``, the sums of ``exp(-d^2 / 2) * d^k`` over its offsets ``d``."""
+    terms = (F.expr(f"sum(kernel{' * d' * k}) AS term{k}") for k in range(SERIES_TERMS))
+    place = (F.col("score") - F.col("low")) / F.col("bandwidth")
+    centre = F.rint(place * CELLS_PER_BANDWIDTH) / CELLS_PER_BANDWIDTH
+    return (
+        values.select("model", centre.alias("centre"), (place - centre).alias("d"))
+        .withColumn("kernel", F.expr("exp(-d * d / 2)"))
+        .groupBy("model", "centre")
+        .agg(*terms)
+    )

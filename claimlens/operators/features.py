@@ -6,11 +6,10 @@ large share of them never lands in one task. The summaries are parameters: a cal
 new claims against summaries that it keeps up to date itself.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
@@ -67,7 +66,8 @@ def peer_zscores(
     for name, column, signal in PEER_MEASURES:
         score = zscore(F.col(column), F.col(f"{name}_mean"), F.col(f"{name}_sd"))
         signals.append(F.coalesce(score, F.lit(0.0)).alias(signal))
-    return join_lookup(claims, profile, [by], weight=N_ROWS).select(*claims.columns, *signals)
+    compared = join_lookup(claims, profile, [by], weight=N_ROWS).select("*", *signals)
+    return compared.drop(*profile.drop(by).columns)
 
 
 def payment_per_los(claims: DataFrame) -> DataFrame:
@@ -172,13 +172,20 @@ class Summaries(NamedTuple):
     duplicates: DataFrame
 
 
+def build_summaries(spark: SparkSession, **builders: Callable[[], DataFrame]) -> Summaries:
+    """Build the summaries side by side, storing those that may be large."""
+    tasks = (lambda build=build: store_if_large(build()) for build in builders.values())
+    return Summaries(**dict(zip(builders, concurrently(spark, *tasks))))
+
+
 def summarise_claims(claims: DataFrame) -> Summaries:
     """The four summaries over all of ``claims``."""
-    return Summaries(
-        drg_peer_profile(claims),
-        provider_day_counts(claims),
-        pair_lookup(pair_counts(claims)),
-        duplicate_days(history_day_counts(claims)),
+    return build_summaries(
+        claims.sparkSession,
+        peers=lambda: drg_peer_profile(claims),
+        provider_days=lambda: provider_day_counts(claims),
+        pairs=lambda: pair_lookup(pair_counts(claims)),
+        duplicates=lambda: duplicate_days(history_day_counts(claims)),
     )
 
 
@@ -189,9 +196,7 @@ def with_features(
 
     Peers come first: a claim without a DRG has none, although its DRG later reads ``Unknown``.
     """
-    peers, provider_days, pairs, duplicates = concurrently(
-        claims.sparkSession, *(partial(store_if_large, summary) for summary in summaries)
-    )
+    peers, provider_days, pairs, duplicates = summaries
     return (
         null_non_finite(claims)
         .transform(peer_zscores, peers)

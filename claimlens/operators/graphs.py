@@ -106,16 +106,16 @@ def communities(edges: DataFrame, max_passes: int = 30, settled_share: float = 0
     that it shares most weight with beyond what their sizes predict, which keeps busy nodes from
     drawing everyone in. Passes end once ``settled_share`` of the nodes prefer where they are.
     """
-    links = materialize(_both_ways(edges.select("a", "b", "weight")))
-    members = materialize(
-        links.groupBy("node").agg(
-            F.count("*").alias("degree"),
-            F.sum("weight").alias("strength"),
-            F.col("node").alias("community"),
-            F.lit(False).alias("settled"),
-        )
+    links = _both_ways(store_if_large(edges).select("a", "b", "weight"))
+    nodes = materialize(
+        links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     )
-    n_nodes, total = members.agg(F.count("*"), F.sum("strength")).first()
+    # A link of no weight to itself lets a node stay where none of its partners is.
+    loops = nodes.selectExpr("node", "node AS partner", "0 AS weight")
+    links = materialize(join_lookup(links.unionByName(loops), nodes, ["node"], weight="degree"))
+
+    n_nodes, total = nodes.agg(F.count("*"), F.sum("strength")).first()
+    members = nodes.withColumn("community", F.col("node"))
     for seed in range(max_passes if n_nodes else 0):
         members = materialize(_move_nodes(links, members, total, seed))
         if members.where("settled").count() >= settled_share * n_nodes:
@@ -127,32 +127,31 @@ def _move_nodes(links: DataFrame, members: DataFrame, total: int, seed: int) ->
     volumes = members.groupBy("community").agg(
         F.sum("strength").alias("volume"), F.count("*").alias("n")
     )
-    partners = members.select(F.col("node").alias("partner"), "degree", "community")
-    own = members.selectExpr("node", "degree", "degree AS n", "strength", "community AS current")
-
-    # Staying is always an option, also when no partner is in the node's community.
-    staying = members.select("node", "community", F.lit(0).alias("weight"))
+    partners = members.selectExpr("node AS partner", "degree", "community")
+    partners = join_lookup(partners, volumes, ["community"], weight="n")
     options = (
         join_lookup(links, partners, ["partner"], weight="degree")
-        .drop("partner")
-        .unionByName(staying)
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("shared"))
-        .transform(join_lookup, volumes, ["community"], weight="n")
-        .transform(join_lookup, own, ["node"], weight="n")
+        .groupBy("node", "strength", "community", "volume")
+        .agg(
+            F.count("*").alias("links"),
+            F.sum("weight").alias("shared"),
+            F.expr("bool_or(partner = node)").alias("is_own"),
+        )
     )
-    stays = F.col("community") == F.col("current")
-    others_volume = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("shared") - F.col("strength") * (others_volume / total)
-    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < MOVING_PERCENT
+    gain = F.expr(f"shared - strength * ((volume - if(is_own, strength, 0)) / {total})")
+    may_move = f"pmod(xxhash64({seed}, node), 100) < {MOVING_PERCENT}"
     return (
-        options.groupBy("node", "degree", "strength", "current")
-        .agg(F.max(F.struct(gain, stays, "community"))["community"].alias("best"))
-        .select(
+        options.groupBy("node", "strength")
+        .agg(
+            F.sum("links").alias("degree"),
+            F.max_by("community", F.struct(gain, "is_own", "community")).alias("best"),
+            F.max_by("community", "is_own").alias("own"),
+        )
+        .selectExpr(
             "node",
             "degree",
             "strength",
-            F.when(may_move, F.col("best")).otherwise(F.col("current")).alias("community"),
-            (F.col("best") == F.col("current")).alias("settled"),
+            f"if({may_move}, best, own) AS community",
+            "best = own AS settled",
         )
     )

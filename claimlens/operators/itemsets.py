@@ -22,7 +22,7 @@ from claimlens.functions.buckets import itemset_text
 from claimlens.functions.numbers import rounded
 from claimlens.operators.baskets import ITEMS
 from claimlens.operators.joins import join_lookup
-from claimlens.operators.ranking import ORDINAL, top_ranked
+from claimlens.operators.ranking import ORDINAL, top_ranked, with_ordinal
 from claimlens.scratch import materialize
 
 MIN_SUPPORT = 0.01
@@ -153,6 +153,11 @@ def rules_by_lift(report: DataFrame) -> DataFrame:
     return report.orderBy(*_strongest_first())
 
 
+def ranked_rules(report: DataFrame) -> DataFrame:
+    """A rule report numbered by descending lift."""
+    return with_ordinal(report, _strongest_first()).select(ORDINAL, *report.columns)
+
+
 def top_rules(report: DataFrame, limit: int = 10) -> DataFrame:
     """The rules of highest lift, numbered."""
     return top_ranked(report, _strongest_first(), limit).select(ORDINAL, *report.columns)

@@ -19,6 +19,9 @@ BUCKETS_PER_PARTITION = 32
 # A bucket is cut into slices of at most this share of an average partition.
 SLICE_SHARE = 0.25
 
+# Up to this many stored bytes of lookup per partition, a hash join spares sorting the rows.
+HASH_JOIN_BYTES = 16 * 1024 * 1024
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -46,14 +49,14 @@ def join_lookup(
     column that says how many rows have each key, which saves counting them; it is not returned.
     """
     lookup = store_if_large(lookup)
-    added = [column for column in lookup.columns if column not in (*keys, weight)]
-    values = lookup.select(*keys, *added)
+    values = lookup.drop(weight) if weight else lookup
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(values), list(keys), how)
     else:
         load = lookup.select(*keys, weight) if weight else rows.select(*keys, F.lit(1))
         joined = _salted_join(rows, values, keys, how, _hot_buckets(load.toDF(*keys, "_rows")))
-    return joined.select(*rows.columns, *(added if how in ("left", "inner") else []))
+    in_order = dict.fromkeys([*rows.columns, *joined.columns])
+    return joined.selectExpr(*(f"`{column}`" for column in in_order))
 
 
 def _bucket(table: DataFrame, keys: Sequence[str]) -> Column:
@@ -76,18 +79,23 @@ def _salted_join(
 ) -> DataFrame:
     """Send each row to one slice of its key's bucket, and each lookup row to all of them."""
 
-    def with_slices(table: DataFrame) -> DataFrame:
-        bucketed = table.withColumn("_bucket", _bucket(table, keys))
-        return bucketed.join(F.broadcast(hot), "_bucket", "left")
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return (
+            table.withColumn("_bucket", _bucket(table, keys))
+            .join(F.broadcast(hot), "_bucket", "left")
+            .withColumn("_salt", salt)
+            .drop("_bucket", "_slices")
+        )
 
     slices = F.coalesce("_slices", F.lit(1))
     lacks_key = reduce(or_, (F.isnull(key) for key in keys))
     row_slices = F.when(lacks_key, shuffle_partitions(rows.sparkSession)).otherwise(slices)
-    salt = F.when(row_slices > 1, F.pmod(_row_hash(rows), row_slices)).otherwise(0)
+    own_salt = F.when(row_slices > 1, F.pmod(_row_hash(rows), row_slices)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    salted_rows = with_slices(rows).select(*rows.columns, salt.alias("_salt"))
-    salted_lookup = with_slices(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-    return salted_rows.join(salted_lookup, [*keys, "_salt"], how)
+    partition_bytes = planned_bytes(lookup) / shuffle_partitions(rows.sparkSession)
+    strategy = "shuffle_hash" if partition_bytes <= HASH_JOIN_BYTES else "merge"
+    salted_lookup = salted(lookup, every_salt).hint(strategy)
+    return salted(rows, own_salt).join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def _row_hash(rows: DataFrame) -> Column:

@@ -79,11 +79,12 @@ def _refresh(stored: DataFrame, delivery: DataFrame) -> DataFrame:
         changed_keys = changed.select(*keys).distinct()
         return join_lookup(fill_null_keys(claims), changed_keys, keys, "left_semi")
 
-    summaries = features.Summaries(
-        peers=features.drg_peer_profile(claims),
-        provider_days=features.provider_day_counts(touched(S.PROVIDER_DAY)),
-        pairs=features.pair_lookup(features.pair_counts(claims)),
-        duplicates=features.count_duplicates(features.history_day_counts(touched(S.HISTORY))),
+    summaries = features.build_summaries(
+        claims.sparkSession,
+        peers=lambda: features.drg_peer_profile(claims),
+        provider_days=lambda: features.provider_day_counts(touched(S.PROVIDER_DAY)),
+        pairs=lambda: features.pair_lookup(features.pair_counts(claims)),
+        duplicates=lambda: features.count_duplicates(features.history_day_counts(touched(S.HISTORY))),
     )
     untouched = {signal: F.col(f"earlier.{signal}") for signal in LOCAL_SIGNALS}
     return _with_features(claims, summaries, untouched)

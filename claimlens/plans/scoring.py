@@ -1,7 +1,6 @@
 """Scoring claims with the four detectors, and listing those that enough of them flag."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from claimlens import schema as S
 from claimlens.detectors.ensemble import fit_ensemble, score_claims
 from claimlens.detectors.storage import load_ensemble, save_ensemble
 from claimlens.detectors.training import Settings
-from claimlens.operators.distributions import score_density, score_histogram
+from claimlens.operators.distributions import score_density, score_histogram, score_ranges
 from claimlens.operators.evaluation import recall_by_pattern
 from claimlens.operators.features import claim_features
 from claimlens.operators.referrals import (
@@ -22,12 +21,10 @@ from claimlens.operators.referrals import (
 from claimlens.operators.rings import physician_ring_groups, with_ring_size
 from claimlens.plans.reporting import log, report_rows
 from claimlens.scratch import materialize
-from claimlens.session import concurrently
+from claimlens.session import concurrently, spread
 from claimlens.sources.exports import read_export
 from claimlens.sources.locations import CsvFiles, Place, locate
 
-DISTRIBUTIONS = {"score_histograms": score_histogram, "score_densities": score_density}
-
 
 def run_scoring(
     spark: SparkSession,
@@ -40,14 +37,14 @@ def run_scoring(
 
     With a ``distributions_folder``, each detector's histogram and density curve go there as CSV.
     """
-    results = score_claims(locate(features).read(spark), settings)
+    results = score_claims(spread(locate(features).read(spark)), settings)
     steps = [
         lambda: locate(output).replace(results),
         lambda: report_rows("Flags per detector", flags_per_model(results)),
         lambda: _report_votes(results),
     ]
     if distributions_folder:
-        steps += [partial(_store_distribution, results, distributions_folder, n) for n in DISTRIBUTIONS]
+        steps.append(lambda: _store_distributions(results, distributions_folder))
     concurrently(spark, *steps)
     return results
 
@@ -58,8 +55,15 @@ def _report_votes(results: DataFrame) -> None:
     log.info("Claims with at least %d votes: %d", MIN_VOTES, n_referred)
 
 
-def _store_distribution(results: DataFrame, folder: str, name: str) -> None:
-    CsvFiles(f"{folder}/{name}.csv").replace(DISTRIBUTIONS[name](results))
+def _store_distributions(results: DataFrame, folder: str) -> None:
+    histograms = CsvFiles(f"{folder}/score_histograms.csv")
+    densities = CsvFiles(f"{folder}/score_densities.csv")
+    ranges = score_ranges(results)
+    concurrently(
+        results.sparkSession,
+        lambda: histograms.replace(score_histogram(results, ranges=ranges)),
+        lambda: densities.replace(score_density(results, ranges=ranges)),
+    )
 
 
 def run_referrals(results: DataFrame, output: Place, min_votes: int = MIN_VOTES) -> DataFrame:

@@ -104,12 +104,13 @@ FROM ({_ITEMSETS})
 """
 
 RANKED_RULES = f"""
-SELECT CAST(row_number() OVER (ORDER BY round(lift, 9) DESC, antecedents, consequents) AS INTEGER)
-    AS ordinal, *
+SELECT row_number() OVER (ORDER BY round(lift, 9) DESC, antecedents, consequents) AS ordinal, *
 FROM ({ASSOCIATION_RULES})
 """
 
-TOP_RULES = f"SELECT * FROM ({RANKED_RULES}) WHERE ordinal <= 10"
+TOP_RULES = f"""
+SELECT * REPLACE (CAST(ordinal AS INTEGER) AS ordinal) FROM ({RANKED_RULES}) WHERE ordinal <= 10
+"""
 
 RULE_THRESHOLD_SWEEP = f"""
 WITH loosest AS MATERIALIZED ({_itemsets(BASKETS, 0.0025)})

@@ -17,7 +17,7 @@ from claimlens.sources.files import NewFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_stored: WeakSet[DataFrame] = WeakSet()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -57,12 +57,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a Parquet table in scratch space."""
-    if rows in _materialized:
+    """Compute ``rows`` once and return them as a Parquet table, unless they already are one."""
+    if rows in _stored:
         return rows
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    _materialized.add(stored)
-    return stored
+    return already_stored(spark.read.schema(rows.schema).parquet(path))
+
+
+def already_stored(scan: DataFrame) -> DataFrame:
+    """Mark a plain Parquet scan, so that ``materialize`` does not copy it."""
+    _stored.add(scan)
+    return scan

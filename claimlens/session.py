@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs a millisecond each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole screening generates several hundred classes; the default cache keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 ROW_GROUP_BYTES = 128 * 1024 * 1024

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from claimlens.functions.csv_lines import BYTE_ORDER_MARK
 from claimlens.functions.numbers import finite
 from claimlens.schema import declared_schema
+from claimlens.scratch import already_stored
 from claimlens.sources import files
 
 TABLE_PREFIX = "table:"
@@ -69,11 +70,11 @@ class ParquetFiles(Location):
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _renamed(spark.read.parquet(self.path))
+        return already_stored(_renamed(spark.read.parquet(self.path)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         rows.write.parquet(self.path, mode="overwrite")
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+        return already_stored(rows.sparkSession.read.schema(rows.schema).parquet(self.path))
 
     def exists(self, spark: SparkSession) -> bool:
         return files.exists(spark, self.path)
@@ -142,12 +143,14 @@ class DatabaseTable(Location):
 
     ``split_on`` is an integer column or expression in the database's own SQL, for example
     ``CHECKSUM(clm_id)``. Its range is divided among the connections; without it, one reads all.
+    A rough ``split_range`` saves the scan that finds the range, and rows outside it are still read.
     ``options`` go to Spark's JDBC source, and are the place for credentials.
     """
 
     url: str = field(repr=False)
     name: str
     split_on: str | None = None
+    split_range: tuple[int, int] | None = None
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -156,7 +159,7 @@ class DatabaseTable(Location):
             return _renamed(self._query(spark, f"SELECT * FROM {self.name}"))
         key = self.split_on
         extremes = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {self.name}"
-        lowest, highest = self._query(spark, extremes).first()
+        lowest, highest = self.split_range or self._query(spark, extremes).first()
         rows = self._query(
             spark,
             f"SELECT claims.*, {key} AS split_key FROM {self.name} claims",

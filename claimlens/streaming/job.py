@@ -4,6 +4,7 @@ Claims arrive up to a year late and must still count, so no job sets a watermark
 grows with the feed, and is kept in RocksDB rather than on the executors' heaps.
 """
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """Keeps a result in ``folder`` current. Starting it again goes on where it stopped."""
@@ -60,9 +64,11 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self._store_in_scope)
         )
-        unset = {k: v for k, v in STATE_SETTINGS.items() if self.spark.conf.get(k, None) is None}
-        with temporary_settings(stream.sparkSession, unset):
-            return writer.start()
+        with _starting:
+            session = stream.sparkSession
+            unset = {k: v for k, v in STATE_SETTINGS.items() if session.conf.get(k, None) is None}
+            with temporary_settings(session, unset):
+                return writer.start()
 
     def _store_in_scope(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):

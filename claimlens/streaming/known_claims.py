@@ -57,15 +57,19 @@ class KnownClaims:
 
     def summaries_for(self, claims: DataFrame) -> features.Summaries:
         """The summaries of all claims so far, as far as the added ``claims`` need them."""
-        histories = fill_null_keys(claims, S.HISTORY)
-        reach = features.DUPLICATE_DAYS
-        provider_days = rows_near(self._provider_days.read(), claims, S.PROVIDER_DAY, 0)
-        history_days = rows_near(self._history_days.read(), histories, S.HISTORY, reach)
-        return features.Summaries(
-            peers=_peer_profile(self._peers.read()),
-            provider_days=provider_days.drop("days_away"),
-            pairs=features.pair_lookup(self._pairs.read()),
-            duplicates=features.duplicate_days(history_days.drop("days_away")),
+        arrived = fill_null_keys(claims, S.HISTORY)
+
+        def near(table: BatchTable, keys: Sequence[str], days: int) -> DataFrame:
+            return rows_near(table.read(), arrived, keys, days).drop("days_away")
+
+        return features.build_summaries(
+            self._spark,
+            peers=lambda: _peer_profile(self._peers.read()),
+            provider_days=lambda: near(self._provider_days, S.PROVIDER_DAY, 0),
+            pairs=lambda: features.pair_lookup(self._pairs.read()),
+            duplicates=lambda: features.duplicate_days(
+                near(self._history_days, S.HISTORY, features.DUPLICATE_DAYS)
+            ),
         )
 
 
