@@ -27,7 +27,7 @@ BANDS_PER_UNIT = 1000
 
 @dataclass(frozen=True)
 class Ecod:
-    """For each ``feature`` and ``value``, how many of ``size`` training rows equal or are below it."""
+    """Per ``feature`` and ``value``, how many of ``size`` rows are ``equal`` and ``below``."""
 
     counts: DataFrame
     size: int
@@ -37,8 +37,8 @@ class Ecod:
     @classmethod
     def fit(cls, training: TrainingSet, settings: Settings) -> "Ecod":
         """Count the values of the logged, unscaled features."""
-        counted = _values(training.rows).groupBy("feature", "value").agg(F.count("*").alias("equal"))
-        counts = materialize(_with_count_below(counted))
+        by_value = _values(training.rows).groupBy("feature", "value")
+        counts = materialize(_with_count_below(by_value.agg(F.count("*").alias("equal"))))
         moments = training.moments
         symmetric = abs(moments.skewness) < SYMMETRY_TOLERANCE
         return cls(counts, moments.size, moments.deviation > 0, symmetric)

@@ -38,9 +38,8 @@ class IsolationForest:
     def fit(cls, training: TrainingSet, settings: Settings) -> "IsolationForest":
         """Grow ``settings.trees`` trees on the logged, unscaled features."""
         trees = training.fit_on_samples(_grow_tree, settings.trees, TREE_ROWS, settings.seed)
-        leaves = np.concatenate(trees)
-        tree = np.repeat(np.arange(len(trees)), [len(tree) for tree in trees])
-        return cls(tree, *np.hsplit(leaves[:, :-1], 2), leaves[:, -1])
+        tree = np.repeat(np.arange(len(trees)), [len(paths) for _, _, paths in trees])
+        return cls(tree, *map(np.concatenate, zip(*trees)))
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add a score between 0 and 1; up to about 0.5 is ordinary."""
@@ -50,7 +49,7 @@ class IsolationForest:
 
     def _index(self, chosen: np.ndarray) -> "_LeafIndex":
         # Every tree starts in a word of its own, so that a point sets at most one bit per word.
-        _, first_leaf, n_leaves = np.unique(self.tree[chosen], return_index=True, return_counts=True)
+        _, first_leaf, _, n_leaves = np.unique_all(self.tree[chosen])
         n_words = -(-n_leaves // WORD_BITS)
         first_bit = (n_words.cumsum() - n_words) * WORD_BITS
         bit = np.arange(n_leaves.sum()) + np.repeat(first_bit - first_leaf, n_leaves)
@@ -85,8 +84,8 @@ def expected_path(size: int) -> float:
     return 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
 
 
-def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """One row per leaf: its lower corner, upper corner and relative path length."""
+def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> list[np.ndarray]:
+    """The leaves' lower corners, upper corners and relative path lengths."""
     height, usual_path = math.ceil(math.log2(len(sample))), expected_path(len(sample))
     unbounded = np.full(sample.shape[1], np.inf)
     leaves, open_nodes = [], [(sample, 0, -unbounded, unbounded)]
@@ -96,7 +95,7 @@ def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> np.ndarray:
         varying = np.flatnonzero((members != members[0]).any(axis=0)) if can_split else []
         if len(varying) == 0:
             path = depth + expected_path(len(members))
-            leaves.append([*lower, *upper, path / usual_path if usual_path else 1.0])
+            leaves.append((lower, upper, path / usual_path if usual_path else 1.0))
             continue
         feature = varying[random.integers(len(varying))]
         values = members[:, feature]
@@ -105,7 +104,7 @@ def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> np.ndarray:
         above = values > right_lower[feature]
         open_nodes.append((members[~above], depth + 1, lower, left_upper))
         open_nodes.append((members[above], depth + 1, right_lower, upper))
-    return np.array(leaves)
+    return [np.array(column) for column in zip(*leaves)]
 
 
 def _score(indexes: list[_LeafIndex], n_trees: int, points: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ on the partitioning. Here each start converges on a sample first. All starts are
 together on all rows, one scan per step, until the best of them stops moving.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,7 +41,7 @@ class KMeans:
         def tally_all(centres: np.ndarray) -> np.ndarray:
             return training.total(lambda x, weights: _tally(centres, scaled(x, scaling), weights))
 
-        centres, sizes = _settle(np.stack(starts), tally_all, TOLERANCE)
+        centres, sizes = _settle(np.concatenate(starts), tally_all, TOLERANCE)
         for _ in range(settings.clusters):
             occupied = cls(scaling, centres[sizes > 0], sizes[sizes > 0])
             stray = None if sizes.all() else occupied._furthest_point(training)
@@ -91,7 +92,9 @@ def _tally(centres: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.n
     return is_member.T @ np.column_stack([points * weights[:, None], weights])
 
 
-def _settle(centres: np.ndarray, tally, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def _settle(
+    centres: np.ndarray, tally: Callable[[np.ndarray], np.ndarray], tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Take Lloyd's steps from several starts at once; return the best one's centres and sizes."""
     for _ in range(MAX_STEPS):
         totals = tally(centres).reshape(*centres.shape[:2], -1)
@@ -108,7 +111,7 @@ def _settle(centres: np.ndarray, tally, tolerance: float) -> tuple[np.ndarray, n
 
 def _start(
     scaling: np.ndarray, clusters: int, sample: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
+) -> list[np.ndarray]:
     """Seed centres by greedy k-means++ (Arthur and Vassilvitskii, 2007) and settle them."""
     points = scaled(sample, scaling)
     centres = np.tile(points[random.integers(len(points))], (clusters, 1))
@@ -121,4 +124,5 @@ def _start(
         best = costs.sum(axis=1).argmin()
         centres[cluster], cost = trials[best], costs[best]
     tally_sample = partial(_tally, points=points, weights=np.ones(len(points)))
-    return _settle(centres[None], tally_sample, START_TOLERANCE)[0]
+    settled, _ = _settle(centres[None], tally_sample, START_TOLERANCE)
+    return [settled]

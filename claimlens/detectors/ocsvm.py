@@ -29,8 +29,9 @@ MAX_STEPS = 50
 TOLERANCE = 2e-4
 SAMPLE_TOLERANCE = 1e-6
 
-# A scan sorts claims into this many strata near the margin, instead of sorting them in full.
-STRATA = 32
+# Instead of sorting the claims, a scan divides them into strata that narrow towards the expected
+# margin. These are the edges on either side, relative to the objective.
+STRATA_OFFSETS = np.geomspace(1e-6, 0.3, 16)
 
 
 @dataclass(frozen=True)
@@ -45,26 +46,23 @@ class OneClassSvm:
     def fit(cls, training: TrainingSet, settings: Settings) -> "OneClassSvm":
         """Fit the boundary to all rows of the scaled features."""
         scaling, nu = training.scaling, settings.nu
-        (sample,) = training.fit_on_samples(
-            lambda rows, _: scaled(rows, scaling), 1, SAMPLE_ROWS, settings.seed
-        )
-        random = np.random.default_rng(settings.seed)
-        landmarks, embedding = _choose_landmarks(sample[:LANDMARK_CANDIDATES], random)
-        embedded = _kernel(sample, landmarks) @ embedding
-
-        def lowest_in_sample(model: np.ndarray) -> np.ndarray:
-            rank = np.argsort(embedded @ model, kind="stable").argsort()
-            return _weights_of_first(np.ones(len(sample)), nu)[rank] @ embedded
+        fit_sample = partial(_fit_sample, scaling, nu)
+        (start,) = training.fit_on_samples(fit_sample, 1, SAMPLE_ROWS, settings.seed)
+        landmarks, embedding, sample_model, at_margin = start
 
         def lowest_in_table(model: np.ndarray) -> np.ndarray:
-            edges = _strata_edges(embedded @ model, nu)
-            tally = partial(_tally_strata, scaling, landmarks, embedding @ model, edges)
+            nonlocal at_margin
+            coefficients = (embedding * model).sum(axis=1)
+            offsets = np.append(-STRATA_OFFSETS[::-1], STRATA_OFFSETS) * (model @ model)
+            edges = at_margin @ coefficients + offsets
+            tally = partial(_tally_strata, scaling, landmarks, coefficients, edges)
             totals = training.total(tally).reshape(len(edges) + 1, -1)
-            return _weights_of_first(totals[:, -1], nu) @ totals[:, :-1] @ embedding
+            weights, last = _weights_of_first(totals[:, -1], nu)
+            at_margin = totals[last, :-1] / totals[last, -1]
+            return np.einsum("s,sl,lf->f", weights, totals[:, :-1], embedding)
 
-        start = _shortest_mean(lowest_in_sample, embedded.mean(axis=0), SAMPLE_TOLERANCE)
-        model = _shortest_mean(lowest_in_table, lowest_in_table(start), TOLERANCE)
-        return cls(scaling, landmarks, embedding @ model * (nu * training.moments.size))
+        model = _shortest_mean(lowest_in_table, lowest_in_table(sample_model), TOLERANCE)
+        return cls(scaling, landmarks, (embedding * model).sum(axis=1) * nu * training.moments.size)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the negated kernel sum, which rises as a claim leaves the boundary."""
@@ -72,7 +70,7 @@ class OneClassSvm:
         return rows.withColumn(output, per_point(compute))
 
 
-def _kernel(points: np.ndarray, others: np.ndarray, product=np.inner) -> np.ndarray:
+def _kernel(points: np.ndarray, others: np.ndarray, product: Callable = np.inner) -> np.ndarray:
     """``exp(-|x - y|^2 / features)`` for every point and other."""
     width = points.shape[1]
     exponent = product(points, others * (2 / width))
@@ -90,36 +88,46 @@ def _score(
     return -(kernel * coefficients).sum(axis=1)
 
 
+def _fit_sample(
+    scaling: np.ndarray, nu: float, sample: np.ndarray, random: np.random.Generator
+) -> list[np.ndarray]:
+    """The landmarks and their embedding, the sample's model, and the kernels at its margin."""
+    points = scaled(sample, scaling)
+    landmarks, embedding = _choose_landmarks(points[:LANDMARK_CANDIDATES], random)
+    kernel = _kernel(points, landmarks)
+    weights, last = _weights_of_first(np.ones(len(points)), nu)
+
+    def ranking(model: np.ndarray) -> np.ndarray:
+        return np.argsort(kernel @ (embedding @ model), kind="stable")
+
+    def lowest(model: np.ndarray) -> np.ndarray:
+        return np.bincount(ranking(model), weights) @ kernel @ embedding
+
+    model = _shortest_mean(lowest, kernel.mean(axis=0) @ embedding, SAMPLE_TOLERANCE)
+    return [landmarks, embedding, model, kernel[ranking(model)[last]]]
+
+
 def _choose_landmarks(
-    sample: np.ndarray, random: np.random.Generator
+    points: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """The landmarks, and the matrix that turns a claim's kernels at them into its feature vector.
 
     Randomly pivoted Cholesky (Chen et al., 2022) draws each landmark where the earlier ones
     explain the kernel least, so that sparse regions get some too. The matrix is built along the
-    way, because ``np.linalg.inv`` can deadlock in a process that has forked to start Spark.
+    way, because ``np.linalg.inv`` can deadlock in a process that has been forked.
     """
-    factor, embedding = np.zeros((LANDMARKS, len(sample))), np.eye(LANDMARKS)
-    unexplained = np.ones(len(sample))
+    factor, embedding = np.zeros((LANDMARKS, len(points))), np.eye(LANDMARKS)
+    unexplained = np.ones(len(points))
     chosen = []
     while (k := len(chosen)) < LANDMARKS and unexplained.any():
-        row = random.choice(len(sample), p=unexplained / unexplained.sum())
+        row = random.choice(len(points), p=unexplained / unexplained.sum())
         known, norm = factor[:k, row], math.sqrt(unexplained[row])
-        factor[k] = (_kernel(sample[[row]], sample)[0] - known @ factor[:k]) / norm
+        factor[k] = (_kernel(points[[row]], points)[0] - known @ factor[:k]) / norm
         embedding[:, k] = (embedding[:, k] - embedding[:, :k] @ known) / norm
         unexplained -= factor[k] ** 2
         unexplained[unexplained < 1e-7] = 0
         chosen.append(row)
-    return sample[chosen], embedding[:k, :k]
-
-
-def _strata_edges(sample_values: np.ndarray, nu: float) -> np.ndarray:
-    """Edges that cover the table's ``nu`` quantile to five standard errors of the sample's."""
-    reach = 5 * math.sqrt(nu * (1 - nu) / len(sample_values))
-    shares = np.clip(np.linspace(nu - reach, nu + reach, STRATA // 2), 0, 1)
-    marks = np.quantile(sample_values, shares, method="nearest")
-    # An edge on either side gives a claim with many copies a stratum of its own.
-    return np.unique([marks - 1e-9, marks + 1e-9])
+    return points[chosen], embedding[:k, :k]
 
 
 def _tally_strata(
@@ -137,11 +145,11 @@ def _tally_strata(
     return np.column_stack([membership @ kernel, membership.sum(axis=1)])
 
 
-def _weights_of_first(sizes: np.ndarray, share: float) -> np.ndarray:
-    """Per ordered group, its rows' weight in the mean of the first ``share`` of all rows."""
+def _weights_of_first(sizes: np.ndarray, share: float) -> tuple[np.ndarray, int]:
+    """Per ordered group, a row's weight in the mean of the first ``share``; and where that ends."""
     wanted = share * sizes.sum()
     taken = np.clip(wanted - (np.cumsum(sizes) - sizes), 0, sizes)
-    return taken / np.maximum(sizes, 1) / wanted
+    return taken / np.maximum(sizes, 1) / wanted, np.flatnonzero(taken)[-1]
 
 
 def _shortest_mean(

@@ -99,7 +99,7 @@ def scaled(points: np.ndarray, scaling: np.ndarray) -> np.ndarray:
 
 
 class TrainingSet:
-    """A feature table, stored and given points: ``table`` is all of it, ``rows`` the complete part."""
+    """A stored feature ``table`` with its points, of which ``rows`` are the complete ones."""
 
     def __init__(self, features: DataFrame, settings: Settings):
         self.spark = features.sparkSession
@@ -137,31 +137,33 @@ class TrainingSet:
 
     def fit_on_samples(
         self,
-        fit: Callable[[np.ndarray, np.random.Generator], np.ndarray],
+        fit: Callable[[np.ndarray, np.random.Generator], Sequence[np.ndarray]],
         samples: int,
         size: int,
         seed: int,
-    ) -> list[np.ndarray]:
-        """Call ``fit`` in parallel tasks, on samples of ``size`` rows drawn without replacement."""
+    ) -> list[list[np.ndarray]]:
+        """The arrays that ``fit`` returns for each sample of ``size`` rows; tasks do the fitting.
+
+        Rows are drawn without replacement and come in random order.
+        """
 
         def fit_sample(drawn: pa.Table) -> pa.Table:
             number = drawn["sample"][0].as_py()
             sample = matrix(drawn.sort_by("draw")[POINT][:size])
-            fitted = fit(sample, np.random.default_rng([seed, number]))
-            return pa.table({"sample": [number], "shape": [fitted.shape], "cells": [fitted.ravel()]})
+            parts = fit(sample, np.random.default_rng([seed, number]))
+            arrays = [{"cells": part.ravel(), "shape": part.shape} for part in parts]
+            return pa.table({"sample": [number], "arrays": [arrays]})
 
-        tasks = min(samples, self.spark.sparkContext.defaultParallelism)
+        schema = "sample long, arrays array<struct<cells: array<double>, shape: array<long>>>"
         fits = (
             self._candidates(samples, size, seed)
-            .repartition(tasks, "sample")
+            .repartition(min(samples, self.spark.sparkContext.defaultParallelism), "sample")
             .groupBy("sample")
-            .applyInArrow(fit_sample, "sample long, shape array<long>, cells array<double>")
-            .toArrow()
-            .sort_by("sample")
+            .applyInArrow(fit_sample, schema)
         )
         return [
-            cells.values.to_numpy().reshape(shape.as_py())
-            for shape, cells in zip(fits["shape"], fits["cells"])
+            [part["cells"].values.to_numpy().reshape(part["shape"].as_py()) for part in arrays]
+            for arrays in fits.toArrow().sort_by("sample")["arrays"]
         ]
 
     def _candidates(self, samples: int, size: int, seed: int) -> DataFrame:
@@ -198,7 +200,7 @@ class TrainingSet:
             if np.ndim(total):
                 yield pa.record_batch({"cell": np.arange(total.size), "sum": total.ravel()})
 
-        sums = self.points.select(POINT, "weight").mapInArrow(sum_partition, "cell long, sum double")
+        sums = self.points.drop("first_row").mapInArrow(sum_partition, "cell long, sum double")
         if self.moments.size > DIRECT_SUM_POINTS:
             sums = sums.groupBy("cell").agg(F.sum("sum").alias("sum"))
         collected = sums.toArrow()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
@@ -43,16 +43,22 @@ def los_buckets(claims: DataFrame) -> DataFrame:
     return claims.withColumn(STAY_BUCKET, bucket(F.col(S.STAY), STAY_BUCKET_EDGES, STAY_BUCKETS))
 
 
-def claim_baskets(claims: DataFrame, edges: Sequence[float | None] | None = None) -> DataFrame:
+def claim_baskets(claims: DataFrame, missing_item: str | None = None) -> DataFrame:
     """Add ``items``: a sorted array of the claim's three codes, two buckets and physician pairing.
 
-    A missing code or bucket gives no item, so that no rule is about missing data.
+    A missing code or bucket gives no item, so that no rule is about missing data, unless
+    ``missing_item`` says what to call it.
     """
     S.require_columns(claims, INPUT_COLUMNS, "the claims export")
-    codes = [F.concat(F.lit(prefix), column) for column, prefix in CODE_PREFIXES.items()]
+
+    def value(column: str) -> Column:
+        return F.coalesce(column, F.lit(missing_item)) if missing_item else F.col(column)
+
+    codes = [F.concat(F.lit(prefix), value(column)) for column, prefix in CODE_PREFIXES.items()]
     pairing = physician_item(F.col(S.ATTENDING), F.col(S.OPERATING))
-    items = F.sort_array(F.array_compact(F.array(*codes, PAYMENT_BUCKET, STAY_BUCKET, pairing)))
-    return los_buckets(payment_quartiles(claims, edges)).select(*claims.columns, items.alias(ITEMS))
+    present = F.array_compact(F.array(*codes, value(PAYMENT_BUCKET), value(STAY_BUCKET), pairing))
+    items = F.sort_array(F.array_distinct(present) if missing_item else present)
+    return los_buckets(payment_quartiles(claims)).select(*claims.columns, items.alias(ITEMS))
 
 
 def payment_stay_buckets(claims: DataFrame) -> DataFrame:

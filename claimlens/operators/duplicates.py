@@ -62,10 +62,10 @@ def duplicate_billing_pairs(
     claim = F.struct(S.ROW_ID, S.CLAIM_ID, S.PROVIDER)
 
     def side(own: str, other: str, name: str) -> DataFrame:
-        slices = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+        cell = F.col("cell").alias(own)
         return (
-            members.select(*S.HISTORY, F.col("cell").alias(own), claim.alias(name), F.inline("near"))
-            .select("*", slices)
+            members.select(*S.HISTORY, cell, claim.alias(name), F.inline("near"))
+            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
             .select(*S.HISTORY, own, F.struct("day", "slice").alias(other), name)
             .where(F.col("earlier") <= F.col("later"))
             # A tile's output far exceeds its input, so its tasks must not be merged by input size.

@@ -33,14 +33,13 @@ def frequency_sketches(claims: DataFrame) -> DataFrame:
 
     def entry(kind: str, code: str, member: str) -> Column:
         # Sketches skip empty text, which counts as an id here, so they are given its hash.
-        hashed = F.when(F.isnotnull(member), F.xxhash64(member))
-        return F.struct(F.lit(kind).alias("kind"), F.col(code).alias("code"), hashed.alias("member"))
+        hashed = F.when(F.isnotnull(member), F.xxhash64(member)).alias("member")
+        return F.struct(F.lit(kind).alias("kind"), F.col(code).alias("code"), hashed)
 
     entries = F.array(*(entry(kind, *columns) for kind, columns in FREQUENCY_TABLES.items()))
-    return (
-        claims.select(F.inline(entries))
-        .groupBy("kind", "code")
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("member", HLL_PRECISION).alias("sketch"))
+    groups = claims.select(F.inline(entries)).groupBy("kind", "code")
+    return groups.agg(
+        F.count("*").alias("n_rows"), F.hll_sketch_agg("member", HLL_PRECISION).alias("sketch")
     )
 
 
@@ -74,11 +73,9 @@ def approx_payment_quartiles(claims: DataFrame) -> DataFrame:
 
 def approx_physician_overlap(claims: DataFrame) -> DataFrame:
     """Estimated overlap of attending and operating physicians, from one theta sketch per role."""
+    known = {role: F.when(is_known(F.col(role)), F.col(role)) for role in S.PAIR}
     sketches = claims.agg(
-        *(
-            F.theta_sketch_agg(F.when(is_known(F.col(role)), F.col(role)), THETA_PRECISION).alias(role)
-            for role in S.PAIR
-        )
+        *(F.theta_sketch_agg(npi, THETA_PRECISION).alias(role) for role, npi in known.items())
     )
     sets = (
         F.theta_intersection(S.ATTENDING, S.OPERATING),

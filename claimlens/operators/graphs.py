@@ -55,7 +55,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = join_lookup(edges, targets.toDF(end, f"new_{end}", "degree"), [end], weight="degree")
+        edges = join_lookup(edges, targets.toDF(end, f"new_{end}", "n"), [end], weight="n")
     return (
         edges.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

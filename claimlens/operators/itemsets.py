@@ -96,15 +96,15 @@ def association_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENC
     """Every confident split of a frequent set in two; either side may hold several items."""
     if not 0 <= min_confidence <= 1:
         raise ValueError(f"min_confidence must lie in [0, 1], not {min_confidence}")
-    itemsets = materialize(itemsets)
-    rules = itemsets.select("*", _masks(ITEMS)).select(
+    counts = materialize(itemsets).select(ITEMS, "freq", "support")
+    rules = counts.select("*", _masks(ITEMS)).select(
         _masked(ITEMS, 1).alias("antecedent"),
         _masked(ITEMS, 0).alias("consequent"),
         "freq",
         "support",
     )
     for side in ("antecedent", "consequent"):
-        sides = itemsets.select(ITEMS, "freq", "support").toDF(side, f"{side}_freq", f"{side}_support")
+        sides = counts.toDF(side, f"{side}_freq", f"{side}_support")
         rules = join_lookup(rules, sides, [side], "inner")
     return rules.where(_is_confident(min_confidence))
 

@@ -48,40 +48,31 @@ def join_lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``weight`` names a lookup
     column that says how many rows have each key, which saves counting them; it is not returned.
     """
+    row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(row_types[key] != lookup_types[key] for key in keys):
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
     lookup = store_if_large(lookup)
     values = lookup.drop(weight) if weight else lookup
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(values), list(keys), how)
     else:
         load = lookup.select(*keys, weight) if weight else rows.select(*keys, F.lit(1))
-        joined = _salted_join(rows, values, keys, how, _hot_buckets(load.toDF(*keys, "_rows")))
+        joined = _salted_join(rows, values, keys, how, load.toDF(*keys, "_rows"))
     in_order = dict.fromkeys([*rows.columns, *joined.columns])
     return joined.selectExpr(*(f"`{column}`" for column in in_order))
 
 
-def _bucket(table: DataFrame, keys: Sequence[str]) -> Column:
-    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(table.sparkSession)
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-
-def _hot_buckets(load: DataFrame) -> DataFrame:
-    """The buckets that need several slices: fewer than ``1 / SLICE_SHARE`` per partition."""
-    spark = load.sparkSession
-    totals = load.groupBy(_bucket(load, load.columns[:-1])).sum("_rows").collect()
-    per_partition = sum(size for _, size in totals) / shuffle_partitions(spark)
-    slice_rows = max(SLICE_SHARE * per_partition, 1)
-    hot = [(bucket, math.ceil(size / slice_rows)) for bucket, size in totals if size > slice_rows]
-    return local_frame(spark, hot, "_bucket long, _slices int")
-
-
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, load: DataFrame
 ) -> DataFrame:
     """Send each row to one slice of its key's bucket, and each lookup row to all of them."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_PARTITION * partitions))
+    hot = _hot_buckets(load, bucket, partitions)
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
         return (
-            table.withColumn("_bucket", _bucket(table, keys))
+            table.withColumn("_bucket", bucket)
             .join(F.broadcast(hot), "_bucket", "left")
             .withColumn("_salt", salt)
             .drop("_bucket", "_slices")
@@ -89,15 +80,22 @@ def _salted_join(
 
     slices = F.coalesce("_slices", F.lit(1))
     lacks_key = reduce(or_, (F.isnull(key) for key in keys))
-    row_slices = F.when(lacks_key, shuffle_partitions(rows.sparkSession)).otherwise(slices)
+    row_slices = F.when(lacks_key, partitions).otherwise(slices)
     own_salt = F.when(row_slices > 1, F.pmod(_row_hash(rows), row_slices)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    partition_bytes = planned_bytes(lookup) / shuffle_partitions(rows.sparkSession)
-    strategy = "shuffle_hash" if partition_bytes <= HASH_JOIN_BYTES else "merge"
+    strategy = "shuffle_hash" if planned_bytes(lookup) <= HASH_JOIN_BYTES * partitions else "merge"
     salted_lookup = salted(lookup, every_salt).hint(strategy)
     return salted(rows, own_salt).join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_buckets(load: DataFrame, bucket: Column, partitions: int) -> DataFrame:
+    """The buckets that need several slices: fewer than ``1 / SLICE_SHARE`` per partition."""
+    totals = load.groupBy(bucket).sum("_rows").collect()
+    slice_rows = max(SLICE_SHARE * sum(size for _, size in totals) / partitions, 1)
+    hot = [(number, math.ceil(size / slice_rows)) for number, size in totals if size > slice_rows]
+    return local_frame(load.sparkSession, hot, "_bucket long, _slices int")
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A hash that a retried task reproduces: it ignores row order and floating-point values.
 

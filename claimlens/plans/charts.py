@@ -26,10 +26,11 @@ def run_charts(
     """
     claims = read_export(spark, export)
     scored = S.require_columns(locate(results).read(spark), [S.VOTES], "the results table")
+    votes = agreement_distribution(scored)
     charts = {
         "payment_bands": _series(payment_band_shares(claims), F.lit("claims"), "bucket"),
         "physician_overlap": _series(physician_overlap(claims), F.lit("physicians"), "category"),
-        "model_agreement": _series(agreement_distribution(scored), F.lit("claims"), S.VOTES, S.VOTES),
+        "model_agreement": _series(votes, F.lit("claims"), S.VOTES, S.VOTES),
     }
     if report is not None and locate(report).exists(spark):
         charts["validation_curve"] = _validation_series(locate(report).read(spark))

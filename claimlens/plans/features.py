@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.operators import features
 from claimlens.operators.cleaning import fill_null_keys
-from claimlens.operators.joins import join_lookup
+from claimlens.operators.joins import fits_broadcast, join_lookup, store_if_large
 from claimlens.plans.reporting import log
 from claimlens.scratch import materialize, scratch_scope
 from claimlens.session import spread
@@ -65,7 +65,7 @@ def _with_features(
 
 
 def _refresh(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    delivered_ids = delivery.select(S.ROW_ID)
+    delivered_ids = store_if_large(delivery.select(S.ROW_ID))
     replaced = stored.join(delivered_ids, S.ROW_ID, "left_semi").select(*delivery.columns)
     changed = fill_null_keys(delivery.unionByName(replaced)).select(S.PROVIDER, *S.HISTORY_DAY)
     changed = materialize(changed)
@@ -74,6 +74,8 @@ def _refresh(stored: DataFrame, delivery: DataFrame) -> DataFrame:
         .select(*delivery.columns, F.struct(*LOCAL_SIGNALS).alias("earlier"))
         .unionByName(delivery, allowMissingColumns=True)
     )
+    if not fits_broadcast(delivered_ids):
+        claims = materialize(claims)
 
     def touched(keys: tuple[str, ...]) -> DataFrame:
         changed_keys = changed.select(*keys).distinct()
@@ -84,7 +86,9 @@ def _refresh(stored: DataFrame, delivery: DataFrame) -> DataFrame:
         peers=lambda: features.drg_peer_profile(claims),
         provider_days=lambda: features.provider_day_counts(touched(S.PROVIDER_DAY)),
         pairs=lambda: features.pair_lookup(features.pair_counts(claims)),
-        duplicates=lambda: features.count_duplicates(features.history_day_counts(touched(S.HISTORY))),
+        duplicates=lambda: features.count_duplicates(
+            features.history_day_counts(touched(S.HISTORY))
+        ),
     )
     untouched = {signal: F.col(f"earlier.{signal}") for signal in LOCAL_SIGNALS}
     return _with_features(claims, summaries, untouched)

@@ -30,7 +30,8 @@ WITH compared AS (
 SELECT *,
     clm_pmt_amt / if(clm_utlztn_day_cnt < 1, 1, clm_utlztn_day_cnt) AS payment_per_los,
     CASE WHEN prvdr_num IS NOT NULL AND clm_from_dt IS NOT NULL
-        THEN count(clm_id) OVER (PARTITION BY prvdr_num, clm_from_dt) END AS provider_daily_claim_ct,
+        THEN count(clm_id) OVER (PARTITION BY prvdr_num, clm_from_dt)
+    END AS provider_daily_claim_ct,
     CAST(at_physn_npi = op_physn_npi AS INTEGER) AS same_at_op_physician,
     if(at_physn_npi = op_physn_npi, 0,
         count(clm_id) OVER (PARTITION BY at_physn_npi, op_physn_npi) / nullif(least(
@@ -102,11 +103,13 @@ WHERE a.row_id < b.row_id AND abs(a.clm_from_dt - b.clm_from_dt) <= 5
 
 DUPLICATE_EPISODES = f"""
 WITH gaps AS (
-    SELECT *, clm_from_dt - lag(clm_from_dt) OVER (PARTITION BY {HISTORY} ORDER BY clm_from_dt) AS gap
+    SELECT *,
+        clm_from_dt - lag(clm_from_dt) OVER (PARTITION BY {HISTORY} ORDER BY clm_from_dt) AS gap
     FROM ({KEYED_CLAIMS})
     WHERE clm_from_dt IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 5) OVER (PARTITION BY {HISTORY} ORDER BY clm_from_dt) AS episode
+    SELECT *,
+        count(*) FILTER (gap > 5) OVER (PARTITION BY {HISTORY} ORDER BY clm_from_dt) AS episode
     FROM gaps
 )
 SELECT {HISTORY}, min(clm_from_dt) AS first_date, max(clm_from_dt) AS last_date, count(*) AS n_rows,
@@ -134,7 +137,8 @@ def _scaled(value: str) -> str:
 
 
 SCALED_FEATURES = f"""
-SELECT row_id, {", ".join(f"{c} AS log_{c}" for c in _LOGGED)}, {", ".join(map(_scaled, S.FEATURES))}
+SELECT row_id, {", ".join(f"{c} AS log_{c}" for c in _LOGGED)},
+    {", ".join(map(_scaled, S.FEATURES))}
 FROM ({logged_features(LABELLED_FEATURES)})
 """
 

@@ -118,7 +118,8 @@ SELECT CAST(s AS DOUBLE) AS min_support, CAST(c AS DOUBLE) AS min_confidence,
     (SELECT count(*) FROM loosest WHERE freq >= s * n_baskets) AS n_itemsets,
     count(lift) AS n_rules, max(lift) AS max_lift
 FROM (
-    SELECT s, unnest([0.5, 0.7, 0.9]) AS c FROM (SELECT unnest([0.0025, 0.005, 0.01, 0.02, 0.05]) AS s)
+    SELECT s, unnest([0.5, 0.7, 0.9]) AS c
+    FROM (SELECT unnest([0.0025, 0.005, 0.01, 0.02, 0.05]) AS s)
 )
 LEFT JOIN ({_rules("FROM loosest")}) ON freq >= s * n_baskets AND freq >= c * antecedent_freq
 GROUP BY s, c

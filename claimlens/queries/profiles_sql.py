@@ -25,8 +25,9 @@ QUALIFY ordinal <= 20
 """
 
 PROVIDER_PEAK_DAYS = """
-SELECT prvdr_num, count(*) AS active_days, CAST(sum(n) AS BIGINT) AS n_claims, max(n) AS peak_claims,
-    first(clm_from_dt ORDER BY n DESC, clm_from_dt) AS peak_date, max(n) / avg(n) AS peak_ratio
+SELECT prvdr_num, count(*) AS active_days, CAST(sum(n) AS BIGINT) AS n_claims,
+    max(n) AS peak_claims, first(clm_from_dt ORDER BY n DESC, clm_from_dt) AS peak_date,
+    max(n) / avg(n) AS peak_ratio
 FROM (
     SELECT prvdr_num, clm_from_dt, count(*) AS n
     FROM labelled_claims

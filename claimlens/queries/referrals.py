@@ -37,7 +37,8 @@ def referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_referral_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank providers by their referred claims, to decide whom to review first."""
-    return referrals.provider_referral_ranking(scored_claims(spark, data_dir, S.PROVIDER, S.PAYMENT))
+    results = scored_claims(spark, data_dir, S.PROVIDER, S.PAYMENT)
+    return referrals.provider_referral_ranking(results)
 
 
 def referred_patient_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ WITH scored AS MATERIALIZED (
     FROM ({ECOD_SCORES}) JOIN labelled_claims USING (row_id)
 ), thresholds AS (
     SELECT CAST(unnest(range(90, 100)) AS INTEGER) AS flag_percentile,
-        unnest(quantile_cont(ecod_score, {[percent / 100 for percent in range(90, 100)]})) AS threshold,
+        unnest(quantile_cont(ecod_score, {[p / 100 for p in range(90, 100)]})) AS threshold,
         count(*) FILTER (positive) AS n_positive
     FROM scored
 )

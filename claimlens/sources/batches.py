@@ -93,8 +93,9 @@ class BatchTable:
 
     def _current_parts(self) -> list[tuple[int, str]]:
         """The last finished snapshot and the finished changes after it."""
-        names = (marker.split("/")[-2] for marker in files.find(self.spark, self.folder, "*/_SUCCESS"))
-        parts = sorted((int(number), kind) for number, kind in (name.split("-") for name in names))
+        markers = files.find(self.spark, self.folder, "*/_SUCCESS")
+        names = (marker.split("/")[-2].split("-") for marker in markers)
+        parts = sorted((int(number), kind) for number, kind in names)
         start = max((i for i, (_, kind) in enumerate(parts) if kind == SNAPSHOT), default=0)
         return parts[start:]
 
@@ -111,13 +112,15 @@ class BatchTable:
 
 
 class ReversibleClaims:
-    """Claims stored by batch. Reversing a claim id withdraws its earlier rows and bars later ones."""
+    """Claims stored by batch. Reversing an id withdraws its earlier rows and bars later ones."""
 
     def __init__(self, spark: SparkSession, folder: str, merge: Merge = lambda rows: rows):
         self._reversals = BatchTable(
             spark, f"{folder}/reversals", lambda ids: ids.select(S.CLAIM_ID).distinct()
         )
-        self._claims = BatchTable(spark, f"{folder}/claims", lambda rows: merge(self._standing(rows)))
+        self._claims = BatchTable(
+            spark, f"{folder}/claims", lambda rows: merge(self._standing(rows))
+        )
 
     def apply(self, number: int, claims: DataFrame, reversed_ids: DataFrame) -> None:
         """Store a batch. Reversals go first, so that no reader sees a row that they bar."""

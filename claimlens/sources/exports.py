@@ -4,6 +4,8 @@ Hand-saved files are handled as a table of ``file_name``, ``line_no`` and ``line
 judged on its own, so files of any size load in parallel and a bad line harms no other.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -40,7 +42,8 @@ def read_export(spark: SparkSession, export: Place) -> DataFrame:
     """Typed claims from any location, in a form that is cheap to scan several times."""
     location = locate(export)
     if isinstance(location, CsvFiles):
-        return materialize(read_claims_csv(spark, location.path, None if location.header else False))
+        read = read_claims_csv if location.header else read_headerless_export
+        return materialize(read(spark, location.path))
     rows = location.read(spark)
     claims = _with_declared_types(rows)
     is_ready = isinstance(location, ParquetFiles) and claims.dtypes == rows.dtypes
@@ -122,7 +125,7 @@ def audit_export_files(lines: DataFrame) -> DataFrame:
     """Per file: whether it starts with a header, and the lines and values that loading loses."""
     kind = F.col("kind")
 
-    def unreadable(columns: tuple[str, ...], read) -> Column:
+    def unreadable(columns: tuple[str, ...], read: Callable[[Column], Column]) -> Column:
         texts = map(F.col, columns)
         failures = (null_if_missing(text).isNotNull() & read(text).isNull() for text in texts)
         return sum(F.count_if((kind == CLAIM) & failed) for failed in failures)

@@ -4,12 +4,21 @@ import re
 
 from pyspark.sql import SparkSession
 
+# The names of Spark's data files and partition folders.
+SPARK_OUTPUT = "{part-*,[!._]*=*}"
+
 
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    system, target = _resolve(spark, f"{literal_folder}/{pattern}")
+    return system.globStatus(target) or []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, target = _resolve(spark, path)
@@ -18,9 +27,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob ``pattern``."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, target = _resolve(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(target) or [])
+    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but earlier Spark output, lest a typo destroy data."""
+    system, target = _resolve(spark, path)
+    if system.exists(target):
+        visible, written = (len(_glob(spark, path, names)) for names in ("[!._]*", SPARK_OUTPUT))
+        if system.isFile(target) or visible > written:
+            raise FileExistsError(f"{path} holds something other than an earlier output")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

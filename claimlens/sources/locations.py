@@ -46,7 +46,7 @@ Place = Location | str
 
 
 def locate(place: Place) -> Location:
-    """Read ``table:NAME`` as a catalog table, a path ending in ``.csv`` as CSV, others as Parquet."""
+    """``table:NAME`` is a catalog table, a path ending in ``.csv`` is CSV, any other is Parquet."""
     if isinstance(place, Location):
         return place
     if place.startswith(TABLE_PREFIX):
@@ -73,6 +73,7 @@ class ParquetFiles(Location):
         return already_stored(_renamed(spark.read.parquet(self.path)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
+        files.require_replaceable(rows.sparkSession, self.path)
         rows.write.parquet(self.path, mode="overwrite")
         return already_stored(rows.sparkSession.read.schema(rows.schema).parquet(self.path))
 
@@ -103,9 +104,10 @@ class CsvFiles(Location):
 
     def first_record(self, spark: SparkSession) -> list[str]:
         """The fields of the first record, spelled as column names."""
-        return [column_name(name) for name in self._reader(spark).csv(self.path, header=True).columns]
+        return list(map(column_name, self._reader(spark).csv(self.path, header=True).columns))
 
     def replace(self, rows: DataFrame) -> DataFrame:
+        files.require_replaceable(rows.sparkSession, self.path)
         writer = rows.write.options(**CSV_DIALECT)
         writer.csv(self.path, mode="overwrite", header=self.header, lineSep="\n")
         return self.read_as(rows.sparkSession, rows.schema, lineSep="\n")
@@ -129,8 +131,11 @@ class CatalogTable(Location):
         return _renamed(spark.table(self.name))
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        options = {"path": self.path} if self.path else {}
-        rows.write.saveAsTable(self.name, mode="overwrite", **options)
+        writer = rows.write
+        if self.path:
+            files.require_replaceable(rows.sparkSession, self.path)
+            writer = writer.option("path", self.path)
+        writer.saveAsTable(self.name, mode="overwrite")
         return rows.sparkSession.table(self.name)
 
     def exists(self, spark: SparkSession) -> bool:

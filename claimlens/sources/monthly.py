@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
+from claimlens.sources import files
 
 MONTH = "claim_month"
 UNDATED = "undated"
@@ -33,7 +34,8 @@ class MonthlyClaims:
 
     def read(self) -> DataFrame:
         """The stored claims; a filter on the month reads only that month's files."""
-        return self.spark.read.schema(S.declared_schema((*S.EXPORT_COLUMNS, MONTH))).parquet(self.path)
+        schema = S.declared_schema((*S.EXPORT_COLUMNS, MONTH))
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def latest_month(self) -> str | None:
         """The last month that has dated claims."""
@@ -41,13 +43,15 @@ class MonthlyClaims:
 
     def control_totals(self) -> DataFrame:
         """Rows, different claims and payments per stored month."""
-        return self.read().groupBy(MONTH).agg(
+        months = self.read().groupBy(MONTH)
+        return months.agg(
             F.count("*").alias("n_rows"),
             F.count_distinct(S.CLAIM_ID).alias("n_claims"),
             F.coalesce(F.sum(S.PAYMENT), F.lit(0.0)).alias("total_payment"),
         )
 
     def _write(self, claims: DataFrame, overwrite_mode: str) -> None:
+        files.require_replaceable(self.spark, self.path)
         # Rebalancing gives a small month one file and splits a large month among many tasks.
         by_month = claims.select(*S.EXPORT_COLUMNS, claim_month().alias(MONTH))
         writer = by_month.hint("rebalance", MONTH).write.partitionBy(MONTH)

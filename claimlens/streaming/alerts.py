@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.functions.numbers import rounded, zscore
 from claimlens.operators.cleaning import fill_null_keys
-from claimlens.operators.features import DUPLICATE_DAYS, duplicate_billing
+from claimlens.operators.features import DUPLICATE_DAYS, N_ROWS, duplicate_billing
 from claimlens.operators.joins import join_lookup
 from claimlens.scratch import materialize
 from claimlens.sources.batches import BatchTable, keep_latest
@@ -23,7 +23,7 @@ class PaymentAlerts(StreamJob):
         self, spark: SparkSession, folder: str, baseline: DataFrame, limit: float = ALERT_ZSCORE
     ):
         super().__init__(spark, folder)
-        self._baseline = materialize(baseline.select(S.DRG, "payment_mean", "payment_sd"))
+        self._baseline = materialize(baseline.select(S.DRG, N_ROWS, "payment_mean", "payment_sd"))
         self._limit = limit
         self._alerts = BatchTable(spark, f"{folder}/alerts")
 
@@ -32,7 +32,7 @@ class PaymentAlerts(StreamJob):
         score = zscore(F.col(S.PAYMENT), F.col("payment_mean"), F.col("payment_sd"))
         # Redeliveries are dropped last, so that state holds the ids of alerts and no others.
         return first_deliveries(
-            messages.join(self._baseline, S.DRG)
+            join_lookup(messages, self._baseline, [S.DRG], "inner", weight=N_ROWS)
             .where(rounded(score) > self._limit)
             .select(*messages.columns, score.alias(S.PAYMENT_ZSCORE))
         )

@@ -6,7 +6,10 @@ grows with the feed, and is kept in RocksDB rather than on the executors' heaps.
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -55,8 +58,13 @@ class StreamJob(ABC):
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self.spark.readStream.schema(self.input_schema).options(**limit).parquet(path)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or with an ``interval`` like "1 minute" keep going."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or with an ``interval`` like "1 minute" keep going.
+
+        The first start fixes the number of state ``partitions``, by default to the session's.
+        """
         writer = (
             self.changes(stream)
             .writeStream.outputMode(self.output_mode)
@@ -66,8 +74,10 @@ class StreamJob(ABC):
         )
         with _starting:
             session = stream.sparkSession
-            unset = {k: v for k, v in STATE_SETTINGS.items() if session.conf.get(k, None) is None}
-            with temporary_settings(session, unset):
+            settings = {k: v for k, v in STATE_SETTINGS.items() if not session.conf.get(k, None)}
+            if partitions:
+                settings["spark.sql.shuffle.partitions"] = str(partitions)
+            with temporary_settings(session, settings):
                 return writer.start()
 
     def _store_in_scope(self, batch: DataFrame, number: int) -> None:
@@ -76,8 +86,17 @@ class StreamJob(ABC):
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message of the feed once, however much later it is delivered again."""
-    return feed.dropDuplicates([S.FEED_ID])
+    """Each message of the feed once, however much later it is delivered again.
+
+    A streaming ``dropDuplicates`` shuffles every row, so copies are first thinned where they are
+    read. Otherwise a sender stuck in a retry loop would flood a single task.
+    """
+    return feed.mapInArrow(_thin_copies, feed.schema).dropDuplicates([S.FEED_ID])
+
+
+def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch[S.FEED_ID].to_numpy(), return_index=True)[1])
 
 
 def append_stateful(table: BatchTable, number: int, batch: DataFrame) -> DataFrame:

@@ -113,6 +113,7 @@ def _peer_profile(moments: DataFrame) -> DataFrame:
     deviation = F.when(F.col("low") < F.col("high"), F.sqrt(F.col("squares") / (F.col("n") - 1)))
     columns = [F.max("n").alias(features.N_ROWS)]
     for name, _, _ in features.PEER_MEASURES:
-        for statistic, value in (("mean", F.col("mean")), ("sd", deviation)):
-            columns.append(F.max(F.when(F.col("measure") == name, value)).alias(f"{name}_{statistic}"))
+        is_measure = F.col("measure") == name
+        columns.append(F.max(F.when(is_measure, F.col("mean"))).alias(f"{name}_mean"))
+        columns.append(F.max(F.when(is_measure, deviation)).alias(f"{name}_sd"))
     return moments.groupBy(S.DRG).agg(*columns)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.numbers import flag_above
 from claimlens.operators.quantiles import percentiles
 from claimlens.scratch import scratch_path
+from claimlens.session import SMALLEST_TASK_BYTES, planned_bytes, shuffle_partitions
 from claimlens.sources import files
 from claimlens.streaming.job import StreamJob
 
@@ -36,8 +37,9 @@ def replay(job: StreamJob, rows: DataFrame, delivery: Column | None = None) -> D
     if not files.find(spark, waiting, "delivery=*"):
         declared.drop("delivery").write.parquet(f"{waiting}/delivery=0")
 
+    partitions = min(shuffle_partitions(spark), 2 + planned_bytes(rows) // SMALLEST_TASK_BYTES)
     folders = files.find(spark, waiting, "delivery=*")
     for number, folder in sorted((int(path.rsplit("=", 1)[1]), path) for path in folders):
         files.move(spark, folder, f"{landing}/{number}")
-        job.start(job.read_stream(f"{landing}/*")).awaitTermination()
+        job.start(job.read_stream(f"{landing}/*"), partitions=partitions).awaitTermination()
     return job.result()

@@ -14,7 +14,8 @@ from claimlens.queries import tables
 
 ODD_TEXT = [
     *(None, None, None, "", " ", "   ", "Unknown", "unknown", "NULL", "null", "NaN", "\t"),
-    *(" 007", "007 ", "#7", '"', '""', 'a "b", c', "a,b", "a, b", "\\", '\\"', "a\nb", "a\r\nb", "\r"),
+    *(" 007", "007 ", "#7", '"', '""', 'a "b", c', "a,b", "a, b", "\\", '\\"'),
+    *("a\nb", "a\r\nb", "\r"),
     *("é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "\N{NO-BREAK SPACE}", 'note, "x" ' * 900),
 ]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, -0.5, -1.0, 0.5, 1000.0, 1000.5]
@@ -36,7 +37,8 @@ def _claim(draw: random.Random, size: int) -> dict:
     diagnosis = draw.randrange(6)
     attending = int(draw.triangular(0, 60, 0))
     ring = draw.randrange(8)
-    pair = draw.choice([(attending, attending + draw.randrange(4))] * 9 + [(100 + ring, 101 + ring)])
+    in_ring = draw.random() < 0.1
+    pair = (100 + ring, 101 + ring) if in_ring else (attending, attending + draw.randrange(4))
     start = FIRST_DAY + datetime.timedelta(draw.randrange(25))
     payment = draw.choice([*PAYMENTS, *(round(draw.uniform(1, 2e4), 2) for _ in range(8))])
     return {
@@ -81,8 +83,7 @@ def _text_claim(draw: random.Random, size: int) -> dict:
 
 def _with_copies(draw: random.Random, rows: list[dict], hot: dict) -> list[dict]:
     """Turn a third of the rows into copies of ``hot`` and a few into copies of another row."""
-    luck = [draw.random() for _ in rows]
-    return [hot if p < 1 / 3 else draw.choice(rows) if p < 0.4 else row for p, row in zip(luck, rows)]
+    return [draw.choices([hot, draw.choice(rows), row], [5, 1, 9])[0] for row in rows]
 
 
 def _raw_claims(draw: random.Random, size: int) -> list[dict]:
@@ -96,8 +97,8 @@ def _labelled_claims(draw: random.Random, size: int) -> list[dict]:
     rows = _with_copies(draw, [_typed_claim(draw, size) for _ in range(size)], hot)
     patterns = ["upcoding", "physician_ring", "none", "", None]
     return [
-        {**row, S.ROW_ID: row_id, S.LABEL: int(draw.random() < 0.1), S.PATTERN: draw.choice(patterns)}
-        for row_id, row in zip(draw.sample(range(-size, 9 * size), size), rows)
+        {**row, S.ROW_ID: key, S.LABEL: int(draw.random() < 0.1), S.PATTERN: draw.choice(patterns)}
+        for key, row in zip(draw.sample(range(-size, 9 * size), size), rows)
     ]
 
 
@@ -131,8 +132,8 @@ def _line(draw: random.Random, size: int) -> str:
 
 def _export_lines(draw: random.Random, size: int) -> list[dict]:
     return [
-        {"file_name": f"export {draw.randrange(30)}.csv", "line_no": number, "line": _line(draw, size)}
-        for number in draw.sample(range(1, size + 1), size)
+        {"file_name": f"export {draw.randrange(30)}.csv", "line_no": n, "line": _line(draw, size)}
+        for n in draw.sample(range(1, size + 1), size)
     ]
 
 
@@ -146,5 +147,6 @@ def write_awkward_tables(folder: Path, size: int, seed: int = 1) -> str:
     }
     for name, (build, schema) in builders.items():
         rows = build(random.Random(f"{name} {seed}"), size)
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), tables.path(folder, name))
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, tables.path(folder, name))
     return str(folder)

@@ -91,7 +91,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
     def key(row: tuple) -> tuple:
         exact = [(v is None, v) for v, double in zip(row, is_double) if not double]
-        return exact, [(v is None, v and round(v, 6)) for v, double in zip(row, is_double) if double]
+        coarse = [(v is None, v and round(v, 6)) for v, double in zip(row, is_double) if double]
+        return exact, coarse
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
 

@@ -48,7 +48,8 @@ def fitted(features):
 def scored(request, spark, fitted, awkward_dir):
     if request.param == "ordinary claims":
         return complete_rows(fitted[1])
-    return complete_rows(score_claims(spark.createDataFrame(run_sql(LABELLED_FEATURES, awkward_dir))))
+    awkward_features = spark.createDataFrame(run_sql(LABELLED_FEATURES, awkward_dir))
+    return complete_rows(score_claims(awkward_features))
 
 
 def test_forest_agrees_with_an_independent_forest(scored):
@@ -131,12 +132,13 @@ def test_rare_points_get_clusters_and_ties_go_to_the_first_row(spark, monkeypatc
 
 def test_both_tails_count_for_a_symmetric_feature(spark):
     scores = values(single.ecod(line(spark, [1.0, 2.0, 2.0, 3.0, None]), ONE_FEATURE), "ecod_score")
-    assert scores == pytest.approx([np.log(4), 2 * np.log(4 / 3), 2 * np.log(4 / 3), np.log(4), None])
+    end, middle = np.log(4), 2 * np.log(4 / 3)
+    assert scores == pytest.approx([end, middle, middle, end, None])
 
 
 def test_samples_hold_copies_in_proportion_and_no_row_twice(spark):
     claims = TrainingSet(line(spark, [0.0] * 10_000 + list(range(1, 20_001))), ONE_FEATURE)
-    samples = claims.fit_on_samples(lambda rows, _: rows[:, 0], samples=20, size=256, seed=1)
+    samples = np.concatenate(claims.fit_on_samples(lambda rows, _: [rows[:, 0]], 20, 256, seed=1))
     assert [len(sample) for sample in samples] == [256] * 20
     assert np.mean(np.equal(samples, 0)) == pytest.approx(1 / 3, abs=0.03)
     assert all(len(set(sample[sample > 0])) == sum(sample > 0) for sample in samples)

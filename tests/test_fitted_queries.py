@@ -74,7 +74,8 @@ def assert_flags_and_votes(rows: pd.DataFrame) -> None:
 
 def test_scoring_keeps_every_claim_and_its_features(results, scored, complete, awkward_dir):
     features = run_sql(LABELLED_FEATURES, awkward_dir)
-    assert_same_rows(results[detection.score_claims].result().select(features.column_names), features)
+    table = results[detection.score_claims].result()
+    assert_same_rows(table.select(features.column_names), features)
     for score in S.SCORES.values():
         assert scored[score].dropna().index.equals(complete.index)
     assert_flags_and_votes(scored)
@@ -138,7 +139,8 @@ def test_saved_models_score_the_feed_against_training_thresholds(frame, complete
 def test_ring_size_is_an_eighth_feature(frame, scored, complete, awkward_dir):
     rings = run_sql(PHYSICIAN_RINGS, awkward_dir).to_pandas().set_index("npi")
     attending, operating = scored[S.ATTENDING], scored[S.OPERATING]
-    inside = (attending != operating) & (attending.map(rings.ring_id) == operating.map(rings.ring_id))
+    in_same_ring = attending.map(rings.ring_id) == operating.map(rings.ring_id)
+    inside = in_same_ring & (attending != operating)
     widened = frame(detection.ring_aware_scoring, S.ROW_ID)
     assert inside.any()
     assert_array_equal(widened.ring_size, attending.map(rings.ring_size).where(inside, 0))
@@ -151,10 +153,8 @@ def test_ring_size_is_an_eighth_feature(frame, scored, complete, awkward_dir):
 
 
 def test_raw_claims_reach_referrals(results, awkward_dir):
-    table, features = (
-        results[referrals.raw_claims_to_referrals].result(),
-        run_sql(RAW_CLAIM_FEATURES, awkward_dir),
-    )
+    table = results[referrals.raw_claims_to_referrals].result()
+    features = run_sql(RAW_CLAIM_FEATURES, awkward_dir)
     assert_same_rows(table.select(features.column_names), features)
     rows = table.to_pandas()
     points = brute_force.logged_matrix(rows.dropna(subset=list(S.FEATURES)))
@@ -176,7 +176,8 @@ def test_referral_list(frame, scored):
     expected = scored[scored[S.VOTES] >= 3].drop(columns=list(S.LABELS))
     expected = expected.assign(unassigned_drg=expected[S.DRG] == "000")
     assert len(expected)
-    pd.testing.assert_frame_equal(frame(referrals.referral_list, S.ROW_ID), expected, check_dtype=False)
+    listed = frame(referrals.referral_list, S.ROW_ID)
+    pd.testing.assert_frame_equal(listed, expected, check_dtype=False)
 
 
 def test_provider_ranking(frame, scored):
@@ -231,9 +232,9 @@ def test_validation_report_and_curve(frame, scored):
 
 def test_recall_by_pattern(frame, scored):
     positives = scored[scored[S.LABEL] == 1].assign(referred=scored[S.VOTES] >= 3)
-    groups = positives.groupby(S.PATTERN)
-    expected = [groups.size(), groups.ecod_score.count(), groups.referred.sum(), groups.referred.mean()]
-    assert_allclose(frame(validation.recall_by_pattern, S.PATTERN), np.column_stack(expected))
+    measures = {S.LABEL: "size", "ecod_score": "count", "referred": ["sum", "mean"]}
+    expected = positives.groupby(S.PATTERN).agg(measures)
+    assert_allclose(frame(validation.recall_by_pattern, S.PATTERN), expected)
 
 
 def test_tuning_chooses_on_training_claims_only(frame, scored, claims):
@@ -244,9 +245,9 @@ def test_tuning_chooses_on_training_claims_only(frame, scored, claims):
         votes = sum(brute_force.flags(scored[score], percentile) for score in S.SCORES.values())
         expected = []
         for side in (is_training, ~is_training):
-            positives, referred = side & positive, side & (votes >= min_votes)
-            tp = sum(positives & referred)
-            expected += [sum(positives), sum(referred), tp, 2 * tp / (sum(positives) + sum(referred))]
+            chosen = side & (votes >= min_votes)
+            positives, referred, tp = sum(side & positive), sum(chosen), sum(chosen & positive)
+            expected += [positives, referred, tp, 2 * tp / (positives + referred)]
         assert_allclose(trial, expected)
     best = max(trials.index, key=lambda rule: (trials.train_f1[rule], rule))
     assert list(trials.index[trials.chosen]) == [best]

@@ -51,7 +51,7 @@ def test_unlabelled_claims_pass_from_job_to_job_as_csv(spark, run, sample_dir, t
     assert len(csv_rows(tmp_path / "score_densities.csv")) == 800
 
     votes = [row[S.VOTES] for row in csv_rows(tmp_path / "referrals.csv")]
-    assert votes == sorted((r[S.VOTES] for r in csv_rows(results) if r[S.VOTES] >= "3"), reverse=True)
+    assert votes[::-1] == sorted(row[S.VOTES] for row in csv_rows(results) if row[S.VOTES] >= "3")
     assert not (tmp_path / "report.csv").exists()
     charts = {chart.stem for chart in (tmp_path / "charts").iterdir()}
     assert charts == {"payment_bands", "physician_overlap", "model_agreement"}
@@ -112,7 +112,8 @@ def test_a_screening_goes_on_after_a_crash(spark, sample_dir, tmp_path, monkeypa
     Screening(spark, source, str(tmp_path)).run()
     assert list(screening.finished().values()) == [1, 1, 2, 2, 2]
     assert finished_files == {*tmp_path.glob("features/*"), *tmp_path.glob("rules.csv/*")}
-    assert spark.read.parquet(screening.output("scores")).count() == spark.read.parquet(source).count()
+    scores = spark.read.parquet(screening.output("scores"))
+    assert scores.count() == spark.read.parquet(source).count()
     lifts = [round(float(rule["lift"]), 9) for rule in csv_rows(tmp_path / "rules.csv")]
     assert lifts and lifts == sorted(lifts, reverse=True)
     report = csv_rows(tmp_path / "validation.csv")
@@ -130,5 +131,5 @@ def test_current_claims_ignore_batching_and_repeats(spark, awkward_dir, tmp_path
         current.upsert(number, feed.where(chosen))
     expected = run_sql(loading_sql.CURRENT_CLAIMS, awkward_dir)
     assert_same_rows(current.read().drop(S.RECEIVED_AT), expected)
-    without_id = run_sql("SELECT DISTINCT feed_id FROM claim_feed WHERE clm_id IS NULL", awkward_dir)
-    assert_same_rows(current.quarantine.read().select(S.FEED_ID), without_id)
+    without_id = "SELECT DISTINCT feed_id FROM claim_feed WHERE clm_id IS NULL"
+    assert_same_rows(current.quarantine.read().select(S.FEED_ID), run_sql(without_id, awkward_dir))

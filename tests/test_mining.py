@@ -32,6 +32,8 @@ def test_missing_values_give_no_items(spark):
     stays = [[], ["los_1-2"], ["los_3-5"], ["los_6-10"], ["los_10+"], [], []]
     expected = [["SOLO_PHYSICIAN", *stay] for stay in stays]
     assert values(baskets.claim_baskets(claims), baskets.ITEMS) == expected
+    named = values(baskets.claim_baskets(claims, missing_item="nan"), baskets.ITEMS)
+    assert named[0] == ["DRG=nan", "DX=nan", "PRC=nan", "SOLO_PHYSICIAN", "nan"]
 
 
 def test_consequents_may_hold_several_items(spark):

@@ -29,7 +29,8 @@ def test_metrics_are_zero_without_flags(spark):
 
 
 def test_referrals_need_three_votes(spark):
-    assert referrals.referral_count(results(spark, model_agreement_count=[0, 2, 3, 4])).first().n == 2
+    scored = results(spark, model_agreement_count=[0, 2, 3, 4])
+    assert referrals.referral_count(scored).first().n == 2
 
 
 def test_reports_keep_their_rows_when_there_are_no_claims(spark):

@@ -71,12 +71,13 @@ def test_percentiles_are_exact(spark, monkeypatch, bins_per_split):
 
 
 @pytest.mark.parametrize(
-    ("score", "threshold", "n_flagged"), [("id", 19.05, 1), ("7", 7.0, 0), ("double(null)", None, 0)]
+    ("score", "threshold", "n_flagged"),
+    [("id", 19.05, 1), ("7", 7.0, 0), ("double(null)", None, 0)],
 )
 def test_flags_are_strictly_above_the_percentile(spark, score, threshold, n_flagged):
     scores = spark.range(1, 21).selectExpr(f"{score} AS score")
     flagged = quantiles.flag_by_contamination(scores, "score")
-    assert tuple(flagged.agg(F.max("threshold"), F.sum("flagged")).first()) == (threshold, n_flagged)
+    assert flagged.agg(F.max("threshold"), F.sum("flagged")).first() == (threshold, n_flagged)
 
 
 def test_ordinals_run_on_across_tasks(spark):

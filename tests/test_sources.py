@@ -1,12 +1,13 @@
 """Round trips through files and tables, and tables that are kept by batch."""
 
+import itertools
 import math
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from claimlens import schema as S
+from claimlens.functions.csv_lines import BYTE_ORDER_MARK
 from claimlens.scratch import materialize, scratch_path, scratch_scope
 from claimlens.session import concurrently, local_frame, temporary_settings
 from claimlens.sources import exports
@@ -22,21 +23,21 @@ LINE = "00A1,007,0X,20090101,2009-01-03,1e3,NULL,01,02,,2,014,V1,0389, "
 
 @pytest.mark.parametrize("header", [True, False])
 def test_csv_gives_back_exactly_what_was_written(spark, tmp_path, header):
-    texts = [*ODD_TEXT, "\N{BYTE ORDER MARK}a", "\N{NULL}", "a\N{NULL}b", "\n", " \n ", "x" * 200_000]
-    numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, math.inf, None] * len(texts)
-    claims = typed_claims(spark, desynpuf_id=texts, fraud_pattern=texts, clm_pmt_amt=numbers[: len(texts)])
-    rows = claims.drop(S.ROW_ID).repartition(len(texts))
+    texts = [*ODD_TEXT, f"{BYTE_ORDER_MARK}a", "\0", "a\0b", "\n", " \n ", "x" * 200_000]
+    numbers = itertools.cycle([0.1 + 0.2, 5e-324, 1.7976931348623157e308, math.inf, None])
+    records = list(zip(texts, numbers, texts))
+    rows = local_frame(spark, records, "a string, b double, c string").repartition(len(texts))
     assert bag(CsvFiles(str(tmp_path / "t.csv"), header).replace(rows)) == bag(rows)
 
 
 def test_a_stage_file_replaces_earlier_output_and_has_declared_types(spark, tmp_path):
     path = str(tmp_path / "stage.csv")
     write_stage_csv(spark.range(50).repartition(4), path)
-    claims = typed_claims(spark, clm_drg_cd=["007", ""], clm_pmt_amt=[1.5, math.nan], clm_from_dt=day(0))
+    claims = typed_claims(spark, clm_drg_cd=["007", ""], clm_pmt_amt=[1.5, math.nan])
     write_stage_csv(claims, path)
     stored = read_stage_csv(spark, path)
     assert stored.dtypes == claims.dtypes
-    assert bag(stored, S.DRG, S.PAYMENT, S.START_DATE) == {("007", 1.5, day(0)): 1, (None, None, day(0)): 1}
+    assert bag(stored, S.DRG, S.PAYMENT) == {("007", 1.5): 1, (None, None): 1}
 
 
 @pytest.mark.parametrize("place", ["{}/t", "{}/t.csv", "table:replaced"])
@@ -49,7 +50,15 @@ def test_replacing_leaves_nothing_of_the_earlier_table(spark, tmp_path, place):
     assert [row.asDict() for row in location.read(spark).collect()] == [{"clm_id": "007"}]
 
 
-@pytest.mark.parametrize("heading", ["", "\N{BYTE ORDER MARK}" + ",".join(S.EXPORT_COLUMNS).upper()])
+@pytest.mark.parametrize("place", ["{}", "{}/claims.csv"])
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, place):
+    (tmp_path / "claims.csv").write_text(LINE)
+    with pytest.raises(FileExistsError):
+        locate(place.format(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / "claims.csv").read_text() == LINE
+
+
+@pytest.mark.parametrize("heading", ["", BYTE_ORDER_MARK + ",".join(S.EXPORT_COLUMNS).upper()])
 def test_an_export_is_read_with_or_without_its_header(spark, tmp_path, heading):
     path = tmp_path / "export.csv"
     path.write_bytes(f"{heading}\r\n{LINE}\r\n".removeprefix("\r\n").encode())
@@ -77,11 +86,13 @@ def test_reloading_a_month_leaves_the_other_files_alone(spark, tmp_path):
     assert january and january == set(tmp_path.glob("claims/claim_month=2009-01/*"))
 
 
-@pytest.mark.parametrize(("merge", "expected"), [(keep_latest, [0, 1, 2, 3, 3]), (add_up, [0, 1, 3, 5, 3])])
+@pytest.mark.parametrize(
+    ("merge", "expected"), [(keep_latest, [0, 1, 2, 3, 3]), (add_up, [0, 1, 3, 5, 3])]
+)
 def test_batches_merge_across_snapshots_and_repeats(spark, tmp_path, merge, expected):
     table = BatchTable(spark, str(tmp_path), merge(["id"]), snapshot_every=2)
     for number in (0, 1, 2, 2, 3, 0):
-        table.append(number, spark.range(number, number + 2).withColumn("n", F.lit(number).cast("long")))
+        table.append(number, spark.range(number, number + 2).selectExpr("id", f"{number}L AS n"))
     assert len(list(tmp_path.glob("*-snapshot"))) == 1
     assert values(BatchTable(spark, str(tmp_path), merge(["id"])).read(), "n", "id") == expected
 

@@ -41,9 +41,9 @@ def deliver(tmp_path):
     return land_and_run
 
 
-def messages(feed_ids: list[int], days: list[int | None]):
+def messages(ids: list[int], days: list[int | None]):
     dates = [day(number) for number in days]
-    return arrow_table(S.FEED_SCHEMA, feed_id=feed_ids, clm_id="A", prvdr_num="H", clm_from_dt=dates)
+    return arrow_table(S.FEED_SCHEMA, feed_id=ids, clm_id="A", prvdr_num="H", clm_from_dt=dates)
 
 
 def test_a_repeated_batch_and_a_redelivery_count_once(spark, tmp_path, deliver):
@@ -76,7 +76,8 @@ def test_arrivals_are_measured_against_what_is_known_so_far(spark, awkward_dir,
 
     def features_of(arrived: str, known: str) -> str:
         claims = f"FROM labelled_claims UNION ALL BY NAME FROM ({MESSAGES}) WHERE {known}"
-        return f"SELECT feed_id, {', '.join(S.FEATURES)} FROM ({with_features(claims)}) WHERE {arrived}"
+        columns = ", ".join((S.FEED_ID, *S.FEATURES))
+        return f"SELECT {columns} FROM ({with_features(claims)}) WHERE {arrived}"
 
     both_batches = f"{features_of(early, early)} UNION ALL {features_of(f'NOT {early}', 'true')}"
     expected = ensemble.score(spark.createDataFrame(run_sql(both_batches, awkward_dir)))
