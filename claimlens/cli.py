@@ -1,14 +1,15 @@
 """Run a claims screening job.
 
 A table is given as a path ending in .csv, as any other path for Parquet, or as table:NAME for a
-table in Spark's catalog. Outputs replace whatever is at their path.
+table in Spark's catalog. An output replaces an earlier output at its path, and nothing else.
 """
 
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.detectors.storage import load_ensemble
 from claimlens.detectors.training import Settings
@@ -17,15 +18,16 @@ from claimlens.operators.itemsets import MIN_CONFIDENCE, MIN_SUPPORT
 from claimlens.operators.referrals import MIN_VOTES
 from claimlens.plans import scoring
 from claimlens.plans.charts import run_charts
-from claimlens.plans.features import run_features
-from claimlens.plans.loading import run_export_load
+from claimlens.plans.features import FeatureTable, run_features
+from claimlens.plans.loading import CurrentClaims, run_export_load
 from claimlens.plans.mining import run_mining
-from claimlens.plans.preprocessing import PreprocessingOutputs, run_preprocessing
+from claimlens.plans.preprocessing import PreprocessingOutputs, run_preprocessing, run_quarantine
 from claimlens.plans.screening import STAGE_INPUTS, Screening
 from claimlens.plans.validation import run_validation
 from claimlens.session import build_session
 from claimlens.sources.exports import read_export, read_export_lines
-from claimlens.sources.locations import locate
+from claimlens.sources.locations import DatabaseTable, locate
+from claimlens.sources.monthly import MonthlyClaims
 from claimlens.streaming import alerts, ingest, summaries
 from claimlens.streaming.job import StreamJob
 from claimlens.streaming.referrals import ArrivalReferrals
@@ -34,8 +36,13 @@ from claimlens.streaming.referrals import ArrivalReferrals
 JOBS = {
     "screen": ("source folder", "run every stage; after a stop, go on from the last finished one"),
     "preprocess": ("raw folder", "audit and clean raw claims; write the export and summaries"),
+    "preprocess-database": ("url table export", "do the same inside a database, through JDBC"),
+    "rejects": ("raw quarantine", "list the raw rows that cleaning drops, with the reason"),
     "load": ("files claims quarantine", "load hand-saved CSV exports; set malformed lines aside"),
+    "publish": ("export folder", "store claims by month, replacing only the months delivered"),
+    "upsert": ("messages folder", "apply a batch of new, corrected and reversed claims"),
     "features": ("export features", "give every claim its seven signals"),
+    "refresh": ("export folder", "merge a delivery into a stored feature table"),
     "rules": ("export rules", "mine association rules"),
     "score": ("features results", "score claims with four detectors and count their votes"),
     "score-rings": ("export results", "score claims with physician rings as an eighth feature"),
@@ -45,6 +52,7 @@ JOBS = {
     "train": ("export models", "fit the detectors and save them in a new folder"),
     "apply": ("export models results", "score new claims with saved detectors"),
     "stream": ("landing folder", "keep a result current as Parquet files land"),
+    "query": ("analysis data_dir output", "store an analysis such as profiles.physician_roles"),
 }
 
 # The streaming jobs that need nothing but their stream.
@@ -61,21 +69,51 @@ PLAIN_STREAMS = {
 
 def parse_arguments(words: Sequence[str] | None = None) -> Namespace:
     """The job and its arguments from the command line."""
-    parser = ArgumentParser(prog="claimlens", description=__doc__)
+    parser = ArgumentParser(
+        prog="claimlens",
+        description=__doc__,
+        epilog="@FILE stands for the arguments in FILE, one per line; use it for database URLs.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     choices = parser.add_subparsers(dest="job", required=True, metavar="job")
     jobs = {}
     for name, (arguments, purpose) in JOBS.items():
         jobs[name] = choices.add_parser(name, help=purpose, description=purpose)
         for argument in arguments.split():
-            jobs[name].add_argument(argument)
+            jobs[name].add_argument(argument, type=_analysis if argument == "analysis" else str)
+    _add_options(jobs)
 
+    args = parser.parse_args(words)
+    if args.job == "stream":
+        needed = {"payments": "history", "referrals": "models"}.get(args.keep)
+        if needed and not getattr(args, needed):
+            parser.error(f"--keep {args.keep} needs --{needed}")
+        if args.every and args.output:
+            parser.error("--output is written when the stream stops, so it rules out --every")
+    return args
+
+
+def _add_options(jobs: dict[str, ArgumentParser]) -> None:
     for name in ("screen", "score", "score-rings", "train"):
         jobs[name].add_argument("--flag-percentile", type=float, default=Settings.flag_percentile)
         jobs[name].add_argument("--seed", type=int, default=Settings.seed)
         jobs[name].add_argument("--compact-tails", action="store_true", help="approximate ECOD")
+    for name in ("upsert", "refresh"):
+        jobs[name].add_argument("--batch", type=int, required=True, help="a rising batch number")
+    for name in ("upsert", "refresh", "stream"):
+        jobs[name].add_argument("--output", help="where to write the current table afterwards")
     jobs["screen"].add_argument("--raw", action="store_true", help="the source is not yet cleaned")
     jobs["screen"].add_argument("--stage", choices=STAGE_INPUTS, help="run this stage alone")
+    jobs["preprocess-database"].add_argument(
+        "--split-on", required=True, help="an integer SQL expression that divides the rows"
+    )
+    jobs["preprocess-database"].add_argument(
+        "--connections", type=int, default=DatabaseTable.connections
+    )
+    jobs["features"].add_argument(
+        "--exclude-drgs", nargs="+", default=(), help="DRGs that are no peer groups, such as 000"
+    )
     jobs["rules"].add_argument("--min-support", type=float, default=MIN_SUPPORT)
     jobs["rules"].add_argument("--min-confidence", type=float, default=MIN_CONFIDENCE)
     jobs["score"].add_argument("--distributions", help="folder for histograms and density curves")
@@ -87,12 +125,13 @@ def parse_arguments(words: Sequence[str] | None = None) -> Namespace:
     jobs["stream"].add_argument("--history", help="past claims, for payments and referrals")
     jobs["stream"].add_argument("--models", help="saved detectors, for referrals")
 
-    args = parser.parse_args(words)
-    if args.job == "stream":
-        needed = {"payments": "history", "referrals": "models"}.get(args.keep)
-        if needed and not getattr(args, needed):
-            parser.error(f"--keep {args.keep} needs --{needed}")
-    return args
+
+def _analysis(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"claimlens.queries.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise ArgumentTypeError(f"{name} is not a function in claimlens.queries") from error
 
 
 def run_job(spark: SparkSession, args: Namespace) -> None:
@@ -106,10 +145,25 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
                 screening.run()
         case "preprocess":
             run_preprocessing(spark, args.raw, PreprocessingOutputs.in_folder(args.folder))
+        case "preprocess-database":
+            raw = DatabaseTable(args.url, args.table, args.split_on, connections=args.connections)
+            run_preprocessing(spark, raw, PreprocessingOutputs.in_database(raw, args.export))
+        case "rejects":
+            run_quarantine(spark, args.raw, args.quarantine)
         case "load":
             run_export_load(read_export_lines(spark, args.files), args.claims, args.quarantine)
+        case "publish":
+            MonthlyClaims(spark, args.folder).replace_months(read_export(spark, args.export))
+        case "upsert":
+            claims = CurrentClaims(spark, args.folder)
+            claims.upsert(args.batch, read_export(spark, args.messages))
+            _write_output(args, claims.read)
         case "features":
-            run_features(spark, args.export, args.features)
+            run_features(spark, args.export, args.features, args.exclude_drgs)
+        case "refresh":
+            features = FeatureTable(spark, args.folder)
+            features.merge(args.batch, read_export(spark, args.export))
+            _write_output(args, features.read)
         case "rules":
             run_mining(spark, args.export, args.rules, args.min_support, args.min_confidence)
         case "score":
@@ -130,6 +184,14 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
         case "stream":
             job = _stream_job(spark, args)
             job.start(job.read_stream(args.landing), args.every).awaitTermination()
+            _write_output(args, job.result)
+        case "query":
+            _write_output(args, lambda: args.analysis(spark, args.data_dir))
+
+
+def _write_output(args: Namespace, read: Callable[[], DataFrame]) -> None:
+    if args.output:
+        locate(args.output).replace(read())
 
 
 def _settings(args: Namespace) -> Settings:

@@ -3,14 +3,12 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.detectors.kmeans import KMeans, distances
-from claimlens.detectors.training import Settings, TrainingSet, per_point
+from claimlens.detectors.kmeans import KMeans
+from claimlens.detectors.training import Point, Settings, TrainingSet
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +46,9 @@ class Cblof(KMeans):
         """The number of large clusters."""
         return count_large_clusters([int(size) for size in self.sizes])
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
+    def score(self, rows: DataFrame, point: Point, output: str) -> DataFrame:
         """Add the distance to the nearest large centre; for a member, that is its own."""
         if not self.n_large:
             return rows.withColumn(output, F.lit(None).cast("double"))
-        measure = partial(distances, self.scaling, self.centres[: self.n_large])
-        return rows.withColumn(output, per_point(lambda points: measure(points).min(axis=1)))
+        large = KMeans(self.scaling, self.centres[: self.n_large], self.sizes[: self.n_large])
+        return rows.withColumn(output, large.distance(point))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.detectors.ecod import SYMMETRY_TOLERANCE
-from claimlens.detectors.training import POINT, Settings, TrainingSet, matrix, per_point
+from claimlens.detectors.training import Point, Settings, TrainingSet, matrix, per_point
 
 # The relative error in a tail count that each of the three levels of merging may add.
 TAIL_ERROR = 0.005
@@ -39,7 +39,8 @@ class CompactEcod:
     @classmethod
     def fit(cls, training: TrainingSet, settings: Settings) -> "CompactEcod":
         """Summarise blocks of rows in one scan, and merge the summaries in a tree."""
-        knots = training.rows.select(POINT).mapInArrow(_summarise_blocks, KNOTS_SCHEMA)
+        points = training.rows.select(*training.point).toDF(*training.axes)
+        knots = points.mapInArrow(_summarise_blocks, KNOTS_SCHEMA)
         branches = math.isqrt(training.moments.size // ROWS_PER_BLOCK)
         if branches > 1:
             branched = knots.withColumn("branch", F.spark_partition_id() % branches)
@@ -49,13 +50,13 @@ class CompactEcod:
         symmetric = abs(training.moments.skewness) < SYMMETRY_TOLERANCE
         return cls(*(column.to_numpy() for column in columns), symmetric)
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
+    def score(self, rows: DataFrame, point: Point, output: str) -> DataFrame:
         """Add the sum of the features' terms."""
         knots = [
             (self.value[self.feature == i], np.append(0, self.rows[self.feature == i].cumsum()))
             for i in range(len(self.symmetric))
         ]
-        return rows.withColumn(output, per_point(partial(_score, knots, self.symmetric)))
+        return rows.withColumn(output, per_point(partial(_score, knots, self.symmetric), point))
 
 
 def thin_knots(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +84,7 @@ def _knot_table(feature: int, values: np.ndarray, rows: np.ndarray) -> pa.Table:
 
 
 def _summarise_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while block := [matrix(batch[POINT]) for batch in islice(batches, BATCHES_PER_BLOCK)]:
+    while block := [matrix(batch.columns) for batch in islice(batches, BATCHES_PER_BLOCK)]:
         for feature, values in enumerate(np.concatenate(block).T):
             yield from _knot_table(feature, values, np.ones(len(values))).to_batches()
 

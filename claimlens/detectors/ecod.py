@@ -9,11 +9,12 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.detectors.training import POINT, Settings, TrainingSet
+from claimlens.detectors.training import Point, Settings, TrainingSet
 from claimlens.operators.joins import fits_broadcast, join_lookup, store_if_large
+from claimlens.operators.ranking import with_running_totals
 from claimlens.scratch import materialize
 from claimlens.session import concurrently
 
@@ -37,15 +38,15 @@ class Ecod:
     @classmethod
     def fit(cls, training: TrainingSet, settings: Settings) -> "Ecod":
         """Count the values of the logged, unscaled features."""
-        by_value = _values(training.rows).groupBy("feature", "value")
+        by_value = _values(training.rows, training.point).groupBy("feature", "value")
         counts = materialize(_with_count_below(by_value.agg(F.count("*").alias("equal"))))
         moments = training.moments
         symmetric = abs(moments.skewness) < SYMMETRY_TOLERANCE
         return cls(counts, moments.size, moments.deviation > 0, symmetric)
 
-    def covering(self, rows: DataFrame) -> "Ecod":
+    def covering(self, rows: DataFrame, point: Point) -> "Ecod":
         """The same model, with entries for the values of ``rows`` that training never saw."""
-        unseen = _values(rows).withColumn("equal", F.lit(0))
+        unseen = _values(rows, point).withColumn("equal", F.lit(0))
         merged = (
             self.counts.drop("below")
             .unionByName(unseen)
@@ -54,14 +55,14 @@ class Ecod:
         )
         return replace(self, counts=materialize(_with_count_below(merged)))
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Replace the point with the sum of its terms. The model must cover the rows' values."""
-        total = " + ".join(f"_term{feature}" for feature in range(len(self.varies)))
-        carried = rows.drop(POINT).columns
-        return self._look_up(rows, ["term"]).select(*carried, F.expr(total).alias(output))
+    def score(self, rows: DataFrame, point: Point, output: str) -> DataFrame:
+        """Add the sum of the features' terms. The model must cover the rows' values."""
+        terms = [f"_term{feature}" for feature in range(len(point))]
+        looked_up = self._look_up(rows, point, ["term"])
+        return looked_up.withColumn(output, F.expr(" + ".join(terms))).drop(*terms)
 
-    def explain(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Replace the point with its feature of largest term, the first on ties, and that term."""
+    def explain(self, rows: DataFrame, point: Point, names: Sequence[str]) -> DataFrame:
+        """Add the feature of largest term, the first on ties, with its tail and that term."""
         candidates = (
             F.struct(
                 F.col(f"_term{feature}").alias("top_term"),
@@ -72,9 +73,9 @@ class Ecod:
             for feature, name in enumerate(names)
         )
         return (
-            self._look_up(rows, ["term", "tail"])
+            self._look_up(rows, point, ["term", "tail"])
             .withColumn("_top", F.array_max(F.array(*candidates)))
-            .select(*rows.drop(POINT).columns, "_top.top_feature", "_top.tail", "_top.top_term")
+            .select(*rows.columns, "_top.top_feature", "_top.tail", "_top.top_term")
         )
 
     def _terms(self) -> DataFrame:
@@ -96,7 +97,7 @@ class Ecod:
         tail = F.when(low > high, "low").otherwise("high")
         return self.counts.withColumns({"term": term, "tail": tail})
 
-    def _look_up(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    def _look_up(self, rows: DataFrame, point: Point, wanted: Sequence[str]) -> DataFrame:
         """Add the ``wanted`` columns of ``_terms`` once per feature, with its number as suffix."""
         terms, features = self._terms(), range(len(self.varies))
 
@@ -105,32 +106,22 @@ class Ecod:
             return store_if_large(terms.where(f"feature = {i}").selectExpr("equal", *columns))
 
         lookups = concurrently(rows.sparkSession, *(partial(lookup, i) for i in features))
-        rows = rows.selectExpr("*", *(f"{POINT}[{i}] AS _value{i}" for i in features)).drop(POINT)
         # Lookups that need a shuffle come first, while the rows are still narrow.
         for i in sorted(features, key=lambda i: fits_broadcast(lookups[i])):
             key = f"_value{i}"
-            rows = join_lookup(rows, lookups[i], [key], weight="equal").drop(key)
+            keyed = rows.withColumn(key, point[i])
+            rows = join_lookup(keyed, lookups[i], [key], weight="equal").drop(key)
         return rows
 
 
-def _values(rows: DataFrame) -> DataFrame:
-    return rows.select(F.posexplode(POINT).alias("feature", "value"))
+def _values(rows: DataFrame, point: Point) -> DataFrame:
+    return rows.select(F.posexplode(F.array(*point)).alias("feature", "value"))
 
 
 def _with_count_below(counts: DataFrame) -> DataFrame:
-    """Add the rows ``below`` each value: those in earlier bands, plus those earlier in its own."""
-
-    def earlier(size: str, window: WindowSpec) -> Column:
-        return F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
-
-    band = ["feature", "band"]
-    banded = store_if_large(counts).withColumn("band", F.floor(F.col("value") * BANDS_PER_UNIT))
-    bands = (
-        banded.groupBy(*band)
-        .agg(F.sum("equal").alias("rows"), F.count("*").alias("values"))
-        .withColumn("offset", earlier("rows", Window.partitionBy("feature").orderBy("band")))
-    )
-    within = earlier("equal", Window.partitionBy(*band).orderBy("value"))
-    return join_lookup(banded.withColumn("within", within), bands, band, weight="values").select(
-        "feature", "value", "equal", (F.col("offset") + F.col("within")).alias("below")
+    return (
+        store_if_large(counts)
+        .withColumn("band", F.rint(F.col("value") * BANDS_PER_UNIT))
+        .transform(with_running_totals, "feature", "band", "value", {"at_most": "equal"})
+        .selectExpr("feature", "value", "equal", "at_most - equal AS below")
     )

@@ -18,7 +18,7 @@ from claimlens.detectors.compact_ecod import CompactEcod
 from claimlens.detectors.ecod import Ecod
 from claimlens.detectors.isolation_forest import IsolationForest
 from claimlens.detectors.ocsvm import OneClassSvm
-from claimlens.detectors.training import POINT, Settings, TrainingSet, with_point
+from claimlens.detectors.training import Point, Settings, TrainingSet
 from claimlens.functions.numbers import flag_above
 from claimlens.operators.quantiles import percentiles
 from claimlens.scratch import materialize
@@ -32,8 +32,8 @@ class Model(Protocol):
     def fit(cls, training: TrainingSet, settings: Settings) -> "Model":
         """Learn from at least one row."""
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the raw score of each row's point as the column ``output``."""
+    def score(self, rows: DataFrame, point: Point, output: str) -> DataFrame:
+        """Add the raw score of each row's ``point`` as the column ``output``."""
 
 
 class Threshold(NamedTuple):
@@ -59,11 +59,12 @@ class Ensemble:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Score other claims against the training thresholds, so any share may be flagged."""
-        rows, models = with_point(features, self.settings), dict(self.models)
+        rows = S.require_columns(features, self.settings.features, "the feature table")
+        point, models = self.settings.point(), dict(self.models)
         if isinstance(models.get("ecod"), Ecod):
             rows = materialize(rows)
-            models["ecod"] = models["ecod"].covering(rows)
-        scored = _with_raw_scores(rows, models, list(self.thresholds)).drop(POINT)
+            models["ecod"] = models["ecod"].covering(rows.where(self.settings.is_complete()), point)
+        scored = _with_raw_scores(rows, point, models, list(self.thresholds))
         return model_agreement(_with_flags(scored, self.thresholds))
 
 
@@ -75,7 +76,7 @@ def fit_ensemble(
     """Fit ``detectors``; return them, and ``features`` with a score and a flag from each."""
     training = TrainingSet(features, settings)
     models = _fit_models(training, settings, detectors)
-    scored = materialize(_with_raw_scores(training.table, models, detectors).drop(POINT))
+    scored = materialize(_with_raw_scores(training.table, training.point, models, detectors))
     thresholds = _find_thresholds(scored, settings, detectors)
     return Ensemble(settings, models, thresholds), _with_flags(scored, thresholds)
 
@@ -94,7 +95,7 @@ def score_claims(features: DataFrame, settings: Settings = Settings()) -> DataFr
 def _fit_models(
     training: TrainingSet, settings: Settings, detectors: Sequence[str]
 ) -> dict[str, Model]:
-    if not training.moments.size:
+    if training.rows.isEmpty():
         return {}
     types = model_types(settings)
     fits = (partial(types[detector].fit, training, settings) for detector in detectors)
@@ -102,12 +103,12 @@ def _fit_models(
 
 
 def _with_raw_scores(
-    rows: DataFrame, models: Mapping[str, Model], detectors: Sequence[str]
+    rows: DataFrame, point: Point, models: Mapping[str, Model], detectors: Sequence[str]
 ) -> DataFrame:
-    # The lookups of exact ECOD come last, so that the other detectors share one trip to Python.
-    for detector in sorted(detectors, key=lambda name: name == "ecod"):
+    # ECOD comes first: its shuffles then carry no scores, and the others share one trip to Python.
+    for detector in sorted(detectors, key=lambda name: name != "ecod"):
         if detector in models:
-            rows = models[detector].score(rows, S.SCORES[detector])
+            rows = models[detector].score(rows, point, S.SCORES[detector])
         else:
             rows = rows.withColumn(S.SCORES[detector], F.lit(None).cast("double"))
     return rows

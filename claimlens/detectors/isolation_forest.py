@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from claimlens.detectors.training import Settings, TrainingSet, per_point
+from claimlens.detectors.training import Point, Settings, TrainingSet, per_point
 
 TREE_ROWS = 256
 
@@ -41,11 +41,12 @@ class IsolationForest:
         tree = np.repeat(np.arange(len(trees)), [len(paths) for _, _, paths in trees])
         return cls(tree, *map(np.concatenate, zip(*trees)))
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
+    def score(self, rows: DataFrame, point: Point, output: str) -> DataFrame:
         """Add a score between 0 and 1; up to about 0.5 is ordinary."""
         group = self.tree // TREES_PER_INDEX
         indexes = [self._index(group == number) for number in np.unique(group)]
-        return rows.withColumn(output, per_point(partial(_score, indexes, self.tree[-1] + 1)))
+        compute = partial(_score, indexes, self.tree[-1] + 1)
+        return rows.withColumn(output, per_point(compute, point))
 
     def _index(self, chosen: np.ndarray) -> "_LeafIndex":
         # Every tree starts in a word of its own, so that a point sets at most one bit per word.

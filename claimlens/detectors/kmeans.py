@@ -1,8 +1,9 @@
 """K-means on the scaled features, as the best of several starts.
 
 Running MLlib's k-means once per start would scan the table some 300 times, and its result depends
-on the partitioning. Here each start converges on a sample first. All starts are then refined
-together on all rows, one scan per step, until the best of them stops moving.
+on the partitioning. Here each start converges on a small sample first. All starts are then refined
+together, one scan per step, until the best of them stops moving. On a large table they compete on
+a large sample, and the winner needs only a few more steps to settle on all rows.
 """
 
 from collections.abc import Callable
@@ -10,12 +11,14 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.detectors.training import POINT, Settings, TrainingSet, per_point, scaled
+from claimlens.detectors.training import Point, Settings, TrainingSet, per_point, scaled
+from claimlens.scratch import materialize
 
 START_ROWS = 16_384
+CONTEST_ROWS = 500_000
 MAX_STEPS = 300
 
 # Centres have settled when each lies this close to its members' mean, in scaled units.
@@ -36,48 +39,56 @@ class KMeans:
         """Find ``settings.clusters`` clusters, or one per distinct point if there are fewer."""
         scaling = training.scaling
         find_start = partial(_start, scaling, settings.clusters)
-        starts = training.fit_on_samples(find_start, settings.restarts, START_ROWS, settings.seed)
-
-        def tally_all(centres: np.ndarray) -> np.ndarray:
-            return training.total(lambda x, weights: _tally(centres, scaled(x, scaling), weights))
-
-        centres, sizes = _settle(np.concatenate(starts), tally_all, TOLERANCE)
+        starts = np.concatenate(
+            training.fit_on_samples(find_start, settings.restarts, START_ROWS, settings.seed)
+        )
+
+        def tally(centres: np.ndarray, over: DataFrame | None = None) -> np.ndarray:
+            return training.total(lambda x, rows: _tally(centres, scaled(x, scaling), rows), over)
+
+        if training.moments.size > 2 * CONTEST_ROWS:
+            sample = materialize(training.thinned(CONTEST_ROWS, settings.seed).hint("rebalance"))
+            winner, _ = _settle(starts, partial(tally, over=sample), TOLERANCE)
+            starts = winner[None]
+        centres, sizes = _settle(starts, tally, TOLERANCE)
         for _ in range(settings.clusters):
             occupied = cls(scaling, centres[sizes > 0], sizes[sizes > 0])
             stray = None if sizes.all() else occupied._furthest_point(training)
             if stray is None:
                 break
             centres[sizes.argmin()] = stray
-            centres, sizes = _settle(centres[None], tally_all, TOLERANCE)
+            centres, sizes = _settle(centres[None], tally, TOLERANCE)
         return cls(scaling, centres[sizes > 0], sizes[sizes > 0])._largest_first(training)
 
-    def cluster_id(self) -> Column:
+    def cluster_id(self, point: Point) -> Column:
         """The number of the nearest centre."""
-        measure = partial(distances, self.scaling, self.centres)
-        return per_point(lambda points: measure(points).argmin(axis=1)).cast("int")
+        measure = partial(_distances, self.scaling, self.centres)
+        return per_point(lambda points: measure(points).argmin(axis=1), point).cast("int")
 
-    def distance(self) -> Column:
+    def distance(self, point: Point) -> Column:
         """The distance to the nearest centre."""
-        measure = partial(distances, self.scaling, self.centres)
-        return per_point(lambda points: measure(points).min(axis=1))
+        measure = partial(_distances, self.scaling, self.centres)
+        return per_point(lambda points: measure(points).min(axis=1), point)
 
     def _furthest_point(self, training: TrainingSet) -> np.ndarray | None:
         """Where to restart an empty cluster; ``None`` if every point already is a centre."""
-        measured = training.points.select(POINT, self.distance().alias("distance"))
-        point, distance = measured.orderBy(F.desc("distance"), POINT).first()
+        axes = [F.col(axis) for axis in training.axes]
+        measured = training.points.select(self.distance(axes).alias("distance"), *axes)
+        distance, *point = measured.orderBy(F.desc("distance"), *axes).first()
         return scaled(np.array(point), self.scaling) if distance > 1e-9 else None
 
     def _largest_first(self, training: TrainingSet) -> "KMeans":
         """Order the clusters by size, and those of equal size by their first row."""
         first_rows = {}
         if len(set(self.sizes)) < len(self.sizes):
-            clustered = training.points.select(self.cluster_id().alias("cluster"), "first_row")
+            cluster = self.cluster_id([F.col(axis) for axis in training.axes])
+            clustered = training.points.select(cluster.alias("cluster"), "first_row")
             first_rows = dict(clustered.groupBy("cluster").min("first_row").collect())
         order = sorted(range(len(self.sizes)), key=lambda i: (-self.sizes[i], first_rows.get(i, 0)))
         return KMeans(self.scaling, self.centres[order], self.sizes[order])
 
 
-def distances(scaling: np.ndarray, centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+def _distances(scaling: np.ndarray, centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Each point's distance to each centre; equal points get exactly equal distances."""
     return np.linalg.norm(scaled(points, scaling)[:, None] - centres, axis=2)
 

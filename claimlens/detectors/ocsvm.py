@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from claimlens.detectors.training import Settings, TrainingSet, per_point, scaled
+from claimlens.detectors.training import Point, Settings, TrainingSet, per_point, scaled
 
 SAMPLE_ROWS = 16_384
 LANDMARK_CANDIDATES = 4096
@@ -64,10 +64,10 @@ class OneClassSvm:
         model = _shortest_mean(lowest_in_table, lowest_in_table(sample_model), TOLERANCE)
         return cls(scaling, landmarks, (embedding * model).sum(axis=1) * nu * training.moments.size)
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
+    def score(self, rows: DataFrame, point: Point, output: str) -> DataFrame:
         """Add the negated kernel sum, which rises as a claim leaves the boundary."""
         compute = partial(_score, self.scaling, self.landmarks, self.coefficients)
-        return rows.withColumn(output, per_point(compute))
+        return rows.withColumn(output, per_point(compute, point))
 
 
 def _kernel(points: np.ndarray, others: np.ndarray, product: Callable = np.inner) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.detectors.ensemble import fit_ensemble
 from claimlens.detectors.kmeans import KMeans
-from claimlens.detectors.training import POINT, Settings, TrainingSet, with_point
+from claimlens.detectors.training import Settings, TrainingSet
 
 
 def _with_nulls(rows: DataFrame, **types: str) -> DataFrame:
@@ -25,11 +25,11 @@ def isolation_forest(features: DataFrame, settings: Settings = Settings()) -> Da
 def kmeans_clusters(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The complete claims, with their ``cluster_id`` and ``distance`` to its centre."""
     training = TrainingSet(features, settings)
-    if not training.moments.size:
-        return _with_nulls(training.rows, cluster_id="int", distance="double").drop(POINT)
-    model = KMeans.fit(training, settings)
-    placement = {"cluster_id": model.cluster_id(), "distance": model.distance()}
-    return training.rows.withColumns(placement).drop(POINT)
+    if training.rows.isEmpty():
+        return _with_nulls(training.rows, cluster_id="int", distance="double")
+    model, point = KMeans.fit(training, settings), training.point
+    placement = {"cluster_id": model.cluster_id(point), "distance": model.distance(point)}
+    return training.rows.withColumns(placement)
 
 
 def cblof(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -38,12 +38,8 @@ def cblof(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
     if not ensemble.models:
         return _with_nulls(scored, cluster_id="int", is_large="boolean")
     model = ensemble.models["cblof"]
-    return (
-        with_point(scored, settings)
-        .withColumn("cluster_id", model.cluster_id())
-        .withColumn("is_large", F.col("cluster_id") < F.lit(model.n_large or None))
-        .drop(POINT)
-    )
+    clustered = scored.withColumn("cluster_id", model.cluster_id(settings.point()))
+    return clustered.withColumn("is_large", F.col("cluster_id") < F.lit(model.n_large or None))
 
 
 def ecod(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -54,13 +50,12 @@ def ecod(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
 def ecod_flag_reasons(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The claims that ``ecod`` flags, each with the feature that adds most to its score."""
     ensemble, scored = fit_ensemble(features, replace(settings, exact_tails=True), ["ecod"])
-    flagged = with_point(scored.where(F.col(S.FLAGS["ecod"]) == 1), settings)
+    flagged = scored.where(F.col(S.FLAGS["ecod"]) == 1)
     if ensemble.models:
-        explained = ensemble.models["ecod"].explain(flagged, settings.features)
+        explained = ensemble.models["ecod"].explain(flagged, settings.point(), settings.features)
     else:
         explained = _with_nulls(flagged, top_feature="string", tail="string", top_term="double")
-    top_share = F.col("top_term") / F.col(S.SCORES["ecod"])
-    return explained.withColumn("top_share", top_share).drop(POINT)
+    return explained.withColumn("top_share", F.col("top_term") / F.col(S.SCORES["ecod"]))
 
 
 def ocsvm(features: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -8,7 +8,6 @@ import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
-from claimlens.functions.numbers import TIE_DECIMALS, damped, rounded
+from claimlens.functions.numbers import TIE_DECIMALS, damped, on_grid, rounded
 from claimlens.operators.quantiles import FLAG_PERCENTILE
 from claimlens.operators.scaling import LOGGED_FEATURES, Moments, feature_moments
 from claimlens.scratch import materialize
 
-POINT = "_point"
-
 # Samples are drawn by a hash of this many decimals, far above any floating-point noise.
 HASH_DECIMALS = 6
 
@@ -32,6 +29,9 @@ CHUNK_ROWS = 1024
 # Up to this many points, the tasks' sums are few enough to be added without a shuffle.
 DIRECT_SUM_POINTS = 1_000_000
 
+# A claim as the detectors see it: one number per feature.
+Point = Sequence[Column]
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -51,45 +51,39 @@ class Settings:
     nu: float = 0.5
     exact_tails: bool = True
 
+    def point(self) -> Point:
+        """The features, logged where they are skewed and rounded free of floating-point noise."""
+        return [
+            on_grid(damped(F.col(name))) if name in self.logged else rounded(F.col(name))
+            for name in self.features
+        ]
 
-def with_point(features: DataFrame, settings: Settings) -> DataFrame:
-    """Add the detectors' input: the logged features as an array, or null if one is missing."""
-    S.require_columns(features, settings.features, "the feature table")
-    inputs = {
-        f"_input{i}": damped(F.col(name)) if name in settings.logged else F.col(name).cast("double")
-        for i, name in enumerate(settings.features)
-    }
-    point = F.when(_is_complete(settings), F.array(*(rounded(F.col(name)) for name in inputs)))
-    return features.withColumns(inputs).withColumn(POINT, point).drop(*inputs)
-
-
-def _is_complete(settings: Settings) -> Column:
-    return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in settings.features))
+    def is_complete(self) -> Column:
+        """Whether the claim has a finite value for every feature."""
+        return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in self.features))
 
 
-def matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The non-null arrays of a non-empty Arrow column as the rows of a matrix."""
-    if isinstance(points, pa.ChunkedArray):
-        points = points.combine_chunks()
-    return points.flatten().to_numpy().reshape(len(points) - points.null_count, -1)
+def matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """Arrow columns side by side, with NaN for null."""
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
 def _chunks(size: int) -> Iterator[slice]:
     return (slice(start, start + CHUNK_ROWS) for start in range(0, size, CHUNK_ROWS))
 
 
-def per_point(compute: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """A double column computed from batches of points, and null where there is no point."""
+def per_point(compute: Callable[[np.ndarray], np.ndarray], point: Point) -> Column:
+    """A double column computed from batches of points, and null where a feature is missing."""
 
-    def apply(points: pa.Array) -> pa.Array:
-        present = points.is_valid().to_numpy(zero_copy_only=False)
-        values = np.zeros(len(points))
-        if present.any():
-            batch = matrix(points)
-            values[present] = np.concatenate([compute(batch[rows]) for rows in _chunks(len(batch))])
+    def apply(*columns: pa.Array) -> pa.Array:
+        batch = matrix(columns)
+        present = np.isfinite(batch).all(axis=1)
+        points, values = batch[present], np.zeros(len(batch))
+        if len(points):
+            values[present] = np.concatenate([compute(points[i]) for i in _chunks(len(points))])
         return pa.array(values, mask=~present)
 
-    return F.arrow_udf(apply, "double")(POINT)
+    return F.arrow_udf(apply, "double")(*point)
 
 
 def scaled(points: np.ndarray, scaling: np.ndarray) -> np.ndarray:
@@ -99,42 +93,61 @@ def scaled(points: np.ndarray, scaling: np.ndarray) -> np.ndarray:
 
 
 class TrainingSet:
-    """A stored feature ``table`` with its points, of which ``rows`` are the complete ones."""
+    """A stored feature ``table``, of which ``rows`` are the complete claims.
+
+    ``moments`` and ``points`` are computed on first use, once for all the detectors that are
+    fitted side by side.
+    """
 
     def __init__(self, features: DataFrame, settings: Settings):
+        S.require_columns(features, settings.features, "the feature table")
         self.spark = features.sparkSession
-        self.table = with_point(materialize(features), settings)
-        self.rows = self.table.where(_is_complete(settings))
+        self.table = materialize(features)
+        self.rows = self.table.where(settings.is_complete())
+        self.point = settings.point()
+        self.axes = [f"x{i}" for i in range(len(self.point))]
+        self._moments: Moments | None = None
         self._points: DataFrame | None = None
-        self._points_lock = threading.Lock()
+        self._moments_lock, self._points_lock = threading.Lock(), threading.Lock()
 
-    @cached_property
+    @property
     def moments(self) -> Moments:
         """The number of rows and the moments of each feature."""
-        return feature_moments(self.rows, F.col(POINT))
+        with self._moments_lock:
+            if self._moments is None:
+                self._moments = feature_moments(self.rows, F.array(*self.point))
+            return self._moments
 
     @property
     def points(self) -> DataFrame:
-        """Each distinct point with its ``weight`` in rows and its ``first_row`` id, if any.
-
-        The table is built on first use and shared by the detectors that are fitted side by side.
-        """
+        """Each distinct point as ``axes``, with its ``weight`` in rows and its ``first_row`` id."""
         with self._points_lock:
             if self._points is None:
                 first_row = F.min(S.ROW_ID) if S.ROW_ID in self.rows.columns else F.lit(0)
-                counted = self.rows.groupBy(POINT).agg(
+                axes = (value.alias(axis) for value, axis in zip(self.point, self.axes))
+                counted = self.rows.groupBy(*axes).agg(
                     F.count("*").alias("weight"), first_row.alias("first_row")
                 )
                 self._points = materialize(counted)
             return self._points
 
-    @cached_property
+    @property
     def scaling(self) -> np.ndarray:
         """Each feature's mean and reciprocal deviation, rounded free of summation order."""
         mean = self.moments.mean.round(TIE_DECIMALS)
         deviation = self.moments.deviation.round(TIE_DECIMALS)
         return np.stack([mean, np.divide(1, deviation, np.zeros_like(mean), where=deviation > 0)])
 
+    def thinned(self, size: float, seed: int) -> DataFrame:
+        """``points`` that stand for about ``size`` rows drawn evenly, each with a hash as ``name``.
+
+        A point keeps its share of the weight, so a large group of copies is never missed.
+        """
+        digits = (F.expr(f"rint({axis} * 1e{HASH_DECIMALS}) + 0d") for axis in self.axes)
+        named = self.points.withColumn("name", F.xxhash64(F.lit(seed), *digits))
+        kept = F.floor(F.col("weight") * min(size / self.moments.size, 1.0) + _uniform("name"))
+        return named.withColumn("weight", kept).where("weight > 0")
+
     def fit_on_samples(
         self,
         fit: Callable[[np.ndarray, np.random.Generator], Sequence[np.ndarray]],
@@ -146,10 +159,11 @@ class TrainingSet:
 
         Rows are drawn without replacement and come in random order.
         """
+        axes = self.axes
 
         def fit_sample(drawn: pa.Table) -> pa.Table:
             number = drawn["sample"][0].as_py()
-            sample = matrix(drawn.sort_by("draw")[POINT][:size])
+            sample = matrix(drawn.sort_by("draw")[:size].select(axes).columns)
             parts = fit(sample, np.random.default_rng([seed, number]))
             arrays = [{"cells": part.ravel(), "shape": part.shape} for part in parts]
             return pa.table({"sample": [number], "arrays": [arrays]})
@@ -169,39 +183,41 @@ class TrainingSet:
     def _candidates(self, samples: int, size: int, seed: int) -> DataFrame:
         """For each sample, a uniform draw of rows that exceeds ``size`` by eight deviations.
 
-        One hash per point first thins the table to a pool of bounded size, in which a point has
-        copies in proportion to its weight. Only the pool is hashed once per sample.
+        The table is first thinned to a pool of bounded size; only that is hashed once per sample.
         """
-
-        def uniform(*inputs: str | Column) -> Column:
-            return F.shiftrightunsigned(F.xxhash64(*inputs), 11) / 2.0**53
-
         padded = size + 8 * math.sqrt(size) + 32
-        pool_size = min(self.moments.size, samples * padded)
-        features = range(len(self.moments.mean))
-        digits = (F.expr(f"rint({POINT}[{i}] * 1e{HASH_DECIMALS}) + 0d") for i in features)
-        copies = F.floor(F.col("weight") * (pool_size / self.moments.size) + uniform("name"))
+        pool = self.thinned(samples * padded, seed)
         return (
-            self.points.select(POINT, "weight", F.xxhash64(F.lit(seed), *digits).alias("name"))
-            .select(POINT, "name", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
-            .withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-            .select("sample", POINT, uniform("name", "col", "sample").alias("draw"))
-            .where(F.col("draw") < padded / pool_size)
+            pool.selectExpr("*", "explode(sequence(1, weight)) AS copy")
+            .selectExpr("*", f"explode(sequence(0, {samples - 1})) AS sample")
+            .select("sample", *self.axes, _uniform("name", "copy", "sample").alias("draw"))
+            .where(F.col("draw") < max(1 / samples, padded / self.moments.size))
         )
 
-    def total(self, term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The flattened sum of ``term(points, weights)`` over all rows: one pass of a fit."""
+    def total(
+        self, term: Callable[[np.ndarray, np.ndarray], np.ndarray], over: DataFrame | None = None
+    ) -> np.ndarray:
+        """The flattened sum of ``term(points, weights)``: one pass of a fit.
+
+        The sum is over all rows, unless ``over`` gives some ``thinned`` points.
+        """
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = 0.0
             for batch in batches:
-                points, weights = matrix(batch[POINT]), batch["weight"].to_numpy()
+                points, weights = matrix(batch.columns[:-1]), batch["weight"].to_numpy()
                 total += sum(term(points[rows], weights[rows]) for rows in _chunks(len(points)))
             if np.ndim(total):
                 yield pa.record_batch({"cell": np.arange(total.size), "sum": total.ravel()})
 
-        sums = self.points.drop("first_row").mapInArrow(sum_partition, "cell long, sum double")
+        weighted = (self.points if over is None else over).selectExpr(*self.axes, "weight")
+        sums = weighted.mapInArrow(sum_partition, "cell long, sum double")
         if self.moments.size > DIRECT_SUM_POINTS:
             sums = sums.groupBy("cell").agg(F.sum("sum").alias("sum"))
         collected = sums.toArrow()
         return np.bincount(collected["cell"].to_numpy(), collected["sum"].to_numpy())
+
+
+def _uniform(*columns: str) -> Column:
+    """A number in [0, 1) that depends on nothing but the columns' values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53

@@ -24,15 +24,17 @@ def zscore(value: Column, mean: Column, deviation: Column) -> Column:
     return finite(F.try_divide(value - mean, deviation))
 
 
-def rounded(number: Column, decimals: int = TIE_DECIMALS) -> Column:
-    """Remove floating-point noise before values are compared.
+def on_grid(number: Column) -> Column:
+    """A number of ordinary size to ``TIE_DECIMALS`` decimals; adding 0 turns -0.0 into 0.0.
 
-    ``F.round`` builds a decimal for every value, which is many times slower. Numbers too large
-    to have such decimals are returned as they are, and adding 0 turns -0.0 into 0.0.
+    ``F.round`` builds a decimal for every value, which is many times slower.
     """
-    scale = 10.0**decimals
-    on_grid = F.rint(number * scale) / scale + 0.0
-    return F.when(F.abs(number) < 2**53 / scale, on_grid).otherwise(number)
+    return F.rint(number * 10.0**TIE_DECIMALS) / 10.0**TIE_DECIMALS + 0.0
+
+
+def rounded(number: Column) -> Column:
+    """Remove floating-point noise before values are compared; huge ones have no decimals."""
+    return F.when(F.abs(number) < 2**53 / 10**TIE_DECIMALS, on_grid(number)).otherwise(number)
 
 
 def damped(number: Column) -> Column:

@@ -17,6 +17,7 @@ from claimlens.functions.numbers import finite
 from claimlens.operators.quantiles import percentiles
 
 ITEMS = "items"
+BASKET_ITEMS = 6
 PAYMENT_BUCKET = "payment_bucket"
 STAY_BUCKET = "los_bucket"
 
@@ -56,7 +57,9 @@ def claim_baskets(claims: DataFrame, missing_item: str | None = None) -> DataFra
 
     codes = [F.concat(F.lit(prefix), value(column)) for column, prefix in CODE_PREFIXES.items()]
     pairing = physician_item(F.col(S.ATTENDING), F.col(S.OPERATING))
-    present = F.array_compact(F.array(*codes, value(PAYMENT_BUCKET), value(STAY_BUCKET), pairing))
+    slots = (*codes, pairing, value(STAY_BUCKET), value(PAYMENT_BUCKET))
+    # Unlike array_compact, this keeps the whole stage in generated code.
+    present = F.array_remove(F.array(*(F.coalesce(slot, F.lit("")) for slot in slots)), "")
     items = F.sort_array(F.array_distinct(present) if missing_item else present)
     return los_buckets(payment_quartiles(claims)).select(*claims.columns, items.alias(ITEMS))
 

@@ -99,6 +99,6 @@ def approx_frequent_itemsets(
     """
     n_baskets = baskets.count()
     if n_baskets <= sample_size:
-        return frequent_itemsets(baskets, min_support, n_baskets)
+        return frequent_itemsets(baskets, min_support)
     drawn = baskets.where(F.pmod(F.xxhash64(key), F.lit(n_baskets)) < sample_size)
     return frequent_itemsets(materialize(drawn.select(ITEMS)), min_support)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.functions.numbers import flag_above, rounded, share
 from claimlens.operators.quantiles import FLAG_PERCENTILE, percentiles
+from claimlens.operators.ranking import with_running_totals
 from claimlens.operators.referrals import MIN_VOTES, is_referred, is_scored
 from claimlens.scratch import materialize
 
@@ -99,6 +100,36 @@ def recall_by_pattern(results: DataFrame, min_votes: int = MIN_VOTES) -> DataFra
     )
 
 
+def ranking_quality(results: DataFrame, scores: Mapping[str, str] = S.SCORES) -> DataFrame:
+    """How well each model orders the claims that it scored, whatever the flag rate.
+
+    ``roc_auc`` is the chance that a positive claim outscores a negative one, a tie counting half.
+    ``average_precision`` is the mean precision of cutting the list at each positive's score.
+    Both are exact, and null without the claims that they compare.
+    """
+    named = (F.col(column).alias(model) for model, column in scores.items())
+    levels = (
+        results.select(S.LABEL, *named)
+        .unpivot(S.LABEL, list(scores), "model", "score")
+        .where(F.isnotnull("score"))
+        .groupBy("model", "score")
+        .agg(F.count("*").alias("n"), F.count_if(_is_positive()).alias("hits"))
+        .repartitionByRange("model", F.desc("score"))
+        .withColumn("band", F.spark_partition_id())
+    )
+    cuts = with_running_totals(
+        materialize(levels), "model", "band", F.desc("score"), {"n_flagged": "n", "tp": "hits"}
+    )
+    return cuts.groupBy("model").agg(
+        F.sum("n").alias("n_scored"),
+        F.sum("hits").alias("n_positive"),
+        F.try_divide(
+            F.expr("sum((n - hits) * (tp - hits / 2))"), F.expr("double(sum(n - hits)) * sum(hits)")
+        ).alias("roc_auc"),
+        F.expr("try_divide(sum(hits * (tp / n_flagged)), sum(hits))").alias("average_precision"),
+    )
+
+
 def single_feature_validation(
     features: DataFrame, columns: Sequence[str] = S.FEATURES, percentile: float = FLAG_PERCENTILE
 ) -> DataFrame:

@@ -178,11 +178,11 @@ def build_summaries(spark: SparkSession, **builders: Callable[[], DataFrame]) ->
     return Summaries(**dict(zip(builders, concurrently(spark, *tasks))))
 
 
-def summarise_claims(claims: DataFrame) -> Summaries:
-    """The four summaries over all of ``claims``."""
+def summarise_claims(claims: DataFrame, exclude_drgs: Sequence[str] = ()) -> Summaries:
+    """The four summaries over all of ``claims``. ``exclude_drgs`` do not count as peer groups."""
     return build_summaries(
         claims.sparkSession,
-        peers=lambda: drg_peer_profile(claims),
+        peers=lambda: drg_peer_profile(claims.where(~F.col(S.DRG).isin(*exclude_drgs))),
         provider_days=lambda: provider_day_counts(claims),
         pairs=lambda: pair_lookup(pair_counts(claims)),
         duplicates=lambda: duplicate_days(history_day_counts(claims)),
@@ -194,14 +194,15 @@ def with_features(
 ) -> DataFrame:
     """Add the seven signals. ``fallbacks`` give their values where ``summaries`` have no entry.
 
-    Peers come first: a claim without a DRG has none, although its DRG later reads ``Unknown``.
+    Peers come before duplicates: a claim without a DRG has none, although its DRG then reads
+    ``Unknown``. The other lookups come first, so that their shuffles carry no z-scores.
     """
     peers, provider_days, pairs, duplicates = summaries
     return (
         null_non_finite(claims)
-        .transform(peer_zscores, peers)
         .transform(provider_velocity, provider_days)
         .transform(pair_concentration, pairs)
+        .transform(peer_zscores, peers)
         .transform(fill_null_keys, S.HISTORY)
         .transform(join_lookup, duplicates, S.HISTORY_DAY, weight=N_ROWS)
         .withColumns({name: F.coalesce(name, value) for name, value in (fallbacks or {}).items()})
@@ -217,9 +218,15 @@ def feature_columns(claims: DataFrame, keep: Sequence[str] = (S.ROW_ID,)) -> lis
     return [*keys, *S.CONTEXT_COLUMNS, *S.FEATURES, *labels]
 
 
-def claim_features(claims: DataFrame, keep: Sequence[str] = (S.ROW_ID,)) -> DataFrame:
-    """One row per typed claim: its context, its seven signals and, if present, its labels."""
+def claim_features(
+    claims: DataFrame, keep: Sequence[str] = (S.ROW_ID,), exclude_drgs: Sequence[str] = ()
+) -> DataFrame:
+    """One row per typed claim: its context, its seven signals and, if present, its labels.
+
+    The claims of ``exclude_drgs`` get z-scores of 0.
+    """
     S.require_columns(claims, INPUT_COLUMNS, "the claims export")
     carried = [c for c in S.present_columns(claims, (*keep, *S.LABELS)) if c not in INPUT_COLUMNS]
     rows = claims.select(*INPUT_COLUMNS, *carried)
-    return with_features(spread(rows), summarise_claims(rows)).select(feature_columns(rows, keep))
+    summaries = summarise_claims(rows, exclude_drgs)
+    return with_features(spread(rows), summaries).select(feature_columns(rows, keep))

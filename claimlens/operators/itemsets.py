@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
 from claimlens.functions.buckets import itemset_text
 from claimlens.functions.numbers import rounded
-from claimlens.operators.baskets import ITEMS
+from claimlens.operators.baskets import BASKET_ITEMS, ITEMS
 from claimlens.operators.joins import join_lookup
 from claimlens.operators.ranking import ORDINAL, top_ranked, with_ordinal
 from claimlens.scratch import materialize
@@ -28,9 +28,9 @@ from claimlens.scratch import materialize
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.5
 
-# Up to this many frequent items travel with the tasks to prune baskets. With more, every subset
-# is counted, which gives the same result.
-MAX_PRUNING_ITEMS = 20_000
+# Up to this many frequent items travel with the tasks to prune baskets. If the support is so low
+# that there could be more, every subset is counted, which gives the same result.
+MAX_PRUNING_ITEMS = 100_000
 
 
 def least_count(min_support: float, n_baskets: int) -> int:
@@ -54,27 +54,35 @@ def _masked(items: str, bit: int) -> Column:
     return F.filter(items, lambda _, position: F.getbit("mask", position) == bit)
 
 
-def basket_summary(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """One row with the numbers of baskets, different items and frequent single items."""
+def item_census(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """``basket_summary`` with the ``frequent_items`` themselves, or null if they might be many."""
     n_baskets = baskets.count()
+    is_frequent = F.col("freq") >= least_count(min_support, n_baskets)
+    are_few = BASKET_ITEMS / min_support <= MAX_PRUNING_ITEMS
+    listed = F.collect_list(F.when(is_frequent, F.col("item"))) if are_few else F.lit(None)
     return _item_counts(baskets).agg(
         F.lit(n_baskets).cast("long").alias("n_baskets"),
         F.count("*").alias("n_items"),
-        F.count_if(F.col("freq") >= least_count(min_support, n_baskets)).alias("n_frequent_items"),
+        F.count_if(is_frequent).alias("n_frequent_items"),
+        listed.alias("frequent_items"),
     )
 
 
+def basket_summary(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """One row with the numbers of baskets, different items and frequent single items."""
+    return item_census(baskets, min_support).drop("frequent_items")
+
+
 def frequent_itemsets(
-    baskets: DataFrame, min_support: float = MIN_SUPPORT, n_baskets: int | None = None
+    baskets: DataFrame, min_support: float = MIN_SUPPORT, census: Row | None = None
 ) -> DataFrame:
-    """Every set of ``items`` that enough baskets hold, with its ``freq`` and ``support``."""
-    if n_baskets is None:
-        n_baskets = baskets.count()
+    """Every set of ``items`` that enough baskets hold, with its ``freq`` and ``support``.
+
+    Passing the row of ``item_census`` for the same support saves a scan.
+    """
+    n_baskets, _, _, singles = census or item_census(baskets, min_support).first()
     is_frequent = F.col("freq") >= least_count(min_support, n_baskets)
-    singles = _item_counts(baskets).where(is_frequent).orderBy("item").take(MAX_PRUNING_ITEMS + 1)
-    kept = F.col(ITEMS)
-    if len(singles) <= MAX_PRUNING_ITEMS:
-        kept = F.filter(ITEMS, lambda item: item.isin([row.item for row in singles]))
+    kept = F.col(ITEMS) if singles is None else F.filter(ITEMS, lambda item: item.isin(singles))
     return (
         baskets.select(kept.alias(ITEMS))
         .groupBy(ITEMS)
@@ -169,15 +177,15 @@ def rule_threshold_sweep(
     confidences: Sequence[float] = (0.5, 0.7, 0.9),
 ) -> DataFrame:
     """Itemsets, rules and top lift for each pair of limits, from one run at the loosest pair."""
-    n_baskets = baskets.count()
-    itemsets = materialize(frequent_itemsets(baskets, min(supports), n_baskets))
+    census = item_census(baskets, min(supports)).first()
+    itemsets = materialize(frequent_itemsets(baskets, min(supports), census))
     rules = rule_metrics(association_rules(itemsets, min(confidences)))
     findings = rules.select("freq", "antecedent_freq", "lift").unionByName(
         itemsets.select("freq"), allowMissingColumns=True
     )
 
     def outcome(support: float, confidence: float) -> Column:
-        is_frequent = F.col("freq") >= least_count(support, n_baskets)
+        is_frequent = F.col("freq") >= least_count(support, census.n_baskets)
         is_rule = is_frequent & _is_confident(confidence)
         return F.struct(
             F.lit(float(support)).alias("min_support"),

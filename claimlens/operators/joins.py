@@ -54,12 +54,16 @@ def join_lookup(
     lookup = store_if_large(lookup)
     values = lookup.drop(weight) if weight else lookup
     if fits_broadcast(lookup):
-        joined = rows.join(F.broadcast(values), list(keys), how)
-    else:
-        load = lookup.select(*keys, weight) if weight else rows.select(*keys, F.lit(1))
-        joined = _salted_join(rows, values, keys, how, load.toDF(*keys, "_rows"))
-    in_order = dict.fromkeys([*rows.columns, *joined.columns])
-    return joined.selectExpr(*(f"`{column}`" for column in in_order))
+        return _join(rows, F.broadcast(values), keys, how)
+    load = lookup.select(*keys, weight) if weight else rows.select(*keys, F.lit(1))
+    return _salted_join(rows, values, keys, how, load.toDF(*keys, "_rows"))
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join that, unlike a join by column names, leaves the rows' columns in order."""
+    twins = {key: f"_lookup_{key}" for key in keys}
+    keys_match = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items()))
+    return rows.join(lookup.withColumnsRenamed(twins), keys_match, how).drop(*twins.values())
 
 
 def _salted_join(
@@ -85,7 +89,7 @@ def _salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     strategy = "shuffle_hash" if planned_bytes(lookup) <= HASH_JOIN_BYTES * partitions else "merge"
     salted_lookup = salted(lookup, every_salt).hint(strategy)
-    return salted(rows, own_salt).join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    return _join(salted(rows, own_salt), salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_buckets(load: DataFrame, bucket: Column, partitions: int) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from claimlens import schema as S
 from claimlens.functions.buckets import PAYMENT_BAND_EDGES, PAYMENT_BANDS, bucket, payment_range
-from claimlens.functions.numbers import finite, rounded, share
+from claimlens.functions.numbers import finite, rounded, share, zscore
 from claimlens.functions.text import safe_number
 from claimlens.operators.cleaning import fill_null_keys
-from claimlens.operators.features import peer_zscores, provider_day_counts
+from claimlens.operators.features import N_ROWS, drg_peer_profile, peer_zscores, provider_day_counts
+from claimlens.operators.joins import join_lookup
 from claimlens.operators.ranking import ORDINAL, frequencies_descending, top_ranked, with_ordinal
 
 
@@ -84,6 +85,30 @@ def provider_peak_days(claims: DataFrame) -> DataFrame:
     )
 
 
+def provider_payment_excess(claims: DataFrame) -> DataFrame:
+    """Each provider's payments against what its mix of DRGs is paid on average.
+
+    Mild overbilling of many claims makes no single one an outlier, but adds up to a high
+    ``excess_zscore``. Only claims with a payment and a real DRG count.
+    """
+    payment = finite(F.col(S.PAYMENT))
+    comparable = claims.where(payment.isNotNull() & ~F.col(S.DRG).isin(*S.UNGROUPED_DRGS))
+    paid, expected = F.sum("paid"), F.expr("sum(n * payment_mean)")
+    excess = zscore(paid, expected, F.expr("sqrt(sum(n * payment_sd * payment_sd))"))
+    return (
+        comparable.groupBy(S.PROVIDER, S.DRG)
+        .agg(F.count("*").alias("n"), F.sum(S.PAYMENT).alias("paid"))
+        .transform(join_lookup, drg_peer_profile(comparable), [S.DRG], weight=N_ROWS)
+        .groupBy(S.PROVIDER)
+        .agg(
+            F.sum("n").alias("n_rows"),
+            paid.alias("total_payment"),
+            expected.alias("expected_payment"),
+            F.coalesce(excess, F.lit(0.0)).alias("excess_zscore"),
+        )
+    )
+
+
 def top_payment_outliers(claims: DataFrame, limit: int = 20) -> DataFrame:
     """The claims paid furthest above their DRG peers."""
     shown = (S.PATIENT, S.CLAIM_ID, S.PROVIDER, S.DRG)

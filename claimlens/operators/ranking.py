@@ -1,9 +1,9 @@
-"""Numbering rows in order without sending a table, or one large group, through a single task."""
+"""Numbering and summing rows in order, without sending a large group through a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.operators.joins import join_lookup
@@ -46,6 +46,29 @@ def with_group_ordinal(
     )
 
 
+def with_running_totals(
+    rows: DataFrame, group: str, band: str, order: Column | str, totals: Mapping[str, str]
+) -> DataFrame:
+    """Add ``totals``, each the sum of a column over the ``group`` up to the row along ``order``.
+
+    ``band`` is a column that never falls along the order and cuts a group into pieces of moderate
+    size. Sums run within a band, and the totals of the earlier bands are added to them.
+    """
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    in_band = Window.partitionBy(group, band).orderBy(order).rowsBetween(*so_far)
+    by_band = Window.partitionBy(group).orderBy(band).rowsBetween(*so_far)
+    earlier = (F.sum(F.sum(column)).over(by_band) - F.sum(column) for column in totals.values())
+    bands = rows.groupBy(group, band).agg(
+        F.array(*earlier).alias("_earlier"), F.count("*").alias("_n")
+    )
+    return (
+        rows.withColumns({name: F.sum(column).over(in_band) for name, column in totals.items()})
+        .transform(join_lookup, bands, [group, band], weight="_n")
+        .withColumns({name: F.col(name) + F.col("_earlier")[i] for i, name in enumerate(totals)})
+        .drop("_earlier")
+    )
+
+
 def frequencies_descending(counts: DataFrame, count: str, key: str) -> DataFrame:
     """Rank a frequency table: largest ``count`` first, ties by ``key`` with null last."""
     return with_ordinal(counts, [F.desc(count), F.asc_nulls_last(key)])

@@ -1,5 +1,7 @@
 """Building the feature table, at once or delivery by delivery."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,13 @@ from claimlens.sources.locations import Place, locate
 LOCAL_SIGNALS = (S.VELOCITY, S.DUPLICATES)
 
 
-def run_features(spark: SparkSession, export: Place, output: Place) -> DataFrame:
+def run_features(
+    spark: SparkSession, export: Place, output: Place, exclude_drgs: Sequence[str] = ()
+) -> DataFrame:
     """Give every exported claim its seven signals; store and return the feature table."""
     claims = read_export(spark, export)
     log.info("Claims loaded: %d", claims.count())
-    return locate(output).replace(features.claim_features(claims))
+    return locate(output).replace(features.claim_features(claims, exclude_drgs=exclude_drgs))
 
 
 class FeatureTable:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.operators import itemsets
 from claimlens.operators.baskets import INPUT_COLUMNS, claim_baskets
 from claimlens.plans.reporting import log, report_rows
-from claimlens.scratch import materialize
 from claimlens.session import concurrently
 from claimlens.sources.exports import read_export
 from claimlens.sources.locations import Place, locate
@@ -20,13 +19,11 @@ def run_mining(
 ) -> DataFrame:
     """Find which claim items go together; store the rules by descending lift and return them."""
     baskets = claim_baskets(read_export(spark, export).select(*INPUT_COLUMNS))
-    (summary,), frequent = concurrently(
-        spark,
-        lambda: report_rows("Baskets", itemsets.basket_summary(baskets, min_support)),
-        lambda: materialize(itemsets.frequent_itemsets(baskets, min_support)),
-    )
-    if not summary.n_frequent_items:
+    census = itemsets.item_census(baskets, min_support).first()
+    log.info("Mining %d baskets with %d different items.", census.n_baskets, census.n_items)
+    if not census.n_frequent_items:
         log.warning("No itemset is frequent at a support of %s; try a lower one.", min_support)
+    frequent = itemsets.frequent_itemsets(baskets, min_support, census)
     rules = itemsets.rule_metrics(itemsets.association_rules(frequent, min_confidence))
     stored = locate(output).replace(itemsets.rules_by_lift(itemsets.rule_report(rules)))
     concurrently(

@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
-from claimlens.operators import duplicates, features, scaling
+from claimlens.operators import drift, duplicates, features, scaling, stays
 from claimlens.operators.cleaning import export_claims
 from claimlens.operators.quantiles import flag_by_contamination
 from claimlens.plans.features import FeatureTable, run_features
 from claimlens.queries import tables
-from claimlens.scratch import scratch_path
+from claimlens.scratch import materialize, scratch_path
 from claimlens.sources.locations import CsvFiles
 
 # The end dates at which the first and the second delivery of an incremental refresh close.
 DELIVERY_CUTOFFS = (datetime.date(2010, 7, 1), datetime.date(2010, 12, 1))
 
-# DRG values that are not real peer groups.
-UNGROUPED = (S.UNASSIGNED_DRG, S.UNKNOWN)
-
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the labelled claims, without storing it."""
@@ -58,8 +55,8 @@ def drg_peer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_zscores_assigned_drgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare payment and stay with DRG peers, leaving out the claims that have no real DRG."""
     claims = tables.labelled_claims(spark, data_dir).select(S.ROW_ID, S.DRG, S.PAYMENT, S.STAY)
-    excluded = F.isnull(S.DRG) | F.col(S.DRG).isin(*UNGROUPED)
-    return features.peer_zscores(claims, exclude_groups=UNGROUPED).select(
+    excluded = F.isnull(S.DRG) | F.col(S.DRG).isin(*S.UNGROUPED_DRGS)
+    return features.peer_zscores(claims, exclude_groups=S.UNGROUPED_DRGS).select(
         S.ROW_ID, S.DRG, excluded.alias("excluded"), S.PAYMENT_ZSCORE, S.STAY_ZSCORE
     )
 
@@ -80,6 +77,19 @@ def duplicate_billing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_billing_episodes(tables.labelled_claims(spark, data_dir))
 
 
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List admissions during a stay elsewhere: double billing that different codes would hide."""
+    claims = tables.labelled_claims(spark, data_dir)
+    return stays.overlapping_stays(claims.select(S.ROW_ID, S.PATIENT, S.PROVIDER, *S.DATES))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the feed's features have moved from those that detectors are fitted on."""
+    messages = materialize(tables.claim_feed(spark, data_dir).distinct())
+    current = features.claim_features(messages)
+    return drift.feature_drift(labelled_features(spark, data_dir), current)
+
+
 def scaled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the detectors' input: three features logged, and all seven standardised."""
     return scaling.scaled_feature_matrix(labelled_features(spark, data_dir))

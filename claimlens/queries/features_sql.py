@@ -2,7 +2,7 @@
 
 from claimlens import schema as S
 from claimlens.queries.cleaning_sql import TYPED_CLEANED_CLAIMS
-from claimlens.queries.values_sql import FINITE_NUMBERS
+from claimlens.queries.values_sql import FINITE_NUMBERS, known
 
 HISTORY = "desynpuf_id, icd9_dgns_cd_1, clm_drg_cd"
 FILLED_KEYS = ", ".join(f"coalesce({c}, 'Unknown') AS {c}" for c in (*S.HISTORY, *S.PAIR))
@@ -119,6 +119,42 @@ GROUP BY {HISTORY}, episode
 HAVING count(*) > 1
 """
 
+OVERLAPPING_STAYS = f"""
+WITH stays AS (FROM labelled_claims WHERE {known("desynpuf_id")} AND {known("prvdr_num")})
+SELECT own.row_id, desynpuf_id, own.prvdr_num, own.clm_from_dt, own.clm_thru_dt,
+    count(*) AS open_stays_elsewhere
+FROM stays AS own JOIN stays AS other USING (desynpuf_id)
+WHERE own.prvdr_num <> other.prvdr_num
+    AND other.clm_from_dt <= own.clm_from_dt AND own.clm_from_dt < other.clm_thru_dt
+GROUP BY ALL
+"""
+
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT is_past, unnest({list(S.FEATURES)}) AS feature,
+        round(unnest([{", ".join(S.FEATURES)}]), 9) AS value
+    FROM (
+        SELECT true AS is_past, {_FEATURE_COLUMNS} FROM ({LABELLED_FEATURES})
+        UNION ALL
+        SELECT false, {_FEATURE_COLUMNS} FROM ({with_features("SELECT DISTINCT * FROM claim_feed")})
+    )
+), deciles AS (
+    SELECT feature, quantile_cont(value, {[i / 10 for i in range(1, 10)]}) FILTER (is_past) AS edges
+    FROM cells
+    GROUP BY feature
+), bins AS (
+    SELECT feature, count(*) FILTER (is_past) AS past, count(*) - past AS present,
+        greatest(past / sum(past) OVER (PARTITION BY feature), 1e-4) AS p,
+        greatest(present / sum(present) OVER (PARTITION BY feature), 1e-4) AS q
+    FROM cells JOIN deciles USING (feature)
+    GROUP BY feature, value IS NULL, len([edge FOR edge IN edges IF value > edge + 1e-11])
+)
+SELECT feature, CAST(sum(past) AS BIGINT) AS n_baseline, CAST(sum(present) AS BIGINT) AS n_current,
+    CASE WHEN least(n_baseline, n_current) > 0 THEN sum((q - p) * ln(q / p)) END AS stability_index
+FROM bins
+GROUP BY feature
+"""
+
 _LOGGED = ("payment_per_los", "provider_daily_claim_ct", "patient_dx_drg_dup_ct")
 
 

@@ -30,6 +30,11 @@ def provider_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.provider_peak_days(labelled_claims(spark, data_dir))
 
 
+def provider_payment_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find providers that are paid more than their case mix explains, however evenly."""
+    return profiles.provider_payment_excess(labelled_claims(spark, data_dir))
+
+
 def claims_in_history_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all claims in patient-history order, each with its place, and return them."""
     claims = labelled_claims(spark, data_dir).select(S.ROW_ID, *S.HISTORY_DAY)

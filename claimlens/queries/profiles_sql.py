@@ -37,6 +37,20 @@ FROM (
 GROUP BY prvdr_num
 """
 
+PROVIDER_PAYMENT_EXCESS = """
+SELECT prvdr_num, count(*) AS n_rows, sum(clm_pmt_amt) AS total_payment,
+    sum(mean) AS expected_payment,
+    coalesce((total_payment - expected_payment) / nullif(sqrt(sum(variance)), 0), 0)
+        AS excess_zscore
+FROM (
+    SELECT *, avg(clm_pmt_amt) OVER peers AS mean, var_samp(clm_pmt_amt) OVER peers AS variance
+    FROM labelled_claims
+    WHERE isfinite(clm_pmt_amt) AND clm_drg_cd NOT IN ('000', 'Unknown')
+    WINDOW peers AS (PARTITION BY clm_drg_cd)
+)
+GROUP BY prvdr_num
+"""
+
 HISTORY_ORDER = f"""
 SELECT row_id, {HISTORY}, clm_from_dt,
     row_number() OVER (ORDER BY {HISTORY}, clm_from_dt NULLS LAST, row_id) AS ordinal

@@ -35,6 +35,13 @@ def referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_referrals(results, scratch_path(spark, "referrals.csv"))
 
 
+def referral_list_assigned_drgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return that list without the inflated z-scores of claims that have no real DRG."""
+    claims = tables.labelled_claims(spark, data_dir)
+    results = score_claims(claim_features(claims, exclude_drgs=S.UNGROUPED_DRGS))
+    return run_referrals(results, scratch_path(spark, "referrals.csv"))
+
+
 def provider_referral_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank providers by their referred claims, to decide whom to review first."""
     results = scored_claims(spark, data_dir, S.PROVIDER, S.PAYMENT)

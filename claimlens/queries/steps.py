@@ -6,21 +6,12 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.operators import baskets, cleaning, features, itemsets, physicians
 from claimlens.queries.tables import labelled_claims, raw_claims
-from claimlens.scratch import scratch_path
-from claimlens.sources import exports
-from claimlens.sources.locations import CsvFiles
 
 
 def _working_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.select_claim_columns(raw_claims(spark, data_dir))
 
 
-def _export_as_csv(spark: SparkSession, data_dir: str, header: bool) -> str:
-    export = CsvFiles(scratch_path(spark, "export.csv"), header)
-    export.replace(cleaning.export_claims(raw_claims(spark, data_dir)))
-    return export.path
-
-
 def drop_negative_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the raw rows of the claims that were never reversed."""
     return cleaning.drop_negative_claims(_working_claims(spark, data_dir))
@@ -36,16 +27,6 @@ def fill_blank_nominals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fill_blank_nominals(_working_claims(spark, data_dir))
 
 
-def read_claims_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the cleaned claims as CSV with a header, and read them back typed."""
-    return exports.read_claims_csv(spark, _export_as_csv(spark, data_dir, header=True))
-
-
-def read_headerless_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the cleaned claims as CSV without a header, and read them back typed."""
-    return exports.read_headerless_export(spark, _export_as_csv(spark, data_dir, header=False))
-
-
 def payment_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each claim's payment with its DRG peers."""
     compared = features.peer_zscores(labelled_claims(spark, data_dir))

@@ -50,6 +50,11 @@ def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.validation_curve(sweep).drop("fp", "fn")
 
 
+def detector_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the detectors by how they order all claims, which no flag rate can tilt."""
+    return evaluation.ranking_quality(scored_claims(spark, data_dir, S.LABEL))
+
+
 def single_feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check which feature finds which pattern alone, as a baseline for the detectors."""
     return evaluation.single_feature_validation(labelled_features(spark, data_dir))

@@ -52,6 +52,9 @@ VOTES = "model_agreement_count"
 UNKNOWN = "Unknown"
 UNASSIGNED_DRG = "000"
 
+# The DRG values that are not real peer groups.
+UNGROUPED_DRGS = (UNASSIGNED_DRG, UNKNOWN)
+
 AMOUNTS = (PAYMENT, PRIMARY_PAYER_AMOUNT)
 NUMBERS = (*AMOUNTS, STAY)
 DATES = (START_DATE, END_DATE)

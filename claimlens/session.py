@@ -24,7 +24,7 @@ DEFAULT_SETTINGS = {
 }
 
 ROW_GROUP_BYTES = 128 * 1024 * 1024
-SMALLEST_TASK_BYTES = 192 * 1024
+SMALLEST_TASK_BYTES = 1024 * 1024
 
 
 def build_session(
@@ -85,11 +85,12 @@ def spread(rows: DataFrame) -> DataFrame:
     """Share a table of a few small files among the cores ahead of costly per-row work.
 
     One task reads a whole Parquet row group, so such a table would otherwise occupy one core.
-    A larger table has enough splits of its own and is returned without a shuffle.
+    A larger table has enough splits of its own and is returned without a shuffle. Rows go by a
+    hash of their two leading columns, which spares the sort that dealing them out in turn needs.
     """
     size = planned_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(size / SMALLEST_TASK_BYTES))
     if size > ROW_GROUP_BYTES or tasks <= 2 * max(len(rows.inputFiles()), 1):
         return rows
-    return rows.repartition(tasks)
+    return rows.repartition(tasks, *rows.columns[:2])

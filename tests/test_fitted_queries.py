@@ -36,6 +36,8 @@ QUERIES = [
     validation.recall_by_pattern,
     validation.tune_referral_rule,
     validation.chart_tables,
+    validation.detector_ranking_quality,
+    referrals.referral_list_assigned_drgs,
 ]
 
 
@@ -261,3 +263,23 @@ def test_chart_tables(frame, scored, awkward_dir):
     curve = frame(validation.validation_curve, "min_votes")
     for metric in S.QUALITY_METRICS:
         assert_allclose(charts["validation_curve"][metric], curve[metric])
+
+
+@pytest.mark.parametrize("detector", S.DETECTORS)
+def test_ranking_quality_agrees_with_comparing_every_pair(detector, frame, complete):
+    scores, is_positive = complete[S.SCORES[detector]].to_numpy(), complete[S.LABEL] == 1
+    positives, negatives = scores[is_positive, None], scores[~is_positive]
+    roc_auc = np.mean((positives > negatives) + (positives == negatives) / 2)
+    precisions = (positives.T >= positives).sum(axis=1) / (scores >= positives).sum(axis=1)
+    found = frame(validation.detector_ranking_quality, "model").loc[detector]
+    assert_allclose(found, [len(scores), len(positives), roc_auc, precisions.mean()])
+
+
+def test_claims_without_a_real_drg_are_referred_on_other_grounds(frame, complete):
+    listed = frame(referrals.referral_list_assigned_drgs, S.ROW_ID)
+    features = complete[list(S.FEATURES)].copy()
+    features.loc[complete[S.DRG].isin(S.UNGROUPED_DRGS), [S.PAYMENT_ZSCORE, S.STAY_ZSCORE]] = 0.0
+    points = brute_force.logged_matrix(features)
+    features["ecod_score"] = brute_force.ecod_scores(points, points)
+    assert len(listed) and listed[S.VOTES].min() >= 3
+    assert_allclose(listed[features.columns], features.loc[listed.index], atol=1e-9)

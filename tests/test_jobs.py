@@ -11,8 +11,9 @@ from claimlens.cli import parse_arguments, run_job
 from claimlens.detectors.training import Settings
 from claimlens.plans.loading import CurrentClaims
 from claimlens.plans.screening import Screening
-from claimlens.queries import cleaning_sql, features_sql, loading_sql, tables
+from claimlens.queries import cleaning_sql, features_sql, loading_sql, streams_sql, tables
 from claimlens.sources.locations import locate
+from claimlens.sources.monthly import MonthlyClaims
 from tests.support import assert_same_rows, run_sql
 
 
@@ -87,12 +88,40 @@ def test_loading_sets_malformed_lines_aside(spark, run, tmp_path):
 
 def test_a_stream_runs_from_the_command_line(spark, run, sample_dir, tmp_path):
     tables.claim_feed(spark, sample_dir).write.parquet(str(tmp_path / "landing"))
-    run("stream", tmp_path / "landing", tmp_path / "peers", "--keep", "peers")
+    output = str(tmp_path / "baselines")
+    run("stream", tmp_path / "landing", tmp_path / "peers", "--keep", "peers", "--output", output)
     assert list(tmp_path.glob("peers/summary/*/_SUCCESS"))
+    assert_same_rows(spark.read.parquet(output), run_sql(streams_sql.FEED_PEER_PROFILE, sample_dir))
     with pytest.raises(SystemExit):
         run("stream", tmp_path / "landing", tmp_path / "alerts", "--keep", "payments")
 
 
+def test_stored_tables_are_kept_from_the_command_line(spark, run, sample_dir, tmp_path):
+    output = str(tmp_path / "output")
+    feed = tables.path(sample_dir, tables.CLAIM_FEED)
+    run("upsert", feed, tmp_path / "current", "--batch", 20110101, "--output", output)
+    current = spark.read.parquet(output).drop(S.RECEIVED_AT)
+    assert_same_rows(current, run_sql(loading_sql.CURRENT_CLAIMS, sample_dir))
+
+    export = tables.path(sample_dir, tables.LABELLED_CLAIMS)
+    expected = run_sql(features_sql.LABELLED_FEATURES, sample_dir)
+    run("refresh", export, tmp_path / "features", "--batch", 1, "--output", output)
+    assert_same_rows(spark.read.parquet(output), expected)
+
+    for _ in range(2):
+        run("publish", export, tmp_path / "monthly")
+    assert MonthlyClaims(spark, str(tmp_path / "monthly")).read().count() == len(expected)
+
+
+def test_an_analysis_is_run_by_name(spark, run, sample_dir, tmp_path):
+    run("query", "cleaning.audit_raw_claims", sample_dir, tmp_path)
+    audit = spark.read.parquet(str(tmp_path))
+    assert_same_rows(audit, run_sql(cleaning_sql.RAW_CLAIMS_AUDIT, sample_dir))
+    for unknown in ("cleaning", "cleaning.nothing", "nowhere.nothing"):
+        with pytest.raises(SystemExit):
+            run("query", unknown, sample_dir, tmp_path)
+
+
 def test_a_screening_goes_on_after_a_crash(spark, sample_dir, tmp_path, monkeypatch):
     source = tables.path(sample_dir, tables.LABELLED_CLAIMS)
     screening = Screening(spark, source, str(tmp_path))

@@ -46,6 +46,8 @@ SQL_FORMS = {
     features.duplicate_billing_episodes: features_sql.DUPLICATE_EPISODES,
     features.scaled_feature_matrix: features_sql.SCALED_FEATURES,
     features.flag_top_daily_payments: features_sql.TOP_DAILY_PAYMENTS,
+    features.overlapping_stays: features_sql.OVERLAPPING_STAYS,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     loading.load_export_files: loading_sql.LOADED_CLAIMS,
     loading.audit_export_files: loading_sql.EXPORT_FILES_AUDIT,
     loading.upsert_claim_feed: loading_sql.CURRENT_CLAIMS,
@@ -64,13 +66,12 @@ SQL_FORMS = {
     profiles.claims_in_history_order: profiles_sql.HISTORY_ORDER,
     profiles.top_payment_outliers: profiles_sql.TOP_PAYMENT_OUTLIERS,
     profiles.provider_peak_days: profiles_sql.PROVIDER_PEAK_DAYS,
+    profiles.provider_payment_excess: profiles_sql.PROVIDER_PAYMENT_EXCESS,
     profiles.physician_ring_groups: profiles_sql.PHYSICIAN_RINGS,
     profiles.physician_triangles: profiles_sql.PHYSICIAN_TRIANGLES,
     steps.drop_negative_claims: steps_sql.UNREVERSED_ROWS,
     steps.drop_all_blank: steps_sql.ROWS_WITH_PHYSICIAN,
     steps.fill_blank_nominals: steps_sql.FILLED_ROWS,
-    steps.read_claims_csv: cleaning_sql.TYPED_CLEANED_CLAIMS,
-    steps.read_headerless_export: cleaning_sql.TYPED_CLEANED_CLAIMS,
     steps.payment_zscore: steps_sql.PAYMENT_ZSCORES,
     steps.los_zscore: steps_sql.STAY_ZSCORES,
     steps.provider_velocity: steps_sql.PROVIDER_VELOCITY,
@@ -101,6 +102,7 @@ WITH_LOOKUPS = [
     features.claim_features,
     features.duplicate_billing_pairs,
     features.duplicate_billing_episodes,
+    features.overlapping_stays,
     detection.ecod_flag_reasons,
     mining.high_payment_rule_claims,
     profiles.physician_triangles,
