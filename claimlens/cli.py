@@ -122,6 +122,7 @@ def _add_options(jobs: dict[str, ArgumentParser]) -> None:
     kinds = (*PLAIN_STREAMS, "payments", "referrals")
     jobs["stream"].add_argument("--keep", choices=kinds, required=True, help="what to keep current")
     jobs["stream"].add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    jobs["stream"].add_argument("--remember-for", help="forget message ids after, say, '90 days'")
     jobs["stream"].add_argument("--history", help="past claims, for payments and referrals")
     jobs["stream"].add_argument("--models", help="saved detectors, for referrals")
 
@@ -183,6 +184,7 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
             scoring.run_saved_scoring(spark, args.export, args.models, args.results)
         case "stream":
             job = _stream_job(spark, args)
+            job.remember_for = args.remember_for
             job.start(job.read_stream(args.landing), args.every).awaitTermination()
             _write_output(args, job.result)
         case "query":
@@ -214,4 +216,7 @@ def main() -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimlens").setLevel(logging.INFO)
     with build_session(args.master) as spark:
-        run_job(spark, args)
+        try:
+            run_job(spark, args)
+        except (FileExistsError, FileNotFoundError) as error:
+            raise SystemExit(f"claimlens: {error}") from error

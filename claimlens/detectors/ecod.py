@@ -28,7 +28,10 @@ BANDS_PER_UNIT = 1000
 
 @dataclass(frozen=True)
 class Ecod:
-    """Per ``feature`` and ``value``, how many of ``size`` rows are ``equal`` and ``below``."""
+    """Per ``feature`` and ``value``, how many of ``size`` rows are ``equal`` and ``below``.
+
+    ``asked`` counts the rows to be scored that have the value, which shows joins the hot ones.
+    """
 
     counts: DataFrame
     size: int
@@ -39,21 +42,22 @@ class Ecod:
     def fit(cls, training: TrainingSet, settings: Settings) -> "Ecod":
         """Count the values of the logged, unscaled features."""
         by_value = _values(training.rows, training.point).groupBy("feature", "value")
-        counts = materialize(_with_count_below(by_value.agg(F.count("*").alias("equal"))))
+        counted = _with_count_below(by_value.agg(F.count("*").alias("equal")))
+        counts = materialize(counted).withColumn("asked", F.col("equal"))
         moments = training.moments
         symmetric = abs(moments.skewness) < SYMMETRY_TOLERANCE
         return cls(counts, moments.size, moments.deviation > 0, symmetric)
 
     def covering(self, rows: DataFrame, point: Point) -> "Ecod":
-        """The same model, with entries for the values of ``rows`` that training never saw."""
-        unseen = _values(rows, point).withColumn("equal", F.lit(0))
+        """The same model for just the values of ``rows``, also those that training never saw."""
+        asked = _values(rows, point).selectExpr("*", "0 AS equal", "1 AS asked")
         merged = (
-            self.counts.drop("below")
-            .unionByName(unseen)
+            self.counts.selectExpr("feature", "value", "equal", "0 AS asked")
+            .unionByName(asked)
             .groupBy("feature", "value")
-            .agg(F.sum("equal").alias("equal"))
+            .agg(F.sum("equal").alias("equal"), F.sum("asked").alias("asked"))
         )
-        return replace(self, counts=materialize(_with_count_below(merged)))
+        return replace(self, counts=materialize(_with_count_below(merged).where("asked > 0")))
 
     def score(self, rows: DataFrame, point: Point, output: str) -> DataFrame:
         """Add the sum of the features' terms. The model must cover the rows' values."""
@@ -103,14 +107,14 @@ class Ecod:
 
         def lookup(i: int) -> DataFrame:
             columns = (f"{name} AS _{name}{i}" for name in ("value", *wanted))
-            return store_if_large(terms.where(f"feature = {i}").selectExpr("equal", *columns))
+            return store_if_large(terms.where(f"feature = {i}").selectExpr("asked", *columns))
 
         lookups = concurrently(rows.sparkSession, *(partial(lookup, i) for i in features))
         # Lookups that need a shuffle come first, while the rows are still narrow.
         for i in sorted(features, key=lambda i: fits_broadcast(lookups[i])):
             key = f"_value{i}"
             keyed = rows.withColumn(key, point[i])
-            rows = join_lookup(keyed, lookups[i], [key], weight="equal").drop(key)
+            rows = join_lookup(keyed, lookups[i], [key], weight="asked").drop(key)
         return rows
 
 
@@ -123,5 +127,5 @@ def _with_count_below(counts: DataFrame) -> DataFrame:
         store_if_large(counts)
         .withColumn("band", F.rint(F.col("value") * BANDS_PER_UNIT))
         .transform(with_running_totals, "feature", "band", "value", {"at_most": "equal"})
-        .selectExpr("feature", "value", "equal", "at_most - equal AS below")
+        .selectExpr(*counts.columns, "at_most - equal AS below")
     )

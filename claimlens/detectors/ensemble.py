@@ -4,7 +4,7 @@ Models are fitted on the claims that have every feature. The others stay in the
 scores and no flags. A higher score is always more anomalous.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -21,8 +21,9 @@ from claimlens.detectors.ocsvm import OneClassSvm
 from claimlens.detectors.training import Point, Settings, TrainingSet
 from claimlens.functions.numbers import flag_above
 from claimlens.operators.quantiles import percentiles
-from claimlens.scratch import materialize
+from claimlens.scratch import materialize, scratch_path, scratch_scope
 from claimlens.session import concurrently
+from claimlens.sources.locations import ParquetFiles
 
 
 class Model(Protocol):
@@ -72,11 +73,15 @@ def fit_ensemble(
     features: DataFrame,
     settings: Settings = Settings(),
     detectors: Sequence[str] = S.DETECTORS,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> tuple[Ensemble, DataFrame]:
-    """Fit ``detectors``; return them, and ``features`` with a score and a flag from each."""
+    """Fit ``detectors``; return them, and ``features`` with a score and a flag from each.
+
+    The returned rows read nothing but the table of raw scores, which ``store`` writes.
+    """
     training = TrainingSet(features, settings)
     models = _fit_models(training, settings, detectors)
-    scored = materialize(_with_raw_scores(training.table, training.point, models, detectors))
+    scored = store(_with_raw_scores(training.table, training.point, models, detectors))
     thresholds = _find_thresholds(scored, settings, detectors)
     return Ensemble(settings, models, thresholds), _with_flags(scored, thresholds)
 
@@ -89,7 +94,10 @@ def model_agreement(flagged: DataFrame) -> DataFrame:
 
 def score_claims(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Add all four scores and flags, and the votes, to a feature table."""
-    return model_agreement(fit_ensemble(features, settings)[1])
+    raw_scores = ParquetFiles(scratch_path(features.sparkSession, "scores"))
+    with scratch_scope(features.sparkSession):
+        _, flagged = fit_ensemble(features, settings, store=raw_scores.replace)
+    return model_agreement(flagged)
 
 
 def _fit_models(

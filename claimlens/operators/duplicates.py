@@ -1,4 +1,4 @@
-"""The claims behind the duplicate-billing signal, as pairs and as episodes."""
+"""The claims behind the duplicate-billing signal, as episodes, links and pairs."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,32 @@ def duplicate_billing_episodes(claims: DataFrame, days: int = DUPLICATE_DAYS) ->
     )
 
 
+def duplicate_billing_links(claims: DataFrame, days: int = DUPLICATE_DAYS) -> DataFrame:
+    """Each claim that repeats an earlier one, with the one claim to compare it with.
+
+    That is the first claim of its own day by ``row_id``, and for that claim itself the first of
+    the nearest earlier day. So an episode of ``n`` claims has ``n - 1`` links, however crowded.
+    """
+    by_date = Window.partitionBy(*S.HISTORY).orderBy(S.START_DATE)
+    dated = claims.select(S.ROW_ID, *S.HISTORY_DAY).where(F.isnotnull(S.START_DATE))
+    rows = fill_null_keys(dated, S.HISTORY)
+    repeating_days = (
+        rows.groupBy(*S.HISTORY_DAY)
+        .agg(F.count("*").alias(N_ROWS), F.min(S.ROW_ID).alias("leader"))
+        .withColumn("gap", F.datediff(S.START_DATE, F.lag(S.START_DATE).over(by_date)))
+        .withColumn("earlier_leader", F.lag("leader").over(by_date))
+        .where((F.col(N_ROWS) > 1) | (F.col("gap") <= days))
+    )
+    follows = F.col(S.ROW_ID) != F.col("leader")
+    earlier = F.when(follows, F.col("leader")).otherwise(F.col("earlier_leader"))
+    days_apart = F.when(follows, 0).otherwise(F.col("gap"))
+    return (
+        join_lookup(rows, repeating_days, S.HISTORY_DAY, "inner", weight=N_ROWS)
+        .where(days_apart <= days)
+        .select(S.ROW_ID, earlier.alias("earlier_row_id"), days_apart.alias("days_apart"))
+    )
+
+
 def duplicate_billing_pairs(
     claims: DataFrame, days: int = DUPLICATE_DAYS, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
@@ -55,7 +81,7 @@ def duplicate_billing_pairs(
     Claims meet in tiles: one slice of a day against one slice of a day within reach. Only claims
     that do match ever meet, so the work follows the size of the answer, and a crowded day is
     shared among many tasks. That answer is quadratic in a crowded day's claims;
-    ``duplicate_billing_episodes`` describes the same claims in linear space.
+    ``duplicate_billing_links`` connects the same claims in linear space.
     """
     members = materialize(_tile_members(claims, days, slice_rows))
     tile = [*S.HISTORY, "earlier", "later"]

@@ -6,7 +6,7 @@ large share of them never lands in one task. The summaries are parameters: a cal
 new claims against summaries that it keeps up to date itself.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -47,6 +47,15 @@ def drg_peer_profile(claims: DataFrame, by: str = S.DRG) -> DataFrame:
     )
 
 
+def _without_peers(profile: DataFrame, groups: Sequence[str], by: str = S.DRG) -> DataFrame:
+    """Blank the deviations of ``groups``. Their rows stay, since joins need their sizes."""
+    if not groups:
+        return profile
+    deviations = (f"{name}_sd" for name, _, _ in PEER_MEASURES)
+    is_peer_group = ~F.col(by).isin(*groups)
+    return profile.withColumns({name: F.when(is_peer_group, F.col(name)) for name in deviations})
+
+
 def peer_zscores(
     claims: DataFrame,
     profile: DataFrame | None = None,
@@ -60,8 +69,7 @@ def peer_zscores(
     """
     if profile is None:
         profile = drg_peer_profile(claims, by)
-    if exclude_groups:
-        profile = profile.where(~F.col(by).isin(*exclude_groups))
+    profile = _without_peers(profile, exclude_groups, by)
     signals = []
     for name, column, signal in PEER_MEASURES:
         score = zscore(F.col(column), F.col(f"{name}_mean"), F.col(f"{name}_sd"))
@@ -143,6 +151,18 @@ def nearby_days(days: int) -> WindowSpec:
     return by_date.rangeBetween(-days, days)
 
 
+def days_near(claims: DataFrame, days: int) -> DataFrame:
+    """The dates at most ``days`` from a start date of ``claims``, with their ``days_away``."""
+    return (
+        claims.select(S.START_DATE)
+        .dropna()
+        .distinct()
+        .withColumn("shift", F.explode(F.sequence(F.lit(-days), F.lit(days))))
+        .groupBy(F.date_add(S.START_DATE, "shift").alias(S.START_DATE))
+        .agg(F.min(F.abs("shift")).alias("days_away"))
+    )
+
+
 def count_duplicates(day_counts: DataFrame, days: int = DUPLICATE_DAYS) -> DataFrame:
     """Add to ``history_day_counts`` how many near-duplicates each claim of that day has."""
     return day_counts.withColumn(S.DUPLICATES, F.sum(N_ROWS).over(nearby_days(days)) - 1)
@@ -178,21 +198,26 @@ def build_summaries(spark: SparkSession, **builders: Callable[[], DataFrame]) ->
     return Summaries(**dict(zip(builders, concurrently(spark, *tasks))))
 
 
-def summarise_claims(claims: DataFrame, exclude_drgs: Sequence[str] = ()) -> Summaries:
-    """The four summaries over all of ``claims``. ``exclude_drgs`` do not count as peer groups."""
+def summarise_claims(
+    claims: DataFrame, exclude_drgs: Sequence[str] = (), nearby: DataFrame | None = None
+) -> Summaries:
+    """The four summaries over ``claims``. ``exclude_drgs`` do not count as peer groups.
+
+    If only some start dates matter, ``nearby`` gives the claims around them, and the two summaries
+    by date are taken over those alone.
+    """
+    dated = claims if nearby is None else nearby
     return build_summaries(
         claims.sparkSession,
-        peers=lambda: drg_peer_profile(claims.where(~F.col(S.DRG).isin(*exclude_drgs))),
-        provider_days=lambda: provider_day_counts(claims),
+        peers=lambda: _without_peers(drg_peer_profile(claims), exclude_drgs),
+        provider_days=lambda: provider_day_counts(dated),
         pairs=lambda: pair_lookup(pair_counts(claims)),
-        duplicates=lambda: duplicate_days(history_day_counts(claims)),
+        duplicates=lambda: duplicate_days(history_day_counts(dated)),
     )
 
 
-def with_features(
-    claims: DataFrame, summaries: Summaries, fallbacks: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Add the seven signals. ``fallbacks`` give their values where ``summaries`` have no entry.
+def with_features(claims: DataFrame, summaries: Summaries) -> DataFrame:
+    """Add the seven signals.
 
     Peers come before duplicates: a claim without a DRG has none, although its DRG then reads
     ``Unknown``. The other lookups come first, so that their shuffles carry no z-scores.
@@ -205,7 +230,6 @@ def with_features(
         .transform(peer_zscores, peers)
         .transform(fill_null_keys, S.HISTORY)
         .transform(join_lookup, duplicates, S.HISTORY_DAY, weight=N_ROWS)
-        .withColumns({name: F.coalesce(name, value) for name, value in (fallbacks or {}).items()})
         .fillna({S.DUPLICATES: 0})
         .transform(payment_per_los)
         .transform(same_physician)

@@ -72,21 +72,18 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("a", "b"))
     degrees = store_if_large(_both_ways(edges).groupBy("node").agg(F.count("*").alias("degree")))
+    ranks = []
     for end in ("a", "b"):
-        ranks = degrees.select(
-            F.col("node").alias(end), "degree", F.struct("degree", "node").alias(f"rank_{end}")
-        )
-        edges = join_lookup(edges, ranks, [end], weight="degree")
-    quieter, busier = F.least("rank_a", "rank_b"), F.greatest("rank_a", "rank_b")
-    outgoing = materialize(
-        edges.groupBy(quieter["node"].alias("node"), quieter["degree"].alias("degree")).agg(
-            F.collect_list(busier["node"]).alias("busier")
-        )
-    )
+        lookup = degrees.selectExpr(f"node AS {end}", "degree", f"degree AS degree_{end}")
+        edges = join_lookup(edges, lookup, [end], weight="degree")
+        ranks.append(F.expr(f"struct(degree_{end} AS degree, {end} AS node)"))
+    quieter, busier = F.least(*ranks), F.greatest(*ranks)
+    by_start = edges.groupBy(quieter["node"].alias("node"))
+    outgoing = materialize(by_start.agg(F.collect_list(busier["node"]).alias("busier")))
     corners = (
         outgoing.where(F.size("busier") > 1)
         .select("node", "busier", F.explode("busier").alias("second"))
-        .transform(join_lookup, outgoing.toDF("second", "n", "beyond"), ["second"], "inner", "n")
+        .transform(join_lookup, outgoing.toDF("second", "beyond"), ["second"], "inner")
         .select("node", "second", F.explode(F.array_intersect("busier", "beyond")).alias("third"))
         .select(F.explode(F.array("node", "second", "third")).alias("node"))
     )

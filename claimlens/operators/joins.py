@@ -47,6 +47,7 @@ def join_lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``weight`` names a lookup
     column that says how many rows have each key, which saves counting them; it is not returned.
+    Leave it out if a hot key may be missing from the lookup.
     """
     row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
     if any(row_types[key] != lookup_types[key] for key in keys):

@@ -1,6 +1,6 @@
 """Descriptive summaries of payments, diagnoses and providers."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from claimlens.operators.cleaning import fill_null_keys
 from claimlens.operators.features import N_ROWS, drg_peer_profile, peer_zscores, provider_day_counts
 from claimlens.operators.joins import join_lookup
 from claimlens.operators.ranking import ORDINAL, frequencies_descending, top_ranked, with_ordinal
+from claimlens.scratch import materialize
 
 
 def category_shares(rows: DataFrame, sizes: Mapping[str, Column], label: str) -> DataFrame:
@@ -124,7 +125,9 @@ def top_payment_outliers(claims: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
-def claims_in_history_order(claims: DataFrame) -> DataFrame:
-    """Number all claims by patient, primary diagnosis, DRG and start date."""
+def claims_in_history_order(
+    claims: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """``store`` all claims by patient, primary diagnosis, DRG and start date, and number them."""
     order = [*S.HISTORY, F.asc_nulls_last(S.START_DATE), S.ROW_ID]
-    return with_ordinal(fill_null_keys(claims, S.HISTORY), order)
+    return with_ordinal(fill_null_keys(claims, S.HISTORY), order, store)

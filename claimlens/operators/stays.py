@@ -37,9 +37,9 @@ def overlapping_stays(claims: DataFrame) -> DataFrame:
         .where("admissions > 0")
         .transform(join_lookup, anywhere, PATIENT_DAY, "inner", weight="providers")
         .where("anywhere > here")
-        .select(*STAY_DAY, "admissions", F.expr("anywhere - here").alias(OPEN_ELSEWHERE))
+        .select(*STAY_DAY, F.expr("anywhere - here").alias(OPEN_ELSEWHERE))
     )
-    return join_lookup(stays, clashes, STAY_DAY, "inner", weight="admissions")
+    return join_lookup(stays, clashes, STAY_DAY, "inner")
 
 
 def _daily_changes(stays: DataFrame) -> DataFrame:

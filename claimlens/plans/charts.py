@@ -12,11 +12,13 @@ from claimlens.operators.profiles import payment_band_shares
 from claimlens.operators.ranking import ORDINAL
 from claimlens.operators.referrals import agreement_distribution
 from claimlens.plans.reporting import log
+from claimlens.scratch import frees_scratch
 from claimlens.session import concurrently
 from claimlens.sources.exports import read_export
 from claimlens.sources.locations import CsvFiles, Place, locate
 
 
+@frees_scratch
 def run_charts(
     spark: SparkSession, export: Place, results: Place, report: Place | None, folder: str
 ) -> DataFrame:

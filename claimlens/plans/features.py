@@ -2,24 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
 from claimlens.operators import features
 from claimlens.operators.cleaning import fill_null_keys
-from claimlens.operators.joins import fits_broadcast, join_lookup, store_if_large
+from claimlens.operators.joins import fits_broadcast, join_lookup
 from claimlens.plans.reporting import log
-from claimlens.scratch import materialize, scratch_scope
+from claimlens.scratch import frees_scratch, materialize, scratch_scope
 from claimlens.session import spread
 from claimlens.sources.batches import BatchTable
 from claimlens.sources.exports import read_export
 from claimlens.sources.locations import Place, locate
 
-# The signals that a new claim changes only for claims of the same provider-day or history.
-LOCAL_SIGNALS = (S.VELOCITY, S.DUPLICATES)
-
 
+@frees_scratch
 def run_features(
     spark: SparkSession, export: Place, output: Place, exclude_drgs: Sequence[str] = ()
 ) -> DataFrame:
@@ -34,7 +32,7 @@ class FeatureTable:
 
     A delivery moves the mean of nearly every DRG and so nearly every z-score, which is why each
     one writes a new snapshot. What it saves is the shuffling: provider-days and patient histories,
-    the two large groupings, are recounted only where the delivery touches them.
+    the two large groupings, are recounted only around the start dates that the delivery touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -60,39 +58,36 @@ class FeatureTable:
         return fill_null_keys(stored, [S.DRG]).select(features.feature_columns(stored))
 
 
-def _with_features(
-    claims: DataFrame, summaries: features.Summaries, fallbacks: dict[str, Column] | None = None
-) -> DataFrame:
+def _with_features(claims: DataFrame, summaries: features.Summaries) -> DataFrame:
     """Add the signals but keep a missing DRG null: such a claim must never gain peers."""
     remembered = claims.withColumn("_drg", F.col(S.DRG))
-    return features.with_features(remembered, summaries, fallbacks).withColumn(S.DRG, F.col("_drg"))
+    return features.with_features(remembered, summaries).withColumn(S.DRG, F.col("_drg"))
 
 
 def _refresh(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    delivered_ids = store_if_large(delivery.select(S.ROW_ID))
-    replaced = stored.join(delivered_ids, S.ROW_ID, "left_semi").select(*delivery.columns)
-    changed = fill_null_keys(delivery.unionByName(replaced)).select(S.PROVIDER, *S.HISTORY_DAY)
-    changed = materialize(changed)
-    claims = (
-        stored.join(delivered_ids, S.ROW_ID, "left_anti")
-        .select(*delivery.columns, F.struct(*LOCAL_SIGNALS).alias("earlier"))
-        .unionByName(delivery, allowMissingColumns=True)
-    )
-    if not fits_broadcast(delivered_ids):
-        claims = materialize(claims)
-
-    def touched(keys: tuple[str, ...]) -> DataFrame:
-        changed_keys = changed.select(*keys).distinct()
-        return join_lookup(fill_null_keys(claims), changed_keys, keys, "left_semi")
-
-    summaries = features.build_summaries(
-        claims.sparkSession,
-        peers=lambda: features.drg_peer_profile(claims),
-        provider_days=lambda: features.provider_day_counts(touched(S.PROVIDER_DAY)),
-        pairs=lambda: features.pair_lookup(features.pair_counts(claims)),
-        duplicates=lambda: features.count_duplicates(
-            features.history_day_counts(touched(S.HISTORY))
-        ),
+    # Only ids meet in this join. Few match as a rule, so the whole rows need no shuffle.
+    keys, delivered_keys = (rows.select(S.ROW_ID, S.START_DATE) for rows in (stored, delivery))
+    replaced = materialize(keys.join(delivered_keys, S.ROW_ID, "left_semi"))
+    kept = stored.join(replaced, S.ROW_ID, "left_anti")
+    if not fits_broadcast(replaced):
+        kept = materialize(kept)
+
+    # A count can change up to `days` from a changed claim, and depends on `days` beyond that.
+    days = features.DUPLICATE_DAYS
+    reach = materialize(features.days_near(delivered_keys.unionByName(replaced), 2 * days))
+    kept = join_lookup(kept, reach, [S.START_DATE])
+    is_touched = (F.col("days_away") <= days).eqNullSafe(True)
+
+    def with_delivery(rows: DataFrame) -> DataFrame:
+        return rows.select(*delivery.columns).unionByName(delivery)
+
+    nearby = with_delivery(kept.where(F.isnotnull("days_away")))
+    summaries = features.summarise_claims(with_delivery(kept), nearby=nearby)
+    distant = (
+        kept.where(~is_touched)
+        .drop("days_away", S.CONCENTRATION, S.PAYMENT_ZSCORE, S.STAY_ZSCORE)
+        .transform(features.pair_concentration, summaries.pairs)
+        .transform(features.peer_zscores, summaries.peers)
     )
-    untouched = {signal: F.col(f"earlier.{signal}") for signal in LOCAL_SIGNALS}
-    return _with_features(claims, summaries, untouched)
+    touched = _with_features(with_delivery(kept.where(is_touched)), summaries)
+    return distant.unionByName(touched.select(*distant.columns))

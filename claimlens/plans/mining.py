@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.operators import itemsets
 from claimlens.operators.baskets import INPUT_COLUMNS, claim_baskets
 from claimlens.plans.reporting import log, report_rows
+from claimlens.scratch import frees_scratch
 from claimlens.session import concurrently
 from claimlens.sources.exports import read_export
 from claimlens.sources.locations import Place, locate
 
 
+@frees_scratch
 def run_mining(
     spark: SparkSession,
     export: Place,

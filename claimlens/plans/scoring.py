@@ -20,7 +20,7 @@ from claimlens.operators.referrals import (
 )
 from claimlens.operators.rings import physician_ring_groups, with_ring_size
 from claimlens.plans.reporting import log, report_rows
-from claimlens.scratch import materialize
+from claimlens.scratch import frees_scratch, materialize
 from claimlens.session import concurrently, spread
 from claimlens.sources.exports import read_export
 from claimlens.sources.locations import CsvFiles, Place, locate
@@ -78,6 +78,7 @@ def run_referrals(results: DataFrame, output: Place, min_votes: int = MIN_VOTES)
     return stored
 
 
+@frees_scratch
 def run_training(
     spark: SparkSession, export: Place, models_folder: str, settings: Settings = Settings()
 ) -> None:
@@ -86,6 +87,7 @@ def run_training(
     save_ensemble(spark, ensemble, models_folder)
 
 
+@frees_scratch
 def run_saved_scoring(
     spark: SparkSession, export: Place, models_folder: str, output: Place
 ) -> DataFrame:
@@ -100,6 +102,7 @@ def run_saved_scoring(
     return locate(output).replace(load_ensemble(spark, models_folder).score(features))
 
 
+@frees_scratch
 def run_ring_aware_scoring(
     spark: SparkSession, export: Place, output: Place, settings: Settings = Settings()
 ) -> DataFrame:

@@ -72,6 +72,11 @@ def duplicate_billing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_billing_pairs(tables.labelled_claims(spark, data_dir))
 
 
+def duplicate_billing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each repeated claim one earlier claim to be compared with, however many it matches."""
+    return duplicates.duplicate_billing_links(tables.labelled_claims(spark, data_dir))
+
+
 def duplicate_billing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each run of near-duplicate claims into one case, with the money involved."""
     return duplicates.duplicate_billing_episodes(tables.labelled_claims(spark, data_dir))

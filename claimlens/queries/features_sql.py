@@ -101,6 +101,15 @@ FROM claims AS a JOIN claims AS b USING ({HISTORY})
 WHERE a.row_id < b.row_id AND abs(a.clm_from_dt - b.clm_from_dt) <= 5
 """
 
+DUPLICATE_LINKS = f"""
+WITH claims AS ({KEYED_CLAIMS})
+SELECT own.row_id, earlier.row_id AS earlier_row_id,
+    CAST(own.clm_from_dt - earlier.clm_from_dt AS INTEGER) AS days_apart
+FROM claims AS own JOIN claims AS earlier USING ({HISTORY})
+WHERE days_apart BETWEEN 1 AND 5 OR (days_apart = 0 AND earlier.row_id < own.row_id)
+QUALIFY row_number() OVER (PARTITION BY own.row_id ORDER BY days_apart, earlier.row_id) = 1
+"""
+
 DUPLICATE_EPISODES = f"""
 WITH gaps AS (
     SELECT *,

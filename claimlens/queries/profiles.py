@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens import schema as S
 from claimlens.operators import estimates, physicians, profiles, rings
-from claimlens.operators.ranking import ORDINAL
 from claimlens.queries.tables import labelled_claims
 from claimlens.scratch import scratch_path
 from claimlens.sources.locations import ParquetFiles
@@ -36,10 +35,10 @@ def provider_payment_excess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_in_history_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all claims in patient-history order, each with its place, and return them."""
+    """Store all claims in patient-history order, and return each with its place."""
     claims = labelled_claims(spark, data_dir).select(S.ROW_ID, *S.HISTORY_DAY)
-    ordered = profiles.claims_in_history_order(claims).orderBy(ORDINAL)
-    return ParquetFiles(scratch_path(spark, "history_order")).replace(ordered)
+    output = ParquetFiles(scratch_path(spark, "history_order"))
+    return profiles.claims_in_history_order(claims, output.replace)
 
 
 def physician_roles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ the joins that follow.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def frees_scratch(job: Callable) -> Callable:
+    """Run a job, whose first argument is the session, in a ``scratch_scope`` of its own."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args, **kwargs):
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table, unless they already are one."""
     if rows in _stored:

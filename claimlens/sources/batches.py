@@ -6,6 +6,7 @@ stopped halfway is never read, and one that is delivered again changes nothing.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from claimlens.operators.joins import join_lookup
 from claimlens.sources import files
 
 BATCH = "_batch"
-CHANGES, SNAPSHOT = "changes", "snapshot"
+
+# The level of a folder with one batch's changes, and of one with the whole table.
+CHANGES, SNAPSHOT = 0, 99
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -42,73 +45,107 @@ def add_up(keys: Sequence[str]) -> Merge:
     return merge
 
 
+class _Part(NamedTuple):
+    """A folder that ends with batch ``number``. It replaces the earlier ones of lower ``level``."""
+
+    number: int
+    level: int
+
+
 class BatchTable:
     """A table made of numbered batches, which ``merge`` turns into its current rows.
 
-    Without ``merge``, batches simply add rows. With it, every ``snapshot_every`` batches the
-    merged rows are stored, and readers start from there. Older folders are left in place for
-    readers that are still using them.
+    Without ``merge``, batches simply add rows. Whenever ``fan_in`` folders of one level have piled
+    up, they are merged into one of the next. So readers open few folders, and a row is rewritten
+    only four times in 65,536 batches.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, merge: Merge | None = None, snapshot_every: int = 16
+        self, spark: SparkSession, folder: str, merge: Merge | None = None, fan_in: int = 16
     ):
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, not {fan_in}")
         self.spark = spark
         self.folder = folder
         self._merge = merge
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
         self._schema: StructType | None = None
 
     def has(self, number: int) -> bool:
         """Whether that batch has been stored."""
-        return bool(files.find(self.spark, self.folder, f"{number:012d}-*/_SUCCESS"))
+        return bool(files.find(self.spark, self.folder, f"{number:012d}-level*/_SUCCESS"))
 
     def last_batch(self) -> int:
         """The number of the last stored batch, or -1 for a new table."""
-        return max((number for number, _ in self._current_parts()), default=-1)
+        return next((part.number for part in self._newest_first() if self._is_finished(part)), -1)
 
     def append(self, number: int, changes: DataFrame) -> DataFrame:
         """Store a batch's changes, unless they are stored already, and return them as stored."""
-        stored = self._write(number, CHANGES, changes)
-        if self._merge and len(self._current_parts()) > self._snapshot_every:
-            self.replace(self.last_batch(), self.read())
+        stored = self._write(_Part(number, CHANGES), changes)
+        while len(pile := self._newest_pile()) >= self._fan_in:
+            self._write(_Part(pile[0].number, pile[0].level + 1), self._read(pile))
         return stored
 
     def replace(self, number: int, rows: DataFrame) -> None:
         """Store the whole table as it is after a batch."""
-        self._write(number, SNAPSHOT, rows)
+        self._write(_Part(number, SNAPSHOT), rows)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` may drop whole keys first, so that fewer are merged."""
         parts = self._current_parts()
         if not parts:
             raise FileNotFoundError(f"no batch has been stored in {self.folder}")
+        return self._read(parts, narrow)
+
+    def superseded(self) -> list[str]:
+        """The folders that can be cleared away once the readers that started earlier are done."""
+        last, current = self.last_batch(), self._current_parts()
+        older = (part for part in self._newest_first() if part.number < last)
+        return [self._path(part) for part in older if part not in current]
+
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/{part.number:012d}-level{part.level}"
+
+    def _is_finished(self, part: _Part) -> bool:
+        return files.exists(self.spark, f"{self._path(part)}/_SUCCESS")
+
+    def _newest_first(self) -> list[_Part]:
+        names = (path.rsplit("/", 1)[1] for path in files.find(self.spark, self.folder, "*-level*"))
+        return sorted((_Part(*map(int, name.split("-level"))) for name in names), reverse=True)
+
+    def _current_parts(self) -> list[_Part]:
+        """The finished folders that no later one replaces, newest first."""
+        current, level = [], CHANGES
+        for part in self._newest_first():
+            if level < SNAPSHOT and part.level >= level and self._is_finished(part):
+                current.append(part)
+                level = part.level
+        return current
+
+    def _newest_pile(self) -> list[_Part]:
+        parts = self._current_parts()
+        return [part for part in parts if part.level == parts[0].level]
+
+    def _read(
+        self, parts: list[_Part], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(self._path(*part) for part in parts))
-        needs_merge = self._merge and parts[-1][1] == CHANGES
-        return (self._merge(rows) if needs_merge else rows).drop(BATCH)
-
-    def _path(self, number: int, kind: str) -> str:
-        return f"{self.folder}/{number:012d}-{kind}"
-
-    def _current_parts(self) -> list[tuple[int, str]]:
-        """The last finished snapshot and the finished changes after it."""
-        markers = files.find(self.spark, self.folder, "*/_SUCCESS")
-        names = (marker.split("/")[-2].split("-") for marker in markers)
-        parts = sorted((int(number), kind) for number, kind in names)
-        start = max((i for i, (_, kind) in enumerate(parts) if kind == SNAPSHOT), default=0)
-        return parts[start:]
-
-    def _write(self, number: int, kind: str, rows: DataFrame) -> DataFrame:
-        path = self._path(number, kind)
-        numbered = rows.withColumn(BATCH, F.lit(number).cast("long"))
-        if not files.exists(self.spark, f"{path}/_SUCCESS"):
-            if number < max(self.last_batch(), 0):
-                raise ValueError(f"batch {number} is out of order for {self.folder}")
+        rows = reader.parquet(*map(self._path, parts))
+        if narrow:
+            rows = narrow(rows)
+        if self._merge and (len(parts) > 1 or parts[0].level == CHANGES):
+            rows = self._merge(rows)
+        return rows.drop(BATCH)
+
+    def _write(self, part: _Part, rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn(BATCH, F.lit(part.number).cast("long"))
+        if not self._is_finished(part):
+            if part.number < max(self.last_batch(), 0):
+                raise ValueError(f"batch {part.number} is out of order for {self.folder}")
             writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(path, mode="overwrite")
+            writer.parquet(self._path(part), mode="overwrite")
         self._schema = numbered.schema
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(self._path(part))
 
 
 class ReversibleClaims:

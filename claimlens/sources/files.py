@@ -1,8 +1,9 @@
 """File operations through Hadoop, so that they work on every file system Spark can read."""
 
 import re
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The names of Spark's data files and partition folders.
 SPARK_OUTPUT = "{part-*,[!._]*=*}"
@@ -30,13 +31,22 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but earlier Spark output, lest a typo destroy data."""
+def require_replaceable(path: str, rows: DataFrame) -> None:
+    """Refuse to write ``rows`` over their own input, or over anything but earlier Spark output.
+
+    Spark clears a path before it computes the rows, so either slip would destroy data.
+    """
+    spark = rows.sparkSession
     system, target = _resolve(spark, path)
-    if system.exists(target):
-        visible, written = (len(_glob(spark, path, names)) for names in ("[!._]*", SPARK_OUTPUT))
-        if system.isFile(target) or visible > written:
-            raise FileExistsError(f"{path} holds something other than an earlier output")
+    if not system.exists(target):
+        return
+    visible, written = (len(_glob(spark, path, names)) for names in ("[!._]*", SPARK_OUTPUT))
+    if system.isFile(target) or visible > written:
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    folder = urlsplit(system.makeQualified(target).toUri().toString())
+    for source in map(urlsplit, rows.inputFiles()):
+        if source.netloc == folder.netloc and source.path.startswith(f"{folder.path}/"):
+            raise FileExistsError(f"{path} cannot be replaced by rows that are read from it")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -73,7 +73,7 @@ class ParquetFiles(Location):
         return already_stored(_renamed(spark.read.parquet(self.path)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        files.require_replaceable(rows.sparkSession, self.path)
+        files.require_replaceable(self.path, rows)
         rows.write.parquet(self.path, mode="overwrite")
         return already_stored(rows.sparkSession.read.schema(rows.schema).parquet(self.path))
 
@@ -107,7 +107,7 @@ class CsvFiles(Location):
         return list(map(column_name, self._reader(spark).csv(self.path, header=True).columns))
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        files.require_replaceable(rows.sparkSession, self.path)
+        files.require_replaceable(self.path, rows)
         writer = rows.write.options(**CSV_DIALECT)
         writer.csv(self.path, mode="overwrite", header=self.header, lineSep="\n")
         return self.read_as(rows.sparkSession, rows.schema, lineSep="\n")
@@ -133,7 +133,7 @@ class CatalogTable(Location):
     def replace(self, rows: DataFrame) -> DataFrame:
         writer = rows.write
         if self.path:
-            files.require_replaceable(rows.sparkSession, self.path)
+            files.require_replaceable(self.path, rows)
             writer = writer.option("path", self.path)
         writer.saveAsTable(self.name, mode="overwrite")
         return rows.sparkSession.table(self.name)

@@ -51,7 +51,7 @@ class MonthlyClaims:
         )
 
     def _write(self, claims: DataFrame, overwrite_mode: str) -> None:
-        files.require_replaceable(self.spark, self.path)
+        files.require_replaceable(self.path, claims)
         # Rebalancing gives a small month one file and splits a large month among many tasks.
         by_month = claims.select(*S.EXPORT_COLUMNS, claim_month().alias(MONTH))
         writer = by_month.hint("rebalance", MONTH).write.partitionBy(MONTH)

@@ -10,7 +10,7 @@ from claimlens.operators.features import DUPLICATE_DAYS, N_ROWS, duplicate_billi
 from claimlens.operators.joins import join_lookup
 from claimlens.scratch import materialize
 from claimlens.sources.batches import BatchTable, keep_latest
-from claimlens.streaming.job import StreamJob, append_stateful, first_deliveries
+from claimlens.streaming.job import StreamJob, append_stateful
 from claimlens.streaming.known_claims import rows_near
 
 ALERT_ZSCORE = 3.0
@@ -31,7 +31,7 @@ class PaymentAlerts(StreamJob):
         messages = stream.select(S.FEED_ID, S.CLAIM_ID, S.PROVIDER, S.DRG, S.PAYMENT)
         score = zscore(F.col(S.PAYMENT), F.col("payment_mean"), F.col("payment_sd"))
         # Redeliveries are dropped last, so that state holds the ids of alerts and no others.
-        return first_deliveries(
+        return self.first_deliveries(
             join_lookup(messages, self._baseline, [S.DRG], "inner", weight=N_ROWS)
             .where(rounded(score) > self._limit)
             .select(*messages.columns, score.alias(S.PAYMENT_ZSCORE))
@@ -59,7 +59,7 @@ class DuplicateAlerts(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         dated = stream.select(S.FEED_ID, *S.HISTORY_DAY).where(F.isnotnull(S.START_DATE))
-        return first_deliveries(fill_null_keys(dated, S.HISTORY))
+        return self.first_deliveries(fill_null_keys(dated, S.HISTORY))
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = append_stateful(self._messages, number, batch)

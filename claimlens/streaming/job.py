@@ -1,7 +1,7 @@
 """What all streaming jobs share: a checkpoint, a stored result and exactly-once batches.
 
-Claims arrive up to a year late and must still count, so no job sets a watermark. State therefore
-grows with the feed, and is kept in RocksDB rather than on the executors' heaps.
+Claims arrive up to a year late and must still count, so no job sets a watermark on their dates.
+State therefore grows with the feed, and is kept in RocksDB rather than on the executors' heaps.
 """
 
 import threading
@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -32,10 +33,15 @@ _starting = threading.Lock()
 
 
 class StreamJob(ABC):
-    """Keeps a result in ``folder`` current. Starting it again goes on where it stopped."""
+    """Keeps a result in ``folder`` current. Starting it again goes on where it stopped.
+
+    Message ids are remembered for good. If redeliveries are known to end, set ``remember_for``
+    before the first start to a time like "90 days", and the ids stop piling up.
+    """
 
     input_schema: StructType = S.FEED_SCHEMA
     output_mode = "append"
+    remember_for: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -45,6 +51,23 @@ class StreamJob(ABC):
         """The streaming part of the job: what each micro-batch hands to ``store``."""
         return stream
 
+    def first_deliveries(self, feed: DataFrame) -> DataFrame:
+        """Each message of the feed once.
+
+        A streaming ``dropDuplicates`` shuffles every row, so copies are first thinned where they
+        are read. Otherwise a sender stuck in a retry loop would flood a single task.
+        """
+        thinned = feed.mapInArrow(_thin_copies, feed.schema)
+        if self.remember_for is None:
+            return thinned.dropDuplicates([S.FEED_ID])
+        # This watermark follows the time of processing, by which no message is ever late.
+        return (
+            thinned.withColumn("_seen", F.current_timestamp())
+            .withWatermark("_seen", self.remember_for)
+            .dropDuplicatesWithinWatermark([S.FEED_ID])
+            .drop("_seen")
+        )
+
     @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:
         """Apply a micro-batch to the stored tables. After a failure it may come a second time."""
@@ -85,15 +108,6 @@ class StreamJob(ABC):
             self.store(batch, number)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message of the feed once, however much later it is delivered again.
-
-    A streaming ``dropDuplicates`` shuffles every row, so copies are first thinned where they are
-    read. Otherwise a sender stuck in a retry loop would flood a single task.
-    """
-    return feed.mapInArrow(_thin_copies, feed.schema).dropDuplicates([S.FEED_ID])
-
-
 def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.take(np.unique(batch[S.FEED_ID].to_numpy(), return_index=True)[1])

@@ -1,6 +1,6 @@
 """What a stream remembers of the claims so far, in summaries that each batch adds to."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,17 +50,19 @@ class KnownClaims:
             (self._pairs, features.pair_counts),
             (self._history_days, features.history_day_counts),
         )
-        concurrently(
-            self._spark,
-            *(partial(table.append, number, summarise(claims)) for table, summarise in additions),
-        )
+
+        def add_to(table: BatchTable, summarise: Callable[[DataFrame], DataFrame]) -> None:
+            if table.last_batch() < number:
+                table.append(number, summarise(claims))
+
+        concurrently(self._spark, *(partial(add_to, *addition) for addition in additions))
 
     def summaries_for(self, claims: DataFrame) -> features.Summaries:
         """The summaries of all claims so far, as far as the added ``claims`` need them."""
         arrived = fill_null_keys(claims, S.HISTORY)
 
         def near(table: BatchTable, keys: Sequence[str], days: int) -> DataFrame:
-            return rows_near(table.read(), arrived, keys, days).drop("days_away")
+            return table.read(lambda rows: rows_near(rows, arrived, keys, days).drop("days_away"))
 
         return features.build_summaries(
             self._spark,
@@ -93,7 +95,7 @@ def _peer_moments(claims: DataFrame) -> DataFrame:
 
 
 def _pool_moments(parts: DataFrame) -> DataFrame:
-    """Combine batches' moments. A window holds one row per batch since the last snapshot."""
+    """Combine batches' moments. A window holds one row per folder that is being merged."""
     n, mean = F.col("n"), F.col("mean")
     batches = Window.partitionBy(S.DRG, "measure")
     return (

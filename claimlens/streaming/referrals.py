@@ -8,7 +8,7 @@ from claimlens.detectors.ensemble import Ensemble
 from claimlens.operators.features import INPUT_COLUMNS, feature_columns, with_features
 from claimlens.operators.referrals import MIN_VOTES, is_referred
 from claimlens.sources.batches import BatchTable
-from claimlens.streaming.job import StreamJob, append_stateful, first_deliveries
+from claimlens.streaming.job import StreamJob, append_stateful
 from claimlens.streaming.known_claims import KnownClaims
 
 MESSAGE_COLUMNS = (S.FEED_ID, S.RECEIVED_AT)
@@ -39,7 +39,7 @@ class ArrivalReferrals(StreamJob):
             self._known.add(0, history)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream.select(*MESSAGE_COLUMNS, *INPUT_COLUMNS))
+        return self.first_deliveries(stream.select(*MESSAGE_COLUMNS, *INPUT_COLUMNS))
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = append_stateful(self._messages, number, batch)

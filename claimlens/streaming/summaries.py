@@ -11,7 +11,7 @@ from claimlens.functions.text import is_blank
 from claimlens.operators import features
 from claimlens.operators.cleaning import null_non_finite
 from claimlens.sources.batches import BatchTable, keep_latest
-from claimlens.streaming.job import StreamJob, append_stateful, first_deliveries
+from claimlens.streaming.job import StreamJob, append_stateful
 
 LATE_AFTER_DAYS = 30
 SECONDS_PER_DAY = 86_400
@@ -40,7 +40,7 @@ class PeerBaselines(RunningSummary):
     keys = (S.DRG,)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        messages = first_deliveries(stream.select(S.FEED_ID, S.DRG, S.PAYMENT, S.STAY))
+        messages = self.first_deliveries(stream.select(S.FEED_ID, S.DRG, S.PAYMENT, S.STAY))
         return features.drg_peer_profile(messages)
 
 
@@ -50,7 +50,7 @@ class ProviderVelocity(RunningSummary):
     keys = S.PROVIDER_DAY
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        messages = first_deliveries(stream.select(S.FEED_ID, S.CLAIM_ID, *self.keys))
+        messages = self.first_deliveries(stream.select(S.FEED_ID, S.CLAIM_ID, *self.keys))
         return features.provider_day_counts(messages).drop(features.N_ROWS)
 
 
@@ -64,7 +64,7 @@ class PairConcentration(RunningSummary):
     keys = S.PAIR
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        messages = first_deliveries(stream.select(S.FEED_ID, S.CLAIM_ID, *self.keys))
+        messages = self.first_deliveries(stream.select(S.FEED_ID, S.CLAIM_ID, *self.keys))
         return features.pair_counts(messages).drop(features.N_ROWS)
 
     def result(self) -> DataFrame:
@@ -89,7 +89,7 @@ class IntakeAudit(RunningSummary):
         }
         day = received.alias("received_date")
         marks = (condition.alias(name) for name, condition in counted_when.items())
-        messages = first_deliveries(null_non_finite(stream).select(S.FEED_ID, day, *marks))
+        messages = self.first_deliveries(null_non_finite(stream).select(S.FEED_ID, day, *marks))
         deliveries = stream.select(day, F.lit(True).alias("n_deliveries"))
         return (
             deliveries.unionByName(messages, allowMissingColumns=True)

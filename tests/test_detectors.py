@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
 from claimlens import schema as S
-from claimlens.detectors import compact_ecod, single, training
+from claimlens.detectors import compact_ecod, kmeans, single, training
 from claimlens.detectors.cblof import count_large_clusters
 from claimlens.detectors.ensemble import fit_ensemble, model_agreement, score_claims
 from claimlens.detectors.storage import load_ensemble, save_ensemble
@@ -84,8 +84,10 @@ def test_svm_is_fitted_to_all_rows_and_not_to_its_sample(features, monkeypatch):
     assert brute_force.rank_correlation(rows.ocsvm_score, exact) > 0.995
 
 
-def test_clusters_settle_on_all_rows_and_not_on_their_samples(features, monkeypatch):
-    monkeypatch.setattr("claimlens.detectors.kmeans.START_ROWS", 100)
+@pytest.mark.parametrize("contest_rows", [kmeans.CONTEST_ROWS, 300])
+def test_clusters_settle_on_all_rows_and_not_on_their_samples(features, monkeypatch, contest_rows):
+    monkeypatch.setattr(kmeans, "START_ROWS", 100)
+    monkeypatch.setattr(kmeans, "CONTEST_ROWS", contest_rows)
     rows = complete_rows(single.kmeans_clusters(features))
     points = pd.DataFrame(brute_force.standardized(brute_force.logged_matrix(rows)))
     own_means = points.groupby(rows.cluster_id.to_numpy()).transform("mean")

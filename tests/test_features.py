@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from claimlens import schema as S
 from claimlens.operators import features
+from claimlens.operators.drift import feature_drift
 from claimlens.operators.duplicates import duplicate_billing_episodes, duplicate_billing_pairs
 from claimlens.operators.scaling import standardize
+from claimlens.operators.stays import OPEN_ELSEWHERE, overlapping_stays
 from claimlens.plans.features import FeatureTable
 from claimlens.queries.tables import labelled_claims
 from tests.support import assert_same_rows, bag, day, typed_claims, values
@@ -89,3 +91,29 @@ def test_corrected_claims_leave_their_old_groups(spark, awkward_dir, tmp_path):
     table.merge(0, claims)
     rebuilt = features.claim_features(claims.where(~is_corrected).unionByName(corrections))
     assert_same_rows(FeatureTable(spark, str(tmp_path)).read(), rebuilt)
+
+
+def test_a_delivery_is_counted_up_to_the_edge_of_its_reach(spark, tmp_path):
+    days = [5, 6, 10, 11, 16, None, 0]
+    claims = typed_claims(spark, clm_from_dt=[day(n) for n in days], prvdr_num="H", clm_id="A")
+    table = FeatureTable(spark, str(tmp_path))
+    table.merge(0, claims.where("row_id < 6"))
+    table.merge(1, claims.where("row_id = 6"))
+    assert values(table.read(), S.DUPLICATES) == [3, 3, 3, 3, 1, 0, 1]
+    assert values(table.read(), S.VELOCITY) == [1, 1, 1, 1, 1, None, 1]
+
+
+def test_a_transfer_on_the_day_of_discharge_is_no_overlap(spark):
+    stays = [("A", 0, 9), ("A", 2, 3), ("B", 2, None), ("B", 9, 12), ("C", 9, 8), (None, 1, 30)]
+    providers, starts, ends = map(list, zip(*stays))
+    dates = {S.START_DATE: list(map(day, starts)), S.END_DATE: list(map(day, ends))}
+    found = overlapping_stays(typed_claims(spark, desynpuf_id="P", prvdr_num=providers, **dates))
+    assert dict(found.select(S.ROW_ID, OPEN_ELSEWHERE).collect()) == {2: 2, 4: 1}
+
+
+def test_drift_shows_in_shifted_and_in_newly_missing_values(spark):
+    baseline = spark.range(1000).selectExpr("id AS steady", "id AS shifted", "id AS gaps")
+    current = baseline.selectExpr("steady", "shifted + 300 AS shifted", "bigint(null) AS gaps")
+    drift = feature_drift(baseline, current, baseline.columns)
+    index = dict(drift.select("feature", "stability_index").collect())
+    assert index["steady"] == 0 and 0.25 < index["shifted"] < index["gaps"]

@@ -12,7 +12,7 @@ from claimlens.detectors.training import Settings
 from claimlens.plans.loading import CurrentClaims
 from claimlens.plans.screening import Screening
 from claimlens.queries import cleaning_sql, features_sql, loading_sql, streams_sql, tables
-from claimlens.sources.locations import locate
+from claimlens.sources.locations import DatabaseTable, locate
 from claimlens.sources.monthly import MonthlyClaims
 from tests.support import assert_same_rows, run_sql
 
@@ -69,6 +69,25 @@ def test_unlabelled_claims_pass_from_job_to_job_as_csv(spark, run, sample_dir, t
         assert report in caplog.text
 
 
+def test_preprocessing_replaces_its_tables_in_a_database(spark, run, awkward_dir, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = "jdbc:derby:memory:claims;create=true"
+    DatabaseTable(url, "raw_claims").replace(tables.raw_claims(spark, awkward_dir))
+    DatabaseTable(url, "cleaned_claims").replace(spark.range(3))
+    (tmp_path / "url").write_text(f"{url}\n")
+    split = ("--split-on", 'LENGTH("clm_pmt_amt")', "--connections", 3)
+    run("preprocess-database", f"@{tmp_path}/url", "raw_claims", tmp_path / "export.csv", *split)
+
+    assert DatabaseTable(url, "working_claims").read(spark).columns == list(S.WORKING_COLUMNS)
+    for name, sql in {
+        "cleaned_claims": cleaning_sql.CLEANED_CLAIMS,
+        "diagnosis_frequency": cleaning_sql.DIAGNOSIS_FREQUENCY,
+        "provider_claim_counts": cleaning_sql.PROVIDER_CLAIM_COUNTS,
+    }.items():
+        expected, stored = run_sql(sql, awkward_dir), DatabaseTable(url, name).read(spark)
+        assert_same_rows(stored.select(expected.column_names), expected)
+
+
 def test_mining_says_so_when_nothing_is_frequent(run, sample_dir, tmp_path, caplog):
     export = tables.path(sample_dir, tables.LABELLED_CLAIMS)
     run("rules", export, tmp_path / "rules.csv", "--min-support", 0.99)

@@ -58,6 +58,17 @@ def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, place):
     assert (tmp_path / "claims.csv").read_text() == LINE
 
 
+@pytest.mark.parametrize("name", ["claims 100%", "claims.csv"])
+def test_a_table_is_not_replaced_by_rows_read_from_it(spark, tmp_path, name):
+    location = locate(f"{tmp_path}/{name}/")
+    stored = location.replace(spark.range(3))
+    with pytest.raises(FileExistsError, match="read from it"):
+        location.replace(stored.where("id > 0"))
+    assert location.read(spark).count() == 3
+    for _ in range(2):
+        assert locate(f"{tmp_path}/claims").replace(stored).count() == 3
+
+
 @pytest.mark.parametrize("heading", ["", BYTE_ORDER_MARK + ",".join(S.EXPORT_COLUMNS).upper()])
 def test_an_export_is_read_with_or_without_its_header(spark, tmp_path, heading):
     path = tmp_path / "export.csv"
@@ -89,19 +100,42 @@ def test_reloading_a_month_leaves_the_other_files_alone(spark, tmp_path):
 @pytest.mark.parametrize(
     ("merge", "expected"), [(keep_latest, [0, 1, 2, 3, 3]), (add_up, [0, 1, 3, 5, 3])]
 )
-def test_batches_merge_across_snapshots_and_repeats(spark, tmp_path, merge, expected):
-    table = BatchTable(spark, str(tmp_path), merge(["id"]), snapshot_every=2)
+def test_batches_merge_across_levels_and_repeats(spark, tmp_path, merge, expected):
+    table = BatchTable(spark, str(tmp_path), merge(["id"]), fan_in=3)
     for number in (0, 1, 2, 2, 3, 0):
         table.append(number, spark.range(number, number + 2).selectExpr("id", f"{number}L AS n"))
-    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+    assert len(list(tmp_path.glob("*-level1"))) == 1
     assert values(BatchTable(spark, str(tmp_path), merge(["id"])).read(), "n", "id") == expected
 
 
+def test_merging_leaves_older_rows_alone_and_loses_none(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), fan_in=2)
+    table.append(0, spark.range(-9, 0))
+    table.replace(1, spark.range(2))
+    for number in range(2, 9):
+        table.append(10 * number, spark.range(number, number + 1))
+        assert values(table.read(), "id", "id") == list(range(number + 1))
+    in_use = {Path(file).parent.name.lstrip("0") for file in table.read().inputFiles()}
+    assert in_use == {"1-level99", "50-level2", "70-level1", "80-level0"}
+    left = set(tmp_path.iterdir()) - set(map(Path, table.superseded()))
+    assert {folder.name.lstrip("0") for folder in left} == in_use
+
+
+def test_an_unfinished_merge_hides_no_batch(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), fan_in=2)
+    for number in range(2):
+        table.append(number, spark.range(number, number + 1))
+    (tmp_path / "000000000001-level1" / "_SUCCESS").unlink()
+    assert values(table.read(), "id", "id") == [0, 1]
+    table.append(2, spark.range(2, 3))
+    assert values(table.read(), "id", "id") == [0, 1, 2]
+
+
 def test_an_unfinished_batch_is_not_read_and_is_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.append(0, spark.range(1))
     table.append(5, spark.range(100, 200))
-    (tmp_path / "000000000005-changes" / "_SUCCESS").unlink()
+    (tmp_path / "000000000005-level0" / "_SUCCESS").unlink()
     assert values(table.read(), "id", "id") == [0]
     table.append(5, spark.range(1, 2))
     assert values(table.read(), "id", "id") == [0, 1]

@@ -43,6 +43,7 @@ SQL_FORMS = {
     features.peer_zscores_assigned_drgs: features_sql.ASSIGNED_DRG_ZSCORES,
     features.physician_pair_table: features_sql.PHYSICIAN_PAIRS,
     features.duplicate_billing_pairs: features_sql.DUPLICATE_PAIRS,
+    features.duplicate_billing_links: features_sql.DUPLICATE_LINKS,
     features.duplicate_billing_episodes: features_sql.DUPLICATE_EPISODES,
     features.scaled_feature_matrix: features_sql.SCALED_FEATURES,
     features.flag_top_daily_payments: features_sql.TOP_DAILY_PAYMENTS,

@@ -46,14 +46,24 @@ def messages(ids: list[int], days: list[int | None]):
     return arrow_table(S.FEED_SCHEMA, feed_id=ids, clm_id="A", prvdr_num="H", clm_from_dt=dates)
 
 
-def test_a_repeated_batch_and_a_redelivery_count_once(spark, tmp_path, deliver):
+@pytest.mark.parametrize("remember_for", [None, "90 days"])
+def test_a_repeated_batch_and_a_redelivery_count_once(spark, tmp_path, deliver, remember_for):
     job = ProviderVelocity(spark, str(tmp_path / "job"))
+    job.remember_for = remember_for
     counts = deliver(job, messages([1, 1, 2], [0, 0, 300]), crash=True)
     assert values(counts, S.VELOCITY, S.START_DATE) == [1, 1]
     counts = deliver(job, messages([1, 3], [0, 0]))
     assert values(counts, S.VELOCITY, S.START_DATE) == [2, 1]
 
 
+def test_a_short_memory_forgets_ids_but_drops_no_message(spark, tmp_path, deliver):
+    job = ProviderVelocity(spark, str(tmp_path / "job"))
+    job.remember_for = "1 millisecond"
+    for message, number in ((1, 300), (2, 0), (1, 300)):
+        counts = deliver(job, messages([message], [number]))
+    assert values(counts, S.VELOCITY, S.START_DATE) == [1, 2]
+
+
 def test_a_late_match_updates_both_sides(spark, tmp_path, deliver):
     job = DuplicateAlerts(spark, str(tmp_path / "job"))
 
