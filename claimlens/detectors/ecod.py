@@ -125,7 +125,7 @@ def _values(rows: DataFrame, point: Point) -> DataFrame:
 def _with_count_below(counts: DataFrame) -> DataFrame:
     return (
         store_if_large(counts)
-        .withColumn("band", F.rint(F.col("value") * BANDS_PER_UNIT))
+        .withColumn("band", F.floor(F.col("value") * BANDS_PER_UNIT))
         .transform(with_running_totals, "feature", "band", "value", {"at_most": "equal"})
         .selectExpr(*counts.columns, "at_most - equal AS below")
     )

@@ -14,6 +14,7 @@ from claimlens.detectors.ensemble import Ensemble, Threshold, model_types
 from claimlens.detectors.training import Settings
 from claimlens.session import concurrently, local_frame
 from claimlens.sources import files
+from claimlens.sources.locations import ParquetFiles
 
 MANIFEST = "ensemble.json"
 ARRAYS_SCHEMA = "detector string, field string, dtype string, shape array<int>, cells array<double>"
@@ -37,10 +38,8 @@ def save_ensemble(spark: SparkSession, ensemble: Ensemble, folder: str) -> None:
                 cells = array.astype(float).ravel()
                 arrays.append((detector, field, array.dtype.name, array.shape, cells))
     parts = {"arrays": local_frame(spark, arrays, ARRAYS_SCHEMA), **tables}
-    concurrently(
-        spark,
-        *(partial(t.write.parquet, f"{folder}/{name}", "overwrite") for name, t in parts.items()),
-    )
+    writes = (partial(ParquetFiles(f"{folder}/{name}").replace, parts[name]) for name in parts)
+    concurrently(spark, *writes)
     manifest = {
         "settings": asdict(ensemble.settings),
         "thresholds": ensemble.thresholds,

@@ -4,7 +4,12 @@ Whatever is computed per node is an aggregate that is joined back with ``join_lo
 with a large share of the edges is spread over many tasks. Every pass of an iteration is stored.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import share
@@ -26,8 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after its smallest node.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node of
-    lowest hash among itself and its partners. The graph shrinks by a constant factor each time,
-    so the number of passes is logarithmic even for a long chain.
+    lowest hash that it is known to be connected to. The graph shrinks by a constant factor each
+    time, so the number of passes is logarithmic even for a long chain. Tasks also follow the paths
+    within each batch of edges, which saves the many last passes over a graph that is nearly gone.
     """
     merges = []
     edges = materialize(edges.select("a", "b"))
@@ -45,12 +51,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name"))
+    kind = edges.schema["a"].dataType.simpleString()
+    return (
+        edges.selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
+        .mapInArrow(_targets_in_batches, f"node {kind}, degree long, target {kind}, draw long")
+        .groupBy("node")
+        .agg(F.min_by("target", "draw").alias("target"), F.sum("degree").alias("degree"))
+    )
+
 
-    lowest = F.min(F.least(drawn("node"), drawn("partner")))["name"]
-    per_node = _both_ways(edges).groupBy("node")
-    return per_node.agg(lowest.alias("target"), F.count("*").alias("degree"))
+def _targets_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and node: its edges there, and the node of lowest draw that they lead to."""
+    for batch in batches:
+        ends, draws = pa.concat_arrays(batch.columns[:2]), pa.concat_arrays(batch.columns[2:])
+        nodes = ends.take(pc.sort_indices(draws)).unique()
+        numbered = pc.index_in(ends, nodes).to_numpy()
+        targets = nodes.take(_lowest_connected(*numbered.reshape(2, -1), len(nodes)))
+        target_draws = draws.take(pc.index_in(targets, ends))
+        columns = [nodes, np.bincount(numbered), targets, target_draws]
+        yield pa.record_batch(columns, names=["node", "degree", "target", "draw"])
+
+
+def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the lowest one that the edges connect it to."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -66,9 +66,9 @@ class Screening:
 
     def run(self, until: str = "charts") -> None:
         """Run every stage up to ``until`` that has not finished."""
-        attempt = self._next_attempt()
+        attempt, finished = self._next_attempt(), self.finished()
         for stage in self.stages[: self.stages.index(until) + 1]:
-            if stage in self.finished():
+            if stage in finished:
                 log.info("Stage %s has already finished.", stage)
             else:
                 self._attempt(stage, attempt)

@@ -1,10 +1,12 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from functools import partialmethod
 
 import pytest
 
 from claimlens.session import build_session, temporary_settings
+from claimlens.sources.batches import BatchTable
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -30,6 +32,12 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def frequent_merges(monkeypatch):
+    """Merges stored batches two at a time, so that a short stream behaves like a long one."""
+    monkeypatch.setattr(BatchTable, "__init__", partialmethod(BatchTable.__init__, fan_in=2))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Claim tables of about a thousand rows."""

@@ -8,7 +8,7 @@ import pytest
 from claimlens.operators.graphs import connected_components, triangle_counts
 from claimlens.operators.rings import physician_communities
 from claimlens.queries import profiles
-from claimlens.session import local_frame
+from claimlens.session import local_frame, temporary_settings
 from tests.support import typed_claims
 
 
@@ -16,11 +16,13 @@ def graph(spark, edges):
     return local_frame(spark, edges, "a long, b long")
 
 
-def test_a_long_chain_and_a_hub_are_one_component_each(spark):
+@pytest.mark.parametrize("batch_edges", ["10000", "3"])
+def test_a_long_chain_and_a_hub_are_one_component_each(spark, batch_edges):
     chain = random.Random(1).sample(range(300), 300)
     edges = [*itertools.pairwise(chain), *((2000, spoke) for spoke in range(1000, 1200))]
     expected = dict.fromkeys(chain, 0) | dict.fromkeys([2000, *range(1000, 1200)], 1000)
-    assert dict(connected_components(graph(spark, edges)).collect()) == expected
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_edges}):
+        assert dict(connected_components(graph(spark, edges)).collect()) == expected
 
 
 def test_triangles_of_a_wheel(spark):

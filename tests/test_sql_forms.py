@@ -109,6 +109,14 @@ WITH_LOOKUPS = [
     profiles.physician_triangles,
 ]
 
+# A query for each way in which stored batches are merged.
+WITH_BATCHES = [
+    loading.upsert_claim_feed,
+    streams.stream_clean_claims,
+    streams.stream_duplicate_billing,
+    streams.stream_drg_peer_stats,
+]
+
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -130,3 +138,9 @@ def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, without_broadca
     with run_queries(spark, WITH_LOOKUPS, awkward_dir) as running:
         for query, result in running.items():
             assert_same_rows(result.result(), run_sql(SQL_FORMS[query], awkward_dir))
+
+
+def test_results_do_not_depend_on_when_batches_are_merged(spark, awkward_dir, frequent_merges):
+    with run_queries(spark, WITH_BATCHES, awkward_dir) as running:
+        for query, result in running.items():
+            assert_same_rows(result.result(), run_sql(SQL_FORMS[query], awkward_dir))

@@ -75,6 +75,7 @@ def test_a_late_match_updates_both_sides(spark, tmp_path, deliver):
     assert alerts(messages([5, 1], [5, 0]), crash=True) == {1: 1, 5: 2, 2: 2, 3: 2, 4: 1}
 
 
+@pytest.mark.usefixtures("frequent_merges")
 def test_arrivals_are_measured_against_what_is_known_so_far(spark, awkward_dir, tmp_path, deliver):
     past = spark.createDataFrame(run_sql(LABELLED_FEATURES, awkward_dir))
     ensemble, _ = fit_ensemble(past, Settings(exact_tails=False), ["ecod"])
