@@ -99,11 +99,21 @@ def _add_options(jobs: dict[str, ArgumentParser]) -> None:
         jobs[name].add_argument("--flag-percentile", type=float, default=Settings.flag_percentile)
         jobs[name].add_argument("--seed", type=int, default=Settings.seed)
         jobs[name].add_argument("--compact-tails", action="store_true", help="approximate ECOD")
+    for name in ("screen", "features"):
+        jobs[name].add_argument(
+            "--exclude-drgs", nargs="+", default=(), help="DRGs that are no peer groups, like 000"
+        )
+    for name in ("screen", "rules"):
+        jobs[name].add_argument("--min-support", type=float, default=MIN_SUPPORT)
+        jobs[name].add_argument("--min-confidence", type=float, default=MIN_CONFIDENCE)
+    for name in ("screen", "refer"):
+        jobs[name].add_argument("--min-votes", type=int, default=MIN_VOTES)
     for name in ("upsert", "refresh"):
         jobs[name].add_argument("--batch", type=int, required=True, help="a rising batch number")
     for name in ("upsert", "refresh", "stream"):
         jobs[name].add_argument("--output", help="where to write the current table afterwards")
     jobs["screen"].add_argument("--raw", action="store_true", help="the source is not yet cleaned")
+    jobs["screen"].add_argument("--distributions", action="store_true", help="chart the scores too")
     jobs["screen"].add_argument("--stage", choices=STAGE_INPUTS, help="run this stage alone")
     jobs["preprocess-database"].add_argument(
         "--split-on", required=True, help="an integer SQL expression that divides the rows"
@@ -111,13 +121,7 @@ def _add_options(jobs: dict[str, ArgumentParser]) -> None:
     jobs["preprocess-database"].add_argument(
         "--connections", type=int, default=DatabaseTable.connections
     )
-    jobs["features"].add_argument(
-        "--exclude-drgs", nargs="+", default=(), help="DRGs that are no peer groups, such as 000"
-    )
-    jobs["rules"].add_argument("--min-support", type=float, default=MIN_SUPPORT)
-    jobs["rules"].add_argument("--min-confidence", type=float, default=MIN_CONFIDENCE)
     jobs["score"].add_argument("--distributions", help="folder for histograms and density curves")
-    jobs["refer"].add_argument("--min-votes", type=int, default=MIN_VOTES)
     jobs["charts"].add_argument("--report", help="the validation report, if there is one")
     kinds = (*PLAIN_STREAMS, "payments", "referrals")
     jobs["stream"].add_argument("--keep", choices=kinds, required=True, help="what to keep current")
@@ -139,7 +143,7 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
     """Run the job that ``parse_arguments`` describes."""
     match args.job:
         case "screen":
-            screening = Screening(spark, args.source, args.folder, args.raw, _settings(args))
+            screening = _screening(spark, args)
             if args.stage:
                 screening.run_stage(args.stage)
             else:
@@ -201,6 +205,21 @@ def _settings(args: Namespace) -> Settings:
     return Settings(flag_percentile=args.flag_percentile, seed=args.seed, exact_tails=exact)
 
 
+def _screening(spark: SparkSession, args: Namespace) -> Screening:
+    return Screening(
+        spark,
+        args.source,
+        args.folder,
+        is_raw=args.raw,
+        settings=_settings(args),
+        exclude_drgs=args.exclude_drgs,
+        min_support=args.min_support,
+        min_confidence=args.min_confidence,
+        min_votes=args.min_votes,
+        distributions=args.distributions,
+    )
+
+
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     history = read_export(spark, args.history) if args.history else None
     if args.keep == "payments":

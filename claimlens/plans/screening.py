@@ -1,11 +1,14 @@
 """A whole screening, stage by stage, that can be stopped and taken up again."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from claimlens import schema as S
 from claimlens.detectors.training import Settings
+from claimlens.operators.itemsets import MIN_CONFIDENCE, MIN_SUPPORT
+from claimlens.operators.referrals import MIN_VOTES
 from claimlens.plans.charts import run_charts
 from claimlens.plans.features import run_features
 from claimlens.plans.mining import run_mining
@@ -33,6 +36,7 @@ OUTPUT_NAMES = {
     "features": "features",
     "rules": "rules.csv",
     "scores": "scores",
+    "distributions": "distributions",
     "referrals": "referrals.csv",
     "validation": "validation.csv",
     "charts": "charts",
@@ -45,8 +49,8 @@ class Screening:
 
     ``source`` is the raw claims table if ``is_raw``, and otherwise an export, which may have
     labels. Each stage leaves a record when it starts and another when it has finished. A later
-    attempt skips a stage only if it finished for the same source and settings, and nothing that
-    it reads has been started again since.
+    attempt skips a stage only if it finished for the same source and with the same choices of its
+    own, and nothing that it reads has been started again since.
     """
 
     spark: SparkSession
@@ -54,6 +58,11 @@ class Screening:
     folder: str
     is_raw: bool = False
     settings: Settings = Settings()
+    exclude_drgs: Sequence[str] = ()
+    min_support: float = MIN_SUPPORT
+    min_confidence: float = MIN_CONFIDENCE
+    min_votes: int = MIN_VOTES
+    distributions: bool = False
 
     @property
     def stages(self) -> list[str]:
@@ -92,7 +101,7 @@ class Screening:
             if (
                 all(finished.get(name, attempt + 1) <= attempt for name in self._inputs(stage))
                 and files.exists(self.spark, record)
-                and files.read_text(self.spark, record) == self._description()
+                and files.read_text(self.spark, record) == self._description(stage)
             ):
                 finished[stage] = attempt
         return finished
@@ -100,8 +109,13 @@ class Screening:
     def _inputs(self, stage: str) -> list[str]:
         return [name for name in STAGE_INPUTS[stage] if name in self.stages]
 
-    def _description(self) -> str:
-        return f"{locate(self.source)}\n{self.settings}\n"
+    def _description(self, stage: str) -> str:
+        choices = {
+            "features": sorted(self.exclude_drgs),
+            "rules": [self.min_support, self.min_confidence],
+            "scores": [self.settings, self.min_votes, self.distributions],
+        }
+        return f"{locate(self.source)}\n{choices.get(stage, [])}\n"
 
     def _record(self, attempt: int, stage: str, event: str) -> str:
         return f"{self.folder}/progress/{attempt:06d}.{stage}.{event}"
@@ -116,7 +130,7 @@ class Screening:
 
     def _attempt(self, stage: str, attempt: int) -> None:
         log.info("Stage %s starts in attempt %d.", stage, attempt)
-        description = self._description()
+        description = self._description(stage)
         files.write_new_text(self.spark, self._record(attempt, stage, "started"), description)
         with scratch_scope(self.spark):
             self._produce(stage)
@@ -129,14 +143,18 @@ class Screening:
             case "export":
                 run_typed_export(spark, self.source, export)
             case "features":
-                run_features(spark, export, output("features"))
+                run_features(spark, export, output("features"), self.exclude_drgs)
             case "rules":
-                run_mining(spark, export, output("rules"))
+                run_mining(spark, export, output("rules"), self.min_support, self.min_confidence)
             case "scores":
                 results = run_scoring(
-                    spark, output("features"), output("scores"), settings=self.settings
+                    spark,
+                    output("features"),
+                    output("scores"),
+                    distributions_folder=output("distributions") if self.distributions else None,
+                    settings=self.settings,
                 )
-                run_referrals(results, output("referrals"))
+                run_referrals(results, output("referrals"), self.min_votes)
             case "validation":
                 run_validation(spark, output("scores"), output("validation"))
             case "charts":

@@ -2,6 +2,7 @@
 
 import csv
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -167,7 +168,10 @@ def test_a_screening_goes_on_after_a_crash(spark, sample_dir, tmp_path, monkeypa
     report = csv_rows(tmp_path / "validation.csv")
     assert [tuple(row) for row in report] == [("model", "precision", "recall", "f1")] * 8
 
-    assert Screening(spark, source, str(tmp_path), settings=Settings(seed=1)).finished() == {}
+    assert replace(screening, source=f"{source}.new").finished() == {}
+    assert list(replace(screening, settings=Settings(seed=1)).finished()) == ["features", "rules"]
+    assert list(replace(screening, exclude_drgs=["000"]).finished()) == ["rules"]
+    assert set(screening.stages) - set(replace(screening, min_support=0.1).finished()) == {"rules"}
     screening.run_stage("features")
     assert screening.finished() == {"features": 3, "rules": 1}
 
