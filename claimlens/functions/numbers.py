@@ -42,6 +42,11 @@ def damped(number: Column) -> Column:
     return F.log1p(F.when(number < 0, 0).otherwise(number))
 
 
+def uniform(*columns: Column | str) -> Column:
+    """A number between 0 and 1, both excluded, that depends on nothing but the columns' values."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2.0**52
+
+
 def flag_above(score: Column, threshold: float | None) -> Column:
     """1 when the score is strictly above the threshold, else 0, also when either is missing."""
     return F.when(score > F.lit(threshold), 1).otherwise(0)

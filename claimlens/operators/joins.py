@@ -1,6 +1,5 @@
 """Joining per-key results back to the rows they describe, however skewed the keys are."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from claimlens.scratch import materialize
-from claimlens.session import local_frame, planned_bytes, shuffle_partitions
+from claimlens.session import integer_frame, planned_bytes, shuffle_partitions
 
 # Key load is counted in this many hash buckets per shuffle partition, which bounds the count's
 # size whatever the number of keys.
@@ -95,10 +94,16 @@ def _salted_join(
 
 def _hot_buckets(load: DataFrame, bucket: Column, partitions: int) -> DataFrame:
     """The buckets that need several slices: fewer than ``1 / SLICE_SHARE`` per partition."""
-    totals = load.groupBy(bucket).sum("_rows").collect()
-    slice_rows = max(SLICE_SHARE * sum(size for _, size in totals) / partitions, 1)
-    hot = [(number, math.ceil(size / slice_rows)) for number, size in totals if size > slice_rows]
-    return local_frame(load.sparkSession, hot, "_bucket long, _slices int")
+    slice_rows = F.greatest(F.sum("size") * (SLICE_SHARE / partitions), F.lit(1))
+    hot = (
+        load.groupBy(bucket.alias("bucket"))
+        .agg(F.sum("_rows").alias("size"))
+        .agg(F.expr("collect_list(struct(bucket, size)) AS totals"), slice_rows.alias("slice_rows"))
+        .selectExpr("inline(totals)", "slice_rows")
+        .where("size > slice_rows")
+        .selectExpr("bucket", "ceil(size / slice_rows)")
+    )
+    return integer_frame(load.sparkSession, hot.collect(), "_bucket long, _slices int")
 
 
 def _row_hash(rows: DataFrame) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators.joins import join_lookup
 from claimlens.scratch import materialize
-from claimlens.session import local_frame
+from claimlens.session import integer_frame
 
 ORDINAL = "ordinal"
 
@@ -30,7 +30,7 @@ def with_ordinal(
     extents = sorted(placed.groupBy("sort_range").agg(F.min("sort_key"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in extents), initial=1)
     shifts = [(number, start - first) for (number, first, _), start in zip(extents, starts)]
-    per_range = local_frame(rows.sparkSession, shifts, "sort_range int, _shift long")
+    per_range = integer_frame(rows.sparkSession, shifts, "sort_range int, _shift long")
     ordinal = (F.col("sort_key") + F.col("_shift")).alias(ORDINAL)
     return placed.join(F.broadcast(per_range), "sort_range").select(*rows.columns, ordinal)
 

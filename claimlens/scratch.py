@@ -4,7 +4,6 @@ A written table cuts lineage, outlives any executor, and gives Spark its true si
 the joins that follow.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -26,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
+        return f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
@@ -70,12 +69,19 @@ def frees_scratch(job: Callable) -> Callable:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table, unless they already are one."""
-    if rows in _stored:
-        return rows
-    spark = rows.sparkSession
+    return rows if rows in _stored else _write(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``compute`` returns, and free every table that it stored on the way."""
     path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _write(compute(), path)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return already_stored(spark.read.schema(rows.schema).parquet(path))
+    return already_stored(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def already_stored(scan: DataFrame) -> DataFrame:

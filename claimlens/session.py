@@ -70,6 +70,14 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def integer_frame(spark: SparkSession, rows: Sequence[Sequence[int]], schema: str) -> DataFrame:
+    """Rows of whole numbers as an inline SQL table."""
+    fields = [field.split() for field in schema.split(",")]
+    columns = (f"CAST(col{i} AS {kind}) AS {name}" for i, (name, kind) in enumerate(fields, 1))
+    values = "), (".join(", ".join(map(str, row)) for row in rows or [[0] * len(fields)])
+    return spark.sql(f"SELECT {', '.join(columns)} FROM VALUES ({values}) LIMIT {len(rows)}")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
