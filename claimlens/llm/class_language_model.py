@@ -13,7 +13,6 @@ tokens the join that looks up all others.
 
 import math
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.rows import KEY, attach, named, text_key
-from claimlens.llm.texts import portions, utf8
+from claimlens.llm.texts import Batches, as_strings, hashes_of, map_portions, numbered_words, utf8
 from claimlens.llm.word_classes import exchange_classes
 from claimlens.operators.joins import join_lookup
 from claimlens.scratch import materialize, materialize_alone, scratch_scope
@@ -61,7 +60,7 @@ class Items:
     def of(self, words: pa.Array) -> np.ndarray:
         """Each word's item."""
         endings = pc.binary_slice(words, -ENDING_BYTES).dictionary_encode()
-        pool = np.fromiter(map(zlib.crc32, endings.dictionary.to_pylist()), np.int64) % self.pools
+        pool = hashes_of(endings.dictionary, zlib.crc32).astype(np.int64) % self.pools
         place = _places(words, self.own)
         return place + np.where(place < len(self.own), 0, pool[endings.indices.to_numpy()])
 
@@ -101,13 +100,13 @@ class ClassLanguageModel:
         """
         spark = docs.sparkSession
         texts = docs.select(utf8(text).alias("text"))
-        words = texts.mapInArrow(_count_words, "word binary, n long")
+        words = map_portions(texts, _count_words, "word binary, n long")
         vocabulary = materialize(words.groupBy("word").agg(F.sum("n").alias("count")))
         common = _common_words(vocabulary)
         own = common[:own_words].filter(pc.field("count") >= MIN_OWN_COUNT)
         items = Items(pa.array(own["word"].to_pylist(), pa.binary()), pools)
         with scratch_scope(spark):
-            pairs = texts.mapInArrow(partial(_count_bigrams, items), "pair long, n long")
+            pairs = map_portions(texts, partial(_count_bigrams, items), "pair long, n long")
             bigrams = materialize(pairs.groupBy("pair").agg(F.sum("n").alias("n")))
             item_classes, transitions = exchange_classes(bigrams, len(items), classes)
 
@@ -145,7 +144,7 @@ class ClassLanguageModel:
     def _sums(self, texts: DataFrame) -> DataFrame:
         """Per document: its tokens, and the sums over them that its scores are made of."""
         model = (self.common, self.items, self.item_classes, self.log_steps, self.smoothing)
-        scanned = texts.mapInArrow(partial(_scan, *model), SCANNED)
+        scanned = map_portions(texts, partial(_scan, *model), SCANNED)
         scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
         rare = (
             scanned.select("row", F.explode("rare").alias("word"))
@@ -192,30 +191,25 @@ def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
 
 
 def _tokens(portion: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, each token's index among them, and where each text's tokens begin."""
-    # ``ascii_lower`` misreads a slice that has been cast, so the slice is copied first.
-    texts = pa.concat_arrays([portion["text"]]).cast(pa.binary()).view(pa.string())
-    ended = pc.binary_join_element_wise(pc.ascii_lower(texts), END, " ")
-    lists = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
-    encoded = lists.values.dictionary_encode()
-    words = encoded.dictionary.cast(pa.binary())
-    return words, encoded.indices.to_numpy(), lists.offsets.to_numpy()
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for portion in portions(batches):
+    """The ``numbered_words`` of the texts, lower-cased and each closed by the end mark."""
+    lowered = pc.ascii_lower(as_strings(portion["text"]))
+    return numbered_words(pc.binary_join_element_wise(lowered, END, " "))
+
+
+def _count_words(portions: Batches) -> Batches:
+    for portion in portions:
         words, tokens, _ = _tokens(portion)
         yield pa.record_batch({"word": words, "n": np.bincount(tokens)})
 
 
-def _count_bigrams(items: Items, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(items: Items, portions: Batches) -> Batches:
     def pairs(portion: pa.RecordBatch) -> np.ndarray:
         words, tokens, _ = _tokens(portion)
         second = items.of(words).astype(np.min_scalar_type(len(items) ** 2))[tokens]
         # Every text closes with the end mark, so rolling puts one before each first word.
         return np.roll(second, 1) * len(items) + second
 
-    found = map(pairs, portions(batches))
+    found = map(pairs, portions)
     while group := list(islice(found, COUNTED_PORTIONS)):
         distinct, counts = np.unique(np.concatenate(group), return_counts=True)
         yield pa.record_batch({"pair": distinct.astype(np.int64), "n": counts})
@@ -227,12 +221,12 @@ def _scan(
     item_classes: np.ndarray,
     log_steps: np.ndarray,
     smoothing: float,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+    portions: Batches,
+) -> Batches:
     """Sum all that needs no vocabulary, and list each text's ``rare`` tokens for the join."""
     common_words = common["word"].combine_chunks()
     log_counts = np.append(np.log10(common["count"].to_numpy() + smoothing), 0)
-    for portion in portions(batches):
+    for portion in portions:
         words, tokens, starts = _tokens(portion)
         places = _places(words, common_words)[tokens]
         classes = item_classes[items.of(words)][tokens]

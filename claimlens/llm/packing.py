@@ -6,7 +6,6 @@ and the result does not depend on the partitioning.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.numbers import uniform
 from claimlens.llm.best_fit import Placement, best_fit_decreasing
 from claimlens.llm.rows import by_name, by_position, row_digest, with_offsets
-from claimlens.llm.texts import portions, rows_of, utf8
+from claimlens.llm.texts import Batches, map_portions, rows_of, utf8
 from claimlens.llm.tokenizing import packed_ids, text_encoder
 from claimlens.scratch import materialize
 from claimlens.session import integer_frame
@@ -44,7 +43,8 @@ def cut_documents(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     cut = partial(_cut, definition, window, packed_ids([end_id], id_bytes))
-    return docs.select(F.col(doc_id).cast("long"), utf8(text).alias("text")).mapInArrow(cut, PIECES)
+    texts = docs.select(F.col(doc_id).cast("long"), utf8(text).alias("text"))
+    return map_portions(texts, cut, PIECES)
 
 
 def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -103,14 +103,12 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _cut(
-    definition: str, window: int, end: bytes, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _cut(definition: str, window: int, end: bytes, portions: Batches) -> Batches:
     id_bytes = len(end)
     encode = text_encoder(definition, id_bytes)
     numbers = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
     schema = pa.schema([*numbers, ("ids", pa.binary())])
-    for portion in portions(batches):
+    for portion in portions:
         pieces = []
         for doc_id, text in rows_of(portion):
             ids = encode(text.decode(errors="replace")) + end

@@ -7,22 +7,29 @@ in two steps. They only choose what is compared; no word is removed because of a
    Wilkerson and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mostly
    share one, so counting few anchors clears all text that cannot be part of a repeat.
 2. What remains is cut into passages, and each is sent to the passages that first hold one of its
-   window hashes. However many copies a window has, each copy gets one route for it.
+   window hashes, or else to the first that equals it. However many copies a window has, each copy
+   gets one route for it.
 """
 
-from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.rows import KEY
 from claimlens.llm.suffix_automaton import merged_spans
-from claimlens.llm.texts import portions, rows_of
+from claimlens.llm.texts import (
+    Batches,
+    as_strings,
+    hashes_of,
+    map_portions,
+    numbered_words,
+    rows_of,
+)
 from claimlens.operators.joins import join_lookup
 from claimlens.operators.ranking import ORDINAL, with_ordinal
 from claimlens.scratch import materialize, materialize_alone
@@ -33,11 +40,13 @@ PASSAGE_WINDOWS = 512
 # An anchor spans this share of a window's words. Shorter ones are fewer, but repeat by chance.
 ANCHOR_SHARE = 0.4
 
-# A long text is searched for anchors this many windows at a time.
-SEARCH_WINDOWS = 65_536
+# The search for the least hash keeps each hash's position in these bits of it.
+POSITION_BITS = 2**32 - 1
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PASSAGES = "doc_order long, doc_digest long, start long, text binary"
+ANCHORS = "anchor long, doc long, start int, windows int, recurs boolean"
+WINDOWS = "hash long, passage long, times long"
 
 
 def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
@@ -49,9 +58,9 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
     texts = texts.withColumn("doc", F.xxhash64(*KEY))
     ranges = materialize_alone(texts.sparkSession, lambda: _suspect_ranges(texts, window))
     passages = (
-        join_lookup(texts, ranges, ["doc"], "inner")
+        join_lookup(texts, ranges, ["doc"], "inner", weight="rows")
         .select(*KEY, "text", "ranges.start", "ranges.end")
-        .mapInArrow(partial(_cut_passages, window), PASSAGES)
+        .transform(map_portions, partial(_cut_passages, window), PASSAGES)
         .distinct()
     )
     return with_ordinal(passages, [*KEY, "start"]).withColumnRenamed(ORDINAL, "passage")
@@ -59,10 +68,15 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
 
 def passage_routes(passages: DataFrame, window: int) -> DataFrame:
     """Each ``passage`` with every ``reference``, itself or earlier, that it may repeat."""
+    digests = passages.select("passage", F.md5("text").alias("digest"))
+    originals = digests.groupBy("digest").agg(
+        F.min("passage").alias("reference"), F.count("*").alias("n")
+    )
+    copies = join_lookup(digests, originals.where("n > 1"), ["digest"], "inner", weight="n")
     windows = materialize(
-        passages.select("passage", "text").mapInArrow(
-            partial(_window_hashes, window), "hash long, passage long, times long"
-        )
+        passages.groupBy("text")
+        .agg(F.min("passage").alias("passage"))
+        .transform(map_portions, partial(_window_hashes, window), WINDOWS)
     )
     first_holders = (
         windows.groupBy("hash")
@@ -74,50 +88,69 @@ def passage_routes(passages: DataFrame, window: int) -> DataFrame:
         .where("reference < passage OR times > 1")
         .select("passage", "reference")
         .distinct()
+        .union(copies.where("reference < passage").select("passage", "reference"))
     )
 
 
 def _suspect_ranges(texts: DataFrame, window: int) -> DataFrame:
     """Per ``doc``, the ``ranges`` of windows whose anchor occurs more than once in the corpus."""
-    anchors = materialize(
-        texts.select("doc", "text").mapInArrow(
-            partial(_anchors, window), "anchor long, doc long, start int, windows int"
-        )
-    )
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    searched = texts.select("doc", "text")
+    anchors = materialize(map_portions(searched, partial(_anchors, window), ANCHORS))
+    occurrences = F.sum(1 + F.col("recurs").cast("int"))
+    repeated = anchors.groupBy("anchor").agg(occurrences.alias("n")).where("n > 1")
+    ranges = F.expr("sort_array(collect_set(struct(start, start + windows AS end)))")
     return (
-        join_lookup(anchors, repeated, ["anchor"], "left_semi", weight="n")
+        join_lookup(anchors.drop("recurs"), repeated, ["anchor"], "left_semi", weight="n")
         .groupBy("doc")
-        .agg(F.expr("sort_array(collect_set(struct(start, start + windows AS end))) AS ranges"))
+        .agg(ranges.alias("ranges"), (F.count("*") / F.size(ranges)).alias("rows"))
     )
 
 
-def _sequence_hashes(words: Sequence[bytes], size: int) -> np.ndarray:
-    """A hash of every ``size`` consecutive words, of which there must be at least that many."""
-    of_words = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    powers = np.cumprod(np.full(size, ODD_MULTIPLIER))
-    return np.convolve(of_words, powers, "valid").view(np.int64)
+def _sequence_hashes(portion: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per word of the joined texts, a hash of ``size`` words from it on; and the texts' bounds."""
+    distinct, numbers, bounds = numbered_words(as_strings(portion["text"]))
+    of_words = hashes_of(distinct, xxhash.xxh3_64_intdigest)[numbers]
+    hashes = np.zeros_like(of_words)
+    for shift in range(size):
+        hashes[: len(of_words[shift:])] += of_words[shift:]
+        hashes *= ODD_MULTIPLIER
+    return hashes.view(np.int64), bounds
+
+
+def _least_positions(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """Per position, where the least of ``reach`` hashes from it on lies; the first on ties."""
+    least, covered = hashes & ~POSITION_BITS | np.arange(len(hashes)), 1
+    while step := min(covered, reach - covered):
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least & POSITION_BITS
 
 
-def _anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(window: int, portions: Batches) -> Batches:
+    """One row for each run of ``windows`` with equal anchors, and whether it ``recurs`` in it."""
     size = max(1, round(ANCHOR_SHARE * window))
-    for portion in portions(batches):
-        found = []
-        for doc, text in rows_of(portion):
-            words = text.split()
-            for first in range(0, len(words) - window + 1, SEARCH_WINDOWS):
-                hashes = _sequence_hashes(words[first : first + SEARCH_WINDOWS + window - 1], size)
-                least = sliding_window_view(hashes, window - size + 1).argmin(axis=1)
-                least += np.arange(len(least))
-                edges = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1], [True]]))
-                starts, ends = edges[:-1].astype(np.int32), edges[1:].astype(np.int32)
-                docs = np.full(len(starts), doc)
-                found.append((hashes[least[starts]], docs, first + starts, ends - starts))
-        yield from _stacked(found, ["anchor", "doc", "start", "windows"])
-
-
-def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for portion in portions(batches):
+    for portion in portions:
+        hashes, bounds = _sequence_hashes(portion, size)
+        texts = np.repeat(np.arange(len(portion)), np.diff(bounds))
+        starts = np.flatnonzero(np.arange(len(texts)) + window <= bounds[texts + 1])
+        if len(starts) == 0:
+            continue
+        places, texts = _least_positions(hashes, window - size + 1)[starts], texts[starts]
+        anchors = hashes[places]
+        changes = np.flatnonzero((anchors[1:] != anchors[:-1]) | (texts[1:] != texts[:-1]))
+        firsts, lasts = np.append(0, changes + 1), np.append(changes, len(starts) - 1)
+        runs = {
+            "anchor": anchors[firsts],
+            "doc": portion["doc"].take(texts[firsts]),
+            "start": (starts[firsts] - bounds[texts[firsts]]).astype(np.int32),
+            "windows": (lasts - firsts + 1).astype(np.int32),
+            "recurs": places[firsts] != places[lasts],
+        }
+        yield pa.record_batch(runs)
+
+
+def _cut_passages(window: int, portions: Batches) -> Batches:
+    for portion in portions:
         passages = []
         for *key, text, starts, ends in rows_of(portion):
             words = text.split()
@@ -130,15 +163,11 @@ def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield pa.record_batch(list(zip(*passages)), names=[*KEY, "start", "text"])
 
 
-def _window_hashes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for portion in portions(batches):
-        found = []
-        for passage, text in rows_of(portion):
-            hashes, times = np.unique(_sequence_hashes(text.split(), window), return_counts=True)
-            found.append((hashes, np.full(len(hashes), passage), times))
-        yield from _stacked(found, ["hash", "passage", "times"])
-
-
-def _stacked(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
-    if parts:
-        yield pa.record_batch([np.concatenate(column) for column in zip(*parts)], names=names)
+def _window_hashes(window: int, portions: Batches) -> Batches:
+    for portion in portions:
+        hashes, bounds = _sequence_hashes(portion, window)
+        own = (hashes[start : end - window + 1] for start, end in pairwise(bounds.tolist()))
+        distinct, times = zip(*(np.unique(part, return_counts=True) for part in own))
+        passages = np.repeat(portion["passage"].to_numpy(), list(map(len, distinct)))
+        columns = [np.concatenate(distinct), passages, np.concatenate(times)]
+        yield pa.record_batch(columns, names=["hash", "passage", "times"])

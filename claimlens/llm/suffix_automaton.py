@@ -36,7 +36,8 @@ class SuffixAutomaton:
         symbols: dict[bytes, int] = {}
         joined = [symbols.setdefault(w, len(symbols)) for i in ids for w in (*texts[i], SEPARATOR)]
         edges, *states = _construct(joined)
-        flat = (map(len, edges), chain(*edges), chain(*map(dict.values, edges)))
+        targets = chain.from_iterable(map(dict.values, edges))
+        flat = (map(len, edges), chain.from_iterable(edges), targets)
         return cls(
             np.frombuffer(b" ".join(symbols), np.uint8),
             np.array(ids, np.int64),
@@ -65,12 +66,10 @@ def _construct(symbols: Sequence[int]) -> tuple[list[dict[int, int]], list, list
         length.append(position + 1)
         link.append(0)
         first_end.append(position)
-        while state >= 0 and symbol not in edges[state]:
-            edges[state][symbol] = last
+        while state >= 0 and (known := edges[state].setdefault(symbol, last)) == last:
             state = link[state]
         if state < 0:
             continue
-        known = edges[state][symbol]
         if length[known] == length[state] + 1:
             link[last] = known
             continue

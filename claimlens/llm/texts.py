@@ -12,13 +12,20 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 PORTION_BYTES = 2 * 1024 * 1024
 
+# The JVM builds Arrow batches outside its heap, in buffers that double as they grow. At Spark's
+# default of 64 MB a batch, they can exhaust an executor's memory overhead.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "6m"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
@@ -45,7 +52,7 @@ def first_words(text: Column | str, count: Column) -> Column:
     return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, count.cast("int")), "")
 
 
-def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterable[pa.RecordBatch]) -> Batches:
     """Slices of whole rows whose ``text`` holds about ``PORTION_BYTES``, or one longer text."""
     for batch in batches:
         reached = pc.binary_length(batch["text"]).to_numpy().cumsum() // PORTION_BYTES
@@ -53,11 +60,44 @@ def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
 
+def as_strings(texts: pa.Array) -> pa.Array:
+    """The bytes as Arrow strings. They are copied, since kernels misread a slice that was cast."""
+    return pa.concat_arrays([texts]).cast(pa.binary()).view(pa.string())
+
+
+def numbered_words(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, each word's index among them, and the bounds of each string's words.
+
+    A string without words counts as one empty word.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(strings))
+    encoded = lists.values.dictionary_encode()
+    distinct = encoded.dictionary.cast(pa.binary())
+    return distinct, encoded.indices.to_numpy(), lists.offsets.to_numpy()
+
+
+def hashes_of(words: pa.Array, hash_bytes: Callable[[bytes], int]) -> np.ndarray:
+    """Each word's hash. NumPy unpacks an array of bytes many times faster than ``to_pylist``."""
+    return np.fromiter(map(hash_bytes, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+
+
 def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     """The rows as tuples of Python values."""
     return zip(*(column.to_pylist() for column in batch.columns))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give the session ``BATCH_BYTES`` as its limit on Arrow batches, unless it has set its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_portions(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` over the ``portions`` of rows that have a column ``text``."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: compute(portions(batches)), schema)
+
+
 def per_text(
     compute: Callable,
     schema: str,
@@ -69,6 +109,7 @@ def per_text(
 
     ``setup`` builds, once per batch, a first argument that cannot be sent with the task.
     """
+    limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(schema))
 
     def apply(*columns: pa.Array) -> pa.Array:

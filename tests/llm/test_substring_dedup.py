@@ -55,7 +55,7 @@ def test_repeats_are_found_across_passages_shards_and_bundles(
     spark, without_broadcasts, monkeypatch, window
 ):
     monkeypatch.setattr(repeat_routing, "PASSAGE_WINDOWS", 5)
-    monkeypatch.setattr(repeat_routing, "SEARCH_WINDOWS", 16)
+    monkeypatch.setattr("claimlens.llm.texts.PORTION_BYTES", 200)
     monkeypatch.setattr(substring_dedup, "SHARD_PASSAGES", 3)
     monkeypatch.setattr(substring_dedup, "BUNDLE_PASSAGES", 4)
     draw = random.Random(window)
