@@ -10,14 +10,15 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import uniform
 from claimlens.llm.best_fit import Placement, best_fit_decreasing
 from claimlens.llm.rows import by_name, by_position, row_digest, with_offsets
-from claimlens.llm.texts import Batches, map_portions, rows_of, utf8
-from claimlens.llm.tokenizing import packed_ids, text_encoder
+from claimlens.llm.texts import Batches, map_portions, utf8
+from claimlens.llm.tokenizing import TextEncoder, packed_ids
 from claimlens.scratch import materialize
 from claimlens.session import integer_frame
 
@@ -39,10 +40,11 @@ def cut_documents(
     ``start`` counts the document's ids before the piece, and ``doc_tokens`` all of them. ``ids``
     are unsigned little-endian integers of ``id_bytes`` bytes, 2 or 4. Every row is a document,
     whatever its id; a null or empty text is just the end id. The tokenizer file is read where the
-    application runs, and travels with the tasks.
+    application runs, and is broadcast.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    cut = partial(_cut, definition, window, packed_ids([end_id], id_bytes))
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(definition, id_bytes))
+    cut = partial(_cut, encoder, window, packed_ids([end_id], id_bytes))
     texts = docs.select(F.col(doc_id).cast("long"), utf8(text).alias("text"))
     return map_portions(texts, cut, PIECES)
 
@@ -103,15 +105,15 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _cut(definition: str, window: int, end: bytes, portions: Batches) -> Batches:
-    id_bytes = len(end)
-    encode = text_encoder(definition, id_bytes)
+def _cut(encoder: Broadcast, window: int, end: bytes, portions: Batches) -> Batches:
+    encode, id_bytes = encoder.value, len(end)
     numbers = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
     schema = pa.schema([*numbers, ("ids", pa.binary())])
     for portion in portions:
         pieces = []
-        for doc_id, text in rows_of(portion):
-            ids = encode(text.decode(errors="replace")) + end
+        doc_ids, texts = (column.to_pylist() for column in portion.columns)
+        for doc_id, encoded in zip(doc_ids, encode(texts)):
+            ids = encoded + end
             total = len(ids) // id_bytes
             for start in range(0, total, window):
                 part = ids[start * id_bytes : (start + window) * id_bytes]

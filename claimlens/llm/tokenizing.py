@@ -1,42 +1,77 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per task."""
+"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker.
+
+A byte-level tokenizer splits a text before its model sees it. Text that is cut only where that
+split is certain gives the same ids chunk by chunk, and chunks repeat so often that a cache saves
+most of the work. Any other kind of tokenizer is given whole texts.
+"""
 
 import json
 import re
+import string
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_FORMATS = {2: "H", 4: "I"}
 
-# The cache holds at most this many chunks, each of at most this many characters.
-CACHED_CHUNKS = 500_000
-CACHED_CHARACTERS = 64
-
-# The byte-level pre-tokenizer always splits before ASCII white space that follows anything else,
-# and between a letter and a full stop or comma. Chunks cut there encode as they do in the text.
-LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-CHUNK = re.compile(rf"\s*(?:{LETTERS}(?=[ \t\r\n.,])|\S*(?:[^\S \t\r\n]\s*\S*)*)")
-PLAIN_WORD = re.compile(f" ?{LETTERS}")
+# The cache holds at most this many chunks, each of at most this many bytes.
+CACHED_CHUNKS = 600_000
+CACHED_BYTES = 64
+
+# What a byte tells for certain about the character that it ends, as bit flags.
+SPACE, PUNCTUATION, LETTER, SOLID = 1, 2, 4, 8
+LAST_BYTES_OF_SPACES = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+BYTE_FLAGS = bytes(
+    SPACE * (chr(byte) in " \t\r\n")
+    + PUNCTUATION * (chr(byte) in string.punctuation)
+    + LETTER * (chr(byte) in string.ascii_letters)
+    + SOLID * (byte not in LAST_BYTES_OF_SPACES)
+    for byte in range(256)
+)
 
 # Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
 UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(UNPRINTABLE_BYTES)}
+BYTE_SPELLING = [
+    0x100 + UNPRINTABLE_BYTES.index(byte) if byte in UNPRINTABLE_BYTES else byte
+    for byte in range(256)
+]
 
+# Letters from A to ÿ, in UTF-8.
+PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7])+")
 
-def text_encoder(definition: str, id_bytes: int) -> Callable[[str], bytes]:
-    """A function from a text to its ids, packed little-endian, for a tokenizer's JSON.
 
-    No special tokens are added, and the spelling of one in a text is ordinary text.
+class TextEncoder:
+    """Turns texts into ids, packed little-endian, for a tokenizer's JSON ``definition``.
+
+    No special tokens are added, and the spelling of one in a text is ordinary text. The tokenizer
+    is built on first use, so an encoder can be broadcast; its cache then outlives the task.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    tokenizer.encode_special_tokens = True
-    chunks = _ChunkCache(tokenizer, id_bytes)
-    if not _splits_like_chunks(json.loads(definition)):
-        return chunks.encode
-    return lambda text: b"".join(map(chunks.__getitem__, CHUNK.findall(text)))
+
+    def __init__(self, definition: str, id_bytes: int):
+        self._definition, self._id_bytes = definition, id_bytes
+        self._is_chunked = _splits_like_chunks(json.loads(definition))
+        self._cache: _ChunkCache | None = None
+
+    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
+        if self._cache is None:
+            self._cache = _ChunkCache(self._definition, self._id_bytes)
+        if not self._is_chunked:
+            return list(map(self._cache.encode, texts))
+        joined, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_cut = _certain_splits(joined)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        numbered = chunks.dictionary_encode()
+        known = map(self._cache.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False))
+        _, offsets, ids = pa.array(list(known), pa.large_binary()).take(numbered.indices).buffers()
+        id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)]
+        return [ids[start:end].to_pybytes() for start, end in pairwise(id_bounds.tolist())]
 
 
 def packed_ids(ids: Sequence[int], id_bytes: int) -> bytes:
@@ -56,27 +91,50 @@ def _splits_like_chunks(definition: dict) -> bool:
     )
 
 
+def _certain_splits(text: bytes) -> np.ndarray:
+    """Per position, whether the tokenizer is sure to split there.
+
+    It is where white space begins, where punctuation follows a letter, and after a line feed that
+    stands alone before a letter.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    flags = np.frombuffer(text.translate(BYTE_FLAGS), np.uint8).copy()
+    is_accented = (codes[:-1] == 0xC3) & (codes[1:] != 0x97) & (codes[1:] != 0xB7)
+    flags[1:][is_accented] = LETTER | SOLID
+    before, after = flags[:-1], flags[1:]
+    splits = np.zeros(len(text) + 1, bool)
+    splits[1:-1] = (before & SOLID > 0) & (after & SPACE > 0)
+    splits[2:-1] |= splits[1:-2] & (codes[1:-1] == ord("\n")) & (after[1:] & LETTER > 0)
+    splits[1:-1] |= (before & LETTER > 0) & (after & PUNCTUATION > 0)
+    return splits
+
+
 class _ChunkCache(dict):
     """The packed ids of each chunk, encoded on first use."""
 
-    def __init__(self, tokenizer: Tokenizer, id_bytes: int):
+    def __init__(self, definition: str, id_bytes: int):
         super().__init__()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = True
         self._tokenizer, self._model, self._id_bytes = tokenizer, tokenizer.model, id_bytes
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, text: bytes) -> bytes:
         """The packed ids of any text, through all steps of the tokenizer."""
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return packed_ids(encoding.ids, self._id_bytes)
 
-    def __missing__(self, chunk: str) -> bytes:
+    def __missing__(self, chunk: bytes) -> bytes:
+        if len(chunk) > CACHED_BYTES:
+            return self.encode(chunk)
         if PLAIN_WORD.fullmatch(chunk):
-            # The pre-tokenizer would leave it whole, and costs more than the model does.
-            spelled = chunk.encode().decode("latin-1").translate(BYTE_SPELLING)
-            ids = packed_ids([token.id for token in self._model.tokenize(spelled)], self._id_bytes)
+            # Splitting would leave it whole, and costs more than the model does.
+            tokens = self._model.tokenize(chunk.decode("latin-1").translate(BYTE_SPELLING))
+            ids = packed_ids([token.id for token in tokens], self._id_bytes)
         else:
             ids = self.encode(chunk)
         if len(self) >= CACHED_CHUNKS:
             self.clear()
-        if len(chunk) <= CACHED_CHARACTERS:
-            self[chunk] = ids
+        self[chunk] = ids
         return ids

@@ -14,11 +14,13 @@ from tokenizers import Tokenizer
 from claimlens.llm import queries
 from claimlens.llm.best_fit import best_fit_decreasing
 from claimlens.llm.packing import assemble_sequences, cut_documents, place_pieces
-from claimlens.llm.tokenizing import text_encoder
+from claimlens.llm.tokenizing import TextEncoder
 from tests.llm.corpus import documents, odd_documents, with_clashes
 from tests.support import bag
 
-FRAGMENTS = [*" \t\r\n\x0b\x1c\x85\xa0　.,'-1é×ÿ中😀́", "  ", "the", "'s", "<|endoftext|>"]
+CHARACTERS = " \t\r\n\x0b\x1c\x85\xa0\u3000\u0301.,'-1éà×ÿ中😀"
+FRAGMENTS = st.sampled_from([*CHARACTERS, "  ", "the", "'s", "<|endoftext|>"])
+TEXTS = st.lists(FRAGMENTS | st.text(max_size=2)).map("".join)
 
 
 def plain_tokenizer(name=queries.TOKENIZER_FILE):
@@ -49,13 +51,14 @@ def expected_pieces(rows, window):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_cached_chunks_encode_as_the_whole_text_does(name):
-    cached = text_encoder(Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), 4)
+    cached = TextEncoder(Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), 4)
     plain = plain_tokenizer(name)
 
     @settings(deadline=None, max_examples=600)
-    @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join))
-    def agree(text):
-        assert np.frombuffer(cached(text), "<u4").tolist() == plain(text)
+    @given(st.lists(TEXTS, max_size=3))
+    def agree(texts):
+        found = cached([text.encode() for text in texts])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == list(map(plain, texts))
 
     agree()
 
