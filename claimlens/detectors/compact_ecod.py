@@ -23,7 +23,7 @@ from claimlens.detectors.training import Point, Settings, TrainingSet, matrix, p
 TAIL_ERROR = 0.005
 
 BATCHES_PER_BLOCK = 32
-ROWS_PER_BLOCK = 320_000
+BRANCHES = 512
 KNOTS_SCHEMA = "feature long, value double, rows long"
 
 
@@ -41,10 +41,8 @@ class CompactEcod:
         """Summarise blocks of rows in one scan, and merge the summaries in a tree."""
         points = training.rows.select(*training.point).toDF(*training.axes)
         knots = points.mapInArrow(_summarise_blocks, KNOTS_SCHEMA)
-        branches = math.isqrt(training.moments.size // ROWS_PER_BLOCK)
-        if branches > 1:
-            branched = knots.withColumn("branch", F.spark_partition_id() % branches)
-            knots = branched.groupBy("feature", "branch").applyInArrow(_merge, KNOTS_SCHEMA)
+        branched = knots.withColumn("branch", F.spark_partition_id() % BRANCHES)
+        knots = branched.groupBy("feature", "branch").applyInArrow(_merge, KNOTS_SCHEMA)
         merged = knots.groupBy("feature").applyInArrow(_merge, KNOTS_SCHEMA).toArrow()
         columns = merged.sort_by([("feature", "ascending"), ("value", "ascending")]).columns
         symmetric = abs(training.moments.skewness) < SYMMETRY_TOLERANCE

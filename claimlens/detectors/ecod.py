@@ -1,22 +1,20 @@
 """ECOD (Li et al., 2022): how far a claim lies in the tails of each feature's distribution.
 
 The model is a table, with a row for every distinct value of every feature, and scoring is one
-lookup per feature. It is exact and uses no Python.
+join of the distinct points' values with it. It is exact and uses no Python.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.detectors.training import Point, Settings, TrainingSet
-from claimlens.operators.joins import fits_broadcast, join_lookup, store_if_large
+from claimlens.operators.joins import join_lookup, store_if_large
 from claimlens.operators.ranking import with_running_totals
 from claimlens.scratch import materialize
-from claimlens.session import concurrently
 
 # A feature whose skewness is smaller than this has no side to prefer, and both tails count.
 SYMMETRY_TOLERANCE = 1e-12
@@ -60,13 +58,13 @@ class Ecod:
         return replace(self, counts=materialize(_with_count_below(merged).where("asked > 0")))
 
     def score(self, rows: DataFrame, point: Point, output: str) -> DataFrame:
-        """Add the sum of the features' terms. The model must cover the rows' values."""
+        """Add the sum of the features' terms to distinct rows whose values the model covers."""
         terms = [f"_term{feature}" for feature in range(len(point))]
         looked_up = self._look_up(rows, point, ["term"])
         return looked_up.withColumn(output, F.expr(" + ".join(terms))).drop(*terms)
 
     def explain(self, rows: DataFrame, point: Point, names: Sequence[str]) -> DataFrame:
-        """Add the feature of largest term, the first on ties, with its tail and that term."""
+        """Add to distinct rows the feature of largest term, the first on ties, and its tail."""
         candidates = (
             F.struct(
                 F.col(f"_term{feature}").alias("top_term"),
@@ -103,19 +101,15 @@ class Ecod:
 
     def _look_up(self, rows: DataFrame, point: Point, wanted: Sequence[str]) -> DataFrame:
         """Add the ``wanted`` columns of ``_terms`` once per feature, with its number as suffix."""
-        terms, features = self._terms(), range(len(self.varies))
-
-        def lookup(i: int) -> DataFrame:
-            columns = (f"{name} AS _{name}{i}" for name in ("value", *wanted))
-            return store_if_large(terms.where(f"feature = {i}").selectExpr("asked", *columns))
-
-        lookups = concurrently(rows.sparkSession, *(partial(lookup, i) for i in features))
-        # Lookups that need a shuffle come first, while the rows are still narrow.
-        for i in sorted(features, key=lambda i: fits_broadcast(lookups[i])):
-            key = f"_value{i}"
-            keyed = rows.withColumn(key, point[i])
-            rows = join_lookup(keyed, lookups[i], [key], weight="asked").drop(key)
-        return rows
+        terms = self._terms().select("feature", "value", "asked", *wanted)
+        values = rows.select("*", F.posexplode(F.array(*point)).alias("feature", "value"))
+        per_feature = (
+            F.expr(f"max(if(feature = {i}, {name}, NULL)) AS _{name}{i}")
+            for i in range(len(point))
+            for name in wanted
+        )
+        looked_up = join_lookup(values, terms, ["feature", "value"], weight="asked")
+        return looked_up.groupBy(*rows.columns).agg(*per_feature)
 
 
 def _values(rows: DataFrame, point: Point) -> DataFrame:

@@ -1,9 +1,9 @@
 """K-means on the scaled features, as the best of several starts.
 
 Running MLlib's k-means once per start would scan the table some 300 times, and its result depends
-on the partitioning. Here each start converges on a small sample first. All starts are then refined
-together, one scan per step, until the best of them stops moving. On a large table they compete on
-a large sample, and the winner needs only a few more steps to settle on all rows.
+on the partitioning. Here each start is seeded on a coreset that is drawn from all points by their
+distance. All starts are then refined together on all rows, one scan per step, until every one of
+them has stopped moving, and the best is chosen by its cost on all rows.
 """
 
 from collections.abc import Callable
@@ -11,15 +11,21 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlens.detectors.training import Point, Settings, TrainingSet, per_point, scaled
-from claimlens.scratch import materialize
+from claimlens.detectors.training import (
+    NotConverged,
+    Point,
+    Settings,
+    TrainingSet,
+    per_point,
+    scaled,
+)
+from claimlens.functions.numbers import TIE_DECIMALS
 
 START_ROWS = 16_384
-CONTEST_ROWS = 500_000
-MAX_STEPS = 300
+MAX_STEPS = 1000
 
 # Centres have settled when each lies this close to its members' mean, in scaled units.
 TOLERANCE = 0.01
@@ -40,16 +46,12 @@ class KMeans:
         scaling = training.scaling
         find_start = partial(_start, scaling, settings.clusters)
         starts = np.concatenate(
-            training.fit_on_samples(find_start, settings.restarts, START_ROWS, settings.seed)
+            training.fit_on_coreset(find_start, settings.restarts, START_ROWS, settings.seed)
         )
 
-        def tally(centres: np.ndarray, over: DataFrame | None = None) -> np.ndarray:
-            return training.total(lambda x, rows: _tally(centres, scaled(x, scaling), rows), over)
+        def tally(centres: np.ndarray) -> np.ndarray:
+            return training.total(lambda x, rows: _tally(centres, scaled(x, scaling), rows))
 
-        if training.moments.size > 2 * CONTEST_ROWS:
-            sample = materialize(training.thinned(CONTEST_ROWS, settings.seed).hint("rebalance"))
-            winner, _ = _settle(starts, partial(tally, over=sample), TOLERANCE)
-            starts = winner[None]
         centres, sizes = _settle(starts, tally, TOLERANCE)
         for _ in range(settings.clusters):
             occupied = cls(scaling, centres[sizes > 0], sizes[sizes > 0])
@@ -106,34 +108,40 @@ def _tally(centres: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.n
 def _settle(
     centres: np.ndarray, tally: Callable[[np.ndarray], np.ndarray], tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Take Lloyd's steps from several starts at once; return the best one's centres and sizes."""
+    """Take Lloyd's steps until every start has settled; return the best's centres and sizes."""
+    settled = []
     for _ in range(MAX_STEPS):
         totals = tally(centres).reshape(*centres.shape[:2], -1)
         sums, sizes = totals[..., :-1], totals[..., -1:]
         means = np.divide(sums, sizes, centres.copy(), where=sizes > 0)
-        # The sum of squared distances, less the points' squared norms, which all starts share.
-        best = (sizes * centres**2 - 2 * sums * centres).sum(axis=(1, 2)).argmin()
-        settled = centres[best], sizes[best, :, 0]
-        if np.linalg.norm(means[best] - centres[best], axis=1).max() <= tolerance:
-            break
-        centres = means
-    return settled
+        # The mean squared distance, less the points' squared norms, which all starts share.
+        costs = (sizes * centres**2 - 2 * sums * centres).sum(axis=(1, 2)) / sizes[0].sum()
+        at_rest = np.linalg.norm(means - centres, axis=2).max(axis=1) <= tolerance
+        settled += zip(costs[at_rest].round(TIE_DECIMALS), centres[at_rest], sizes[at_rest, :, 0])
+        if at_rest.all():
+            return min(settled, key=lambda start: start[0])[1:]
+        centres = means[~at_rest]
+    raise NotConverged(f"{len(centres)} k-means starts have not settled in {MAX_STEPS} steps")
 
 
 def _start(
-    scaling: np.ndarray, clusters: int, sample: np.ndarray, random: np.random.Generator
+    scaling: np.ndarray,
+    clusters: int,
+    coreset: np.ndarray,
+    weights: np.ndarray,
+    random: np.random.Generator,
 ) -> list[np.ndarray]:
     """Seed centres by greedy k-means++ (Arthur and Vassilvitskii, 2007) and settle them."""
-    points = scaled(sample, scaling)
-    centres = np.tile(points[random.integers(len(points))], (clusters, 1))
-    cost = ((points - centres[0]) ** 2).sum(axis=1)
+    points = scaled(coreset, scaling)
+    centres = np.tile(random.choice(points, p=weights / weights.sum()), (clusters, 1))
+    cost = weights * ((points - centres[0]) ** 2).sum(axis=1)
     for cluster in range(1, clusters):
         if not cost.any():
             break
         trials = points[random.choice(len(points), 2 + int(np.log(clusters)), p=cost / cost.sum())]
-        costs = np.minimum(cost, ((points - trials[:, None]) ** 2).sum(axis=2))
+        costs = np.minimum(cost, weights * ((points - trials[:, None]) ** 2).sum(axis=2))
         best = costs.sum(axis=1).argmin()
         centres[cluster], cost = trials[best], costs[best]
-    tally_sample = partial(_tally, points=points, weights=np.ones(len(points)))
-    settled, _ = _settle(centres[None], tally_sample, START_TOLERANCE)
+    tally_coreset = partial(_tally, points=points, weights=weights)
+    settled, _ = _settle(centres[None], tally_coreset, START_TOLERANCE)
     return [settled]

@@ -4,10 +4,11 @@ At ``nu`` = 0.5 half of all claims are support vectors, so the exact model is as
 and scoring with it is quadratic. Two ideas make it linear:
 
 * The kernel is expressed through a few hundred landmark claims (Williams and Seeger, 2000), which
-  gives every claim a short feature vector.
+  gives every claim a short feature vector. Any claim can become one: candidates are drawn from all
+  by their distance, and landmarks from the candidates by the kernel that is still unexplained.
 * The model is then the shortest weighted mean of a ``nu`` share of those vectors. Wolfe's method
   (1976) finds it by repeatedly asking for the mean of the share that the current model ranks
-  lowest, which is one scan of all rows. Starting from a sample's solution, a few scans suffice.
+  lowest, which is one scan of all rows. Starting from a coreset's solution, a few scans suffice.
 """
 
 import math
@@ -18,12 +19,18 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from claimlens.detectors.training import Point, Settings, TrainingSet, per_point, scaled
+from claimlens.detectors.training import (
+    NotConverged,
+    Point,
+    Settings,
+    TrainingSet,
+    per_point,
+    scaled,
+)
 
-SAMPLE_ROWS = 16_384
-LANDMARK_CANDIDATES = 4096
+SAMPLE_ROWS = 12_288
 LANDMARKS = 256
-MAX_STEPS = 50
+MAX_STEPS = 1000
 
 # Fitting ends when the duality gap is below this share of the objective.
 TOLERANCE = 2e-4
@@ -47,7 +54,7 @@ class OneClassSvm:
         """Fit the boundary to all rows of the scaled features."""
         scaling, nu = training.scaling, settings.nu
         fit_sample = partial(_fit_sample, scaling, nu)
-        (start,) = training.fit_on_samples(fit_sample, 1, SAMPLE_ROWS, settings.seed)
+        (start,) = training.fit_on_coreset(fit_sample, 1, SAMPLE_ROWS, settings.seed)
         landmarks, embedding, sample_model, at_margin = start
 
         def lowest_in_table(model: np.ndarray) -> np.ndarray:
@@ -89,26 +96,31 @@ def _score(
 
 
 def _fit_sample(
-    scaling: np.ndarray, nu: float, sample: np.ndarray, random: np.random.Generator
+    scaling: np.ndarray,
+    nu: float,
+    coreset: np.ndarray,
+    weights: np.ndarray,
+    random: np.random.Generator,
 ) -> list[np.ndarray]:
-    """The landmarks and their embedding, the sample's model, and the kernels at its margin."""
-    points = scaled(sample, scaling)
-    landmarks, embedding = _choose_landmarks(points[:LANDMARK_CANDIDATES], random)
+    """The landmarks and their embedding, the coreset's model, and the kernels at its margin."""
+    points = scaled(coreset, scaling)
+    landmarks, embedding = _choose_landmarks(points, np.sqrt(weights), random)
     kernel = _kernel(points, landmarks)
-    weights, last = _weights_of_first(np.ones(len(points)), nu)
 
-    def ranking(model: np.ndarray) -> np.ndarray:
-        return np.argsort(kernel @ (embedding @ model), kind="stable")
+    def lowest_share(model: np.ndarray) -> tuple[np.ndarray, int]:
+        ranking = np.argsort(kernel @ (embedding @ model), kind="stable")
+        per_row, last = _weights_of_first(weights[ranking], nu)
+        return np.bincount(ranking, per_row) * weights, ranking[last]
 
     def lowest(model: np.ndarray) -> np.ndarray:
-        return np.bincount(ranking(model), weights) @ kernel @ embedding
+        return lowest_share(model)[0] @ kernel @ embedding
 
-    model = _shortest_mean(lowest, kernel.mean(axis=0) @ embedding, SAMPLE_TOLERANCE)
-    return [landmarks, embedding, model, kernel[ranking(model)[last]]]
+    model = _shortest_mean(lowest, weights / weights.sum() @ kernel @ embedding, SAMPLE_TOLERANCE)
+    return [landmarks, embedding, model, kernel[lowest_share(model)[1]]]
 
 
 def _choose_landmarks(
-    points: np.ndarray, random: np.random.Generator
+    points: np.ndarray, preference: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """The landmarks, and the matrix that turns a claim's kernels at them into its feature vector.
 
@@ -120,7 +132,7 @@ def _choose_landmarks(
     unexplained = np.ones(len(points))
     chosen = []
     while (k := len(chosen)) < LANDMARKS and unexplained.any():
-        row = random.choice(len(points), p=unexplained / unexplained.sum())
+        row = random.choice(len(points), p=preference * unexplained / (preference @ unexplained))
         known, norm = factor[:k, row], math.sqrt(unexplained[row])
         factor[k] = (_kernel(points[[row]], points)[0] - known @ factor[:k]) / norm
         embedding[:, k] = (embedding[:, k] - embedding[:, :k] @ known) / norm
@@ -163,8 +175,8 @@ def _shortest_mean(
         corners, mix = _shortest_mix(np.vstack([corners, corner]), np.append(mix, 0.0))
         model = mix @ corners
         if is_close:
-            break
-    return model
+            return model
+    raise NotConverged(f"the one-class SVM has not converged in {MAX_STEPS} steps")
 
 
 def _shortest_mix(corners: np.ndarray, mix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.detectors.ensemble import fit_ensemble
 from claimlens.detectors.kmeans import KMeans
-from claimlens.detectors.training import Settings, TrainingSet
+from claimlens.detectors.training import Settings, TrainingSet, distinct_points, with_point_results
 
 
 def _with_nulls(rows: DataFrame, **types: str) -> DataFrame:
@@ -52,7 +52,9 @@ def ecod_flag_reasons(features: DataFrame, settings: Settings = Settings()) -> D
     ensemble, scored = fit_ensemble(features, replace(settings, exact_tails=True), ["ecod"])
     flagged = scored.where(F.col(S.FLAGS["ecod"]) == 1)
     if ensemble.models:
-        explained = ensemble.models["ecod"].explain(flagged, settings.point(), settings.features)
+        points, axes = distinct_points(flagged, settings), list(map(F.col, settings.axes()))
+        reasons = ensemble.models["ecod"].explain(points, axes, settings.features)
+        explained = with_point_results(flagged, settings, reasons)
     else:
         explained = _with_nulls(flagged, top_feature="string", tail="string", top_term="double")
     return explained.withColumn("top_share", F.col("top_term") / F.col(S.SCORES["ecod"]))

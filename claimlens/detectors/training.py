@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimlens import schema as S
 from claimlens.functions.numbers import TIE_DECIMALS, damped, on_grid, rounded
+from claimlens.operators.joins import join_lookup
 from claimlens.operators.quantiles import FLAG_PERCENTILE
 from claimlens.operators.scaling import LOGGED_FEATURES, Moments, feature_moments
 from claimlens.scratch import materialize
@@ -58,11 +59,31 @@ class Settings:
             for name in self.features
         ]
 
+    def axes(self) -> list[str]:
+        """The names of a point's coordinates in a table of points."""
+        return [f"_x{i}" for i in range(len(self.features))]
+
     def is_complete(self) -> Column:
         """Whether the claim has a finite value for every feature."""
         return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in self.features))
 
 
+def distinct_points(claims: DataFrame, settings: Settings) -> DataFrame:
+    """Each point of the complete claims once, with its ``weight`` in rows and ``first_row`` id."""
+    first_row = F.min(S.ROW_ID) if S.ROW_ID in claims.columns else F.lit(0)
+    axes = (value.alias(axis) for value, axis in zip(settings.point(), settings.axes()))
+    by_point = claims.where(settings.is_complete()).groupBy(*axes)
+    return by_point.agg(F.count("*").alias("weight"), first_row.alias("first_row"))
+
+
+def with_point_results(claims: DataFrame, settings: Settings, points: DataFrame) -> DataFrame:
+    """Hand what was added to ``distinct_points`` back to the claims, in at most one shuffle."""
+    axes = settings.axes()
+    keys = (F.when(settings.is_complete(), value) for value in settings.point())
+    keyed = claims.withColumns(dict(zip(axes, keys)))
+    return join_lookup(keyed, points.drop("first_row"), axes, weight="weight").drop(*axes)
+
+
 def matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Arrow columns side by side, with NaN for null."""
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
@@ -92,6 +113,10 @@ def scaled(points: np.ndarray, scaling: np.ndarray) -> np.ndarray:
     return (points - mean) * factor
 
 
+class NotConverged(RuntimeError):
+    """A fit was still moving after its last permitted step."""
+
+
 class TrainingSet:
     """A stored feature ``table``, of which ``rows`` are the complete claims.
 
@@ -105,7 +130,8 @@ class TrainingSet:
         self.table = materialize(features)
         self.rows = self.table.where(settings.is_complete())
         self.point = settings.point()
-        self.axes = [f"x{i}" for i in range(len(self.point))]
+        self.axes = settings.axes()
+        self._settings = settings
         self._moments: Moments | None = None
         self._points: DataFrame | None = None
         self._moments_lock, self._points_lock = threading.Lock(), threading.Lock()
@@ -123,12 +149,7 @@ class TrainingSet:
         """Each distinct point as ``axes``, with its ``weight`` in rows and its ``first_row`` id."""
         with self._points_lock:
             if self._points is None:
-                first_row = F.min(S.ROW_ID) if S.ROW_ID in self.rows.columns else F.lit(0)
-                axes = (value.alias(axis) for value, axis in zip(self.point, self.axes))
-                counted = self.rows.groupBy(*axes).agg(
-                    F.count("*").alias("weight"), first_row.alias("first_row")
-                )
-                self._points = materialize(counted)
+                self._points = materialize(distinct_points(self.table, self._settings))
             return self._points
 
     @property
@@ -143,10 +164,43 @@ class TrainingSet:
 
         A point keeps its share of the weight, so a large group of copies is never missed.
         """
-        digits = (F.expr(f"rint({axis} * 1e{HASH_DECIMALS}) + 0d") for axis in self.axes)
-        named = self.points.withColumn("name", F.xxhash64(F.lit(seed), *digits))
         kept = F.floor(F.col("weight") * min(size / self.moments.size, 1.0) + _uniform("name"))
-        return named.withColumn("weight", kept).where("weight > 0")
+        return self._named(seed).withColumn("weight", kept).where("weight > 0")
+
+    def coreset(self, size: int, seed: int) -> DataFrame:
+        """About ``size`` of the ``points`` at most, reweighted so that they stand for all rows.
+
+        Half of a point's chance follows its rows and half their squared distance from the mean
+        (Bachem, Lucic and Krause, 2018), so even a tiny group is drawn if it lies far out.
+        """
+        mean, factor = self.scaling.tolist()
+        squares = (((F.col(x) - m) * f) ** 2 for x, m, f in zip(self.axes, mean, factor))
+        remoteness = sum(squares) / max(np.count_nonzero(factor), 1)
+        share = F.col("weight") * (1 + remoteness) / (2 * self.moments.size)
+        chance = F.least(size * share, F.lit(1.0))
+        drawn = self._named(seed).where(_uniform("name") < chance)
+        return drawn.withColumn("weight", F.col("weight") / chance)
+
+    def fit_on_coreset(
+        self,
+        fit: Callable[[np.ndarray, np.ndarray, np.random.Generator], Sequence[np.ndarray]],
+        runs: int,
+        size: int,
+        seed: int,
+    ) -> list[list[np.ndarray]]:
+        """The arrays that ``fit`` returns for the ``coreset`` and its weights, once per run."""
+        axes = self.axes
+
+        def fit_run(drawn: pa.Table, random: np.random.Generator) -> Sequence[np.ndarray]:
+            drawn = drawn.sort_by("name")
+            return fit(matrix(drawn.select(axes).columns), drawn["weight"].to_numpy(), random)
+
+        number = f"explode(sequence(0, {runs - 1})) AS sample"
+        return self._fit_each(self.coreset(size, seed).selectExpr("*", number), fit_run, runs, seed)
+
+    def _named(self, seed: int) -> DataFrame:
+        digits = (F.expr(f"rint({axis} * 1e{HASH_DECIMALS}) + 0d") for axis in self.axes)
+        return self.points.withColumn("name", F.xxhash64(F.lit(seed), *digits))
 
     def fit_on_samples(
         self,
@@ -161,17 +215,23 @@ class TrainingSet:
         """
         axes = self.axes
 
+        def fit_sample(drawn: pa.Table, random: np.random.Generator) -> Sequence[np.ndarray]:
+            return fit(matrix(drawn.sort_by("draw")[:size].select(axes).columns), random)
+
+        return self._fit_each(self._candidates(samples, size, seed), fit_sample, samples, seed)
+
+    def _fit_each(
+        self, rows: DataFrame, fit: Callable, samples: int, seed: int
+    ) -> list[list[np.ndarray]]:
         def fit_sample(drawn: pa.Table) -> pa.Table:
             number = drawn["sample"][0].as_py()
-            sample = matrix(drawn.sort_by("draw")[:size].select(axes).columns)
-            parts = fit(sample, np.random.default_rng([seed, number]))
+            parts = fit(drawn, np.random.default_rng([seed, number]))
             arrays = [{"cells": part.ravel(), "shape": part.shape} for part in parts]
             return pa.table({"sample": [number], "arrays": [arrays]})
 
         schema = "sample long, arrays array<struct<cells: array<double>, shape: array<long>>>"
         fits = (
-            self._candidates(samples, size, seed)
-            .repartition(min(samples, self.spark.sparkContext.defaultParallelism), "sample")
+            rows.repartition(min(samples, self.spark.sparkContext.defaultParallelism), "sample")
             .groupBy("sample")
             .applyInArrow(fit_sample, schema)
         )
@@ -194,13 +254,8 @@ class TrainingSet:
             .where(F.col("draw") < max(1 / samples, padded / self.moments.size))
         )
 
-    def total(
-        self, term: Callable[[np.ndarray, np.ndarray], np.ndarray], over: DataFrame | None = None
-    ) -> np.ndarray:
-        """The flattened sum of ``term(points, weights)``: one pass of a fit.
-
-        The sum is over all rows, unless ``over`` gives some ``thinned`` points.
-        """
+    def total(self, term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The flattened sum of ``term(points, weights)`` over all rows: one pass of a fit."""
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = 0.0
@@ -210,7 +265,7 @@ class TrainingSet:
             if np.ndim(total):
                 yield pa.record_batch({"cell": np.arange(total.size), "sum": total.ravel()})
 
-        weighted = (self.points if over is None else over).selectExpr(*self.axes, "weight")
+        weighted = self.points.selectExpr(*self.axes, "weight")
         sums = weighted.mapInArrow(sum_partition, "cell long, sum double")
         if self.moments.size > DIRECT_SUM_POINTS:
             sums = sums.groupBy("cell").agg(F.sum("sum").alias("sum"))

@@ -12,9 +12,11 @@ from claimlens import schema as S
 from claimlens.detectors import compact_ecod, kmeans, single, training
 from claimlens.detectors.cblof import count_large_clusters
 from claimlens.detectors.ensemble import fit_ensemble, model_agreement, score_claims
+from claimlens.detectors.ocsvm import OneClassSvm
 from claimlens.detectors.storage import load_ensemble, save_ensemble
 from claimlens.detectors.training import Settings, TrainingSet
 from claimlens.queries.features_sql import LABELLED_FEATURES
+from claimlens.scratch import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, values
 
@@ -84,16 +86,45 @@ def test_svm_is_fitted_to_all_rows_and_not_to_its_sample(features, monkeypatch):
     assert brute_force.rank_correlation(rows.ocsvm_score, exact) > 0.995
 
 
-@pytest.mark.parametrize("contest_rows", [kmeans.CONTEST_ROWS, 300])
-def test_clusters_settle_on_all_rows_and_not_on_their_samples(features, monkeypatch, contest_rows):
+def test_clusters_settle_on_all_rows_and_not_on_their_samples(features, monkeypatch):
     monkeypatch.setattr(kmeans, "START_ROWS", 100)
-    monkeypatch.setattr(kmeans, "CONTEST_ROWS", contest_rows)
     rows = complete_rows(single.kmeans_clusters(features))
     points = pd.DataFrame(brute_force.standardized(brute_force.logged_matrix(rows)))
     own_means = points.groupby(rows.cluster_id.to_numpy()).transform("mean")
     assert_allclose(rows.distance, np.linalg.norm(points - own_means, axis=1), atol=0.011)
 
 
+def test_a_tiny_distant_group_gets_a_cluster_and_a_landmark(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "START_ROWS", 500)
+    monkeypatch.setattr("claimlens.detectors.ocsvm.SAMPLE_ROWS", 500)
+    xs = np.append(np.random.default_rng(2).normal(size=30_000).round(6), [60.0, 61.0, 62.0])
+    claims = TrainingSet(line(spark, xs), ONE_FEATURE)
+    points = brute_force.standardized(xs[:, None])
+    model = kmeans.KMeans.fit(claims, ONE_FEATURE)
+    cost = ((points - model.centres.T) ** 2).min(axis=1).sum()
+    assert model.sizes[-1] == 3 and cost < 1.05 * brute_force.kmeans_cost(points)
+    assert OneClassSvm.fit(claims, ONE_FEATURE).landmarks.max() > points[-3, 0] - 1e-6
+
+
+@pytest.mark.parametrize("model", [kmeans.KMeans, OneClassSvm])
+def test_a_fit_that_has_not_converged_says_so(features, monkeypatch, model):
+    monkeypatch.setattr(f"{model.__module__}.MAX_STEPS", 1)
+    with pytest.raises(Exception, match="not (settled|converged) in 1 steps"):
+        model.fit(TrainingSet(features, Settings()), Settings())
+
+
+def test_scoring_shuffles_the_claims_once(features, without_broadcasts):
+    plans = []
+
+    def store(scores):
+        plans.append(scores._jdf.queryExecution().executedPlan().toString())
+        return materialize(scores)
+
+    fit_ensemble(features, detectors=["ecod"], store=store)
+    # One exchange is the claims', and the other that of the scored points.
+    assert plans[0].count("Exchange hashpartitioning") == 2
+
+
 def test_scores_ignore_labels_ids_row_order_and_partitioning(features, fitted):
     anonymous = features.drop(*S.LABELS).withColumnRenamed(S.ROW_ID, "place")
     rescored = fit_ensemble(anonymous.repartition(5, S.PATIENT))[1]
@@ -147,7 +178,7 @@ def test_samples_hold_copies_in_proportion_and_no_row_twice(spark):
 
 
 def test_compact_tails_stay_close_when_merged_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(compact_ecod, "ROWS_PER_BLOCK", 1000)
+    monkeypatch.setattr(compact_ecod, "BRANCHES", 3)
     xs = np.append(np.random.default_rng(1).lognormal(size=8000).round(6), [1.0] * 4000)
     compact = Settings(features=["x"], logged=[], exact_tails=False)
     ensemble, scored = fit_ensemble(line(spark, xs).repartition(6), compact, ["ecod"])
