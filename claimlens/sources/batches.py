@@ -58,10 +58,18 @@ class BatchTable:
     Without ``merge``, batches simply add rows. Whenever ``fan_in`` folders of one level have piled
     up, they are merged into one of the next. So readers open few folders, and a row is rewritten
     only four times in 65,536 batches.
+
+    Files are sorted by the column ``order``, so that a filter on it skips most of their pages.
+    A table has one writer at a time. It lists the folder once, and then keeps track of it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, merge: Merge | None = None, fan_in: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        merge: Merge | None = None,
+        fan_in: int = 16,
+        order: str | None = None,
     ):
         if fan_in < 2:
             raise ValueError(f"fan_in must be at least 2, not {fan_in}")
@@ -69,11 +77,13 @@ class BatchTable:
         self.folder = folder
         self._merge = merge
         self._fan_in = fan_in
+        self._order = order
         self._schema: StructType | None = None
+        self._manifest: set[_Part] | None = None
 
     def has(self, number: int) -> bool:
         """Whether that batch has been stored."""
-        return bool(files.find(self.spark, self.folder, f"{number:012d}-level*/_SUCCESS"))
+        return any(part.number == number and self._is_finished(part) for part in self._parts())
 
     def last_batch(self) -> int:
         """The number of the last stored batch, or -1 for a new table."""
@@ -99,6 +109,7 @@ class BatchTable:
 
     def superseded(self) -> list[str]:
         """The folders that can be cleared away once the readers that started earlier are done."""
+        self._manifest = None
         last, current = self.last_batch(), self._current_parts()
         older = (part for part in self._newest_first() if part.number < last)
         return [self._path(part) for part in older if part not in current]
@@ -109,9 +120,14 @@ class BatchTable:
     def _is_finished(self, part: _Part) -> bool:
         return files.exists(self.spark, f"{self._path(part)}/_SUCCESS")
 
-    def _newest_first(self) -> list[_Part]:
+    def _parts(self) -> set[_Part]:
+        if self._manifest is not None:
+            return self._manifest
         names = (path.rsplit("/", 1)[1] for path in files.find(self.spark, self.folder, "*-level*"))
-        return sorted((_Part(*map(int, name.split("-level"))) for name in names), reverse=True)
+        return {_Part(*map(int, name.split("-level"))) for name in names}
+
+    def _newest_first(self) -> list[_Part]:
+        return sorted(self._parts(), reverse=True)
 
     def _current_parts(self) -> list[_Part]:
         """The finished folders that no later one replaces, newest first."""
@@ -139,6 +155,9 @@ class BatchTable:
 
     def _write(self, part: _Part, rows: DataFrame) -> DataFrame:
         numbered = rows.withColumn(BATCH, F.lit(part.number).cast("long"))
+        if self._order:
+            numbered = numbered.sortWithinPartitions(self._order)
+        self._manifest = self._parts() | {part}
         if not self._is_finished(part):
             if part.number < max(self.last_batch(), 0):
                 raise ValueError(f"batch {part.number} is out of order for {self.folder}")

@@ -22,15 +22,29 @@ POSITION = ("file_name", "line_no")
 BLANK, HEADER, CLAIM, MALFORMED = "blank", "header", "claim", "malformed"
 
 
-def read_claims_csv(spark: SparkSession, path: str, header: bool | None = None) -> DataFrame:
+def read_claims_csv(
+    spark: SparkSession, path: str, header: bool | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Typed claims from well-formed CSV. Without a header, the fields are the 15 export columns.
 
-    ``header=None`` looks at the first record to find out.
+    Headers of just those columns are known by their content, so any of the files may have one.
+    Other columns, or another order, need the same header in every file, or the read fails.
     """
     headings = [] if header is False else CsvFiles(path).first_record(spark)
-    has_header = header or S.PATIENT in headings
-    columns = headings if has_header else S.EXPORT_COLUMNS
-    return _with_declared_types(CsvFiles(path, has_header).read_as(spark, S.text_schema(columns)))
+    if (header or S.PATIENT in headings) and tuple(headings) != S.EXPORT_COLUMNS:
+        rows = CsvFiles(path, True, multi_line).read_as(spark, S.text_schema(headings))
+        return _with_declared_types(rows)
+    records = CsvFiles(path, False, multi_line).read_as(spark, S.text_schema(S.EXPORT_COLUMNS))
+    return _with_declared_types(records.where(~_is_export_header()))
+
+
+def _is_export_header() -> Column:
+    """Whether a record begins with a column's name. Such a one must name all of them in order."""
+    spelled = F.regexp_replace(F.concat_ws(",", *S.EXPORT_COLUMNS), r"[^\w,]", "")
+    unexpected = F.raise_error(F.concat(F.lit("a file has another header: "), spelled))
+    is_expected = F.when(F.lower(spelled) == ",".join(S.EXPORT_COLUMNS), True).otherwise(unexpected)
+    is_header = F.col(S.PATIENT).rlike(rf"(?i)\A\W*(?:{'|'.join(S.EXPORT_COLUMNS)})\W*\z")
+    return F.when(is_header, is_expected).otherwise(False)
 
 
 def read_headerless_export(spark: SparkSession, path: str) -> DataFrame:
@@ -42,8 +56,8 @@ def read_export(spark: SparkSession, export: Place) -> DataFrame:
     """Typed claims from any location, in a form that is cheap to scan several times."""
     location = locate(export)
     if isinstance(location, CsvFiles):
-        read = read_claims_csv if location.header else read_headerless_export
-        return materialize(read(spark, location.path))
+        header = None if location.header else False
+        return materialize(read_claims_csv(spark, location.path, header, location.multi_line))
     rows = location.read(spark)
     claims = _with_declared_types(rows)
     is_ready = isinstance(location, ParquetFiles) and claims.dtypes == rows.dtypes

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from claimlens.functions.csv_lines import BYTE_ORDER_MARK
 from claimlens.functions.numbers import finite
@@ -54,6 +54,18 @@ def locate(place: Place) -> Location:
     return CsvFiles(place) if place.rstrip("/").lower().endswith(".csv") else ParquetFiles(place)
 
 
+def rows_at(spark: SparkSession, place: Place | DataFrame) -> DataFrame:
+    """The table at a place, or the rows themselves if they are already at hand."""
+    return place if isinstance(place, DataFrame) else locate(place).read(spark)
+
+
+def empty_if_present(spark: SparkSession, place: Place) -> None:
+    """Replace an earlier output by a table without rows, so that it is not taken for a new one."""
+    location = locate(place)
+    if location.exists(spark):
+        location.replace(spark.createDataFrame([], location.read(spark).schema))
+
+
 def column_name(heading: str) -> str:
     """The library's spelling of a column heading from elsewhere."""
     return heading.removeprefix(BYTE_ORDER_MARK).strip('" ').lower().replace(" ", "_")
@@ -85,39 +97,65 @@ class ParquetFiles(Location):
 class CsvFiles(Location):
     """A CSV file, or a folder with a file per task, that gives back exactly what was written.
 
-    Types come from the column names and are never guessed. Fields may hold line breaks, so each
-    file is read by one task; ``sources.exports`` reads single files of any size.
+    Types come from the column names and are never guessed. Files are read in splits, unless
+    ``multi_line`` says that fields hold line breaks: then a record's start can only be found from
+    the start of its file. If that is not given, a parallel scan for unclosed quotes finds out.
     """
 
     path: str
     header: bool = True
+    multi_line: bool | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.header:
             raise ValueError(f"{self.path} has no header, so it must be read with a schema")
         return self.read_as(spark, declared_schema(self.first_record(spark)))
 
-    def read_as(self, spark: SparkSession, schema: StructType, **options: str) -> DataFrame:
-        """The table under a given schema. A record that does not fit it fails the read."""
-        reader = self._reader(spark).schema(schema).options(**options)
-        return reader.csv(self.path, header=self.header, nullValue=CSV_NULL, mode="FAILFAST")
+    def read_as(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The table under a given schema.
+
+        A record that does not fit it fails the read, as does a file without the others' header.
+        """
+        reader = self._reader(spark, self._is_multi_line(spark))
+        headings = self._headings(spark) if self.header else []
+        if len(headings) != len(schema):
+            return self._parse(reader, schema)
+        spelled = [StructField(name, column.dataType) for name, column in zip(headings, schema)]
+        checking = reader.option("enforceSchema", False)
+        return self._parse(checking, StructType(spelled)).toDF(*schema.names)
 
     def first_record(self, spark: SparkSession) -> list[str]:
         """The fields of the first record, spelled as column names."""
-        return list(map(column_name, self._reader(spark).csv(self.path, header=True).columns))
+        return list(map(column_name, self._headings(spark)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         files.require_replaceable(self.path, rows)
         writer = rows.write.options(**CSV_DIALECT)
         writer.csv(self.path, mode="overwrite", header=self.header, lineSep="\n")
-        return self.read_as(rows.sparkSession, rows.schema, lineSep="\n")
+        reader = rows.sparkSession.read.options(**CSV_DIALECT, multiLine=True, lineSep="\n")
+        return self._parse(reader, rows.schema)
 
     def exists(self, spark: SparkSession) -> bool:
         return files.exists(spark, self.path)
 
-    @staticmethod
-    def _reader(spark: SparkSession) -> DataFrameReader:
-        return spark.read.options(**CSV_DIALECT, multiLine=True)
+    def _is_multi_line(self, spark: SparkSession) -> bool:
+        if self.multi_line is not None:
+            return self.multi_line
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        return not spark.read.text(self.path).where(quotes % 2 == 1).isEmpty()
+
+    def _headings(self, spark: SparkSession) -> list[str]:
+        return self._reader(spark, multi_line=True).csv(self.path, header=True).columns
+
+    def _reader(self, spark: SparkSession, multi_line: bool) -> DataFrameReader:
+        reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line)
+        # The parser would take a file's first line break, even a quoted one, for the record end.
+        is_spark_output = multi_line and files.find(spark, self.path, "part-*")
+        return reader.option("lineSep", "\n") if is_spark_output else reader
+
+    def _parse(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
+        strict = reader.options(nullValue=CSV_NULL, mode="FAILFAST")
+        return strict.csv(self.path, schema, header=self.header)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from claimlens import schema as S
 from claimlens.functions.csv_lines import BYTE_ORDER_MARK
 from claimlens.scratch import materialize, scratch_path, scratch_scope
 from claimlens.session import concurrently, local_frame, temporary_settings
-from claimlens.sources import exports
+from claimlens.sources import exports, files
 from claimlens.sources.batches import BatchTable, ReversibleClaims, add_up, keep_latest
 from claimlens.sources.locations import CsvFiles, locate, read_stage_csv, write_stage_csv
 from claimlens.sources.monthly import MonthlyClaims
@@ -78,6 +78,44 @@ def test_an_export_is_read_with_or_without_its_header(spark, tmp_path, heading):
     assert claim[7:] == ("01", "02", None, 2.0, "014", "V1", "0389", None)
 
 
+@pytest.mark.parametrize("headed", ["a", "b"])
+def test_a_folder_of_headed_and_headerless_files_loses_no_claim(spark, tmp_path, headed):
+    folder = tmp_path / "exports.csv"
+    folder.mkdir()
+    for name, claims in (("a", 3), ("b", 14)):
+        lines = [",".join(S.EXPORT_COLUMNS)] * (name == headed) + [LINE] * claims
+        (folder / name).write_text("\n".join(lines))
+    assert bag(exports.read_export(spark, str(folder)), S.CLAIM_ID) == {("007",): 17}
+    (folder / headed).write_text(f"{','.join(S.EXPORT_COLUMNS[::-1])}\n{LINE}")
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        exports.read_export(spark, str(folder))
+
+
+@pytest.mark.parametrize("header", [True, False])
+def test_a_quoted_line_break_in_the_first_claim_is_kept(spark, tmp_path, header):
+    claims = typed_claims(spark, icd9_dgns_cd_1=["line one\r\nline two", "a\nb", "0389"])
+    export = CsvFiles(str(tmp_path / "export.csv"), header)
+    export.replace(claims.select(*S.EXPORT_COLUMNS).coalesce(1))
+    assert bag(exports.read_export(spark, export.path), S.DIAGNOSIS) == bag(claims, S.DIAGNOSIS)
+
+
+def test_one_large_export_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{LINE}\n" * 1000)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        claims = exports.read_export(spark, str(tmp_path / "export.csv"))
+    assert claims.count() == 1000 and len(claims.inputFiles()) > 10
+
+
+def test_a_writer_lists_its_folder_once(spark, tmp_path, monkeypatch):
+    listings, find = [], files.find
+    monkeypatch.setattr(files, "find", lambda *where: listings.append(where) or find(*where))
+    table = BatchTable(spark, str(tmp_path), fan_in=2)
+    for number in range(4):
+        table.append(number, spark.range(1))
+        assert table.has(number) and table.read().count() == number + 1
+    assert len(listings) == 1
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{n}\n" if n % 9 else "\n" for n in range(1, 501)))
