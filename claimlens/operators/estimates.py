@@ -1,7 +1,11 @@
 """Cheaper stand-ins for the exact summaries, each with a known error."""
 
-from functools import reduce
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import chain, combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from claimlens import schema as S
 from claimlens.functions.numbers import finite
 from claimlens.functions.text import is_known
 from claimlens.operators.baskets import ITEMS
-from claimlens.operators.itemsets import MIN_SUPPORT, frequent_itemsets
+from claimlens.operators.itemsets import MIN_SUPPORT, least_count
 from claimlens.operators.physicians import ROLE_CATEGORIES
 from claimlens.operators.profiles import category_shares
 from claimlens.scratch import materialize
@@ -21,8 +25,8 @@ THETA_PRECISION = 16
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 4000
 
-# With this many baskets, an error of 0.002 or 5% in a support is seven standard errors or more.
-PREVIEW_BASKETS = 500_000
+# A previewed support falls short of the true one by at most this share of the least support.
+PREVIEW_ERROR = 0.1
 
 # Each frequency table: the column that it groups by and the one whose values it counts.
 FREQUENCY_TABLES = {"diagnosis": (S.DIAGNOSIS, S.PATIENT), "provider": (S.PROVIDER, S.CLAIM_ID)}
@@ -87,18 +91,37 @@ def approx_physician_overlap(claims: DataFrame) -> DataFrame:
     return category_shares(sketches, categories, "category").select("category", "n", "pct")
 
 
-def approx_frequent_itemsets(
-    baskets: DataFrame,
-    min_support: float = MIN_SUPPORT,
-    sample_size: int = PREVIEW_BASKETS,
-    key: str = S.ROW_ID,
-) -> DataFrame:
-    """The frequent itemsets of a uniform sample, or of all baskets when there are no more.
+def approx_frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """All frequent itemsets, and perhaps some just short of it, from one scan of every basket.
 
-    Baskets are drawn by a hash of their ``key``, so row order does not matter.
+    Each batch of baskets reports only the sets that are not rare in it. Such summaries add up, and
+    the counts that they leave out are within ``PREVIEW_ERROR`` in whatever order the baskets come.
     """
-    n_baskets = baskets.count()
-    if n_baskets <= sample_size:
-        return frequent_itemsets(baskets, min_support)
-    drawn = baskets.where(F.pmod(F.xxhash64(key), F.lit(n_baskets)) < sample_size)
-    return frequent_itemsets(materialize(drawn.select(ITEMS)), min_support)
+    summarise = partial(_common_sets, PREVIEW_ERROR * min_support)
+    totals = materialize(
+        baskets.select(ITEMS)
+        .mapInArrow(summarise, f"{ITEMS} array<string>, freq long, unreported long")
+        .groupBy(ITEMS)
+        .agg(F.sum("freq").alias("freq"), F.sum("unreported").alias("unreported"))
+    )
+    _, n_baskets, unreported = totals.where(F.size(ITEMS) == 0).first() or ([], 0, 0)
+    at_most = F.col("freq") + unreported - F.col("unreported")
+    frequent = totals.where((at_most >= least_count(min_support, n_baskets)) & (F.size(ITEMS) > 0))
+    return frequent.select(ITEMS, "freq", (F.col("freq") / max(n_baskets, 1)).alias("support"))
+
+
+def _common_sets(rare_share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, the sets above the highest count that goes ``unreported``, the empty one too."""
+    for batch in batches:
+        baskets = batch[ITEMS].to_numpy(zero_copy_only=False)
+        limit = int(rare_share * len(baskets))
+        common = {item for item, n in Counter(chain.from_iterable(baskets)).items() if n > limit}
+        pruned = Counter(tuple(filter(common.__contains__, basket)) for basket in baskets)
+        counts = Counter()
+        for basket, copies in pruned.items():
+            for size in range(len(basket) + 1):
+                for subset in combinations(basket, size):
+                    counts[subset] += copies
+        sets, freqs = zip(*(entry for entry in counts.items() if entry[1] > limit))
+        items = pa.array(sets, pa.list_(pa.string()))
+        yield pa.record_batch({ITEMS: items, "freq": freqs, "unreported": [limit] * len(sets)})

@@ -5,6 +5,7 @@ with a large share of the edges is spread over many tasks. Every pass of an iter
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import share
 from claimlens.operators.joins import join_lookup, store_if_large
-from claimlens.scratch import materialize
+from claimlens.scratch import materialize, materialize_alone
 
 # The percentage of nodes that may change community in one pass. If all moved at once, two
 # partners would swap communities for ever.
@@ -125,12 +126,12 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     )
 
 
-def communities(edges: DataFrame, max_passes: int = 30, settled_share: float = 0.99) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``strength`` and ``community``, for edges that have a ``weight``.
 
     Modularity label propagation (Barber and Clark, 2009): a node joins the neighbouring community
     that it shares most weight with beyond what their sizes predict, which keeps busy nodes from
-    drawing everyone in. Passes end once ``settled_share`` of the nodes prefer where they are.
+    drawing everyone in. Passes end only once no node could raise the modularity by moving.
     """
     links = _both_ways(store_if_large(edges).select("a", "b", "weight"))
     nodes = materialize(
@@ -140,12 +141,12 @@ def communities(edges: DataFrame, max_passes: int = 30, settled_share: float = 0
     loops = nodes.selectExpr("node", "node AS partner", "0 AS weight")
     links = materialize(join_lookup(links.unionByName(loops), nodes, ["node"], weight="degree"))
 
-    n_nodes, total = nodes.agg(F.count("*"), F.sum("strength")).first()
-    members = nodes.withColumn("community", F.col("node"))
-    for seed in range(max_passes if n_nodes else 0):
-        members = materialize(_move_nodes(links, members, total, seed))
-        if members.where("settled").count() >= settled_share * n_nodes:
-            break
+    total = nodes.agg(F.sum("strength")).first()[0]
+    members, passes = nodes.selectExpr("*", "node AS community", "false AS settled"), 0
+    while not members.where("NOT settled").isEmpty():
+        move = partial(_move_nodes, links, members, total, seed=passes)
+        members = materialize_alone(edges.sparkSession, move)
+        passes += 1
     return members.select("node", "strength", "community")
 
 

@@ -55,7 +55,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview those combinations from a sample of bounded size."""
+    """Preview those combinations from one scan, leaving out only what is rare in each batch."""
     preview = estimates.approx_frequent_itemsets(_baskets(spark, data_dir))
     return itemsets.itemset_report(preview).drop("freq")
 

@@ -69,6 +69,11 @@ def test_a_preview_of_few_baskets_is_exact(spark, awkward_dir):
     assert_same_rows(mining.approx_frequent_itemsets(spark, awkward_dir), exact)
 
 
+def test_a_preview_counts_every_basket(spark):
+    baskets = spark.range(1_200_000).selectExpr("if(id % 7 = 0, array('a'), array()) AS items")
+    assert estimates.approx_frequent_itemsets(baskets).first().freq == 171_429
+
+
 def test_a_preview_of_many_baskets_is_close_even_if_they_are_sorted(spark):
     size, shares = 2_000_000, {"a": 0.5, "b": 0.04, "c": 0.012, "d": 0.0079}
     items = [F.when(F.col("id") < share * size, item) for item, share in shares.items()]

@@ -2,10 +2,11 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
-from claimlens.operators.graphs import connected_components, triangle_counts
+from claimlens.operators.graphs import communities, connected_components, triangle_counts
 from claimlens.operators.rings import physician_communities
 from claimlens.queries import profiles
 from claimlens.session import local_frame, temporary_settings
@@ -45,6 +46,21 @@ def test_communities_separate_practices_from_a_loose_ring(spark):
     assert found["ring1"][1:] == (9, "ring0", 3, 12, 1, pytest.approx(12 / 13))
 
 
+def test_no_single_move_improves_the_communities(spark):
+    draw = random.Random(3)
+    edges = {tuple(sorted((a, (a + draw.randint(1, 9)) % 150))) for a in list(range(150)) * 2}
+    found = communities(graph(spark, list(edges)).selectExpr("*", "1L AS weight")).collect()
+    homes = {row.node: row.community for row in found}
+
+    def modularity(home):
+        volumes = Counter(home[node] for edge in edges for node in edge).values()
+        inside = sum(home[a] == home[b] for a, b in edges)
+        return 4 * len(edges) * inside - sum(volume**2 for volume in volumes)
+
+    moves = (homes | {a: homes[b]} for edge in edges for a, b in (edge, edge[::-1]))
+    assert max(map(modularity, moves)) <= modularity(homes)
+
+
 def test_physicians_bill_mostly_within_their_community(spark, medium_dir):
     physicians = profiles.physician_communities(spark, medium_dir).toPandas()
     communities = physicians.drop_duplicates("community_id")
