@@ -32,13 +32,24 @@ def _n_rows() -> Column:
     return F.count("*").alias(N_ROWS)
 
 
+def _rescaled(moment: Callable[[Column], Column], column: str) -> Column:
+    """The moment, taken in other units where squares would overflow or vanish in a double."""
+    value, unit = F.col(column), 2.0**600
+    largest = F.max(F.abs(value))
+    return (
+        F.when(largest > 1e120, moment(value / unit) * unit)
+        .when(largest < 1e-120, moment(value * unit) / unit)
+        .otherwise(moment(value))
+    )
+
+
 def drg_peer_profile(claims: DataFrame, by: str = S.DRG) -> DataFrame:
     """Per peer group: claims, unpaid claims, and mean and sample deviation of payment and stay."""
     moments = []
     for name, column, _ in PEER_MEASURES:
         all_equal = (F.count(column) > 1) & (F.min(column) == F.max(column))
-        deviation = F.when(all_equal, 0.0).otherwise(F.stddev_samp(column))
-        moments += [F.avg(column).alias(f"{name}_mean"), deviation.alias(f"{name}_sd")]
+        deviation = F.when(all_equal, 0.0).otherwise(_rescaled(F.stddev_samp, column))
+        moments += [_rescaled(F.avg, column).alias(f"{name}_mean"), deviation.alias(f"{name}_sd")]
     return (
         null_non_finite(claims.select(by, S.PAYMENT, S.STAY))
         .where(F.isnotnull(by))
@@ -110,26 +121,29 @@ def pair_counts(claims: DataFrame) -> DataFrame:
     return pairs.agg(_n_rows(), F.count(S.CLAIM_ID).alias("pair_claims"))
 
 
-def pair_shares(counts: DataFrame) -> DataFrame:
+def pair_shares(counts: DataFrame, role_counts: Sequence[DataFrame] | None = None) -> DataFrame:
     """Add to ``pair_counts`` both physicians' totals and the pair's share of the smaller one.
 
     ``Unknown`` counts as one physician, and a physician's only claim has a share of 1, so a high
-    share is evidence only together with a high ``pair_claims``.
+    share is evidence only together with a high ``pair_claims``. If ``counts`` has only some pairs,
+    ``role_counts`` gives all ``pair_claims`` of their attending and of their operating physicians.
     """
     shares = counts = store_if_large(counts)
-    for role, total in zip(S.PAIR, ("attending_claims", "operating_claims")):
-        totals = counts.groupBy(role).agg(
+    names = ("attending_claims", "operating_claims")
+    for role, total, counted in zip(S.PAIR, names, role_counts or (counts, counts)):
+        totals = counted.groupBy(role).agg(
             F.sum("pair_claims").alias(total), F.count("*").alias("n_pairs")
         )
-        shares = join_lookup(shares, totals, [role], weight="n_pairs")
+        weight = None if role_counts else "n_pairs"
+        shares = join_lookup(shares, totals, [role], weight=weight).drop("n_pairs")
     ratio = F.try_divide("pair_claims", F.least("attending_claims", "operating_claims"))
     is_solo = F.col(S.ATTENDING) == F.col(S.OPERATING)
     return shares.withColumn(S.CONCENTRATION, F.when(is_solo, 0.0).otherwise(ratio))
 
 
-def pair_lookup(counts: DataFrame) -> DataFrame:
+def pair_lookup(counts: DataFrame, role_counts: Sequence[DataFrame] | None = None) -> DataFrame:
     """The part of ``pair_shares`` that is handed back to claims."""
-    return pair_shares(counts).select(*S.PAIR, N_ROWS, S.CONCENTRATION)
+    return pair_shares(counts, role_counts).select(*S.PAIR, N_ROWS, S.CONCENTRATION)
 
 
 def pair_concentration(claims: DataFrame, pairs: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from claimlens.operators.joins import join_lookup
 from claimlens.scratch import materialize
 from claimlens.sources.batches import BatchTable, keep_latest
 from claimlens.streaming.job import StreamJob, append_stateful
-from claimlens.streaming.known_claims import rows_near
+from claimlens.streaming.known_claims import on_days_near, rows_near
 
 ALERT_ZSCORE = 3.0
 
@@ -54,7 +54,7 @@ class DuplicateAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = DUPLICATE_DAYS):
         super().__init__(spark, folder)
         self._days = days
-        self._messages = BatchTable(spark, f"{folder}/messages")
+        self._messages = BatchTable(spark, f"{folder}/messages", order=S.START_DATE)
         self._alerts = BatchTable(spark, f"{folder}/alerts", keep_latest([S.FEED_ID]))
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ class DuplicateAlerts(StreamJob):
         # A count can change up to `days` from an arrival, and depends on `days` beyond that.
         nearby = rows_near(self._messages.read(), arrived, S.HISTORY, 2 * self._days)
         recounted = duplicate_billing(materialize(nearby), self._days)
-        changed = recounted.where((F.col("days_away") <= self._days) & (F.col(S.DUPLICATES) > 0))
+        in_reach = on_days_near(recounted, arrived, self._days)
+        changed = in_reach.where((F.col("days_away") <= self._days) & (F.col(S.DUPLICATES) > 0))
         self._alerts.append(number, changed.drop("days_away"))
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
@@ -14,15 +14,34 @@ from claimlens.session import concurrently
 from claimlens.sources.batches import BatchTable, add_up
 
 
+def on_days_near(stored: DataFrame, arrived: DataFrame, days: int) -> DataFrame:
+    """The stored rows that start within ``days`` of any arrival.
+
+    The filter lists the runs of such dates, which the calendar bounds, and reaches the Parquet
+    scan. A late claim thus adds its own few days to what is read, not all the days in between.
+    """
+    runs: list[list[int]] = []
+    for (day,) in sorted(arrived.select(F.unix_date(S.START_DATE)).dropna().distinct().collect()):
+        if runs and day - days <= runs[-1][1] + 1:
+            runs[-1][1] = day + days
+        else:
+            runs.append([day - days, day + days])
+    return stored.where(_in_any(runs) if runs else F.lit(False))
+
+
+def _in_any(runs: Sequence[Sequence[int]]) -> Column:
+    if len(runs) > 1:
+        return _in_any(runs[: len(runs) // 2]) | _in_any(runs[len(runs) // 2 :])
+    return F.col(S.START_DATE).between(*(F.date_from_unix_date(F.lit(day)) for day in runs[0]))
+
+
 def rows_near(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
-    """The stored rows that share ``keys`` with arrivals and start within ``days`` of their span.
+    """The rows ``on_days_near`` arrivals that also lie within ``days`` of their ``keys``' span.
 
-    Adds ``days_away``. The batch's overall span reaches the Parquet scan, which skips older files.
+    Adds ``days_away``, the distance from that span.
     """
     start = F.col(S.START_DATE)
-    first, last = arrived.agg(F.unix_date(F.min(start)), F.unix_date(F.max(start))).first()
-    earliest, latest = F.lit(first) - days, F.lit(last) + days
-    recent = stored.where(start.between(*map(F.date_from_unix_date, (earliest, latest))))
+    recent = on_days_near(stored, arrived, days)
     spans = arrived.groupBy(*keys).agg(F.min(start).alias("_first"), F.max(start).alias("_last"))
     away = F.greatest(F.datediff("_first", start), F.datediff(start, "_last"))
     return (
@@ -38,9 +57,14 @@ class KnownClaims:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._peers = BatchTable(spark, f"{folder}/peers", _pool_moments)
-        self._provider_days = BatchTable(spark, f"{folder}/provider_days", add_up(S.PROVIDER_DAY))
-        self._pairs = BatchTable(spark, f"{folder}/pairs", add_up(S.PAIR))
-        self._history_days = BatchTable(spark, f"{folder}/history_days", add_up(S.HISTORY_DAY))
+
+        def counts(name: str, keys: Sequence[str], order: str) -> BatchTable:
+            return BatchTable(spark, f"{folder}/{name}", add_up(keys), order=order)
+
+        self._provider_days = counts("provider_days", S.PROVIDER_DAY, S.START_DATE)
+        self._history_days = counts("history_days", S.HISTORY_DAY, S.START_DATE)
+        self._pairs = counts("pairs", S.PAIR, S.ATTENDING)
+        self._roles = {role: counts(f"totals_{role}", [role], role) for role in S.PAIR}
 
     def add(self, number: int, claims: DataFrame) -> None:
         """Count a batch of claims, once."""
@@ -49,6 +73,7 @@ class KnownClaims:
             (self._provider_days, features.provider_day_counts),
             (self._pairs, features.pair_counts),
             (self._history_days, features.history_day_counts),
+            *((table, partial(_role_counts, role)) for role, table in self._roles.items()),
         )
 
         def add_to(table: BatchTable, summarise: Callable[[DataFrame], DataFrame]) -> None:
@@ -59,22 +84,35 @@ class KnownClaims:
 
     def summaries_for(self, claims: DataFrame) -> features.Summaries:
         """The summaries of all claims so far, as far as the added ``claims`` need them."""
-        arrived = fill_null_keys(claims, S.HISTORY)
+        arrived = fill_null_keys(claims, (*S.HISTORY, *S.PAIR))
 
         def near(table: BatchTable, keys: Sequence[str], days: int) -> DataFrame:
             return table.read(lambda rows: rows_near(rows, arrived, keys, days).drop("days_away"))
 
+        def touched(table: BatchTable, keys: Sequence[str]) -> DataFrame:
+            wanted = arrived.select(*keys).distinct()
+            return table.read(lambda rows: join_lookup(rows, wanted, keys, "left_semi"))
+
+        def pairs() -> DataFrame:
+            role_counts = [touched(table, [role]) for role, table in self._roles.items()]
+            return features.pair_lookup(touched(self._pairs, S.PAIR), role_counts)
+
         return features.build_summaries(
             self._spark,
             peers=lambda: _peer_profile(self._peers.read()),
             provider_days=lambda: near(self._provider_days, S.PROVIDER_DAY, 0),
-            pairs=lambda: features.pair_lookup(self._pairs.read()),
+            pairs=pairs,
             duplicates=lambda: features.duplicate_days(
                 near(self._history_days, S.HISTORY, features.DUPLICATE_DAYS)
             ),
         )
 
 
+def _role_counts(role: str, claims: DataFrame) -> DataFrame:
+    physicians = fill_null_keys(claims, [role]).groupBy(role)
+    return physicians.agg(F.count(S.CLAIM_ID).alias("pair_claims"))
+
+
 def _peer_moments(claims: DataFrame) -> DataFrame:
     """Per DRG and measure: count, mean, sum of squared deviations and extremes."""
     measures = (F.col(column).alias(name) for name, column, _ in features.PEER_MEASURES)

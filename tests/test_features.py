@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.operators import features
 from claimlens.operators.drift import feature_drift
-from claimlens.operators.duplicates import duplicate_billing_episodes, duplicate_billing_pairs
+from claimlens.operators.duplicates import (
+    duplicate_billing_episodes,
+    duplicate_billing_links,
+    duplicate_billing_pairs,
+)
+from claimlens.operators.profiles import provider_payment_excess
 from claimlens.operators.scaling import standardize
 from claimlens.operators.stays import OPEN_ELSEWHERE, overlapping_stays
 from claimlens.plans.features import FeatureTable
@@ -117,3 +122,28 @@ def test_drift_shows_in_shifted_and_in_newly_missing_values(spark):
     drift = feature_drift(baseline, current, baseline.columns)
     index = dict(drift.select("feature", "stability_index").collect())
     assert index["steady"] == 0 and 0.25 < index["shifted"] < index["gaps"]
+
+
+@pytest.mark.parametrize("payments", [[1.0, 2.0, 3.0, 1e200], [0.0, 0.0, 0.0, 1e-300]])
+def test_an_extreme_payment_does_not_silence_its_group(spark, payments):
+    scored = features.peer_zscores(typed_claims(spark, clm_drg_cd="A", clm_pmt_amt=payments))
+    assert values(scored, S.PAYMENT_ZSCORE) == pytest.approx([-0.5, -0.5, -0.5, 1.5])
+
+
+def test_a_repeated_claim_links_to_its_days_first_or_to_the_day_before(spark):
+    claims = typed_claims(spark, clm_from_dt=[day(n) for n in (0, 0, 0, 5, 5, 11, None)])
+    links = sorted(duplicate_billing_links(claims).collect())
+    assert links == [(1, 0, 0), (2, 0, 0), (3, 0, 5), (4, 3, 0)]
+
+
+def test_a_providers_excess_is_measured_against_its_case_mix(spark):
+    claims = typed_claims(
+        spark,
+        prvdr_num=["low", "high", "high", "high", "low"],
+        clm_drg_cd=["A", "A", "A", "000", "A"],
+        clm_pmt_amt=[10.0, 20.0, 30.0, 999.0, None],
+    )
+    assert sorted(map(tuple, provider_payment_excess(claims).collect())) == [
+        ("high", 2, 50.0, 40.0, pytest.approx(10 / math.sqrt(200))),
+        ("low", 1, 10.0, 20.0, -1.0),
+    ]

@@ -66,3 +66,13 @@ def test_density_is_exact_to_rounding(spark, size):
     kernels = np.exp(-0.5 * ((curve.x.to_numpy()[:, None] - scores) / bandwidth) ** 2)
     expected = kernels.mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
     assert_allclose(curve.density, expected, rtol=1e-12, atol=1e-15)
+
+
+def test_a_single_feature_is_credited_with_the_planted_claims_that_it_flags(spark):
+    patterns = ["none", "ring", "none", "ring", "upcoding"]
+    rows = pa.table({"x": [1.0, 2.0, 9.0, 8.0, 3.0], S.LABEL: [0, 1, 0, 1, 1], S.PATTERN: patterns})
+    found = evaluation.single_feature_validation(spark.createDataFrame(rows), ["x"], 50)
+    assert sorted(found.collect()) == [
+        ("x", "ring", 2, 2, 1, 0.5, 0.5),
+        ("x", "upcoding", 2, 1, 0, 0.0, 0.0),
+    ]

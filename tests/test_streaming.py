@@ -1,5 +1,7 @@
 """What the streaming jobs hold between batches, and how they come back from a failure."""
 
+import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,13 +9,16 @@ from pyspark.errors import StreamingQueryException
 from claimlens import schema as S
 from claimlens.detectors.ensemble import fit_ensemble
 from claimlens.detectors.training import Settings
+from claimlens.operators.features import drg_peer_profile
 from claimlens.queries import tables
 from claimlens.queries.features_sql import LABELLED_FEATURES, with_features
 from claimlens.queries.streams_sql import MESSAGES
-from claimlens.streaming.alerts import DuplicateAlerts
+from claimlens.scratch import materialize
+from claimlens.streaming.alerts import DuplicateAlerts, PaymentAlerts
+from claimlens.streaming.known_claims import on_days_near
 from claimlens.streaming.referrals import ArrivalReferrals
-from claimlens.streaming.summaries import ProviderVelocity
-from tests.support import arrow_table, assert_same_rows, day, run_sql, values
+from claimlens.streaming.summaries import IntakeAudit, ProviderVelocity
+from tests.support import arrow_table, assert_same_rows, day, run_sql, typed_claims, values
 
 
 @pytest.fixture
@@ -75,6 +80,35 @@ def test_a_late_match_updates_both_sides(spark, tmp_path, deliver):
     assert alerts(messages([5, 1], [5, 0]), crash=True) == {1: 1, 5: 2, 2: 2, 3: 2, 4: 1}
 
 
+def test_a_late_claim_adds_only_its_own_days_to_what_is_read(spark):
+    stored = materialize(typed_claims(spark, clm_from_dt=[day(number) for number in range(400)]))
+    read = on_days_near(stored, typed_claims(spark, clm_from_dt=[day(20), day(390), None]), 2)
+    assert values(read, S.ROW_ID) == [*range(18, 23), *range(388, 393)]
+    assert "PushedFilters: [Or(And(" in read._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_payment_is_alerted_once_and_only_above_three_deviations(spark, tmp_path, deliver):
+    past = typed_claims(spark, clm_drg_cd="A", clm_pmt_amt=[10.0, 20.0, 30.0])
+    job = PaymentAlerts(spark, str(tmp_path / "job"), drg_peer_profile(past))
+    paid = {"clm_drg_cd": ["A", "A", "A", "B"], "clm_pmt_amt": [50.0, 60.0, 60.0, 900.0]}
+    alerts = deliver(job, arrow_table(S.FEED_SCHEMA, feed_id=[1, 2, 2, 3], **paid))
+    assert alerts.select(S.FEED_ID, S.PAYMENT_ZSCORE).collect() == [(2, 4.0)]
+
+
+def test_the_intake_counts_every_delivery_but_each_messages_flaws_once(spark, tmp_path, deliver):
+    feed = arrow_table(
+        S.FEED_SCHEMA,
+        feed_id=[1, 1, 2, 3],
+        received_at=datetime.datetime(2009, 1, 1, 23, tzinfo=datetime.timezone.utc),
+        clm_from_dt=[day(0), day(0), day(-400), None],
+        clm_pmt_amt=[-1.0, -1.0, None, 5.0],
+        clm_utlztn_day_cnt=2.0,
+        at_physn_npi=["7", "7", "Unknown", " "],
+    )
+    (audit,) = deliver(IntakeAudit(spark, str(tmp_path / "job")), feed).collect()
+    assert audit == (day(0), 4, 3, 1, 1, 2, 1)
+
+
 @pytest.mark.usefixtures("frequent_merges")
 def test_arrivals_are_measured_against_what_is_known_so_far(spark, awkward_dir, tmp_path, deliver):
     past = spark.createDataFrame(run_sql(LABELLED_FEATURES, awkward_dir))
