@@ -5,7 +5,7 @@ table in Spark's catalog. An output replaces an earlier output at its path, and
 """
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -112,8 +112,13 @@ def _add_options(jobs: dict[str, ArgumentParser]) -> None:
         jobs[name].add_argument("--batch", type=int, required=True, help="a rising batch number")
     for name in ("upsert", "refresh", "stream"):
         jobs[name].add_argument("--output", help="where to write the current table afterwards")
-    jobs["screen"].add_argument("--raw", action="store_true", help="the source is not yet cleaned")
-    jobs["screen"].add_argument("--distributions", action="store_true", help="chart the scores too")
+    source = jobs["screen"].add_mutually_exclusive_group()
+    source.add_argument("--raw", action="store_true", help="the source is not yet cleaned")
+    source.add_argument("--hand-saved", action="store_true", help="set malformed CSV lines aside")
+    jobs["screen"].add_argument(
+        "--distributions", action=BooleanOptionalAction, default=True, help="chart the scores"
+    )
+    jobs["features"].add_argument("--history-order", action="store_true", help="sort by patient")
     jobs["screen"].add_argument("--stage", choices=STAGE_INPUTS, help="run this stage alone")
     jobs["preprocess-database"].add_argument(
         "--split-on", required=True, help="an integer SQL expression that divides the rows"
@@ -164,7 +169,7 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
             claims.upsert(args.batch, read_export(spark, args.messages))
             _write_output(args, claims.read)
         case "features":
-            run_features(spark, args.export, args.features, args.exclude_drgs)
+            run_features(spark, args.export, args.features, args.exclude_drgs, args.history_order)
         case "refresh":
             features = FeatureTable(spark, args.folder)
             features.merge(args.batch, read_export(spark, args.export))
@@ -217,6 +222,7 @@ def _screening(spark: SparkSession, args: Namespace) -> Screening:
         min_confidence=args.min_confidence,
         min_votes=args.min_votes,
         distributions=args.distributions,
+        is_hand_saved=args.hand_saved,
     )
 
 

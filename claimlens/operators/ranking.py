@@ -1,6 +1,6 @@
 """Numbering and summing rows in order, without sending a large group through a single task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,20 +13,15 @@ from claimlens.session import integer_frame
 ORDINAL = "ordinal"
 
 
-def with_ordinal(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    store: Callable[[DataFrame], DataFrame] = materialize,
-) -> DataFrame:
+def with_ordinal(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``ordinal``: 1, 2, 3 and so on along ``order``, which must leave no ties.
 
     Each range of the order is sorted and numbered by its own task. One row per range is then
-    enough to shift those numbers into a single sequence. In between, ``store`` writes the rows
-    in order, with a ``sort_key`` that rises along it, and reads them back.
+    enough to shift those numbers into a single sequence.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {"sort_range": F.spark_partition_id(), "sort_key": F.monotonically_increasing_id()}
-    placed = store(ranges.withColumns(places))
+    placed = materialize(ranges.withColumns(places))
     extents = sorted(placed.groupBy("sort_range").agg(F.min("sort_key"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in extents), initial=1)
     shifts = [(number, start - first) for (number, first, _), start in zip(extents, starts)]

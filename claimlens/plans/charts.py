@@ -15,19 +15,23 @@ from claimlens.plans.reporting import log
 from claimlens.scratch import frees_scratch
 from claimlens.session import concurrently
 from claimlens.sources.exports import read_export
-from claimlens.sources.locations import CsvFiles, Place, locate
+from claimlens.sources.locations import CsvFiles, Place, empty_if_present, locate, rows_at
 
 
 @frees_scratch
 def run_charts(
-    spark: SparkSession, export: Place, results: Place, report: Place | None, folder: str
+    spark: SparkSession,
+    export: Place,
+    results: Place | DataFrame,
+    report: Place | None,
+    folder: str,
 ) -> DataFrame:
     """Write one CSV table per chart into ``folder`` and return them all together.
 
-    The validation chart is skipped when there is no validation report.
+    Without a validation report, that chart is skipped, and one left by an earlier run is emptied.
     """
     claims = read_export(spark, export)
-    scored = S.require_columns(locate(results).read(spark), [S.VOTES], "the results table")
+    scored = S.require_columns(rows_at(spark, results), [S.VOTES], "the results table")
     votes = agreement_distribution(scored)
     charts = {
         "payment_bands": _series(payment_band_shares(claims), F.lit("claims"), "bucket"),
@@ -38,6 +42,7 @@ def run_charts(
         charts["validation_curve"] = _validation_series(locate(report).read(spark))
     else:
         log.warning("There is no validation report, so the validation chart is skipped.")
+        empty_if_present(spark, f"{folder}/validation_curve.csv")
     stored = concurrently(spark, *(partial(_store, folder, *chart) for chart in charts.items()))
     return reduce(DataFrame.unionByName, stored)
 

@@ -19,12 +19,24 @@ from claimlens.sources.locations import Place, locate
 
 @frees_scratch
 def run_features(
-    spark: SparkSession, export: Place, output: Place, exclude_drgs: Sequence[str] = ()
+    spark: SparkSession,
+    export: Place,
+    output: Place,
+    exclude_drgs: Sequence[str] = (),
+    in_history_order: bool = False,
 ) -> DataFrame:
-    """Give every exported claim its seven signals; store and return the feature table."""
+    """Give every exported claim its seven signals; store and return the feature table.
+
+    ``in_history_order`` sorts the files by patient, primary diagnosis, DRG and start date.
+    """
     claims = read_export(spark, export)
     log.info("Claims loaded: %d", claims.count())
-    return locate(output).replace(features.claim_features(claims, exclude_drgs=exclude_drgs))
+    rows = features.claim_features(claims, (S.ROW_ID, S.DIAGNOSIS, S.START_DATE), exclude_drgs)
+    if in_history_order:
+        placed = materialize(rows).withColumn("_place", F.monotonically_increasing_id())
+        ties = S.present_columns(placed, (S.ROW_ID, "_place"))
+        rows = placed.orderBy(*S.HISTORY, F.asc_nulls_last(S.START_DATE), *ties)
+    return locate(output).replace(rows.select(features.feature_columns(claims)))
 
 
 class FeatureTable:

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, Row
 
 log = logging.getLogger("claimlens")
 
-MAX_REPORT_ROWS = 100
-
 
 def report_rows(title: str, table: DataFrame) -> list[Row]:
-    """Log a summary table, ordered by its first column, and return the rows that were shown."""
-    rows = table.orderBy(table.columns[0]).take(MAX_REPORT_ROWS)
+    """Log a whole summary table, ordered by its first column, and return its rows."""
+    rows = table.orderBy(table.columns[0]).collect()
     cells = [table.columns, *([_format(value) for value in row] for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
     lines = ("  ".join(map(str.ljust, line, widths)).rstrip() for line in cells)

@@ -26,6 +26,7 @@ from claimlens.sources.exports import read_export
 from claimlens.sources.locations import CsvFiles, Place, locate
 
 
+@frees_scratch
 def run_scoring(
     spark: SparkSession,
     features: Place,
@@ -45,8 +46,7 @@ def run_scoring(
     ]
     if distributions_folder:
         steps.append(lambda: _store_distributions(results, distributions_folder))
-    concurrently(spark, *steps)
-    return results
+    return concurrently(spark, *steps)[0]
 
 
 def _report_votes(results: DataFrame) -> None:
@@ -69,7 +69,12 @@ def _store_distributions(results: DataFrame, folder: str) -> None:
 def run_referrals(results: DataFrame, output: Place, min_votes: int = MIN_VOTES) -> DataFrame:
     """Store and return the investigators' list, with the claims of most votes first."""
     referred = referrals(results, min_votes)
-    ordered = referred.orderBy(F.desc(S.VOTES), F.desc(S.SCORES["ecod"]), S.CLAIM_ID)
+    # Copies of one claim tie in every column, so only their places can spread them over tasks.
+    ordered = (
+        referred.withColumn("_place", F.monotonically_increasing_id())
+        .orderBy(F.desc(S.VOTES), F.desc(S.SCORES["ecod"]), S.CLAIM_ID, "_place")
+        .drop("_place")
+    )
     stored, _ = concurrently(
         results.sparkSession,
         lambda: locate(output).replace(ordered),

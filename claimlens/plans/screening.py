@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,13 +12,16 @@ from claimlens.operators.itemsets import MIN_CONFIDENCE, MIN_SUPPORT
 from claimlens.operators.referrals import MIN_VOTES
 from claimlens.plans.charts import run_charts
 from claimlens.plans.features import run_features
+from claimlens.plans.loading import run_export_load
 from claimlens.plans.mining import run_mining
 from claimlens.plans.preprocessing import run_typed_export
 from claimlens.plans.reporting import log
 from claimlens.plans.scoring import run_referrals, run_scoring
 from claimlens.plans.validation import run_validation
 from claimlens.scratch import scratch_scope
+from claimlens.session import concurrently
 from claimlens.sources import files
+from claimlens.sources.exports import read_export_lines
 from claimlens.sources.locations import Place, locate
 
 # The stages in order, each with the stages whose output it reads.
@@ -30,9 +34,14 @@ STAGE_INPUTS = {
     "charts": ("export", "scores", "validation"),
 }
 
+# After the export, these branches do not read each other and run side by side.
+BRANCHES = (("features", "scores", "validation", "charts"), ("rules",))
+
 # Where each output lies in the run's folder: Parquet for whole tables, CSV for what people read.
 OUTPUT_NAMES = {
     "export": "export",
+    "summaries": "summaries",
+    "quarantine": "quarantine.csv",
     "features": "features",
     "rules": "rules.csv",
     "scores": "scores",
@@ -47,10 +56,12 @@ OUTPUT_NAMES = {
 class Screening:
     """A run from ``source`` to referrals, rules and charts, with its outputs in ``folder``.
 
-    ``source`` is the raw claims table if ``is_raw``, and otherwise an export, which may have
-    labels. Each stage leaves a record when it starts and another when it has finished. A later
-    attempt skips a stage only if it finished for the same source and with the same choices of its
-    own, and nothing that it reads has been started again since.
+    ``source`` is the raw claims table if ``is_raw``, the path of CSV files saved by hand if
+    ``is_hand_saved``, and otherwise a tidy export, which may have labels.
+
+    Each stage leaves a record when it starts and another when it has finished. A later attempt
+    skips a stage only if it finished for the same source and with the same choices of its own,
+    and nothing that it reads has been started again since.
     """
 
     spark: SparkSession
@@ -62,12 +73,14 @@ class Screening:
     min_support: float = MIN_SUPPORT
     min_confidence: float = MIN_CONFIDENCE
     min_votes: int = MIN_VOTES
-    distributions: bool = False
+    distributions: bool = True
+    is_hand_saved: bool = False
 
     @property
     def stages(self) -> list[str]:
         """The stages of this run, in order."""
-        return [stage for stage in STAGE_INPUTS if self.is_raw or stage != "export"]
+        needs_export = self.is_raw or self.is_hand_saved
+        return [stage for stage in STAGE_INPUTS if needs_export or stage != "export"]
 
     def output(self, name: str) -> str:
         """The path of one of ``OUTPUT_NAMES``."""
@@ -76,11 +89,17 @@ class Screening:
     def run(self, until: str = "charts") -> None:
         """Run every stage up to ``until`` that has not finished."""
         attempt, finished = self._next_attempt(), self.finished()
-        for stage in self.stages[: self.stages.index(until) + 1]:
-            if stage in finished:
-                log.info("Stage %s has already finished.", stage)
-            else:
-                self._attempt(stage, attempt)
+        wanted = self.stages[: self.stages.index(until) + 1]
+
+        def run_in_turn(stages: Sequence[str]) -> None:
+            for stage in stages:
+                if stage in finished:
+                    log.info("Stage %s has already finished.", stage)
+                elif stage in wanted:
+                    self._attempt(stage, attempt)
+
+        run_in_turn(["export"])
+        concurrently(self.spark, *(partial(run_in_turn, branch) for branch in BRANCHES))
 
     def run_stage(self, stage: str) -> None:
         """Run one stage, finished or not. The stages that read its output become unfinished."""
@@ -111,6 +130,7 @@ class Screening:
 
     def _description(self, stage: str) -> str:
         choices = {
+            "export": [self.is_hand_saved],
             "features": sorted(self.exclude_drgs),
             "rules": [self.min_support, self.min_confidence],
             "scores": [self.settings, self.min_votes, self.distributions],
@@ -138,10 +158,12 @@ class Screening:
 
     def _produce(self, stage: str) -> None:
         spark, output = self.spark, self.output
-        export = output("export") if self.is_raw else self.source
+        export = output("export") if "export" in self.stages else self.source
         match stage:
+            case "export" if self.is_hand_saved:
+                run_export_load(read_export_lines(spark, self.source), export, output("quarantine"))
             case "export":
-                run_typed_export(spark, self.source, export)
+                run_typed_export(spark, self.source, export, output("summaries"))
             case "features":
                 run_features(spark, export, output("features"), self.exclude_drgs)
             case "rules":

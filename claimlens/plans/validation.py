@@ -12,18 +12,21 @@ from claimlens.operators.referrals import MIN_VOTES
 from claimlens.plans.reporting import log, report_rows
 from claimlens.scratch import materialize
 from claimlens.session import concurrently
-from claimlens.sources.locations import Place, locate
+from claimlens.sources.locations import Place, empty_if_present, locate, rows_at
 
 
-def run_validation(spark: SparkSession, results: Place, output: Place) -> DataFrame | None:
+def run_validation(
+    spark: SparkSession, results: Place | DataFrame, output: Place
+) -> DataFrame | None:
     """Store precision, recall and F1 per detector and vote threshold; return them with counts.
 
-    Results without labels give no report.
+    Results without labels give no report, and one left by an earlier run is emptied.
     """
-    scored = locate(results).read(spark)
+    scored = rows_at(spark, results)
     S.require_columns(scored, (*S.FLAGS.values(), *S.SCORES.values(), S.VOTES), "the results table")
     if S.LABEL not in scored.columns:
         log.warning("The results have no %s column, so there is nothing to validate.", S.LABEL)
+        empty_if_present(spark, output)
         return None
     report = materialize(validation_report(scored))
     steps = [

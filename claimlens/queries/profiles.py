@@ -36,9 +36,9 @@ def provider_payment_excess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_in_history_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all claims in patient-history order, and return each with its place."""
-    claims = labelled_claims(spark, data_dir).select(S.ROW_ID, *S.HISTORY_DAY)
-    output = ParquetFiles(scratch_path(spark, "history_order"))
-    return profiles.claims_in_history_order(claims, output.replace)
+    ordered = profiles.claims_in_history_order(labelled_claims(spark, data_dir))
+    stored = ParquetFiles(scratch_path(spark, "history_order")).replace(ordered)
+    return stored.select(S.ROW_ID, *S.HISTORY_DAY, "ordinal")
 
 
 def physician_roles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,28 +13,23 @@ from claimlens.queries import tables
 from claimlens.queries.features import labelled_features
 from claimlens.queries.referrals import scored_claims
 from claimlens.scratch import scratch_path
-from claimlens.sources.locations import ParquetFiles
 
 # Claims from this start date on are held out when the referral rule is tuned.
 TEST_PERIOD_START = datetime.date(2010, 1, 1)
 
 
-def _stored_results(spark: SparkSession, data_dir: str) -> ParquetFiles:
-    results = ParquetFiles(scratch_path(spark, "results"))
-    results.replace(scored_claims(spark, data_dir, *S.LABELS).drop(*S.FEATURES))
-    return results
-
-
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation job: each detector and vote threshold against the labels."""
     output = scratch_path(spark, "validation.csv")
-    return run_validation(spark, _stored_results(spark, data_dir), output).drop("n_flagged")
+    results = scored_claims(spark, data_dir, *S.LABELS)
+    return run_validation(spark, results, output).drop("n_flagged")
 
 
 def chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chart job: payment bands, physician overlap, votes and the validation curve."""
     export = tables.path(data_dir, tables.LABELLED_CLAIMS)
-    results, report = _stored_results(spark, data_dir), scratch_path(spark, "validation.csv")
+    results = scored_claims(spark, data_dir, *S.LABELS)
+    report = scratch_path(spark, "validation.csv")
     run_validation(spark, results, report)
     return run_charts(spark, export, results, report, scratch_path(spark, "charts"))
 

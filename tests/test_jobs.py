@@ -11,8 +11,16 @@ from claimlens import schema as S
 from claimlens.cli import parse_arguments, run_job
 from claimlens.detectors.training import Settings
 from claimlens.plans.loading import CurrentClaims
+from claimlens.plans.reporting import report_rows
 from claimlens.plans.screening import Screening
-from claimlens.queries import cleaning_sql, features_sql, loading_sql, streams_sql, tables
+from claimlens.queries import (
+    cleaning_sql,
+    features_sql,
+    loading_sql,
+    profiles_sql,
+    streams_sql,
+    tables,
+)
 from claimlens.sources.locations import DatabaseTable, locate
 from claimlens.sources.monthly import MonthlyClaims
 from tests.support import assert_same_rows, run_sql
@@ -106,6 +114,43 @@ def test_loading_sets_malformed_lines_aside(spark, run, tmp_path):
     assert csv_rows(tmp_path / "quarantine.csv") == [expected]
 
 
+def test_hand_saved_files_are_screened_over_a_labelled_run(spark, run, sample_dir, tmp_path):
+    lines = tables.export_lines(spark, sample_dir).orderBy("file_name", "line_no").collect()
+    (tmp_path / "saved.txt").write_text("\n".join([*(row.line for row in lines), "cut,short"]))
+    folder = tmp_path / "run"
+    stale = [folder / "validation.csv", folder / "charts" / "validation_curve.csv"]
+    for path in stale:
+        locate(str(path)).replace(spark.range(3))
+    run("screen", "--hand-saved", tmp_path / "saved.txt", folder, "--compact-tails")
+
+    n_claims = len(run_sql(loading_sql.LOADED_CLAIMS, sample_dir))
+    assert spark.read.parquet(str(folder / "scores")).count() == n_claims
+    assert "cut,short" in [row["line"] for row in csv_rows(folder / "quarantine.csv")]
+    assert csv_rows(folder / "distributions" / "score_histograms.csv")
+    assert list(map(csv_rows, stale)) == [[], []]
+
+
+def test_a_raw_screening_writes_the_preprocessing_summaries(run, sample_dir, tmp_path):
+    raw = tables.path(sample_dir, tables.RAW_CLAIMS)
+    run("screen", "--raw", raw, tmp_path, "--stage", "export")
+    for name in ("payment_range_counts", "diagnosis_frequency", "provider_claim_counts"):
+        expected = run_sql(getattr(cleaning_sql, name.upper()), sample_dir)
+        assert len(csv_rows(tmp_path / "summaries" / f"{name}.csv")) == len(expected)
+
+
+def test_features_can_be_written_in_history_order(run, sample_dir, tmp_path):
+    export = tables.path(sample_dir, tables.LABELLED_CLAIMS)
+    run("features", export, tmp_path / "features.csv", "--history-order")
+    expected = run_sql(profiles_sql.HISTORY_ORDER, sample_dir).sort_by("ordinal")[S.ROW_ID]
+    written = [int(row[S.ROW_ID]) for row in csv_rows(tmp_path / "features.csv")]
+    assert written == expected.to_pylist()
+
+
+def test_a_report_is_logged_whole(spark, caplog):
+    caplog.set_level(logging.INFO, "claimlens")
+    assert len(report_rows("Numbers", spark.range(250))) == 250 and "249" in caplog.text
+
+
 def test_a_stream_runs_from_the_command_line(spark, run, sample_dir, tmp_path):
     tables.claim_feed(spark, sample_dir).write.parquet(str(tmp_path / "landing"))
     output = str(tmp_path / "baselines")
