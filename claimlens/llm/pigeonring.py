@@ -21,7 +21,6 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BITS = 64
 
