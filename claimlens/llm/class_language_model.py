@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.rows import KEY, attach, named, text_key
-from claimlens.llm.texts import Batches, as_strings, hashes_of, map_portions, numbered_words, utf8
+from claimlens.llm.texts import (
+    Batches,
+    as_strings,
+    hashes_of,
+    map_portions,
+    numbered_words,
+    rows_of,
+    utf8,
+)
 from claimlens.llm.word_classes import exchange_classes
 from claimlens.operators.joins import join_lookup
 from claimlens.scratch import materialize, materialize_alone, scratch_scope
@@ -103,8 +111,8 @@ class ClassLanguageModel:
         words = map_portions(texts, _count_words, "word binary, n long")
         vocabulary = materialize(words.groupBy("word").agg(F.sum("n").alias("count")))
         common = _common_words(vocabulary)
-        own = common[:own_words].filter(pc.field("count") >= MIN_OWN_COUNT)
-        items = Items(pa.array(own["word"].to_pylist(), pa.binary()), pools)
+        own = [word for word, count in rows_of(common[:own_words]) if count >= MIN_OWN_COUNT]
+        items = Items(pa.array(own, pa.binary()), pools)
         with scratch_scope(spark):
             pairs = map_portions(texts, partial(_count_bigrams, items), "pair long, n long")
             bigrams = materialize(pairs.groupBy("pair").agg(F.sum("n").alias("n")))

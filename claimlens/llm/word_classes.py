@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 # Clustering has converged when a pass gains less log likelihood per bigram than this.
@@ -60,7 +61,7 @@ def _profiles(bigrams: DataFrame, assignment: np.ndarray, classes: int) -> np.nd
     parts = bigrams.coalesce(PROFILE_TASKS).mapInArrow(count, "profiles binary").collect()
     total = np.zeros(len(assignment) * 2 * classes)
     for part in parts:
-        total += np.frombuffer(part.profiles, np.int64)
+        total += np.frombuffer(zstandard.decompress(part.profiles), np.int64)
     return total.reshape(len(assignment), -1)
 
 
@@ -73,7 +74,7 @@ def _count_neighbours(
         counts = batch["n"].to_numpy()
         np.add.at(profiles, 2 * classes * first + assignment[second], counts)
         np.add.at(profiles, 2 * classes * second + classes + assignment[first], counts)
-    yield pa.record_batch({"profiles": [profiles.tobytes()]})
+    yield pa.record_batch({"profiles": [zstandard.compress(profiles.tobytes(), level=1)]})
 
 
 def _exchanged(profiles: np.ndarray, assignment: np.ndarray, classes: int) -> np.ndarray:
