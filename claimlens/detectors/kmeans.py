@@ -24,12 +24,12 @@ from claimlens.detectors.training import (
 )
 from claimlens.functions.numbers import TIE_DECIMALS
 
-START_ROWS = 16_384
+START_ROWS = 32_768
 MAX_STEPS = 1000
 
 # Centres have settled when each lies this close to its members' mean, in scaled units.
 TOLERANCE = 0.01
-START_TOLERANCE = 0.002
+START_TOLERANCE = 0.0005
 
 
 @dataclass(frozen=True)
