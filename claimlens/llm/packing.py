@@ -43,8 +43,8 @@ def cut_documents(
     application runs, and is broadcast.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(definition, id_bytes))
-    cut = partial(_cut, encoder, window, packed_ids([end_id], id_bytes))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    cut = partial(_cut, shared, window, packed_ids([end_id], id_bytes))
     texts = docs.select(F.col(doc_id).cast("long"), utf8(text).alias("text"))
     return map_portions(texts, cut, PIECES)
 
@@ -105,8 +105,12 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _cut(encoder: Broadcast, window: int, end: bytes, portions: Batches) -> Batches:
-    encode, id_bytes = encoder.value, len(end)
+def _cut(shared: Broadcast, window: int, end: bytes, portions: Batches) -> Batches:
+    # A worker keeps a broadcast value between tasks, and with it the encoder and its cache.
+    kept, id_bytes = shared.value, len(end)
+    if "encoder" not in kept:
+        kept["encoder"] = TextEncoder(kept["definition"], id_bytes)
+    encode = kept["encoder"]
     numbers = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
     schema = pa.schema([*numbers, ("ids", pa.binary())])
     for portion in portions:

@@ -48,7 +48,7 @@ class TextEncoder:
     """Turns texts into ids, packed little-endian, for a tokenizer's JSON ``definition``.
 
     No special tokens are added, and the spelling of one in a text is ordinary text. The tokenizer
-    is built on first use, so an encoder can be broadcast; its cache then outlives the task.
+    is built on first use, and its cache lasts as long as the encoder.
     """
 
     def __init__(self, definition: str, id_bytes: int):
