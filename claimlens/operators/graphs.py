@@ -109,10 +109,13 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         ranks.append(F.expr(f"struct(degree_{end} AS degree, {end} AS node)"))
     quieter, busier = F.least(*ranks), F.greatest(*ranks)
     by_start = edges.groupBy(quieter["node"].alias("node"))
-    outgoing = materialize(by_start.agg(F.collect_list(busier["node"]).alias("busier")))
+    by_rank = F.sort_array(F.collect_list(busier))["node"]
+    outgoing = materialize(by_start.agg(by_rank.alias("busier")))
+    # The third corner is the busiest, so an edge carries only the partners that rank above its end.
     corners = (
-        outgoing.where(F.size("busier") > 1)
-        .select("node", "busier", F.explode("busier").alias("second"))
+        outgoing.select("node", "busier", F.posexplode("busier").alias("place", "second"))
+        .where("place + 1 < size(busier)")
+        .selectExpr("node", "second", "slice(busier, place + 2, size(busier)) AS busier")
         .transform(join_lookup, outgoing.toDF("second", "beyond"), ["second"], "inner")
         .select("node", "second", F.explode(F.array_intersect("busier", "beyond")).alias("third"))
         .select(F.explode(F.array("node", "second", "third")).alias("node"))
