@@ -165,18 +165,6 @@ def nearby_days(days: int) -> WindowSpec:
     return by_date.rangeBetween(-days, days)
 
 
-def days_near(claims: DataFrame, days: int) -> DataFrame:
-    """The dates at most ``days`` from a start date of ``claims``, with their ``days_away``."""
-    return (
-        claims.select(S.START_DATE)
-        .dropna()
-        .distinct()
-        .withColumn("shift", F.explode(F.sequence(F.lit(-days), F.lit(days))))
-        .groupBy(F.date_add(S.START_DATE, "shift").alias(S.START_DATE))
-        .agg(F.min(F.abs("shift")).alias("days_away"))
-    )
-
-
 def count_duplicates(day_counts: DataFrame, days: int = DUPLICATE_DAYS) -> DataFrame:
     """Add to ``history_day_counts`` how many near-duplicates each claim of that day has."""
     return day_counts.withColumn(S.DUPLICATES, F.sum(N_ROWS).over(nearby_days(days)) - 1)
@@ -212,21 +200,14 @@ def build_summaries(spark: SparkSession, **builders: Callable[[], DataFrame]) ->
     return Summaries(**dict(zip(builders, concurrently(spark, *tasks))))
 
 
-def summarise_claims(
-    claims: DataFrame, exclude_drgs: Sequence[str] = (), nearby: DataFrame | None = None
-) -> Summaries:
-    """The four summaries over ``claims``. ``exclude_drgs`` do not count as peer groups.
-
-    If only some start dates matter, ``nearby`` gives the claims around them, and the two summaries
-    by date are taken over those alone.
-    """
-    dated = claims if nearby is None else nearby
+def summarise_claims(claims: DataFrame, exclude_drgs: Sequence[str] = ()) -> Summaries:
+    """The four summaries over ``claims``. ``exclude_drgs`` do not count as peer groups."""
     return build_summaries(
         claims.sparkSession,
         peers=lambda: _without_peers(drg_peer_profile(claims), exclude_drgs),
-        provider_days=lambda: provider_day_counts(dated),
+        provider_days=lambda: provider_day_counts(claims),
         pairs=lambda: pair_lookup(pair_counts(claims)),
-        duplicates=lambda: duplicate_days(history_day_counts(dated)),
+        duplicates=lambda: duplicate_days(history_day_counts(claims)),
     )
 
 

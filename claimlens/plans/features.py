@@ -1,6 +1,7 @@
 """Building the feature table, at once or delivery by delivery."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,17 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.operators import features
 from claimlens.operators.cleaning import fill_null_keys
-from claimlens.operators.joins import fits_broadcast, join_lookup
+from claimlens.operators.joins import join_lookup
 from claimlens.plans.reporting import log
 from claimlens.scratch import frees_scratch, materialize, scratch_scope
-from claimlens.session import spread
-from claimlens.sources.batches import BatchTable
+from claimlens.session import concurrently, spread
+from claimlens.sources.batches import BatchTable, add_up, keep_latest
 from claimlens.sources.exports import read_export
 from claimlens.sources.locations import Place, locate
+from claimlens.streaming.known_claims import rows_near
+
+# With ``row_id``, the number of the delivery that brought it names one version of a claim.
+DELIVERY = "delivery"
 
 
 @frees_scratch
@@ -42,64 +47,108 @@ def run_features(
 class FeatureTable:
     """A stored feature table that stays equal to a full rebuild as deliveries arrive.
 
-    A delivery moves the mean of nearly every DRG and so nearly every z-score, which is why each
-    one writes a new snapshot. What it saves is the shuffling: provider-days and patient histories,
-    the two large groupings, are recounted only around the start dates that the delivery touches.
+    A delivery moves the mean of nearly every DRG and so nearly every z-score. Each claim is
+    therefore stored once, and what it shares with others once per group: updating a group's row
+    corrects all its earlier claims. A delivery writes only its own claims, the counts of the keys
+    that it touches and the small DRG profile; ``read`` joins them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = BatchTable(spark, folder)
+        def table(name: str, *merge, order: str | None = None) -> BatchTable:
+            return BatchTable(spark, f"{folder}/{name}", *merge, order=order)
+
+        self._spark = spark
+        self._claims = table("claims", order=S.ROW_ID)
+        self._replaced = table("replaced")
+        self._peers = table("peers")
+        self._pairs = table("pairs", add_up(S.PAIR))
+        self._provider_days = table("provider_days", add_up(S.PROVIDER_DAY))
+        self._history_days = table("history_days", add_up(S.HISTORY_DAY), order=S.START_DATE)
+        self._duplicates = table("duplicates", keep_latest(S.HISTORY_DAY))
+        if BatchTable(spark, folder).last_batch() >= 0:
+            raise FileExistsError(f"{folder} holds whole snapshots; deliver into a new folder")
 
     def merge(self, number: int, delivery: DataFrame) -> None:
-        """Insert or replace claims by ``row_id``. A delivery that was applied is skipped."""
-        if self._table.has(number):
+        """Insert or replace claims by ``row_id``.
+
+        A delivery that was applied is skipped. One that stopped halfway has to be applied again
+        before the table can be read or take another.
+        """
+        if self._claims.has(number):
             return
+        if number != self._replaced.last_batch():
+            self._require_whole()
         S.require_columns(delivery, (S.ROW_ID, *features.INPUT_COLUMNS), "the delivery")
-        labels = S.present_columns(delivery, S.LABELS)
-        delivery = delivery.select(S.ROW_ID, *features.INPUT_COLUMNS, *labels)
-        with scratch_scope(delivery.sparkSession):
-            if self._table.last_batch() < 0:
-                refreshed = _with_features(spread(delivery), features.summarise_claims(delivery))
-            else:
-                refreshed = _refresh(self._table.read(), delivery)
-            self._table.replace(number, refreshed.select(*delivery.columns, *S.FEATURES))
+        columns = (S.ROW_ID, *features.INPUT_COLUMNS, *S.present_columns(delivery, S.LABELS))
+        added = delivery.select(*columns, F.lit(number).cast("long").alias(DELIVERY))
+        with scratch_scope(self._spark):
+            earlier = self._current_claims() if self._claims.last_batch() >= 0 else added.limit(0)
+            removed = self._replaced.append(number, _with_ids_of(earlier, added))
+            change = partial(_count_change, added, removed)
+            current = _without(earlier, removed).unionByName(added, allowMissingColumns=True)
+            concurrently(
+                self._spark,
+                lambda: self._peers.replace(number, features.drg_peer_profile(current)),
+                lambda: self._pairs.append(number, change(features.pair_counts)),
+                lambda: self._provider_days.append(number, change(features.provider_day_counts)),
+                lambda: self._recount_duplicates(number, change(features.history_day_counts)),
+            )
+            self._claims.append(number, added)
 
     def read(self) -> DataFrame:
         """The features of all claims delivered so far."""
-        stored = self._table.read()
-        return fill_null_keys(stored, [S.DRG]).select(features.feature_columns(stored))
-
-
-def _with_features(claims: DataFrame, summaries: features.Summaries) -> DataFrame:
-    """Add the signals but keep a missing DRG null: such a claim must never gain peers."""
-    remembered = claims.withColumn("_drg", F.col(S.DRG))
-    return features.with_features(remembered, summaries).withColumn(S.DRG, F.col("_drg"))
-
-
-def _refresh(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    # Only ids meet in this join. Few match as a rule, so the whole rows need no shuffle.
-    keys, delivered_keys = (rows.select(S.ROW_ID, S.START_DATE) for rows in (stored, delivery))
-    replaced = materialize(keys.join(delivered_keys, S.ROW_ID, "left_semi"))
-    kept = stored.join(replaced, S.ROW_ID, "left_anti")
-    if not fits_broadcast(replaced):
-        kept = materialize(kept)
-
-    # A count can change up to `days` from a changed claim, and depends on `days` beyond that.
-    days = features.DUPLICATE_DAYS
-    reach = materialize(features.days_near(delivered_keys.unionByName(replaced), 2 * days))
-    kept = join_lookup(kept, reach, [S.START_DATE])
-    is_touched = (F.col("days_away") <= days).eqNullSafe(True)
-
-    def with_delivery(rows: DataFrame) -> DataFrame:
-        return rows.select(*delivery.columns).unionByName(delivery)
-
-    nearby = with_delivery(kept.where(F.isnotnull("days_away")))
-    summaries = features.summarise_claims(with_delivery(kept), nearby=nearby)
-    distant = (
-        kept.where(~is_touched)
-        .drop("days_away", S.CONCENTRATION, S.PAYMENT_ZSCORE, S.STAY_ZSCORE)
-        .transform(features.pair_concentration, summaries.pairs)
-        .transform(features.peer_zscores, summaries.peers)
-    )
-    touched = _with_features(with_delivery(kept.where(is_touched)), summaries)
-    return distant.unionByName(touched.select(*distant.columns))
+        self._require_whole()
+        claims = self._current_claims()
+        summaries = features.build_summaries(
+            self._spark,
+            peers=self._peers.read,
+            provider_days=self._provider_days.read,
+            pairs=lambda: features.pair_lookup(self._pairs.read()),
+            duplicates=lambda: self._duplicates.read().where(F.col(S.DUPLICATES) > 0),
+        )
+        rows = features.with_features(spread(claims), summaries)
+        return rows.select(features.feature_columns(claims))
+
+    def _current_claims(self) -> DataFrame:
+        return _without(self._claims.read(), self._replaced.read())
+
+    def _require_whole(self) -> None:
+        """Replaced claims are stored first and new ones last, so a stop shows between the two."""
+        if (number := self._replaced.last_batch()) != self._claims.last_batch():
+            raise RuntimeError(f"delivery {number} stopped halfway; apply it again")
+
+    def _recount_duplicates(self, number: int, change: DataFrame) -> None:
+        touched = self._history_days.append(number, change)
+
+        def near(days: int, rows: DataFrame) -> DataFrame:
+            return rows_near(rows, touched, S.HISTORY, days).drop("days_away")
+
+        # A count can change up to `days` from a changed claim, and depends on `days` beyond that.
+        days = features.DUPLICATE_DAYS
+        nearby = self._history_days.read(partial(near, 2 * days))
+        recounted = near(days, features.count_duplicates(nearby))
+        # A day without duplicates needs a row only if it may have lost them.
+        if touched.where(F.col(features.N_ROWS) < 0).isEmpty():
+            recounted = recounted.where(F.col(S.DUPLICATES) > 0)
+        self._duplicates.append(number, recounted)
+
+
+def _with_ids_of(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The stored claims that come again. The range of ids lets the scan skip other files."""
+    ids = delivery.select(S.ROW_ID)
+    lowest, highest = ids.agg(F.min(S.ROW_ID), F.max(S.ROW_ID)).first()
+    in_range = stored.where(F.col(S.ROW_ID).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(ids, S.ROW_ID, "left_semi")
+
+
+def _without(claims: DataFrame, versions: DataFrame) -> DataFrame:
+    return claims.join(versions.select(S.ROW_ID, DELIVERY), [S.ROW_ID, DELIVERY], "left_anti")
+
+
+def _count_change(
+    added: DataFrame, removed: DataFrame, count: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The counts of the ``added`` claims, followed by the negated counts of the ``removed``."""
+    lost = count(removed)
+    negated = {name: -F.col(name) for name in lost.columns if name not in removed.columns}
+    return count(added).unionByName(lost.withColumns(negated))

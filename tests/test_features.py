@@ -108,6 +108,42 @@ def test_a_delivery_is_counted_up_to_the_edge_of_its_reach(spark, tmp_path):
     assert values(table.read(), S.VELOCITY) == [1, 1, 1, 1, 1, None, 1]
 
 
+def test_a_claim_moved_away_and_back_takes_its_counts_along(spark, tmp_path):
+    claims = typed_claims(spark, clm_from_dt=[day(0), day(0), day(30)], prvdr_num="H", clm_id="A")
+    first = claims.where("row_id = 0")
+    table = FeatureTable(spark, str(tmp_path))
+    table.merge(0, claims)
+    table.merge(1, first.withColumn(S.START_DATE, F.lit(day(28))))
+    assert bag(table.read(), S.ROW_ID, S.VELOCITY, S.DUPLICATES).keys() == {
+        (0, 1, 1),
+        (1, 1, 0),
+        (2, 1, 1),
+    }
+    table.merge(2, first)
+    table.merge(3, claims.limit(0))
+    assert_same_rows(table.read(), features.claim_features(claims))
+    assert spark.read.parquet(f"{tmp_path}/claims/*").count() == 5
+
+
+@pytest.mark.usefixtures("frequent_merges")
+def test_a_delivery_that_stopped_halfway_is_applied_once(spark, tmp_path, monkeypatch):
+    dates = [day(0), day(1), day(2)]
+    claims = typed_claims(spark, clm_from_dt=dates, prvdr_num="H", clm_id="A", clm_drg_cd="1")
+    claims = claims.withColumn(S.PAYMENT, F.col(S.ROW_ID) * 10.0)
+    table = FeatureTable(spark, str(tmp_path))
+    table.merge(0, claims.where("row_id < 2").withColumn(S.PAYMENT, F.lit(1e200)))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(features, "pair_counts", lambda rows: 1 / 0)
+        table.merge(1, claims)
+
+    restarted = FeatureTable(spark, str(tmp_path))
+    for refused in (restarted.read, lambda: restarted.merge(2, claims)):
+        with pytest.raises(RuntimeError, match="delivery 1 stopped halfway"):
+            refused()
+    restarted.merge(1, claims)
+    assert_same_rows(restarted.read(), features.claim_features(claims))
+
+
 def test_a_transfer_on_the_day_of_discharge_is_no_overlap(spark):
     stays = [("A", 0, 9), ("A", 2, 3), ("B", 2, None), ("B", 9, 12), ("C", 9, 8), (None, 1, 30)]
     providers, starts, ends = map(list, zip(*stays))
