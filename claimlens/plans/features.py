@@ -72,7 +72,8 @@ class FeatureTable:
         """Insert or replace claims by ``row_id``.
 
         A delivery that was applied is skipped. One that stopped halfway has to be applied again
-        before the table can be read or take another.
+        before the table can be read or take another. The first delivery decides whether the table
+        has labels; where a later one lacks them, they are null.
         """
         if self._claims.has(number):
             return
@@ -83,9 +84,11 @@ class FeatureTable:
         added = delivery.select(*columns, F.lit(number).cast("long").alias(DELIVERY))
         with scratch_scope(self._spark):
             earlier = self._current_claims() if self._claims.last_batch() >= 0 else added.limit(0)
+            widened = added.unionByName(earlier.limit(0), allowMissingColumns=True)
+            added = widened.select(*earlier.columns)
             removed = self._replaced.append(number, _with_ids_of(earlier, added))
             change = partial(_count_change, added, removed)
-            current = _without(earlier, removed).unionByName(added, allowMissingColumns=True)
+            current = _without(earlier, removed).unionByName(added)
             concurrently(
                 self._spark,
                 lambda: self._peers.replace(number, features.drg_peer_profile(current)),

@@ -120,7 +120,7 @@ def test_a_claim_moved_away_and_back_takes_its_counts_along(spark, tmp_path):
         (2, 1, 1),
     }
     table.merge(2, first)
-    table.merge(3, claims.limit(0))
+    table.merge(3, claims.limit(0).drop(*S.LABELS))
     assert_same_rows(table.read(), features.claim_features(claims))
     assert spark.read.parquet(f"{tmp_path}/claims/*").count() == 5
 
