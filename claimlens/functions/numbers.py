@@ -1,6 +1,7 @@
 """Arithmetic that stays defined for missing values, NaN and zero denominators."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 # Values that agree to this many decimals count as tied.
 TIE_DECIMALS = 9
 
+# Beyond these sizes squares may overflow or vanish in a double, so values are taken in other units.
+HUGE, TINY, UNIT = 1e120, 1e-120, 2.0**600
+
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
@@ -24,6 +28,22 @@ def zscore(value: Column, mean: Column, deviation: Column) -> Column:
     return finite(F.try_divide(value - mean, deviation))
 
 
+def rescaled(moment: Callable[[Column], Column], column: str) -> Column:
+    """The moment, taken in other units where squares would overflow or vanish in a double."""
+    value = F.col(column)
+    largest = F.max(F.abs(value))
+    return (
+        F.when(largest > HUGE, moment(value / UNIT) * UNIT)
+        .when(largest < TINY, moment(value * UNIT) / UNIT)
+        .otherwise(moment(value))
+    )
+
+
+def safe_unit(largest: Column) -> Column:
+    """A power of two by which to divide values up to ``largest`` before squaring them."""
+    return F.when(largest > HUGE, UNIT).when(largest < TINY, 1 / UNIT).otherwise(1.0)
+
+
 def on_grid(number: Column) -> Column:
     """A number of ordinary size to ``TIE_DECIMALS`` decimals; adding 0 turns -0.0 into 0.0.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
-from claimlens.functions.numbers import finite, zscore
+from claimlens.functions.numbers import finite, rescaled, zscore
 from claimlens.operators.cleaning import fill_null_keys, null_non_finite
 from claimlens.operators.joins import join_lookup, store_if_large
 from claimlens.session import concurrently, spread
@@ -32,24 +32,13 @@ def _n_rows() -> Column:
     return F.count("*").alias(N_ROWS)
 
 
-def _rescaled(moment: Callable[[Column], Column], column: str) -> Column:
-    """The moment, taken in other units where squares would overflow or vanish in a double."""
-    value, unit = F.col(column), 2.0**600
-    largest = F.max(F.abs(value))
-    return (
-        F.when(largest > 1e120, moment(value / unit) * unit)
-        .when(largest < 1e-120, moment(value * unit) / unit)
-        .otherwise(moment(value))
-    )
-
-
 def drg_peer_profile(claims: DataFrame, by: str = S.DRG) -> DataFrame:
     """Per peer group: claims, unpaid claims, and mean and sample deviation of payment and stay."""
     moments = []
     for name, column, _ in PEER_MEASURES:
         all_equal = (F.count(column) > 1) & (F.min(column) == F.max(column))
-        deviation = F.when(all_equal, 0.0).otherwise(_rescaled(F.stddev_samp, column))
-        moments += [_rescaled(F.avg, column).alias(f"{name}_mean"), deviation.alias(f"{name}_sd")]
+        deviation = F.when(all_equal, 0.0).otherwise(rescaled(F.stddev_samp, column))
+        moments += [rescaled(F.avg, column).alias(f"{name}_mean"), deviation.alias(f"{name}_sd")]
     return (
         null_non_finite(claims.select(by, S.PAYMENT, S.STAY))
         .where(F.isnotnull(by))

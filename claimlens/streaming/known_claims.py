@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
+from claimlens.functions.numbers import rescaled, safe_unit
 from claimlens.operators import features
 from claimlens.operators.cleaning import fill_null_keys, null_non_finite
 from claimlens.operators.joins import join_lookup
@@ -114,7 +115,7 @@ def _role_counts(role: str, claims: DataFrame) -> DataFrame:
 
 
 def _peer_moments(claims: DataFrame) -> DataFrame:
-    """Per DRG and measure: count, mean, sum of squared deviations and extremes."""
+    """Per DRG and measure: count, mean, population deviation and extremes."""
     measures = (F.col(column).alias(name) for name, column, _ in features.PEER_MEASURES)
     return (
         null_non_finite(claims)
@@ -124,8 +125,8 @@ def _peer_moments(claims: DataFrame) -> DataFrame:
         .groupBy(S.DRG, "measure")
         .agg(
             F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            (F.var_pop("value") * F.count("*")).alias("squares"),
+            rescaled(F.avg, "value").alias("mean"),
+            rescaled(F.stddev_pop, "value").alias("deviation"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
         )
@@ -134,15 +135,19 @@ def _peer_moments(claims: DataFrame) -> DataFrame:
 
 def _pool_moments(parts: DataFrame) -> DataFrame:
     """Combine batches' moments. A window holds one row per folder that is being merged."""
-    n, mean = F.col("n"), F.col("mean")
+    n, unit = F.col("n"), F.col("unit")
+    mean, deviation = F.col("mean") / unit, F.col("deviation") / unit
+    squares = F.sum(n * (deviation**2 + (mean - F.col("pooled")) ** 2))
     batches = Window.partitionBy(S.DRG, "measure")
+    largest = F.max(F.greatest(F.abs("low"), F.abs("high"))).over(batches)
     return (
-        parts.withColumn("pooled", F.sum(n * mean).over(batches) / F.sum(n).over(batches))
+        parts.withColumn("unit", safe_unit(largest))
+        .withColumn("pooled", F.sum(n * mean).over(batches) / F.sum(n).over(batches))
         .groupBy(S.DRG, "measure")
         .agg(
             F.sum(n).alias("n"),
-            F.max("pooled").alias("mean"),
-            F.sum(F.col("squares") + n * (mean - F.col("pooled")) ** 2).alias("squares"),
+            F.max(F.col("pooled") * unit).alias("mean"),
+            (F.sqrt(squares / F.sum(n)) * F.max(unit)).alias("deviation"),
             F.min("low").alias("low"),
             F.max("high").alias("high"),
         )
@@ -150,7 +155,7 @@ def _pool_moments(parts: DataFrame) -> DataFrame:
 
 
 def _peer_profile(moments: DataFrame) -> DataFrame:
-    deviation = F.when(F.col("low") < F.col("high"), F.sqrt(F.col("squares") / (F.col("n") - 1)))
+    deviation = F.expr("if(low < high, deviation * sqrt(n / (n - 1)), NULL)")
     columns = [F.max("n").alias(features.N_ROWS)]
     for name, _, _ in features.PEER_MEASURES:
         is_measure = F.col("measure") == name

@@ -9,13 +9,13 @@ from pyspark.errors import StreamingQueryException
 from claimlens import schema as S
 from claimlens.detectors.ensemble import fit_ensemble
 from claimlens.detectors.training import Settings
-from claimlens.operators.features import drg_peer_profile
+from claimlens.operators.features import drg_peer_profile, peer_zscores
 from claimlens.queries import tables
 from claimlens.queries.features_sql import LABELLED_FEATURES, with_features
 from claimlens.queries.streams_sql import MESSAGES
 from claimlens.scratch import materialize
 from claimlens.streaming.alerts import DuplicateAlerts, PaymentAlerts
-from claimlens.streaming.known_claims import on_days_near
+from claimlens.streaming.known_claims import KnownClaims, on_days_near
 from claimlens.streaming.referrals import ArrivalReferrals
 from claimlens.streaming.summaries import IntakeAudit, ProviderVelocity
 from tests.support import arrow_table, assert_same_rows, day, run_sql, typed_claims, values
@@ -87,6 +87,16 @@ def test_a_late_claim_adds_only_its_own_days_to_what_is_read(spark):
     assert "PushedFilters: [Or(And(" in read._jdf.queryExecution().executedPlan().toString()
 
 
+def test_an_extreme_arrival_does_not_silence_its_group(spark, tmp_path):
+    payments = [1.0, 2.0, 3.0, 1e200, 0.0, 0.0, 0.0, 1e-300]
+    claims = typed_claims(spark, clm_drg_cd=list("AAAABBBB"), clm_pmt_amt=payments)
+    known = KnownClaims(spark, str(tmp_path))
+    for number in (0, 1):
+        known.add(number, claims.where(f"row_id % 2 = {number}"))
+    scored = peer_zscores(claims, known.summaries_for(claims).peers)
+    assert values(scored, S.PAYMENT_ZSCORE) == pytest.approx([-0.5, -0.5, -0.5, 1.5] * 2)
+
+
 def test_a_payment_is_alerted_once_and_only_above_three_deviations(spark, tmp_path, deliver):
     past = typed_claims(spark, clm_drg_cd="A", clm_pmt_amt=[10.0, 20.0, 30.0])
     job = PaymentAlerts(spark, str(tmp_path / "job"), drg_peer_profile(past))
