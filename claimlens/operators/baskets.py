@@ -44,11 +44,14 @@ def los_buckets(claims: DataFrame) -> DataFrame:
     return claims.withColumn(STAY_BUCKET, bucket(F.col(S.STAY), STAY_BUCKET_EDGES, STAY_BUCKETS))
 
 
-def claim_baskets(claims: DataFrame, missing_item: str | None = None) -> DataFrame:
+def claim_baskets(
+    claims: DataFrame, missing_item: str | None = None, edges: Sequence[float | None] | None = None
+) -> DataFrame:
     """Add ``items``: a sorted array of the claim's three codes, two buckets and physician pairing.
 
     A missing code or bucket gives no item, so that no rule is about missing data, unless
-    ``missing_item`` says what to call it.
+    ``missing_item`` says what to call it. With the ``payment_quartile_edges`` of other claims as
+    ``edges``, a payment item means what it meant there.
     """
     S.require_columns(claims, INPUT_COLUMNS, "the claims export")
 
@@ -61,7 +64,7 @@ def claim_baskets(claims: DataFrame, missing_item: str | None = None) -> DataFra
     # Unlike array_compact, this keeps the whole stage in generated code.
     present = F.array_remove(F.array(*(F.coalesce(slot, F.lit("")) for slot in slots)), "")
     items = F.sort_array(F.array_distinct(present) if missing_item else present)
-    return los_buckets(payment_quartiles(claims)).select(*claims.columns, items.alias(ITEMS))
+    return los_buckets(payment_quartiles(claims, edges)).select(*claims.columns, items.alias(ITEMS))
 
 
 def payment_stay_buckets(claims: DataFrame) -> DataFrame:

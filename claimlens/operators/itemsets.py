@@ -82,7 +82,13 @@ def frequent_itemsets(
     """
     n_baskets, _, _, singles = census or item_census(baskets, min_support).first()
     is_frequent = F.col("freq") >= least_count(min_support, n_baskets)
-    kept = F.col(ITEMS) if singles is None else F.filter(ITEMS, lambda item: item.isin(singles))
+    frequent = _subset_counts(baskets, singles).where(is_frequent)
+    return frequent.withColumn("support", F.col("freq") / max(n_baskets, 1))
+
+
+def _subset_counts(baskets: DataFrame, among: list[str] | None) -> DataFrame:
+    """The ``freq`` of every set that some basket holds, of all items or just those ``among``."""
+    kept = F.col(ITEMS) if among is None else F.filter(ITEMS, lambda item: item.isin(among))
     return (
         baskets.select(kept.alias(ITEMS))
         .groupBy(ITEMS)
@@ -91,13 +97,14 @@ def frequent_itemsets(
         .select(_masked(ITEMS, 1).alias(ITEMS), "copies")
         .groupBy(ITEMS)
         .agg(F.sum("copies").alias("freq"))
-        .where(is_frequent & (F.size(ITEMS) > 0))
-        .withColumn("support", F.col("freq") / max(n_baskets, 1))
+        .where(F.size(ITEMS) > 0)
     )
 
 
-def _is_confident(min_confidence: float) -> Column:
-    return F.col("freq") >= F.col("antecedent_freq") * F.lit(Decimal(str(min_confidence)))
+def _is_confident(
+    min_confidence: float, whole: str = "freq", antecedent: str = "antecedent_freq"
+) -> Column:
+    return F.col(whole) >= F.col(antecedent) * F.lit(Decimal(str(min_confidence)))
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
@@ -145,10 +152,48 @@ def itemset_report(itemsets: DataFrame) -> DataFrame:
     return itemsets.select(itemset_text(F.col(ITEMS)).alias(ITEMS), size, "freq", "support")
 
 
+def _sides_as_text() -> list[Column]:
+    return [itemset_text(F.col(side)).alias(f"{side}s") for side in ("antecedent", "consequent")]
+
+
 def rule_report(rules: DataFrame) -> DataFrame:
     """Rules for people to read: both sides as text, then the metrics."""
-    sides = (itemset_text(F.col(side)).alias(f"{side}s") for side in ("antecedent", "consequent"))
-    return rules.select(*sides, *S.RULE_METRICS)
+    return rules.select(*_sides_as_text(), *S.RULE_METRICS)
+
+
+def recheck_rules(
+    rules: DataFrame,
+    baskets: DataFrame,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Each rule of ``mine_rules`` with its counts and strength in other baskets.
+
+    A rule ``still_holds`` if it meets both limits there. A ratio with nothing to divide by is null.
+    The baskets' subsets are counted as in mining, so no basket is compared with every rule.
+    """
+    whole = F.sort_array(F.concat("antecedent", "consequent"))
+    rules = materialize(rules.withColumn("both", whole))
+    items = rules.select(F.explode("both")).distinct().take(MAX_PRUNING_ITEMS + 1)
+    among = [item for (item,) in items] if len(items) <= MAX_PRUNING_ITEMS else None
+    counts, n_baskets = materialize(_subset_counts(baskets, among)), baskets.count()
+    parts = {part: f"n_{part}" for part in ("antecedent", "consequent", "both")}
+    for part, count in parts.items():
+        rules = join_lookup(rules, counts.toDF(part, count), [part]).fillna({count: 0})
+
+    n_antecedent, n_consequent, n_both = map(F.col, parts.values())
+    confidence = F.try_divide(n_both, n_antecedent)
+    is_frequent = n_both >= max(least_count(min_support, n_baskets), 1)
+    is_confident = _is_confident(min_confidence, "n_both", "n_antecedent")
+    return rules.select(
+        *_sides_as_text(),
+        *("support", "confidence", "lift"),
+        *parts.values(),
+        F.try_divide(n_both, F.lit(n_baskets)).alias("new_support"),
+        confidence.alias("new_confidence"),
+        F.try_divide(confidence * n_baskets, n_consequent).alias("new_lift"),
+        (is_frequent & is_confident).alias("still_holds"),
+    )
 
 
 def _strongest_first() -> list[Column]:

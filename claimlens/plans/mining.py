@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlens import schema as S
 from claimlens.operators import itemsets
-from claimlens.operators.baskets import INPUT_COLUMNS, claim_baskets
+from claimlens.operators.baskets import INPUT_COLUMNS, claim_baskets, payment_quartile_edges
 from claimlens.plans.reporting import log, report_rows
-from claimlens.scratch import frees_scratch
+from claimlens.scratch import frees_scratch, materialize
 from claimlens.session import concurrently
 from claimlens.sources.exports import read_export
 from claimlens.sources.locations import Place, locate
@@ -34,3 +35,27 @@ def run_mining(
         lambda: report_rows("Rules of highest lift", itemsets.top_rules(stored)),
     )
     return stored
+
+
+@frees_scratch
+def run_rule_recheck(
+    spark: SparkSession,
+    export: Place,
+    new_claims: Place,
+    output: Place,
+    min_support: float = itemsets.MIN_SUPPORT,
+    min_confidence: float = itemsets.MIN_CONFIDENCE,
+) -> DataFrame:
+    """Test the export's rules on new claims; store and return each rule with its new strength.
+
+    New payments go into the export's quartiles, and a feed's redeliveries count once.
+    """
+    past, new = read_export(spark, export).select(*INPUT_COLUMNS), read_export(spark, new_claims)
+    if S.FEED_ID in new.columns:
+        new = materialize(new.select(S.FEED_ID, *INPUT_COLUMNS).distinct())
+    edges, limits = payment_quartile_edges(past), (min_support, min_confidence)
+    rules = itemsets.mine_rules(claim_baskets(past, edges=edges), *limits)
+    rechecked = itemsets.recheck_rules(rules, claim_baskets(new, edges=edges), *limits)
+    stored = locate(output).replace(itemsets.rules_by_lift(rechecked))
+    report_rows("Rules on the new claims", stored.groupBy("still_holds").count())
+    return stored

@@ -7,7 +7,7 @@ from claimlens import schema as S
 from claimlens.functions.buckets import PAYMENT_BUCKETS, itemset_text
 from claimlens.operators import baskets, estimates, itemsets
 from claimlens.plans.loading import run_export_load
-from claimlens.plans.mining import run_mining
+from claimlens.plans.mining import run_mining, run_rule_recheck
 from claimlens.queries import tables
 from claimlens.scratch import scratch_path
 
@@ -74,3 +74,9 @@ def high_payment_rule_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the rules that predict a very high payment back to the claims that make them up."""
     claims = _baskets(spark, data_dir)
     return itemsets.baskets_behind_rules(claims, itemsets.mine_rules(claims), PAYMENT_BUCKETS[-1])
+
+
+def recheck_rules_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the labelled claims' rules on the feed's later claims, to see which still hold."""
+    export, feed = (tables.path(data_dir, t) for t in (tables.LABELLED_CLAIMS, tables.CLAIM_FEED))
+    return run_rule_recheck(spark, export, feed, scratch_path(spark, "rechecked_rules"))

@@ -2,14 +2,16 @@
 
 from claimlens.queries.features_sql import FINITE_CLAIMS
 from claimlens.queries.loading_sql import LOADED_CLAIMS
+from claimlens.queries.values_sql import FINITE_NUMBERS
 
 _SLOTS = "drg_item, dx_item, prc_item, payment_bucket, los_bucket, physician_item"
 _ITEMS = f"list_sort(list_distinct([{_SLOTS}]))"
 _REPORT_COLUMNS = """antecedents, consequents, antecedent_support, consequent_support, support,
     confidence, lift, leverage, conviction"""
+_EDGES = "quantile_cont(clm_pmt_amt, [0, 0.25, 0.5, 0.75, 1])"
 
 
-def _baskets(claims: str) -> str:
+def _baskets(claims: str, edges: str = f"{_EDGES} OVER ()") -> str:
     return f"""
 SELECT *, {_ITEMS} AS items
 FROM (
@@ -32,7 +34,7 @@ FROM (
         if(attending = operating, 'SOLO_PHYSICIAN', 'PHYS_PAIR=' || attending || '_' || operating)
             AS physician_item
     FROM (
-        SELECT *, quantile_cont(clm_pmt_amt, [0, 0.25, 0.5, 0.75, 1]) OVER () AS edges,
+        SELECT *, {edges} AS edges,
             coalesce(at_physn_npi, 'Unknown') AS attending,
             coalesce(op_physn_npi, 'Unknown') AS operating
         FROM ({claims})
@@ -56,6 +58,7 @@ def _rules(itemsets: str) -> str:
     return f"""
 WITH itemsets AS MATERIALIZED ({itemsets})
 SELECT whole.items, whole.freq, whole.n_baskets, a.freq AS antecedent_freq,
+    a.items AS antecedent, c.items AS consequent,
     array_to_string(a.items, ', ') AS antecedents, array_to_string(c.items, ', ') AS consequents,
     a.freq / a.n_baskets AS antecedent_support, c.freq / c.n_baskets AS consequent_support,
     whole.freq / whole.n_baskets AS support, whole.freq / a.freq AS confidence,
@@ -131,3 +134,22 @@ FROM ({BASKETS}) AS basket JOIN ({_RULES}) AS rule ON list_has_all(basket.items,
 WHERE consequents = 'pmt_very_high'
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY round(confidence, 9) DESC, antecedents) = 1
 """
+
+_MESSAGES = f"SELECT DISTINCT ON (feed_id) * REPLACE ({FINITE_NUMBERS}) FROM claim_feed"
+_FEED_BASKETS = _baskets(_MESSAGES, f"(SELECT {_EDGES} FROM ({FINITE_CLAIMS}))")
+
+RULES_RECHECKED_ON_FEED = f"""
+WITH new_baskets AS MATERIALIZED ({_FEED_BASKETS}),
+counted AS (
+    SELECT *, (SELECT count(*) FROM new_baskets) AS n,
+        (SELECT count(*) FROM new_baskets AS b WHERE b.items @> rule.antecedent) AS n_antecedent,
+        (SELECT count(*) FROM new_baskets AS b WHERE b.items @> rule.consequent) AS n_consequent,
+        (SELECT count(*) FROM new_baskets AS b WHERE b.items @> rule.items) AS n_both
+    FROM ({_RULES}) AS rule
+)
+SELECT antecedents, consequents, support, confidence, lift, n_antecedent, n_consequent, n_both,
+    n_both / nullif(n, 0) AS new_support, n_both / nullif(n_antecedent, 0) AS new_confidence,
+    n_both * n / nullif(n_antecedent * n_consequent, 0) AS new_lift,
+    n_both > 0 AND 100 * n_both >= n AND 2 * n_both >= n_antecedent AS still_holds
+FROM counted
+"""

@@ -61,6 +61,7 @@ SQL_FORMS = {
     mining.top_rules: mining_sql.TOP_RULES,
     mining.rule_threshold_sweep: mining_sql.RULE_THRESHOLD_SWEEP,
     mining.high_payment_rule_claims: mining_sql.HIGH_PAYMENT_RULE_CLAIMS,
+    mining.recheck_rules_on_feed: mining_sql.RULES_RECHECKED_ON_FEED,
     profiles.payment_band_shares: profiles_sql.PAYMENT_BANDS,
     profiles.physician_roles: profiles_sql.PHYSICIAN_ROLES,
     profiles.physician_overlap: profiles_sql.PHYSICIAN_OVERLAP,
@@ -106,6 +107,7 @@ WITH_LOOKUPS = [
     features.overlapping_stays,
     detection.ecod_flag_reasons,
     mining.high_payment_rule_claims,
+    mining.recheck_rules_on_feed,
     profiles.physician_triangles,
 ]
 
