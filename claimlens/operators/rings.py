@@ -9,10 +9,15 @@ from claimlens.operators.features import pair_counts, pair_shares
 from claimlens.operators.graphs import communities, connected_components, triangle_counts
 from claimlens.operators.joins import join_lookup, store_if_large
 from claimlens.scratch import materialize
+from claimlens.session import concurrently
 
 MIN_RING_CLAIMS = 3
 MIN_RING_CONCENTRATION = 0.8
 
+# The label of a planted ring's claims, and how many of them link two of its physicians.
+RING_PATTERN = "physician_ring"
+MIN_PLANTED_CLAIMS = 2
+
 
 def _names_two_physicians() -> Column:
     attending, operating = map(F.col, S.PAIR)
@@ -95,3 +100,49 @@ def physician_communities(claims: DataFrame) -> DataFrame:
     )
     physicians = members.toDF("npi", "shared_claims", "community")
     return join_lookup(physicians, totals, ["community"]).drop("community")
+
+
+def planted_rings(claims: DataFrame, min_claims: int = MIN_PLANTED_CLAIMS) -> DataFrame:
+    """Each ``npi`` that labelled ring claims link to others; ``planted_id`` is their smallest."""
+    planted = claims.where((F.col(S.LABEL) == 1) & (F.col(S.PATTERN) == RING_PATTERN))
+    links = partnerships(planted).where(F.col("weight") >= min_claims)
+    return connected_components(links).toDF("npi", "planted_id")
+
+
+def with_closest_group(
+    rings: DataFrame, members: DataFrame, groups: DataFrame, kind: str
+) -> DataFrame:
+    """Add to each planted ring the group that overlaps it most; ties go to the smallest id.
+
+    ``members`` are the ``planted_rings``, and ``groups`` gives each ``npi`` one ``{kind}_id`` with
+    its ``{kind}_size``. Overlap is the physicians in both over those in either. A ring that no
+    group touches gets a null id and zeros.
+    """
+    name, size, shared, overlap = (f"{kind}_{part}" for part in ("id", "size", "shared", "overlap"))
+    closest = F.min_by(F.struct(name, size, shared, overlap), F.struct(-F.col(overlap), name))
+    matches = (
+        members.join(groups.select("npi", name, size), "npi")
+        .groupBy("planted_id", name, size)
+        .agg(F.count("*").alias(shared))
+        .transform(join_lookup, rings.select("planted_id", "planted_size"), ["planted_id"])
+        .withColumn(overlap, F.expr(f"{shared} / (planted_size + {size} - {shared})"))
+        .groupBy("planted_id")
+        .agg(closest.alias("closest"))
+        .select("planted_id", "closest.*")
+    )
+    return rings.join(matches, "planted_id", "left").fillna(0, [size, shared, overlap])
+
+
+def physician_ring_validation(claims: DataFrame) -> DataFrame:
+    """Per planted ring, the ring group and the community that recover it best without labels."""
+    S.require_columns(claims, S.LABELS, "the claims export")
+    members, groups, divisions = concurrently(
+        claims.sparkSession,
+        lambda: materialize(planted_rings(claims)),
+        lambda: physician_ring_groups(claims),
+        lambda: physician_communities(claims),
+    )
+    rings = materialize(members.groupBy("planted_id").agg(F.count("*").alias("planted_size")))
+    by_group = with_closest_group(rings, members, groups, "ring")
+    by_community = with_closest_group(rings, members, divisions, "community")
+    return by_group.join(by_community.drop("planted_size"), "planted_id")

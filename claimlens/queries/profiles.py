@@ -69,3 +69,8 @@ def physician_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 def physician_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide physicians into communities that bill mostly among themselves."""
     return rings.physician_communities(labelled_claims(spark, data_dir))
+
+
+def physician_ring_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each planted ring the ring groups and the communities recover."""
+    return rings.physician_ring_validation(labelled_claims(spark, data_dir))
