@@ -20,12 +20,13 @@ from claimlens.plans import scoring
 from claimlens.plans.charts import run_charts
 from claimlens.plans.features import FeatureTable, run_features
 from claimlens.plans.loading import CurrentClaims, run_export_load
-from claimlens.plans.mining import run_mining
+from claimlens.plans.mining import run_mining, run_rule_recheck
 from claimlens.plans.preprocessing import PreprocessingOutputs, run_preprocessing, run_quarantine
+from claimlens.plans.rescreening import run_rescreening
 from claimlens.plans.screening import STAGE_INPUTS, Screening
 from claimlens.plans.validation import run_validation
 from claimlens.session import build_session
-from claimlens.sources.exports import read_export, read_export_lines
+from claimlens.sources.exports import export_lines_at, read_export
 from claimlens.sources.locations import DatabaseTable, locate
 from claimlens.sources.monthly import MonthlyClaims
 from claimlens.streaming import alerts, ingest, summaries
@@ -35,6 +36,7 @@ from claimlens.streaming.referrals import ArrivalReferrals
 # Each job with its positional arguments and what it does.
 JOBS = {
     "screen": ("source folder", "run every stage; after a stop, go on from the last finished one"),
+    "rescreen": ("source folder feed later", "add a feed to a screening; list changed referrals"),
     "preprocess": ("raw folder", "audit and clean raw claims; write the export and summaries"),
     "preprocess-database": ("url table export", "do the same inside a database, through JDBC"),
     "rejects": ("raw quarantine", "list the raw rows that cleaning drops, with the reason"),
@@ -44,6 +46,7 @@ JOBS = {
     "features": ("export features", "give every claim its seven signals"),
     "refresh": ("export folder", "merge a delivery into a stored feature table"),
     "rules": ("export rules", "mine association rules"),
+    "recheck": ("export claims rules", "test an export's association rules on new claims"),
     "score": ("features results", "score claims with four detectors and count their votes"),
     "score-rings": ("export results", "score claims with physician rings as an eighth feature"),
     "refer": ("results referrals", "list the claims that enough detectors flag"),
@@ -95,18 +98,20 @@ def parse_arguments(words: Sequence[str] | None = None) -> Namespace:
 
 
 def _add_options(jobs: dict[str, ArgumentParser]) -> None:
-    for name in ("screen", "score", "score-rings", "train"):
+    for name in ("screen", "rescreen", "score", "score-rings", "train"):
         jobs[name].add_argument("--flag-percentile", type=float, default=Settings.flag_percentile)
         jobs[name].add_argument("--seed", type=int, default=Settings.seed)
         jobs[name].add_argument("--compact-tails", action="store_true", help="approximate ECOD")
     for name in ("screen", "features"):
+        jobs[name].add_argument("--history-order", action="store_true", help="list by patient")
+    for name in ("screen", "rescreen", "features"):
         jobs[name].add_argument(
             "--exclude-drgs", nargs="+", default=(), help="DRGs that are no peer groups, like 000"
         )
-    for name in ("screen", "rules"):
+    for name in ("screen", "rules", "recheck"):
         jobs[name].add_argument("--min-support", type=float, default=MIN_SUPPORT)
         jobs[name].add_argument("--min-confidence", type=float, default=MIN_CONFIDENCE)
-    for name in ("screen", "refer"):
+    for name in ("screen", "rescreen", "refer"):
         jobs[name].add_argument("--min-votes", type=int, default=MIN_VOTES)
     for name in ("upsert", "refresh"):
         jobs[name].add_argument("--batch", type=int, required=True, help="a rising batch number")
@@ -118,7 +123,6 @@ def _add_options(jobs: dict[str, ArgumentParser]) -> None:
     jobs["screen"].add_argument(
         "--distributions", action=BooleanOptionalAction, default=True, help="chart the scores"
     )
-    jobs["features"].add_argument("--history-order", action="store_true", help="sort by patient")
     jobs["screen"].add_argument("--stage", choices=STAGE_INPUTS, help="run this stage alone")
     jobs["preprocess-database"].add_argument(
         "--split-on", required=True, help="an integer SQL expression that divides the rows"
@@ -153,6 +157,10 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
                 screening.run_stage(args.stage)
             else:
                 screening.run()
+        case "rescreen":
+            choices = {"exclude_drgs": args.exclude_drgs, "min_votes": args.min_votes}
+            past = Screening(spark, args.source, args.folder, settings=_settings(args), **choices)
+            run_rescreening(spark, past, args.feed, args.later)
         case "preprocess":
             run_preprocessing(spark, args.raw, PreprocessingOutputs.in_folder(args.folder))
         case "preprocess-database":
@@ -161,7 +169,7 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
         case "rejects":
             run_quarantine(spark, args.raw, args.quarantine)
         case "load":
-            run_export_load(read_export_lines(spark, args.files), args.claims, args.quarantine)
+            run_export_load(export_lines_at(spark, args.files), args.claims, args.quarantine)
         case "publish":
             MonthlyClaims(spark, args.folder).replace_months(read_export(spark, args.export))
         case "upsert":
@@ -176,6 +184,9 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
             _write_output(args, features.read)
         case "rules":
             run_mining(spark, args.export, args.rules, args.min_support, args.min_confidence)
+        case "recheck":
+            limits = (args.min_support, args.min_confidence)
+            run_rule_recheck(spark, args.export, args.claims, args.rules, *limits)
         case "score":
             settings = _settings(args)
             scoring.run_scoring(spark, args.features, args.results, args.distributions, settings)
@@ -223,6 +234,7 @@ def _screening(spark: SparkSession, args: Namespace) -> Screening:
         min_votes=args.min_votes,
         distributions=args.distributions,
         is_hand_saved=args.hand_saved,
+        history_order=args.history_order,
     )
 
 

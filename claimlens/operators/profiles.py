@@ -13,6 +13,7 @@ from claimlens.operators.cleaning import fill_null_keys
 from claimlens.operators.features import N_ROWS, drg_peer_profile, peer_zscores, provider_day_counts
 from claimlens.operators.joins import join_lookup
 from claimlens.operators.ranking import ORDINAL, frequencies_descending, top_ranked, with_ordinal
+from claimlens.scratch import materialize
 
 
 def category_shares(rows: DataFrame, sizes: Mapping[str, Column], label: str) -> DataFrame:
@@ -125,6 +126,13 @@ def top_payment_outliers(claims: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def claims_in_history_order(claims: DataFrame) -> DataFrame:
-    """Number all claims by patient, primary diagnosis, DRG and start date."""
-    order = [*S.HISTORY, F.asc_nulls_last(S.START_DATE), S.ROW_ID]
+    """Number all claims by patient, primary diagnosis, DRG and start date.
+
+    Ties go by the claims' ``ROW_KEYS``, or by their place in a stored copy if they have none.
+    """
+    ties = S.present_columns(claims, S.ROW_KEYS)
+    if not ties:
+        placed = materialize(claims).withColumn(S.ROW_ID, F.monotonically_increasing_id())
+        return claims_in_history_order(placed).drop(S.ROW_ID)
+    order = [*S.HISTORY, F.asc_nulls_last(S.START_DATE), *ties]
     return with_ordinal(fill_null_keys(claims, S.HISTORY), order)

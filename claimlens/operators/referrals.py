@@ -3,6 +3,8 @@
 A referral is a priority for review, not a finding of fraud.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from claimlens.operators.ranking import ORDINAL, frequencies_descending, with_gr
 
 MIN_VOTES = 3
 
+STATUS = "referral_status"
+EARLIER_VOTES = f"earlier_{S.VOTES}"
+
 
 def is_referred(min_votes: int = MIN_VOTES) -> Column:
     """Whether enough detectors flag the claim."""
@@ -31,6 +36,26 @@ def referrals(results: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     return results.where(is_referred(min_votes)).drop(*S.LABELS).select("*", is_unassigned_drg())
 
 
+def referral_changes(
+    earlier: DataFrame, later: DataFrame, keys: Sequence[str], min_votes: int = MIN_VOTES
+) -> DataFrame:
+    """The later results with the earlier ECOD scores and votes, and a ``referral_status``.
+
+    That is ``kept``, ``new``, ``withdrawn`` or ``none``. ``keys`` name one row in either run, and a
+    claim that the earlier run lacks counts as not referred there.
+    """
+    score = S.SCORES["ecod"]
+    verdicts = earlier.select(*keys, score, S.VOTES).toDF(*keys, f"earlier_{score}", EARLIER_VOTES)
+    was_referred = F.col(EARLIER_VOTES) >= min_votes
+    status = (
+        F.when(is_referred(min_votes) & was_referred, "kept")
+        .when(is_referred(min_votes), "new")
+        .when(was_referred, "withdrawn")
+        .otherwise("none")
+    )
+    return later.join(verdicts, list(keys), "left").withColumn(STATUS, status)
+
+
 def referral_count(results: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """One row with the number ``n`` of referred claims."""
     return results.agg(F.count_if(is_referred(min_votes)).alias("n"))

@@ -10,6 +10,8 @@ from claimlens import schema as S
 from claimlens.operators import features
 from claimlens.operators.cleaning import fill_null_keys
 from claimlens.operators.joins import join_lookup
+from claimlens.operators.profiles import claims_in_history_order
+from claimlens.operators.ranking import ORDINAL
 from claimlens.plans.reporting import log
 from claimlens.scratch import frees_scratch, materialize, scratch_scope
 from claimlens.session import concurrently, spread
@@ -29,19 +31,23 @@ def run_features(
     output: Place,
     exclude_drgs: Sequence[str] = (),
     in_history_order: bool = False,
+    listing: Place | None = None,
 ) -> DataFrame:
     """Give every exported claim its seven signals; store and return the feature table.
 
-    ``in_history_order`` sorts the files by patient, primary diagnosis, DRG and start date.
+    ``in_history_order`` sorts its files by patient, primary diagnosis, DRG and start date, and a
+    ``listing`` gets a copy in that order for reviewers. Either adds each row's ``ordinal``.
     """
     claims = read_export(spark, export)
     log.info("Claims loaded: %d", claims.count())
-    rows = features.claim_features(claims, (S.ROW_ID, S.DIAGNOSIS, S.START_DATE), exclude_drgs)
-    if in_history_order:
-        placed = materialize(rows).withColumn("_place", F.monotonically_increasing_id())
-        ties = S.present_columns(placed, (S.ROW_ID, "_place"))
-        rows = placed.orderBy(*S.HISTORY, F.asc_nulls_last(S.START_DATE), *ties)
-    return locate(output).replace(rows.select(features.feature_columns(claims)))
+    rows = features.claim_features(claims, (*S.ROW_KEYS, S.DIAGNOSIS, S.START_DATE), exclude_drgs)
+    if in_history_order or listing:
+        rows = claims_in_history_order(materialize(rows))
+    table = rows.select(features.feature_columns(rows, (*S.ROW_KEYS, ORDINAL)))
+    steps = [lambda: locate(output).replace(table.orderBy(ORDINAL) if in_history_order else table)]
+    if listing:
+        steps.append(lambda: locate(listing).replace(table.orderBy(ORDINAL)))
+    return concurrently(spark, *steps)[0]
 
 
 class FeatureTable:

@@ -21,8 +21,8 @@ from claimlens.plans.validation import run_validation
 from claimlens.scratch import scratch_scope
 from claimlens.session import concurrently
 from claimlens.sources import files
-from claimlens.sources.exports import read_export_lines
-from claimlens.sources.locations import Place, locate
+from claimlens.sources.exports import export_lines_at
+from claimlens.sources.locations import Place, empty_if_present, locate
 
 # The stages in order, each with the stages whose output it reads.
 STAGE_INPUTS = {
@@ -43,6 +43,7 @@ OUTPUT_NAMES = {
     "summaries": "summaries",
     "quarantine": "quarantine.csv",
     "features": "features",
+    "history": "patient_histories.csv",
     "rules": "rules.csv",
     "scores": "scores",
     "distributions": "distributions",
@@ -56,8 +57,9 @@ OUTPUT_NAMES = {
 class Screening:
     """A run from ``source`` to referrals, rules and charts, with its outputs in ``folder``.
 
-    ``source`` is the raw claims table if ``is_raw``, the path of CSV files saved by hand if
-    ``is_hand_saved``, and otherwise a tidy export, which may have labels.
+    ``source`` is the raw claims table if ``is_raw``, CSV files saved by hand or a table of their
+    lines if ``is_hand_saved``, and otherwise a tidy export, which may have labels.
+    ``history_order`` numbers the features by patient history and also lists them so as CSV.
 
     Each stage leaves a record when it starts and another when it has finished. A later attempt
     skips a stage only if it finished for the same source and with the same choices of its own,
@@ -75,6 +77,7 @@ class Screening:
     min_votes: int = MIN_VOTES
     distributions: bool = True
     is_hand_saved: bool = False
+    history_order: bool = False
 
     @property
     def stages(self) -> list[str]:
@@ -82,6 +85,11 @@ class Screening:
         needs_export = self.is_raw or self.is_hand_saved
         return [stage for stage in STAGE_INPUTS if needs_export or stage != "export"]
 
+    @property
+    def export(self) -> Place:
+        """Where the typed claims that the run screens lie."""
+        return self.output("export") if "export" in self.stages else self.source
+
     def output(self, name: str) -> str:
         """The path of one of ``OUTPUT_NAMES``."""
         return f"{self.folder}/{OUTPUT_NAMES[name]}"
@@ -131,7 +139,7 @@ class Screening:
     def _description(self, stage: str) -> str:
         choices = {
             "export": [self.is_hand_saved],
-            "features": sorted(self.exclude_drgs),
+            "features": [sorted(self.exclude_drgs), self.history_order],
             "rules": [self.min_support, self.min_confidence],
             "scores": [self.settings, self.min_votes, self.distributions],
         }
@@ -157,15 +165,17 @@ class Screening:
         files.write_new_text(self.spark, self._record(attempt, stage, "finished"), description)
 
     def _produce(self, stage: str) -> None:
-        spark, output = self.spark, self.output
-        export = output("export") if "export" in self.stages else self.source
+        spark, output, export = self.spark, self.output, self.export
         match stage:
             case "export" if self.is_hand_saved:
-                run_export_load(read_export_lines(spark, self.source), export, output("quarantine"))
+                run_export_load(export_lines_at(spark, self.source), export, output("quarantine"))
             case "export":
                 run_typed_export(spark, self.source, export, output("summaries"))
             case "features":
-                run_features(spark, export, output("features"), self.exclude_drgs)
+                listing = output("history") if self.history_order else None
+                run_features(spark, export, output("features"), self.exclude_drgs, listing=listing)
+                if not listing:
+                    empty_if_present(spark, output("history"))
             case "rules":
                 run_mining(spark, export, output("rules"), self.min_support, self.min_confidence)
             case "scores":

@@ -3,11 +3,13 @@
 from claimlens import schema as S
 from claimlens.queries.features_sql import LABELLED_FEATURES, logged_features
 
-_TERMS = f"""
+
+def _terms(features: str) -> str:
+    return f"""
 WITH cells AS (
     SELECT row_id, unnest(range({len(S.FEATURES)})) AS place, unnest({list(S.FEATURES)}) AS feature,
         round(unnest([{", ".join(S.FEATURES)}]), 9) AS value
-    FROM ({logged_features(LABELLED_FEATURES)})
+    FROM ({logged_features(features)})
 ), shapes AS (
     SELECT feature, abs(avg(centred ** 3)) < 1e-12 * avg(centred ** 2) ** 1.5 AS is_symmetric
     FROM (SELECT feature, value - avg(value) OVER (PARTITION BY feature) AS centred FROM cells)
@@ -20,18 +22,25 @@ SELECT row_id, place, feature,
 FROM cells JOIN shapes USING (feature)
 """
 
-ECOD_SCORES = f"""
+
+def ecod_scores(features: str) -> str:
+    """The ECOD score and flag of each ``row_id`` in a query over features."""
+    return f"""
 SELECT row_id, ecod_score,
     if(ecod_score > quantile_cont(ecod_score, 0.95) OVER (), 1, 0) AS ecod_is_fraud
-FROM labelled_claims
-LEFT JOIN (SELECT row_id, sum(term ORDER BY place) AS ecod_score FROM ({_TERMS}) GROUP BY row_id)
-    USING (row_id)
+FROM ({features})
+LEFT JOIN (
+    SELECT row_id, sum(term ORDER BY place) AS ecod_score FROM ({_terms(features)}) GROUP BY row_id
+) USING (row_id)
 """
 
+
+ECOD_SCORES = ecod_scores(LABELLED_FEATURES)
+
 ECOD_FLAG_REASONS = f"""
 SELECT row_id, ecod_score, feature AS top_feature, if(low > high, 'low', 'high') AS tail,
     term AS top_term, term / ecod_score AS top_share
-FROM ({ECOD_SCORES}) JOIN ({_TERMS}) USING (row_id)
+FROM ({ECOD_SCORES}) JOIN ({_terms(LABELLED_FEATURES)}) USING (row_id)
 WHERE ecod_is_fraud = 1
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY term DESC, place) = 1
 """

@@ -6,6 +6,7 @@ from claimlens import schema as S
 from claimlens.detectors.ensemble import score_claims
 from claimlens.operators import referrals
 from claimlens.operators.features import claim_features
+from claimlens.plans.rescreening import run_rescreening
 from claimlens.plans.scoring import run_referrals
 from claimlens.plans.screening import Screening
 from claimlens.queries import tables
@@ -23,12 +24,38 @@ def scored_claims(spark: SparkSession, data_dir: str, *carried: str) -> DataFram
 def raw_claims_to_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the raw claims from end to end; return every cleaned claim with its verdict."""
     source = tables.path(data_dir, tables.RAW_CLAIMS)
-    screening = Screening(spark, source, scratch_path(spark, "screening"), is_raw=True)
+    return _verdicts(Screening(spark, source, scratch_path(spark, "screening"), is_raw=True))
+
+
+def export_files_to_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the hand-saved exports from end to end; return every loaded line with its verdict."""
+    lines, folder = tables.path(data_dir, tables.EXPORT_LINES), scratch_path(spark, "screening")
+    return _verdicts(Screening(spark, lines, folder, is_hand_saved=True, history_order=True))
+
+
+def _verdicts(screening: Screening) -> DataFrame:
     screening.run()
-    results = locate(screening.output("scores")).read(spark)
+    results = locate(screening.output("scores")).read(screening.spark)
     return results.withColumn("referred", referrals.is_referred())
 
 
+def rescreen_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the labelled claims alone and then with the feed's; say how each referral changes."""
+    export, feed = (tables.path(data_dir, t) for t in (tables.LABELLED_CLAIMS, tables.CLAIM_FEED))
+    earlier = Screening(spark, export, scratch_path(spark, "screening"), distributions=False)
+    for stage in ("features", "scores"):
+        earlier.run_stage(stage)
+    return run_rescreening(spark, earlier, feed, scratch_path(spark, "rescreening")).select(
+        *S.ORIGIN,
+        S.CLAIM_ID,
+        "earlier_ecod_score",
+        referrals.EARLIER_VOTES,
+        *(names[detector] for detector in S.DETECTORS for names in (S.SCORES, S.FLAGS)),
+        S.VOTES,
+        referrals.STATUS,
+    )
+
+
 def referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the claims that at least three detectors flag, with their evidence."""
     results = scored_claims(spark, data_dir, *S.CONTEXT_COLUMNS)

@@ -37,6 +37,8 @@ FEED_ID = "feed_id"
 RECEIVED_AT = "received_at"
 LABEL = "is_injected_fraud"
 PATTERN = "fraud_pattern"
+SOURCE = "source"
+SOURCE_ID = "source_id"
 
 PAYMENT_ZSCORE = "payment_zscore_in_drg"
 STAY_ZSCORE = "los_zscore_in_drg"
@@ -66,6 +68,11 @@ PROVIDER_DAY = (PROVIDER, START_DATE)
 HISTORY = (PATIENT, DIAGNOSIS, DRG)
 HISTORY_DAY = (*HISTORY, START_DATE)
 
+# What tells rows apart: their number in an export, their place in a saved file, or their origin.
+POSITION = ("file_name", "line_no")
+ORIGIN = (SOURCE, SOURCE_ID)
+ROW_KEYS = (ROW_ID, *POSITION, *ORIGIN)
+
 # The raw columns that preprocessing keeps, in table order.
 WORKING_COLUMNS = (
     PATIENT,
@@ -137,7 +144,8 @@ QUALITY_METRICS = ("precision", "recall", "f1")
 COLUMN_TYPES: dict[str, DataType] = {
     RECEIVED_AT: TimestampType(),
     **dict.fromkeys(DATES, DateType()),
-    **dict.fromkeys((ROW_ID, FEED_ID, "line_no", VELOCITY, DUPLICATES, RING_SIZE), LongType()),
+    **dict.fromkeys((ROW_ID, FEED_ID, SOURCE_ID, "line_no", "ordinal"), LongType()),
+    **dict.fromkeys((VELOCITY, DUPLICATES, RING_SIZE), LongType()),
     **dict.fromkeys((SEGMENT, LABEL, SAME_PHYSICIAN, VOTES, *FLAGS.values()), IntegerType()),
     **dict.fromkeys((PAYMENT_ZSCORE, STAY_ZSCORE, DAILY_PAYMENT, CONCENTRATION), DoubleType()),
     **dict.fromkeys((*NUMBERS, *SCORES.values(), *RULE_METRICS, *QUALITY_METRICS), DoubleType()),

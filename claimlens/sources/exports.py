@@ -16,9 +16,8 @@ from claimlens.functions.text import is_blank, null_if_missing, safe_date, safe_
 from claimlens.operators.cleaning import type_claims
 from claimlens.operators.joins import join_lookup
 from claimlens.scratch import materialize
-from claimlens.sources.locations import CsvFiles, ParquetFiles, Place, locate
+from claimlens.sources.locations import TABLE_PREFIX, CsvFiles, ParquetFiles, Place, locate
 
-POSITION = ("file_name", "line_no")
 BLANK, HEADER, CLAIM, MALFORMED = "blank", "header", "claim", "malformed"
 
 
@@ -102,6 +101,19 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def export_lines_at(spark: SparkSession, place: Place) -> DataFrame:
+    """The numbered lines of saved files, or those that a table already holds.
+
+    A ``Location``, ``table:NAME`` or a path ending in ``.parquet`` is such a table.
+    """
+    if isinstance(place, str):
+        is_table = place.startswith(TABLE_PREFIX) or place.rstrip("/").lower().endswith(".parquet")
+        if not is_table:
+            return read_export_lines(spark, place)
+    lines = locate(place).read(spark)
+    return S.require_columns(lines, S.EXPORT_LINES_SCHEMA.names, "the table of export lines")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind``, and the text of the 15 export columns where it has them."""
     fields = F.col("fields")
@@ -116,7 +128,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         # A generator's output is computed once, where a plain column would be copied into filters.
         .withColumn("fields", F.explode_outer(F.array(split_fields(F.col("text")))))
         .select(
-            *POSITION,
+            *S.POSITION,
             "line",
             kind.alias("kind"),
             *(F.get(fields, i).alias(name) for i, name in enumerate(S.EXPORT_COLUMNS)),
@@ -127,12 +139,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def loaded_claims(classified: DataFrame) -> DataFrame:
     """The typed claims among ``classify_lines``, with their positions."""
     claims = classified.where(F.col("kind") == CLAIM)
-    return type_claims(claims.select(*POSITION, *S.EXPORT_COLUMNS))
+    return type_claims(claims.select(*S.POSITION, *S.EXPORT_COLUMNS))
 
 
 def malformed_lines(classified: DataFrame) -> DataFrame:
     """The lines among ``classify_lines`` that someone has to look at."""
-    return classified.where(F.col("kind") == MALFORMED).select(*POSITION, "line")
+    return classified.where(F.col("kind") == MALFORMED).select(*S.POSITION, "line")
 
 
 def audit_export_files(lines: DataFrame) -> DataFrame:

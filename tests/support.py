@@ -1,11 +1,13 @@
 """Building small inputs and comparing results."""
 
+import csv
 import datetime
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -53,6 +55,15 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*(columns or rows.columns)).collect()))
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The records of a CSV folder in file order, as another tool would read them."""
+    rows = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 @contextmanager
 def run_queries(
     spark: SparkSession, queries: Iterable[Callable], data_dir: str

@@ -1,9 +1,7 @@
 """The jobs as a user runs them: from the command line, and across a stop."""
 
-import csv
 import logging
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
@@ -23,7 +21,7 @@ from claimlens.queries import (
 )
 from claimlens.sources.locations import DatabaseTable, locate
 from claimlens.sources.monthly import MonthlyClaims
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, csv_rows, run_sql
 
 
 @pytest.fixture
@@ -32,15 +30,6 @@ def run(spark, caplog):
     return lambda *words: run_job(spark, parse_arguments([str(word) for word in words]))
 
 
-def csv_rows(folder: Path) -> list[dict]:
-    """The records of a CSV folder in file order, as another tool would read them."""
-    rows = []
-    for part in sorted(folder.glob("part-*")):
-        with part.open(newline="", encoding="utf-8") as file:
-            rows += csv.DictReader(file)
-    return rows
-
-
 def test_unlabelled_claims_pass_from_job_to_job_as_csv(spark, run, sample_dir, tmp_path, caplog):
     export, features, results = (tmp_path / f"{n}.csv" for n in ("export", "features", "results"))
     run("preprocess", tables.path(sample_dir, tables.RAW_CLAIMS), tmp_path)
