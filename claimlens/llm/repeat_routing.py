@@ -16,20 +16,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.rows import KEY
 from claimlens.llm.suffix_automaton import merged_spans
-from claimlens.llm.texts import (
-    Batches,
-    as_strings,
-    hashes_of,
-    map_portions,
-    numbered_words,
-    rows_of,
-)
+from claimlens.llm.texts import Batches, map_portions, rows_of, word_hashes
 from claimlens.operators.joins import join_lookup
 from claimlens.operators.ranking import ORDINAL, with_ordinal
 from claimlens.scratch import materialize, materialize_alone
@@ -108,8 +100,7 @@ def _suspect_ranges(texts: DataFrame, window: int) -> DataFrame:
 
 def _sequence_hashes(portion: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Per word of the joined texts, a hash of ``size`` words from it on; and the texts' bounds."""
-    distinct, numbers, bounds = numbered_words(as_strings(portion["text"]))
-    of_words = hashes_of(distinct, xxhash.xxh3_64_intdigest)[numbers]
+    of_words, bounds = word_hashes(portion["text"])
     hashes = np.zeros_like(of_words)
     for shift in range(size):
         hashes[: len(of_words[shift:])] += of_words[shift:]

@@ -9,7 +9,6 @@ maximal spans of long matches that also occur earlier are cut out.
 ``repeat_routing`` says which passages have to meet which shard.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from claimlens.llm.repeat_routing import candidate_passages, passage_routes
 from claimlens.llm.rows import KEY, by_name, by_position, named, position_of, text_key
 from claimlens.llm.suffix_automaton import RepeatFinder, SuffixAutomaton, merged_spans
-from claimlens.llm.texts import per_text, utf8
+from claimlens.llm.texts import per_text, utf8, word_edges
 from claimlens.operators.joins import join_lookup
 from claimlens.scratch import materialize, materialize_alone
 from claimlens.session import temporary_settings
@@ -36,7 +35,6 @@ DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 SPANS = "doc_order long, doc_digest long, start long, end long"
 CUT_TEXT = "text binary, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
-WORD = re.compile(rb"(\S+)")
 
 
 def remove_repeated_spans(
@@ -147,15 +145,15 @@ def _stream_bundles(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _cut_out(text: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple:
     """Each span leaves the gap before it, or the one after it if only that breaks the line."""
-    if not starts:
-        return text, len(text.split()), 0, []
-    spans = merged_spans(np.array(starts), np.array(ends))
-    parts = WORD.split(text)  # Gaps and words take turns, so word i is part 2 * i + 1.
-    n_words, kept, resume = len(parts) // 2, [], 0
+    heads, tails = word_edges(text)
+    n_words, kept, resume = len(heads), [], 0
+    spans = merged_spans(np.array(starts), np.array(ends)) if starts else []
     for start, end in spans:
-        kept += parts[resume : 2 * start]
+        if start > 0:
+            kept.append(text[resume : tails[start - 1]])
         if start > 0 and end < n_words:
-            kept.append(max(parts[2 * start], parts[2 * end], key=lambda gap: b"\n" in gap))
-        resume = 2 * end + 1
+            gaps = (text[tails[word - 1] : heads[word]] for word in (start, end))
+            kept.append(max(gaps, key=lambda gap: b"\n" in gap))
+        resume = heads[end] if end < n_words else len(text)
     n_removed = sum(end - start for start, end in spans)
-    return b"".join(kept + parts[resume:]), n_words, n_removed, spans
+    return b"".join([*kept, text[resume:]]), n_words, n_removed, spans

@@ -1,15 +1,17 @@
 """The suffix automaton (Blumer et al., 1985) of a few word sequences, as flat arrays."""
 
-import io
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 
 # No word is empty, so no match can run from one text into the next.
 SEPARATOR = b""
 
+# The types of an automaton's arrays, in the order of its fields.
+ARRAY_TYPES = (np.uint8, np.int64, np.int64, *[np.int32] * 6)
+
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
@@ -46,15 +48,16 @@ class SuffixAutomaton:
         )
 
     def to_bytes(self) -> bytes:
-        """The arrays in NumPy's own format."""
-        buffer = io.BytesIO()
-        np.savez(buffer, **vars(self))
-        return buffer.getvalue()
+        """The sizes of the arrays, and then their bytes."""
+        arrays = vars(self).values()
+        return b"".join([np.array([array.nbytes for array in arrays], np.int64), *arrays])
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "SuffixAutomaton":
         """The automaton that ``to_bytes`` wrote."""
-        return cls(**np.load(io.BytesIO(data)))
+        sizes = np.frombuffer(data, np.int64, len(ARRAY_TYPES))
+        bounds = pairwise(accumulate(sizes.tolist(), initial=sizes.nbytes))
+        return cls(*map(np.frombuffer, (data[start:end] for start, end in bounds), ARRAY_TYPES))
 
 
 def _construct(symbols: Sequence[int]) -> tuple[list[dict[int, int]], list, list, list]:

@@ -12,6 +12,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -24,6 +25,10 @@ PORTION_BYTES = 2 * 1024 * 1024
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "6m"
 
+# The masks of a little-endian number's first 0 to 8 bytes, and the multipliers of SplitMix64.
+BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
+MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -44,7 +49,7 @@ def word_count(text: Column | str) -> Column:
 
 def single_spaced(text: Column | str) -> Column:
     """The text's words joined by one space."""
-    return F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " "))
+    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
 
 
 def first_words(text: Column | str, count: Column) -> Column:
@@ -81,6 +86,41 @@ def hashes_of(words: pa.Array, hash_bytes: Callable[[bytes], int]) -> np.ndarray
     return np.fromiter(map(hash_bytes, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
 
 
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The byte at which each word starts, and the one after its end."""
+    codes = np.frombuffer(b" %b " % text, np.uint8)
+    is_space = (codes == ord(" ")) | (codes >= ord("\t")) & (codes <= ord("\r"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    return edges[::2], edges[1::2]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, and the bounds of each text's words.
+
+    A word of up to 16 bytes is read as one or two numbers, so only longer ones cost a Python call.
+    """
+    joined = b" ".join([*texts.to_numpy(zero_copy_only=False), b" " * 8])
+    starts, ends = word_edges(joined)
+    sizes = ends - starts
+    eight_bytes_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    heads = eight_bytes_from[starts] & BYTE_MASKS.take(sizes, mode="clip")
+    hashes = _mixed(heads + sizes.view(np.uint64) * MIXERS[0])
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] = _mixed(hashes[longer] ^ eight_bytes_from[ends[longer] - 8])
+    longest = longer[sizes[longer] > 16]
+    words = (joined[a:b] for a, b in zip(starts[longest].tolist(), ends[longest].tolist()))
+    hashes[longest] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(longest))
+    text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
+    return hashes, np.append(0, np.searchsorted(starts, text_ends))
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    for shift, multiplier in zip((30, 27), MIXERS):
+        numbers ^= numbers >> shift
+        numbers *= multiplier
+    return numbers ^ numbers >> 31
+
+
 def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     """The rows as tuples of Python values."""
     return zip(*(column.to_pylist() for column in batch.columns))
