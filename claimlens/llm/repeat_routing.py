@@ -35,6 +35,9 @@ ANCHOR_SHARE = 0.4
 # The search for the least hash keeps each hash's position in these bits of it.
 POSITION_BITS = 2**32 - 1
 
+# Hashing keeps several arrays with a number per word, so it gets small portions of text.
+HASHED_BYTES = 256 * 1024
+
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PASSAGES = "doc_order long, doc_digest long, start long, text binary"
 ANCHORS = "anchor long, doc long, start int, windows int, recurs boolean"
@@ -68,7 +71,7 @@ def passage_routes(passages: DataFrame, window: int) -> DataFrame:
     windows = materialize(
         passages.groupBy("text")
         .agg(F.min("passage").alias("passage"))
-        .transform(map_portions, partial(_window_hashes, window), WINDOWS)
+        .transform(map_portions, partial(_window_hashes, window), WINDOWS, HASHED_BYTES)
     )
     first_holders = (
         windows.groupBy("hash")
@@ -87,7 +90,7 @@ def passage_routes(passages: DataFrame, window: int) -> DataFrame:
 def _suspect_ranges(texts: DataFrame, window: int) -> DataFrame:
     """Per ``doc``, the ``ranges`` of windows whose anchor occurs more than once in the corpus."""
     searched = texts.select("doc", "text")
-    anchors = materialize(map_portions(searched, partial(_anchors, window), ANCHORS))
+    anchors = materialize(map_portions(searched, partial(_anchors, window), ANCHORS, HASHED_BYTES))
     occurrences = F.sum(1 + F.col("recurs").cast("int"))
     repeated = anchors.groupBy("anchor").agg(occurrences.alias("n")).where("n > 1")
     ranges = F.expr("sort_array(collect_set(struct(start, start + windows AS end)))")

@@ -57,10 +57,10 @@ def first_words(text: Column | str, count: Column) -> Column:
     return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, count.cast("int")), "")
 
 
-def portions(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """Slices of whole rows whose ``text`` holds about ``PORTION_BYTES``, or one longer text."""
+def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Batches:
+    """Slices of whole rows whose ``text`` holds about ``size`` bytes, or one longer text."""
     for batch in batches:
-        reached = pc.binary_length(batch["text"]).to_numpy().cumsum() // PORTION_BYTES
+        reached = pc.binary_length(batch["text"]).to_numpy().cumsum() // size
         starts = np.flatnonzero(np.diff(reached, prepend=-1))
         yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
@@ -132,10 +132,12 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def map_portions(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_portions(
+    rows: DataFrame, compute: Callable[[Batches], Batches], schema: str, size: int = PORTION_BYTES
+) -> DataFrame:
     """``mapInArrow`` over the ``portions`` of rows that have a column ``text``."""
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: compute(portions(batches)), schema)
+    return rows.mapInArrow(lambda batches: compute(portions(batches, size)), schema)
 
 
 def per_text(
