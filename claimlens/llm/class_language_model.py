@@ -13,6 +13,7 @@ tokens the join that looks up all others.
 
 import math
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -24,18 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.rows import KEY, attach, named, text_key
-from claimlens.llm.texts import (
-    Batches,
-    as_strings,
-    hashes_of,
-    map_portions,
-    numbered_words,
-    rows_of,
-    utf8,
+from claimlens.llm.texts import Batches, as_strings, hashes_of, map_portions, numbered_words, utf8
+from claimlens.llm.word_classes import (
+    NEIGHBOURS,
+    count_neighbours,
+    exchange_classes,
+    in_blocks,
+    packed,
+    unpacked,
 )
-from claimlens.llm.word_classes import exchange_classes
 from claimlens.operators.joins import join_lookup
+from claimlens.operators.ranking import ORDINAL, with_ordinal
 from claimlens.scratch import materialize, materialize_alone, scratch_scope
+from claimlens.session import shuffle_partitions
 
 # No lower-cased word is spelled like this.
 END = "END"
@@ -51,31 +53,31 @@ ENDING_BYTES = 4
 # A task adds up the bigrams of this many portions of text before it hands them to Spark.
 COUNTED_PORTIONS = 16
 
-SCANNED = """doc_order long, doc_digest long, n_tokens long, n_known long, log_counts double,
-    log_steps double, rare array<binary>"""
+ENCODED = "tokens binary, starts binary, pools binary, rare array<binary>"
+SUMS = """doc_order long, doc_digest long, n_tokens long, n_known long, log_counts double,
+    log_steps double"""
 
 
 @dataclass(frozen=True)
 class Items:
-    """What is clustered: each of the ``own`` words, and then ``pools`` that hold all others."""
+    """What is clustered: each of ``own`` words, and then ``pools`` that hold all others."""
 
-    own: pa.Array
+    own: int
     pools: int
 
     def __len__(self) -> int:
-        return len(self.own) + self.pools
+        return self.own + self.pools
 
-    def of(self, words: pa.Array) -> np.ndarray:
-        """Each word's item."""
+    def pool_of(self, words: pa.Array) -> np.ndarray:
+        """The item that each word has unless it has its own."""
         endings = pc.binary_slice(words, -ENDING_BYTES).dictionary_encode()
         pool = hashes_of(endings.dictionary, zlib.crc32).astype(np.int64) % self.pools
-        place = _places(words, self.own)
-        return place + np.where(place < len(self.own), 0, pool[endings.indices.to_numpy()])
+        return self.own + pool[endings.indices.to_numpy()]
 
 
 @dataclass(frozen=True)
 class ClassLanguageModel:
-    """A fitted model. ``vocabulary`` has the ``count`` of every ``word``, ``common`` its top rows.
+    """A fitted model. ``vocabulary`` has each word's ``count`` and ``item``, ``common`` its top.
 
     ``log_steps[c, d]`` is log10 of P(d | c) over the smoothed number of tokens in class ``d``, so
     a token's log probability is that plus log10 of its own count plus ``smoothing``.
@@ -95,7 +97,6 @@ class ClassLanguageModel:
         cls,
         docs: DataFrame,
         classes: int = 32,
-        own_words: int = 4096,
         pools: int = 8192,
         smoothing: float = 0.1,
         text: str = "text",
@@ -109,17 +110,21 @@ class ClassLanguageModel:
         spark = docs.sparkSession
         texts = docs.select(utf8(text).alias("text"))
         words = map_portions(texts, _count_words, "word binary, n long")
-        vocabulary = materialize(words.groupBy("word").agg(F.sum("n").alias("count")))
-        common = _common_words(vocabulary)
-        own = [word for word, count in rows_of(common[:own_words]) if count >= MIN_OWN_COUNT]
-        items = Items(pa.array(own, pa.binary()), pools)
+        counts = words.groupBy("word").agg(F.sum("n").alias("count"))
+        vocabulary = materialize_alone(spark, lambda: _with_items(materialize(counts), pools))
+        own = vocabulary.where(F.col("count") >= MIN_OWN_COUNT)
+        common, items = _common_words(vocabulary), Items(own.count(), pools)
+
+        def bigrams() -> DataFrame:
+            count = partial(_count_bigrams, common.drop_columns("word"), shuffle_partitions(spark))
+            return in_blocks(_looked_up(texts, own, common, items).mapInArrow(count, NEIGHBOURS))
+
         with scratch_scope(spark):
-            pairs = map_portions(texts, partial(_count_bigrams, items), "pair long, n long")
-            bigrams = materialize(pairs.groupBy("pair").agg(F.sum("n").alias("n")))
-            item_classes, transitions = exchange_classes(bigrams, len(items), classes)
+            neighbours = materialize_alone(spark, bigrams)
+            item_classes, transitions = exchange_classes(neighbours, len(items), classes)
 
         tokens = transitions.sum(axis=0)
-        distinct = np.bincount(item_classes, _words_per_item(vocabulary, items), classes)
+        distinct = _words_per_class(vocabulary, item_classes, classes)
         shares = (tokens + 1) / (tokens.sum() + classes)
         steps = (transitions + classes * shares) / (tokens[:, None] + classes)
         log_steps = np.log10(steps / (tokens + smoothing * (distinct + 1)))
@@ -136,8 +141,7 @@ class ClassLanguageModel:
         key = text_key(doc_id, text)
         texts = docs.select(*named(key), utf8(text).alias("text"))
         sums = materialize_alone(docs.sparkSession, lambda: self._sums(texts))
-        n_tokens, n_known = F.col("n_tokens"), F.col("n_known")
-        log_counts = F.col("log_counts") + (n_tokens - n_known) * math.log10(self.smoothing)
+        n_tokens, n_known, log_counts = F.col("n_tokens"), F.col("n_known"), F.col("log_counts")
         log_total = math.log10(self.n_tokens + self.smoothing * (self.n_words + 1))
         score = log_counts + F.col("log_steps")
         results = {
@@ -151,26 +155,24 @@ class ClassLanguageModel:
 
     def _sums(self, texts: DataFrame) -> DataFrame:
         """Per document: its tokens, and the sums over them that its scores are made of."""
-        model = (self.common, self.items, self.item_classes, self.log_steps, self.smoothing)
-        scanned = map_portions(texts, partial(_scan, *model), SCANNED)
-        scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-        rare = (
-            scanned.select("row", F.explode("rare").alias("word"))
-            .transform(join_lookup, self.vocabulary, ["word"], "inner")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("rare_known"),
-                F.sum(F.log10(F.col("count") + self.smoothing)).alias("rare_log_counts"),
-            )
-        )
-        return (
-            scanned.drop("rare")
-            .join(rare, "row", "left")
-            .withColumn("n_known", F.expr("n_known + coalesce(rare_known, 0)"))
-            .withColumn("log_counts", F.expr("log_counts + coalesce(rare_log_counts, 0)"))
-            .select(*KEY, "n_tokens", "n_known", "log_counts", "log_steps")
-            .dropDuplicates(list(KEY))
-        )
+        model = (self.common.drop_columns("word"), self.item_classes, self.log_steps)
+        encoded = _looked_up(texts, self.vocabulary, self.common, self.items)
+        sums = encoded.mapInArrow(partial(_sum_texts, *model, self.smoothing), SUMS)
+        return sums.dropDuplicates(list(KEY))
+
+
+def _with_items(counts: DataFrame, pools: int) -> DataFrame:
+    """Add each word's ``item``: its rank by count from ``MIN_OWN_COUNT`` on, or else its pool."""
+    is_own = F.col("count") >= MIN_OWN_COUNT
+    items = Items(counts.where(is_own).count(), pools)
+
+    def pool(words: pa.Array) -> pa.Array:
+        return pa.array(items.pool_of(words))
+
+    frequent = counts.where(is_own).withColumn("rarity", -F.col("count"))
+    ranked = with_ordinal(frequent, ["rarity", "word"])
+    pooled = counts.where(~is_own).withColumn("item", F.arrow_udf(pool, "long")("word"))
+    return ranked.selectExpr("word", "count", f"{ORDINAL} - 1 AS item").unionByName(pooled)
 
 
 def _common_words(vocabulary: DataFrame) -> pa.Table:
@@ -184,13 +186,13 @@ def _common_words(vocabulary: DataFrame) -> pa.Table:
     return common.sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _words_per_item(vocabulary: DataFrame, items: Items) -> np.ndarray:
-    def item(words: pa.Array) -> pa.Array:
-        return pa.array(items.of(words))
+def _words_per_class(vocabulary: DataFrame, item_classes: np.ndarray, classes: int) -> np.ndarray:
+    def class_of(items: pa.Array) -> pa.Array:
+        return pa.array(item_classes[items.to_numpy()], pa.int64())
 
-    numbered = vocabulary.select(F.arrow_udf(item, "long")("word").alias("item"))
-    counted = numbered.groupBy("item").count().toArrow()
-    return np.bincount(counted["item"].to_numpy(), counted["count"].to_numpy(), len(items))
+    numbered = vocabulary.select(F.arrow_udf(class_of, "long")("item").alias("class"))
+    counted = numbered.groupBy("class").count().toArrow()
+    return np.bincount(counted["class"].to_numpy(), counted["count"].to_numpy(), classes)
 
 
 def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
@@ -210,41 +212,70 @@ def _count_words(portions: Batches) -> Batches:
         yield pa.record_batch({"word": words, "n": np.bincount(tokens)})
 
 
-def _count_bigrams(items: Items, portions: Batches) -> Batches:
-    def pairs(portion: pa.RecordBatch) -> np.ndarray:
-        words, tokens, _ = _tokens(portion)
-        second = items.of(words).astype(np.min_scalar_type(len(items) ** 2))[tokens]
-        # Every text closes with the end mark, so rolling puts one before each first word.
-        return np.roll(second, 1) * len(items) + second
-
-    found = map(pairs, portions)
-    while group := list(islice(found, COUNTED_PORTIONS)):
-        distinct, counts = np.unique(np.concatenate(group), return_counts=True)
-        yield pa.record_batch({"pair": distinct.astype(np.int64), "n": counts})
+def _looked_up(texts: DataFrame, words: DataFrame, common: pa.Table, items: Items) -> DataFrame:
+    """One row per portion of the texts, with what was ``found`` in ``words`` for its rare ones."""
+    carried = (f"{name} array<{kind}>" for name, kind in texts.drop("text").dtypes)
+    encode = partial(_encode, common["word"].combine_chunks(), items)
+    encoded = map_portions(texts, encode, ", ".join([ENCODED, *carried]))
+    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+    found = (
+        encoded.select("row", F.posexplode("rare").alias("place", "word"))
+        .transform(join_lookup, words, ["word"], "inner")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("place", "item", "count")).alias("found"))
+    )
+    return encoded.drop("rare").join(found, "row", "left")
 
 
-def _scan(
+def _encode(common_words: pa.Array, items: Items, portions: Batches) -> Batches:
+    """Give each token its place among the common words followed by its portion's ``rare`` ones."""
+    for portion in portions:
+        words, tokens, starts = _tokens(portion)
+        places = _places(words, common_words).copy()
+        is_rare = places == len(common_words)
+        rare = words.filter(is_rare)
+        places[is_rare] += np.arange(len(rare))
+        numbers = {"tokens": places[tokens], "starts": starts, "pools": items.pool_of(rare)}
+        row = {name: [packed(values)] for name, values in numbers.items()}
+        others = portion.drop_columns("text")
+        for name, values in [("rare", rare), *zip(others.column_names, others.columns)]:
+            row[name] = pa.ListArray.from_arrays([0, len(values)], values)
+        yield pa.record_batch(row)
+
+
+def _decoded(
+    common: pa.Table, batches: Batches
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each ``_looked_up`` row, its tokens' places, and the item and count at each place."""
+    for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
+        pools = unpacked(row["pools"][0].as_py())
+        items = np.append(common["item"].to_numpy(), pools)
+        counts = np.append(common["count"].to_numpy(), np.zeros_like(pools))
+        place, item, count = (field.to_numpy() for field in row["found"].flatten().flatten())
+        items[len(common) + place], counts[len(common) + place] = item, count
+        yield row, unpacked(row["tokens"][0].as_py()), items, counts
+
+
+def _count_bigrams(common: pa.Table, tasks: int, batches: Batches) -> Batches:
+    sequences = (items[tokens] for _, tokens, items, _ in _decoded(common, batches))
+    while group := list(islice(sequences, COUNTED_PORTIONS)):
+        # Every text closes with the end mark, so in a circle there is one before each first word.
+        yield from count_neighbours(np.concatenate(group), tasks)
+
+
+def _sum_texts(
     common: pa.Table,
-    items: Items,
     item_classes: np.ndarray,
     log_steps: np.ndarray,
     smoothing: float,
-    portions: Batches,
+    batches: Batches,
 ) -> Batches:
-    """Sum all that needs no vocabulary, and list each text's ``rare`` tokens for the join."""
-    common_words = common["word"].combine_chunks()
-    log_counts = np.append(np.log10(common["count"].to_numpy() + smoothing), 0)
-    for portion in portions:
-        words, tokens, starts = _tokens(portion)
-        places = _places(words, common_words)[tokens]
-        classes = item_classes[items.of(words)][tokens]
-        rare = np.flatnonzero(places == len(common))
-        rare_starts = np.searchsorted(rare, starts).astype(np.int32)
+    for row, tokens, items, counts in _decoded(common, batches):
+        starts, classes = unpacked(row["starts"][0].as_py()), item_classes[items][tokens]
         columns = {
-            "n_tokens": np.diff(starts).astype(np.int64),
-            "n_known": np.diff(starts - rare_starts).astype(np.int64),
-            "log_counts": np.add.reduceat(log_counts[places], starts[:-1]),
+            "n_tokens": np.diff(starts),
+            "n_known": np.add.reduceat((counts > 0)[tokens], starts[:-1], dtype=np.int64),
+            "log_counts": np.add.reduceat(np.log10(counts + smoothing)[tokens], starts[:-1]),
             "log_steps": np.add.reduceat(log_steps[np.roll(classes, 1), classes], starts[:-1]),
-            "rare": pa.ListArray.from_arrays(rare_starts, words.take(tokens[rare])),
         }
-        yield pa.record_batch({**{name: portion[name] for name in KEY}, **columns})
+        yield pa.record_batch({**{name: row[name].flatten() for name in KEY}, **columns})

@@ -1,42 +1,104 @@
 """Exchange clustering (Kneser and Ney, 1993): the classes under which bigrams are likeliest.
 
 Each pass has Spark count how often every item is followed and preceded by each class. Those
-profiles have a fixed size, whatever the corpus. Items are then exchanged between classes one at a
-time, with their neighbours' classes as they were when the pass began.
+profiles are a table with one row per block of items. Tasks then exchange each block's items between
+classes, with their neighbours' classes and all other blocks as they were when the pass began.
+Only the class matrix and each item's class number travel with the tasks.
 """
 
-from collections.abc import Iterator
+import zlib
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from claimlens.llm.texts import Batches, rows_of
+from claimlens.scratch import materialize, scratch_scope
+from claimlens.session import shuffle_partitions
+
 # Clustering has converged when a pass gains less log likelihood per bigram than this.
 TOLERANCE = 2e-3
 
-# There are at most ``items ** 2`` distinct bigrams, so a fixed number of tasks is enough.
-PROFILE_TASKS = 8
+# A task holds the profiles of this many consecutive items at a time.
+BLOCK_ITEMS = 2**14
+
+# A block's bigrams are stored in rows of up to this many.
+ROW_PAIRS = 2**16
+
+# Items choose their moves together while they are this few, and hold this share of all bigrams.
+STEP_ITEMS = 128
+STEP_SHARE = 2**-10
+
+NEIGHBOURS = "task int, block long, counts binary"
+PROFILES = "block long, counts binary, transitions binary"
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0, compressed. The first byte tells their width."""
+    kind = np.min_scalar_type(numbers.max(initial=0))
+    return bytes([kind.itemsize]) + zstandard.compress(numbers.astype(kind).tobytes(), level=1)
+
 
+def unpacked(data: bytes) -> np.ndarray:
+    """The ``packed`` numbers in one row."""
+    return np.frombuffer(zstandard.decompress(data[1:]), f"u{data[0]}").astype(np.int64)
 
-def exchange_classes(bigrams: DataFrame, items: int, classes: int) -> tuple[np.ndarray, np.ndarray]:
+
+def count_neighbours(sequence: np.ndarray, tasks: int) -> Batches:
+    """Count each item's successors and predecessors in a circular sequence, as ``NEIGHBOURS``.
+
+    Rows are dealt to ``tasks`` in the order of their items, so that each task gets an equal share
+    and meets few blocks, however frequent an item is.
+    """
+    for side, shift in enumerate((-1, 1)):
+        pairs, counts = np.unique(sequence << 32 | np.roll(sequence, shift), return_counts=True)
+        firsts = np.arange(0, (pairs[-1] >> 32) + 1, BLOCK_ITEMS) << 32
+        cuts = np.union1d(np.searchsorted(pairs, firsts), np.arange(0, len(pairs), ROW_PAIRS))
+        for start, end in pairwise([*cuts.tolist(), len(pairs)]):
+            blocks, places = np.divmod(pairs[start:end] >> 32, BLOCK_ITEMS)
+            others = pairs[start:end] & 0xFFFFFFFF
+            data = packed(np.stack([2 * places + side, others, counts[start:end]]))
+            task = (start + zlib.crc32(data) % (end - start)) * tasks // len(pairs)
+            columns = {"task": pa.array([task], pa.int32()), "block": blocks[:1], "counts": [data]}
+            yield pa.record_batch(columns)
+
+
+def in_blocks(neighbours: DataFrame) -> DataFrame:
+    """Send ``NEIGHBOURS`` to their tasks, with the rows of each block together."""
+    dealt = neighbours.repartitionById(shuffle_partitions(neighbours.sparkSession), "task")
+    return dealt.sortWithinPartitions("block").drop("task")
+
+
+def exchange_classes(
+    neighbours: DataFrame, items: int, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each item's class, and the matrix of how often one class follows another.
 
-    ``bigrams`` is a stored table with a count ``n`` per ``pair``: ``first * items + second``.
+    ``neighbours`` is the stored result of ``in_blocks``.
     """
-    assignment = np.arange(items) % classes
+    assignment = np.resize(np.arange(classes, dtype=np.min_scalar_type(classes)), items)
     best, best_likelihood = None, -np.inf
     while True:
-        profiles = _profiles(bigrams, assignment, classes)
-        transitions = _per_class(profiles, assignment, classes)[:, :classes]
-        likelihood = class_likelihood(transitions)
-        gain = likelihood - best_likelihood
-        if gain > 0:
-            best, best_likelihood = (assignment, transitions), likelihood
-        if gain < TOLERANCE:
-            return best
-        assignment = _exchanged(profiles, assignment, classes)
+        with scratch_scope(neighbours.sparkSession):
+            profiles = materialize(_profiles(neighbours, assignment, classes))
+            transitions = np.zeros((classes, classes))
+            for (part,) in profiles.select("transitions").collect():
+                transitions += unpacked(part).reshape(classes, classes)
+            likelihood = class_likelihood(transitions)
+            gain = likelihood - best_likelihood
+            if gain > 0:
+                best, best_likelihood = (assignment, transitions), likelihood
+            if gain < TOLERANCE:
+                return best
+            exchange = partial(_exchange_blocks, assignment, transitions)
+            moved = profiles.mapInArrow(exchange, "block long, classes binary").collect()
+        assignment = assignment.copy()
+        for block, chosen in moved:
+            _of_block(assignment, block)[:] = unpacked(chosen)
 
 
 def class_likelihood(transitions: np.ndarray) -> float:
@@ -49,48 +111,90 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _per_class(profiles: np.ndarray, assignment: np.ndarray, classes: int) -> np.ndarray:
-    totals = np.zeros((classes, profiles.shape[1]))
-    np.add.at(totals, assignment, profiles)
-    return totals
+def _of_block(assignment: np.ndarray, block: int) -> np.ndarray:
+    return assignment[block * BLOCK_ITEMS : (block + 1) * BLOCK_ITEMS]
+
+
+def _profiles(neighbours: DataFrame, assignment: np.ndarray, classes: int) -> DataFrame:
+    """Per block: each item's successors and then predecessors by class, and their transitions."""
+    count = partial(_count_by_class, assignment, classes)
+    parts = neighbours.mapInArrow(count, "block long, counts binary")
+    together = parts.repartition("block").sortWithinPartitions("block")
+    return together.mapInArrow(partial(_add_parts, assignment, classes), PROFILES)
+
 
+def _by_block(batches: Batches) -> groupby:
+    return groupby((row for batch in batches for row in rows_of(batch)), itemgetter(0))
 
-def _profiles(bigrams: DataFrame, assignment: np.ndarray, classes: int) -> np.ndarray:
-    """Per item: its successors by class, and then its predecessors by class."""
-    count = partial(_count_neighbours, assignment, classes)
-    parts = bigrams.coalesce(PROFILE_TASKS).mapInArrow(count, "profiles binary").collect()
-    total = np.zeros(len(assignment) * 2 * classes)
-    for part in parts:
-        total += np.frombuffer(zstandard.decompress(part.profiles), np.int64)
-    return total.reshape(len(assignment), -1)
 
+def _sparse(profiles: np.ndarray) -> bytes:
+    cells = np.flatnonzero(profiles != 0)
+    return packed(np.stack([np.diff(cells, prepend=0), profiles[cells]]))
 
-def _count_neighbours(
-    assignment: np.ndarray, classes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    profiles = np.zeros(len(assignment) * 2 * classes, np.int64)
+
+def _add_sparse(profiles: np.ndarray, data: bytes) -> None:
+    gaps, counts = unpacked(data).reshape(2, -1)
+    profiles[gaps.cumsum()] += counts
+
+
+def _count_by_class(assignment: np.ndarray, classes: int, batches: Batches) -> Batches:
+    for block, rows in _by_block(batches):
+        profiles = np.zeros(len(_of_block(assignment, block)) * 2 * classes, np.int64)
+        for _, data in rows:
+            sides, others, counts = unpacked(data).reshape(3, -1)
+            np.add.at(profiles, sides * classes + assignment[others], counts)
+        yield pa.record_batch({"block": [block], "counts": [_sparse(profiles)]})
+
+
+def _add_parts(assignment: np.ndarray, classes: int, batches: Batches) -> Batches:
+    for block, rows in _by_block(batches):
+        own = _of_block(assignment, block)
+        profiles = np.zeros(len(own) * 2 * classes, np.int64)
+        for _, data in rows:
+            _add_sparse(profiles, data)
+        transitions = np.zeros((classes, classes), np.int64)
+        np.add.at(transitions, own, profiles.reshape(len(own), -1)[:, :classes])
+        columns = {"counts": [_sparse(profiles)], "transitions": [packed(transitions)]}
+        yield pa.record_batch({"block": [block], **columns})
+
+
+def _exchange_blocks(assignment: np.ndarray, transitions: np.ndarray, batches: Batches) -> Batches:
     for batch in batches:
-        first, second = np.divmod(batch["pair"].to_numpy(), len(assignment))
-        counts = batch["n"].to_numpy()
-        np.add.at(profiles, 2 * classes * first + assignment[second], counts)
-        np.add.at(profiles, 2 * classes * second + classes + assignment[first], counts)
-    yield pa.record_batch({"profiles": [zstandard.compress(profiles.tobytes(), level=1)]})
+        for block, data, _ in rows_of(batch):
+            own = _of_block(assignment, block)
+            profiles = np.zeros(len(own) * 2 * len(transitions))
+            _add_sparse(profiles, data)
+            chosen = _exchanged(profiles.reshape(len(own), -1), own, transitions)
+            yield pa.record_batch({"block": [block], "classes": [packed(chosen)]})
 
 
-def _exchanged(profiles: np.ndarray, assignment: np.ndarray, classes: int) -> np.ndarray:
+def _exchanged(profiles: np.ndarray, assignment: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Take each item out of its class and put it where the likelihood gains most."""
+
+    def with_size(counts: np.ndarray) -> np.ndarray:
+        return np.column_stack([counts, counts.sum(axis=1) / 2])
+
     assignment = assignment.copy()
-    # An item's count is its last column, and enters the likelihood once for either side.
-    profiles = np.column_stack([profiles, profiles.sum(axis=1) / 2])
-    signs = np.append(np.ones(2 * classes), -2)
-    totals = _per_class(profiles, assignment, classes)
-    values = _x_log_x(totals) @ signs
-    for item in np.flatnonzero(profiles[:, -1]):
-        profile, old = profiles[item], assignment[item]
-        totals[old] -= profile
-        values[old] = _x_log_x(totals[old]) @ signs
-        joined = _x_log_x(totals + profile) @ signs
-        new = assignment[item] = (joined - values).argmax()
-        totals[new] += profile
-        values[new] = joined[new]
+    profiles, totals = with_size(profiles), with_size(np.hstack([transitions, transitions.T]))
+    seen = np.flatnonzero(profiles[:, -1])
+    reached = profiles[seen, -1].cumsum() // (STEP_SHARE * transitions.sum())
+    cuts = np.union1d(np.flatnonzero(np.diff(reached)) + 1, np.arange(0, len(seen), STEP_ITEMS))
+    for step in np.split(seen, cuts[1:]):
+        old = assignment[step]
+        new = assignment[step] = _gains(profiles[step], old, totals).argmax(axis=1)
+        moves = new != old
+        np.subtract.at(totals, old[moves], profiles[step[moves]])
+        np.add.at(totals, new[moves], profiles[step[moves]])
     return assignment
+
+
+def _gains(profiles: np.ndarray, old: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Per item and class: what the likelihood gains if the item, once taken out, joins it."""
+    items, columns = np.nonzero(profiles)
+    counts, own = profiles[items, columns], (np.arange(len(items)), old[items])
+    held, values = totals.T[columns], _x_log_x(totals).T[columns]
+    gains = _x_log_x(held + counts[:, None]) - values
+    gains[own] = values[own] - _x_log_x(held[own] - counts)
+    # An item's count is its last column, and enters the likelihood once for either side.
+    gains[columns == profiles.shape[1] - 1] *= -2
+    return np.add.reduceat(gains, np.searchsorted(items, np.arange(len(profiles))))

@@ -26,7 +26,9 @@ def tokens_of(text):
 
 
 def classes_of(model, words):
-    items = model.items.of(pa.array([word.encode() for word in words]))
+    known = {row.word.decode(): row.item for row in model.vocabulary.collect()}
+    pools = model.items.pool_of(pa.array([word.encode() for word in words]))
+    items = [known.get(word, pool) for word, pool in zip(words, pools)]
     return dict(zip(words, model.item_classes[items]))
 
 
@@ -80,6 +82,29 @@ def test_exchange_finds_the_parts_of_speech_of_a_made_up_grammar(spark):
     assert (again.item_classes == model.item_classes).all()
 
 
+def test_every_frequent_word_is_placed_by_its_own_contexts(spark, monkeypatch):
+    monkeypatch.setattr(class_language_model, "COMMON_WORDS", 100)
+    # These words are made up: they all end alike, fill several blocks, and two are very long.
+    parts = {
+        frame: [f"{stem}{i}ling" for i in [*range(9000), "x" * 80]]
+        for frame, stem in (("the {}", "noun"), ("{} it", "verb"))
+    }
+    texts = [frame.format(word) for frame, words in parts.items() for word in words]
+    rows = [(i, text, "s") for i, text in enumerate(texts * class_language_model.MIN_OWN_COUNT)]
+    model = ClassLanguageModel.fit(documents(spark, rows))
+
+    probes = [
+        (int(frame == own), frame.format(word), "s")
+        for own, words in parts.items()
+        for word in words
+        for frame in parts
+    ]
+    scored = model.score(documents(spark, probes)).collect()
+    wrong, right = ([row.score for row in scored if row.doc_id == fits] for fits in (0, 1))
+    assert min(right) > max(wrong) + 3
+    assert model.vocabulary.select("item").distinct().count() == model.n_words == 18_005
+
+
 def test_the_classes_predict_held_out_text_better_than_word_counts(spark, medium_dir):
     rows = queries.language_model_scores(spark, medium_dir).collect()
     held_out = [row for row in rows if row.held_out]
