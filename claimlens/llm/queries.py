@@ -134,10 +134,13 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``law`` is what the shards keep equal. Another shard count reshuffles all rows, so there is
     no ``grown_shard``.
     """
-    described = spark.read.parquet(path(data_dir, "documents")).select(
+    placed = assign_shards(spark.read.parquet(path(data_dir, "documents")), SHARDS)
+    return placed.select(
         "doc_id",
         (F.length(utf8("text")).cast("long") + 1).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return assign_shards(described, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))

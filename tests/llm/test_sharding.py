@@ -75,3 +75,14 @@ def test_the_manifest_describes_every_document(spark, sample_dir):
     texts = {doc.doc_id: doc.text.encode() for doc in docs}
     expected = ((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items())
     assert sorted(row[:3] for row in manifest) == sorted(expected)
+
+
+def test_the_manifest_describes_the_texts_as_they_were_placed(spark, tmp_path, monkeypatch):
+    def place_and_mark(rows, shards):
+        return assign_shards(rows, shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", place_and_mark)
+    docs = documents(spark, [(1, "one", "s"), (2, None, "s")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    manifest = queries.shard_manifest(spark, str(tmp_path)).collect()
+    assert sorted(row[:3] for row in manifest) == [(1, 5, zlib.crc32(b"one!")), (2, 1, 0)]
