@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import uniform
-from claimlens.llm.rows import KEY, by_name, named, picked_rows, position_of, row_key, with_offsets
-from claimlens.llm.texts import first_words, word_count
+from claimlens.llm.rows import KEY, by_name, named, picked_rows, row_key, with_offsets
+from claimlens.llm.texts import word_count
 from claimlens.operators.joins import join_lookup
 from claimlens.operators.ranking import ORDINAL, with_ordinal
 from claimlens.scratch import materialize
@@ -55,13 +55,14 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The documents, once per pass that takes them. A source's last may end at its target."""
+        """The whole documents, once per pass that takes them.
+
+        The one that crosses its source's quota is taken if at least half of it lies within, so a
+        source misses its quota by at most half of that document.
+        """
         passes = self.pieces.groupBy("row", "epoch", "size", *KEY)
-        picks = passes.agg(F.sum("length").alias("words"))
-        text, words = position_of(self.docs, self.text), F.col("words")
-        taken = F.when(words < F.col("size"), first_words(text, words)).otherwise(F.col(text))
-        picked = picked_rows(self.docs, self.doc_id, picks).withColumn(text, taken)
-        return by_name(picked, self.docs.columns, [])
+        picks = passes.agg(F.sum("length").alias("words")).where("2 * words >= size")
+        return by_name(picked_rows(self.docs, self.doc_id, picks), self.docs.columns, [])
 
 
 def plan_mix(

@@ -52,11 +52,6 @@ def single_spaced(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
 
 
-def first_words(text: Column | str, count: Column) -> Column:
-    """The text up to the end of its ``count``-th word."""
-    return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, count.cast("int")), "")
-
-
 def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Batches:
     """Slices of whole rows whose ``text`` holds about ``size`` bytes, or one longer text."""
     for batch in batches:

@@ -38,6 +38,11 @@ def prose(seed: int, words: int, line_words: int = 30) -> str:
     return "\n".join(" ".join(made[i : i + line_words]) for i in range(0, words, line_words))
 
 
+def to_whole_documents(words: int, size: int) -> int:
+    """The multiple of a document's ``size`` that is nearest to ``words``; a half rounds up."""
+    return size and (2 * words + size) // (2 * size) * size
+
+
 def odd_documents() -> list[Doc]:
     """Nulls in every column, blank and very long texts, tied ids and repeated rows."""
     passage = prose(1, 70)

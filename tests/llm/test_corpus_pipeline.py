@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimlens.llm import queries
 from claimlens.scratch import materialize
 from corpus_pipeline import STAGES, run
-from tests.llm.corpus import documents, odd_documents, with_clashes, words_of
+from tests.llm.corpus import documents, odd_documents, to_whole_documents, with_clashes, words_of
 
 COPY, NEAR_COPY, QUOTER, JUNK = range(9000, 9004)
 
@@ -52,7 +52,10 @@ def test_the_documents_keep_their_columns_and_true_lengths(outputs):
 def test_the_mix_is_taken_and_all_of_it_is_packed(outputs):
     deduplicated, mixed, sequences = (table.collect() for table in outputs[3:])
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (deduplicated, mixed))
-    assert after == pytest.approx(1.5 * before, abs=15)
+    usage = queries.weighted_mix(outputs[3]).usage().collect()
+    assert sum(row.taken for row in usage) == pytest.approx(1.5 * before, abs=15)
+    assert after == sum(to_whole_documents(row.taken, row.size) for row in usage)
+    assert {(r.doc_id, r.text) for r in mixed} <= {(r.doc_id, r.text) for r in deduplicated}
     begun = (i for row in sequences for i, start in zip(row.doc_ids, row.starts) if start == 0)
     assert Counter(begun) == Counter(row.doc_id for row in mixed)
     assert sum(row.padding for row in sequences) < 0.02 * 1024 * len(sequences)

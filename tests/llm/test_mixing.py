@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from claimlens.llm import queries
 from claimlens.llm.mixing import golden_stride, plan_mix, repeating_weights
-from tests.llm.corpus import CLASHING, documents, odd_documents, prose, with_clashes, words_of
+from tests.llm.corpus import (
+    CLASHING,
+    documents,
+    odd_documents,
+    prose,
+    to_whole_documents,
+    with_clashes,
+    words_of,
+)
 from tests.support import bag
 
 
@@ -81,13 +89,26 @@ def test_partitioning_and_join_strategy_do_not_change_the_mix(spark, mix, withou
 
 def test_odd_rows_are_mixed_into_texts(spark):
     rows, taken = odd_documents(), Counter()
-    for row in queries.weighted_mix(with_clashes(documents(spark, rows))).documents().collect():
-        assert any(row.doc_id == i and (text or "").startswith(row.text) for i, text, _ in rows)
+    mix = queries.weighted_mix(with_clashes(documents(spark, rows)))
+    for row in mix.documents().collect():
+        assert (row.doc_id, row.text, row.source) in rows
         assert all(row[name] == name for name in CLASHING)
         taken[row.source] += len(words_of(row.text))
+    passes = mix.pieces.groupBy("source", "size", "row", "epoch").sum("length").collect()
+    crossing = [(source, size, words) for source, size, _, _, words in passes if words < size]
+    assert len(crossing) == len({source for source, _, _ in crossing})
+    for source, size, words in crossing:
+        taken[source] -= to_whole_documents(words, size) - words
     assert all(abs(taken[s] - target) <= 0.5 for s, target in brute_force_targets(rows)[1].items())
 
 
+def test_the_document_at_a_quota_is_taken_whole_or_not_at_all(spark):
+    text = prose(0, 10)
+    docs = documents(spark, [(quota, text, str(quota)) for quota in (4, 5, 14, 17)])
+    mixed = plan_mix(docs, F.col("source").cast("int"), max_epochs=2).documents()
+    assert bag(mixed, "doc_id", "text") == {(5, text): 1, (14, text): 1, (17, text): 2}
+
+
 def test_a_source_without_weight_gives_nothing_and_the_others_stop_at_their_ceiling(spark):
     docs = documents(spark, [(1, "a b c", "x"), (2, "d e", "y")])
     usage = plan_mix(docs, F.when(F.col("source") == "x", 1), total_share=9).usage()
