@@ -1,10 +1,12 @@
 """ECOD (Li et al., 2022): how far a claim lies in the tails of each feature's distribution.
 
-The model is a table, with a row for every distinct value of every feature, and scoring is one
-join of the distinct points' values with it. It is exact and uses no Python.
+The model is a table, with a row for every distinct value of every feature. Each feature's
+commonest values are broadcast, and only claims with a rarer one are shuffled, once. Scoring is
+exact and uses no Python.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.detectors.training import Point, Settings, TrainingSet
-from claimlens.operators.joins import join_lookup, store_if_large
+from claimlens.operators.joins import broadcast_limit, join_lookup, join_shuffled, store_if_large
 from claimlens.operators.ranking import with_running_totals
 from claimlens.scratch import materialize
 
@@ -23,6 +25,9 @@ SYMMETRY_TOLERANCE = 1e-12
 # at most a million different ones.
 BANDS_PER_UNIT = 1000
 
+# The memory that a value and its term take in a broadcast hash table.
+BYTES_PER_VALUE = 64
+
 
 @dataclass(frozen=True)
 class Ecod:
@@ -58,13 +63,13 @@ class Ecod:
         return replace(self, counts=materialize(_with_count_below(merged).where("asked > 0")))
 
     def score(self, rows: DataFrame, point: Point, output: str) -> DataFrame:
-        """Add the sum of the features' terms to distinct rows whose values the model covers."""
+        """Add the sum of the features' terms to stored rows whose values the model covers."""
         terms = [f"_term{feature}" for feature in range(len(point))]
         looked_up = self._look_up(rows, point, ["term"])
         return looked_up.withColumn(output, F.expr(" + ".join(terms))).drop(*terms)
 
     def explain(self, rows: DataFrame, point: Point, names: Sequence[str]) -> DataFrame:
-        """Add to distinct rows the feature of largest term, the first on ties, and its tail."""
+        """Add to stored rows the feature of largest term, the first on ties, and its tail."""
         candidates = (
             F.struct(
                 F.col(f"_term{feature}").alias("top_term"),
@@ -101,15 +106,45 @@ class Ecod:
 
     def _look_up(self, rows: DataFrame, point: Point, wanted: Sequence[str]) -> DataFrame:
         """Add the ``wanted`` columns of ``_terms`` once per feature, with its number as suffix."""
-        terms = self._terms().select("feature", "value", "asked", *wanted)
-        values = rows.select("*", F.posexplode(F.array(*point)).alias("feature", "value"))
-        per_feature = (
-            F.expr(f"max(if(feature = {i}, {name}, NULL)) AS _{name}{i}")
-            for i in range(len(point))
-            for name in wanted
-        )
-        looked_up = join_lookup(values, terms, ["feature", "value"], weight="asked")
-        return looked_up.groupBy(*rows.columns).agg(*per_feature)
+        terms, cuts = self._terms(), self._rare_below()
+        keys = [f"_value{i}" for i in range(len(point))]
+        tables = [
+            terms.where(f"feature = {i}").selectExpr(
+                f"value AS {key}", "asked", *(f"{name} AS _{name}{i}" for name in wanted)
+            )
+            for i, key in enumerate(keys)
+        ]
+
+        def with_common(claims: DataFrame, features: Iterable[int]) -> DataFrame:
+            for i in features:
+                common = tables[i].where(F.col("asked") >= cuts.get(i, 0)).drop("asked")
+                keyed = claims.withColumn(keys[i], point[i])
+                claims = keyed.join(F.broadcast(common), keys[i], "left")
+            return claims
+
+        if cuts:
+            tried, rare_keys = with_common(rows, cuts), [keys[i] for i in cuts]
+            missed = (f"isnotnull({keys[i]}) AND isnull(_{wanted[0]}{i})" for i in cuts)
+            is_rare = F.expr(" OR ".join(missed))
+            rare = tried.where(is_rare).drop(*(f"_{name}{i}" for name in wanted for i in cuts))
+            # Only the values travel from lookup to lookup; the claims meet them at the end.
+            found = rare.groupBy(*rare_keys).agg(F.count("*").alias("_claims"))
+            for i in cuts:
+                found = join_shuffled(found, tables[i], [keys[i]], weight="asked")
+            rare = join_lookup(rare, found, rare_keys, weight="_claims")
+            rows = tried.where(~is_rare).unionByName(rare)
+        return with_common(rows, (i for i in range(len(point)) if i not in cuts)).drop(*keys)
+
+    def _rare_below(self) -> dict[int, int]:
+        """Per feature with too many values to broadcast, the least ``asked`` of those that fit."""
+        room = broadcast_limit(self.counts.sparkSession) // BYTES_PER_VALUE
+        octaves = self.counts.groupBy("feature", F.length(F.bin("asked"))).count()
+        cuts, n_values = {}, Counter()
+        for feature, bits, size in sorted(octaves.collect(), reverse=True):
+            n_values[feature] += size
+            if n_values[feature] > room:
+                cuts.setdefault(feature, 2**bits)
+        return cuts
 
 
 def _values(rows: DataFrame, point: Point) -> DataFrame:

@@ -18,13 +18,7 @@ from claimlens.detectors.compact_ecod import CompactEcod
 from claimlens.detectors.ecod import Ecod
 from claimlens.detectors.isolation_forest import IsolationForest
 from claimlens.detectors.ocsvm import OneClassSvm
-from claimlens.detectors.training import (
-    Point,
-    Settings,
-    TrainingSet,
-    distinct_points,
-    with_point_results,
-)
+from claimlens.detectors.training import Point, Settings, TrainingSet
 from claimlens.functions.numbers import flag_above
 from claimlens.operators.quantiles import percentiles
 from claimlens.scratch import materialize, scratch_path, scratch_scope
@@ -68,13 +62,12 @@ class Ensemble:
         """Score other claims against the training thresholds, so any share may be flagged."""
         rows = S.require_columns(features, self.settings.features, "the feature table")
         settings, models, detectors = self.settings, dict(self.models), list(self.thresholds)
+        point = settings.point()
         if isinstance(models.get("ecod"), Ecod):
             rows = materialize(rows)
-            points = materialize(distinct_points(rows, settings))
-            models["ecod"] = models["ecod"].covering(points, list(map(F.col, settings.axes())))
-            scored = _scored_by_point(rows, points, settings, models, detectors)
-        else:
-            scored = _with_raw_scores(rows, settings.point(), models, detectors)
+            models["ecod"] = models["ecod"].covering(rows.where(settings.is_complete()), point)
+            point = settings.complete_point()
+        scored = _with_raw_scores(rows, point, models, detectors)
         return model_agreement(_with_flags(scored, self.thresholds))
 
 
@@ -90,7 +83,7 @@ def fit_ensemble(
     """
     training = TrainingSet(features, settings)
     models = _fit_models(training, settings, detectors)
-    scored = store(_scored_by_point(training.table, training.points, settings, models, detectors))
+    scored = store(_with_raw_scores(training.table, settings.complete_point(), models, detectors))
     thresholds = _find_thresholds(scored, settings, detectors)
     return Ensemble(settings, models, thresholds), _with_flags(scored, thresholds)
 
@@ -119,18 +112,6 @@ def _fit_models(
     return dict(zip(detectors, concurrently(training.spark, *fits)))
 
 
-def _scored_by_point(
-    claims: DataFrame,
-    points: DataFrame,
-    settings: Settings,
-    models: Mapping[str, Model],
-    detectors: Sequence[str],
-) -> DataFrame:
-    """Score each of the claims' distinct ``points`` once, and join all scores back together."""
-    scored = _with_raw_scores(points, list(map(F.col, settings.axes())), models, detectors)
-    return with_point_results(claims, settings, scored)
-
-
 def _with_raw_scores(
     rows: DataFrame, point: Point, models: Mapping[str, Model], detectors: Sequence[str]
 ) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from claimlens import schema as S
 from claimlens.functions.numbers import TIE_DECIMALS, damped, on_grid, rounded
-from claimlens.operators.joins import join_lookup
 from claimlens.operators.quantiles import FLAG_PERCENTILE
 from claimlens.operators.scaling import LOGGED_FEATURES, Moments, feature_moments
 from claimlens.scratch import materialize
@@ -59,6 +58,10 @@ class Settings:
             for name in self.features
         ]
 
+    def complete_point(self) -> Point:
+        """The ``point`` of a complete claim, and nulls for any other."""
+        return [F.when(self.is_complete(), value) for value in self.point()]
+
     def axes(self) -> list[str]:
         """The names of a point's coordinates in a table of points."""
         return [f"_x{i}" for i in range(len(self.features))]
@@ -76,14 +79,6 @@ def distinct_points(claims: DataFrame, settings: Settings) -> DataFrame:
     return by_point.agg(F.count("*").alias("weight"), first_row.alias("first_row"))
 
 
-def with_point_results(claims: DataFrame, settings: Settings, points: DataFrame) -> DataFrame:
-    """Hand what was added to ``distinct_points`` back to the claims, in at most one shuffle."""
-    axes = settings.axes()
-    keys = (F.when(settings.is_complete(), value) for value in settings.point())
-    keyed = claims.withColumns(dict(zip(axes, keys)))
-    return join_lookup(keyed, points.drop("first_row"), axes, weight="weight").drop(*axes)
-
-
 def matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Arrow columns side by side, with NaN for null."""
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])

@@ -203,18 +203,23 @@ def summarise_claims(claims: DataFrame, exclude_drgs: Sequence[str] = ()) -> Sum
 def with_features(claims: DataFrame, summaries: Summaries) -> DataFrame:
     """Add the seven signals.
 
-    Peers come before duplicates: a claim without a DRG has none, although its DRG then reads
-    ``Unknown``. The other lookups come first, so that their shuffles carry no z-scores.
+    Duplicates come first, so that later shuffles need not carry their wide keys, and peers last, so
+    that none carries z-scores. A claim without a DRG has no peers, although its DRG reads
+    ``Unknown`` for duplicates and in the result.
     """
     peers, provider_days, pairs, duplicates = summaries
     return (
         null_non_finite(claims)
-        .transform(provider_velocity, provider_days)
-        .transform(pair_concentration, pairs)
-        .transform(peer_zscores, peers)
+        .withColumn("_has_drg", F.isnotnull(S.DRG))
         .transform(fill_null_keys, S.HISTORY)
         .transform(join_lookup, duplicates, S.HISTORY_DAY, weight=N_ROWS)
         .fillna({S.DUPLICATES: 0})
+        .transform(provider_velocity, provider_days)
+        .transform(pair_concentration, pairs)
+        .withColumn(S.DRG, F.when(F.col("_has_drg"), F.col(S.DRG)))
+        .drop("_has_drg")
+        .transform(peer_zscores, peers)
+        .transform(fill_null_keys, [S.DRG])
         .transform(payment_per_los)
         .transform(same_physician)
     )

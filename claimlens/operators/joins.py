@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
@@ -22,9 +22,14 @@ SLICE_SHARE = 0.25
 HASH_JOIN_BYTES = 16 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the table is within the ``broadcast_limit``."""
+    return planned_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def store_if_large(table: DataFrame) -> DataFrame:
@@ -52,9 +57,20 @@ def join_lookup(
     if any(row_types[key] != lookup_types[key] for key in keys):
         raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
     lookup = store_if_large(lookup)
-    values = lookup.drop(weight) if weight else lookup
     if fits_broadcast(lookup):
-        return _join(rows, F.broadcast(values), keys, how)
+        return _join(rows, F.broadcast(lookup.drop(weight) if weight else lookup), keys, how)
+    return join_shuffled(rows, lookup, keys, how, weight)
+
+
+def join_shuffled(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    weight: str | None = None,
+) -> DataFrame:
+    """``join_lookup`` for a stored lookup that is not to be broadcast at any size."""
+    values = lookup.drop(weight) if weight else lookup
     load = lookup.select(*keys, weight) if weight else rows.select(*keys, F.lit(1))
     return _salted_join(rows, values, keys, how, load.toDF(*keys, "_rows"))
 

@@ -13,6 +13,7 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlens.session import parquet_codec
 from claimlens.sources.files import NewFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -80,7 +81,7 @@ def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) ->
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=parquet_codec(rows.sparkSession))
     return already_stored(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 

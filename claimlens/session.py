@@ -84,6 +84,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session asks for, or else zstd, which packs ids better than Snappy."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """The size Spark plans with: file size for a stored table, a high guess for a derived one."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

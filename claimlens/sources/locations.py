@@ -14,6 +14,7 @@ from claimlens.functions.csv_lines import BYTE_ORDER_MARK
 from claimlens.functions.numbers import finite
 from claimlens.schema import declared_schema
 from claimlens.scratch import already_stored
+from claimlens.session import parquet_codec
 from claimlens.sources import files
 
 TABLE_PREFIX = "table:"
@@ -86,7 +87,8 @@ class ParquetFiles(Location):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         files.require_replaceable(self.path, rows)
-        rows.write.parquet(self.path, mode="overwrite")
+        codec = parquet_codec(rows.sparkSession)
+        rows.write.parquet(self.path, mode="overwrite", compression=codec)
         return already_stored(rows.sparkSession.read.schema(rows.schema).parquet(self.path))
 
     def exists(self, spark: SparkSession) -> bool:

@@ -112,3 +112,15 @@ def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Run a plan that is not adaptive, and count the rows that its exchanges write."""
+
+    def written(plan) -> int:
+        own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        below = sum(written(children.apply(i)) for i in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())

@@ -11,14 +11,16 @@ from numpy.testing import assert_allclose
 from claimlens import schema as S
 from claimlens.detectors import compact_ecod, kmeans, single, training
 from claimlens.detectors.cblof import count_large_clusters
+from claimlens.detectors.ecod import Ecod
 from claimlens.detectors.ensemble import fit_ensemble, model_agreement, score_claims
 from claimlens.detectors.ocsvm import OneClassSvm
 from claimlens.detectors.storage import load_ensemble, save_ensemble
 from claimlens.detectors.training import Settings, TrainingSet
 from claimlens.queries.features_sql import LABELLED_FEATURES
 from claimlens.scratch import materialize
+from claimlens.session import temporary_settings
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import assert_same_rows, rows_shuffled, run_sql, values
 
 ONE_FEATURE = Settings(features=["x"], logged=[])
 
@@ -125,6 +127,22 @@ def test_scoring_shuffles_the_claims_once(features, without_broadcasts):
     assert plans[0].count("Exchange hashpartitioning") == 2
 
 
+def test_only_claims_with_rare_values_are_shuffled_for_their_tails(spark):
+    random = np.random.default_rng(4)
+    points = random.integers(0, 5, (6000, 3)).astype(float) ** 2
+    points[:500, 0], points[300:800, 2] = random.lognormal(size=(2, 500)).round(6)
+    three = Settings(features=["x", "y", "z"], logged=[])
+    table = pa.table({S.ROW_ID: range(len(points)), **dict(zip(three.features, points.T))})
+    claims = TrainingSet(spark.createDataFrame(table), three)
+    model = Ecod.fit(claims, three)
+    tight = {"spark.sql.autoBroadcastJoinThreshold": "2k", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, tight):
+        scored = model.score(claims.table, three.point(), "score")
+        assert 0 < rows_shuffled(scored) <= 2 * 800
+        scores = [row.score for row in sorted(scored.collect())]
+    assert_allclose(scores, brute_force.ecod_scores(points, points))
+
+
 def test_scores_ignore_labels_ids_row_order_and_partitioning(features, fitted):
     anonymous = features.drop(*S.LABELS).withColumnRenamed(S.ROW_ID, "place")
     rescored = fit_ensemble(anonymous.repartition(5, S.PATIENT))[1]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from claimlens.operators.ranking import top_ranked, with_group_ordinal, with_ord
 from claimlens.queries import profiles, steps
 from claimlens.queries.features import labelled_features
 from claimlens.session import spread, temporary_settings
+from claimlens.sources.locations import ParquetFiles
 from tests.support import bag, values
 
 ROWS = 12_000
@@ -99,6 +101,16 @@ def test_features_stay_in_the_jvm_and_in_many_tasks(spark, sample_dir, without_b
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize(
+    ("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_stored_tables_use_zstd_unless_the_session_chooses(spark, tmp_path, chosen, codec):
+    with temporary_settings(spark, chosen):
+        ParquetFiles(str(tmp_path / "table")).replace(spark.range(10, numPartitions=1))
+    (part,) = (tmp_path / "table").glob("part-*")
+    assert pq.read_metadata(part).row_group(0).column(0).compression == codec
+
+
 def test_scans_read_only_what_they_need(spark, sample_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         bands = plan_of(profiles.payment_band_shares(spark, sample_dir))
