@@ -10,17 +10,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import share
-from claimlens.operators.joins import join_lookup, store_if_large
+from claimlens.operators.joins import join_lookup, join_shuffled, store_if_large
+from claimlens.operators.ranking import ORDINAL, with_ordinal
 from claimlens.scratch import materialize, materialize_alone
+from claimlens.session import shuffle_partitions
 
 # The percentage of nodes that may change community in one pass. If all moved at once, two
 # partners would swap communities for ever.
 MOVING_PERCENT = 75
 
+# A node's links are kept in lists of about this many, so that those of a hub fill many tasks.
+LINKS_PER_LIST = 256
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge once from either end, as ``node`` and ``partner``."""
@@ -135,53 +140,82 @@ def communities(edges: DataFrame) -> DataFrame:
     Modularity label propagation (Barber and Clark, 2009): a node joins the neighbouring community
     that it shares most weight with beyond what their sizes predict, which keeps busy nodes from
     drawing everyone in. Passes end only once no node could raise the modularity by moving.
+
+    There are dozens of passes, so none broadcasts its nodes or communities. Their shuffles carry
+    numbers in place of the nodes' names, given in the same order so that ties fall alike.
     """
     links = _both_ways(store_if_large(edges).select("a", "b", "weight"))
-    nodes = materialize(
-        links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    totals = links.groupBy(F.col("node").alias("name")).agg(
+        F.count("*").alias("degree"), F.sum("weight").alias("strength")
     )
-    # A link of no weight to itself lets a node stay where none of its partners is.
-    loops = nodes.selectExpr("node", "node AS partner", "0 AS weight")
-    links = materialize(join_lookup(links.unionByName(loops), nodes, ["node"], weight="degree"))
-
+    nodes = materialize(with_ordinal(materialize(totals), ["name"]))
+    nodes = nodes.withColumnRenamed(ORDINAL, "node")
+    lists = materialize(_link_lists(links, nodes))
     total = nodes.agg(F.sum("strength")).first()[0]
+
     members, passes = nodes.selectExpr("*", "node AS community", "false AS settled"), 0
-    while not members.where("NOT settled").isEmpty():
-        move = partial(_move_nodes, links, members, total, seed=passes)
-        members = materialize_alone(edges.sparkSession, move)
-        passes += 1
-    return members.select("node", "strength", "community")
+    # Cached by their join key, the lists stay where they are from pass to pass.
+    lists = lists.repartition(shuffle_partitions(edges.sparkSession), "partner", "list").persist()
+    try:
+        while not members.where("NOT settled").isEmpty():
+            move = partial(_move_nodes, lists, members, total, seed=passes)
+            members = materialize_alone(edges.sparkSession, move)
+            passes += 1
+    finally:
+        lists.unpersist()
+    names = nodes.selectExpr("node AS community", "name AS community_name")
+    named = join_shuffled(members, names, ["community"])
+    return materialize(named.selectExpr("name AS node", "strength", "community_name AS community"))
+
+
+def _n_lists() -> Column:
+    return F.ceil(F.col("degree") / LINKS_PER_LIST)
+
+
+def _link_lists(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per numbered ``partner`` and ``list``: the linked nodes, their strengths and the weights."""
+    # A link of no weight to itself lets a node stay where none of its partners is.
+    loops = nodes.selectExpr("name", "name AS partner_name", "0 AS weight")
+    partners = nodes.selectExpr("name AS partner_name", "node AS partner", "degree")
+    partners = partners.withColumn("n_lists", _n_lists())
+    return (
+        loops.union(links.select("node", "partner", "weight"))
+        .transform(join_shuffled, nodes, ["name"], weight="degree")
+        .transform(join_shuffled, partners, ["partner_name"], weight="degree")
+        .groupBy("partner", F.pmod(F.xxhash64("node"), F.col("n_lists")).alias("list"))
+        .agg(F.collect_list(F.struct("node", "strength", "weight")).alias("links"))
+        .select("partner", "list", "links.node", "links.strength", "links.weight")
+    )
 
 
-def _move_nodes(links: DataFrame, members: DataFrame, total: int, seed: int) -> DataFrame:
+def _move_nodes(lists: DataFrame, members: DataFrame, total: int, seed: int) -> DataFrame:
     volumes = members.groupBy("community").agg(
         F.sum("strength").alias("volume"), F.count("*").alias("n")
     )
-    partners = members.selectExpr("node AS partner", "degree", "community")
-    partners = join_lookup(partners, volumes, ["community"], weight="n")
+    partners = (
+        members.selectExpr("node AS partner", "degree", "community")
+        .transform(join_shuffled, materialize(volumes), ["community"], weight="n")
+        .withColumn("list", F.explode(F.sequence(F.lit(0), _n_lists() - 1)))
+    )
     options = (
-        join_lookup(links, partners, ["partner"], weight="degree")
+        lists.join(partners.hint("shuffle_hash"), ["partner", "list"])
+        .selectExpr("partner", "community", "volume", "inline(arrays_zip(node, strength, weight))")
         .groupBy("node", "strength", "community", "volume")
-        .agg(
-            F.count("*").alias("links"),
-            F.sum("weight").alias("shared"),
-            F.expr("bool_or(partner = node)").alias("is_own"),
-        )
+        .agg(F.sum("weight").alias("shared"), F.expr("bool_or(partner = node)").alias("is_own"))
     )
     gain = F.expr(f"shared - strength * ((volume - if(is_own, strength, 0)) / {total})")
-    may_move = f"pmod(xxhash64({seed}, node), 100) < {MOVING_PERCENT}"
+    best = F.max_by("community", F.struct(gain, "is_own", "community"))
+    may_move = f"pmod(xxhash64({seed}, name), 100) < {MOVING_PERCENT}"
     return (
-        options.groupBy("node", "strength")
-        .agg(
-            F.sum("links").alias("degree"),
-            F.max_by("community", F.struct(gain, "is_own", "community")).alias("best"),
-            F.max_by("community", "is_own").alias("own"),
-        )
+        options.groupBy("node")
+        .agg(best.alias("best"))
+        .join(members.hint("shuffle_hash"), "node")
         .selectExpr(
             "node",
+            "name",
             "degree",
             "strength",
-            f"if({may_move}, best, own) AS community",
-            "best = own AS settled",
+            f"if({may_move}, best, community) AS community",
+            "best = community AS settled",
         )
     )

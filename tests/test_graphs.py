@@ -2,10 +2,12 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
 
+from claimlens import scratch
 from claimlens.operators.graphs import communities, connected_components, triangle_counts
 from claimlens.operators.rings import physician_communities
 from claimlens.queries import profiles
@@ -61,6 +63,29 @@ def test_no_single_move_improves_the_communities(spark):
     assert max(map(modularity, moves)) <= modularity(homes)
 
 
+def test_no_pass_broadcasts_nodes_or_communities(spark, monkeypatch):
+    write, broadcast_keys = scratch._write, set()
+
+    def recording_write(rows, path):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        broadcast_keys.update(re.findall(r"BroadcastHashJoin \[(\w+)#", plan))
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_write", recording_write)
+    edges = graph(spark, [(1, 2), (3, 4)]).selectExpr("*", "1L AS weight")
+    homes = {row.node: row.community for row in communities(edges).collect()}
+    assert homes[1] == homes[2] != homes[3] == homes[4]
+    assert broadcast_keys <= {"_bucket", "sort_range"}
+
+
+def test_a_hub_keeps_all_its_links_when_they_fill_several_lists(spark, monkeypatch):
+    monkeypatch.setattr("claimlens.operators.graphs.LINKS_PER_LIST", 2)
+    edges = graph(spark, [(0, spoke) for spoke in range(1, 8)]).selectExpr("*", "1L AS weight")
+    found = communities(edges).collect()
+    assert {row.node: row.strength for row in found} == {0: 7} | dict.fromkeys(range(1, 8), 1)
+    assert len({row.community for row in found}) == 1
+
+
 def test_physicians_bill_mostly_within_their_community(spark, medium_dir):
     physicians = profiles.physician_communities(spark, medium_dir).toPandas()
     communities = physicians.drop_duplicates("community_id")
