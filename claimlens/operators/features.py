@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.functions.numbers import finite, rescaled, zscore
 from claimlens.operators.cleaning import fill_null_keys, null_non_finite
-from claimlens.operators.joins import join_lookup, store_if_large
+from claimlens.operators.joins import join_common_first, join_lookup, store_if_large
 from claimlens.session import concurrently, spread
 
 DUPLICATE_DAYS = 5
@@ -139,7 +139,7 @@ def pair_concentration(claims: DataFrame, pairs: DataFrame | None = None) -> Dat
     """Add how exclusively the claim's two physicians bill together. Nulls become ``Unknown``."""
     if pairs is None:
         pairs = pair_lookup(pair_counts(claims))
-    return join_lookup(fill_null_keys(claims, S.PAIR), pairs, S.PAIR, weight=N_ROWS)
+    return join_common_first(fill_null_keys(claims, S.PAIR), pairs, S.PAIR, N_ROWS)
 
 
 def history_day_counts(claims: DataFrame) -> DataFrame:
@@ -203,19 +203,19 @@ def summarise_claims(claims: DataFrame, exclude_drgs: Sequence[str] = ()) -> Sum
 def with_features(claims: DataFrame, summaries: Summaries) -> DataFrame:
     """Add the seven signals.
 
-    Duplicates come first, so that later shuffles need not carry their wide keys, and peers last, so
-    that none carries z-scores. A claim without a DRG has no peers, although its DRG reads
-    ``Unknown`` for duplicates and in the result.
+    Pairs come first, because their join reads the claims twice. Duplicates follow, so that the
+    next shuffle need not carry their wide keys, and peers are last, so that none carries z-scores.
+    A claim without a DRG has no peers, although its DRG reads ``Unknown`` everywhere else.
     """
     peers, provider_days, pairs, duplicates = summaries
     return (
         null_non_finite(claims)
+        .transform(pair_concentration, pairs)
         .withColumn("_has_drg", F.isnotnull(S.DRG))
         .transform(fill_null_keys, S.HISTORY)
         .transform(join_lookup, duplicates, S.HISTORY_DAY, weight=N_ROWS)
         .fillna({S.DUPLICATES: 0})
         .transform(provider_velocity, provider_days)
-        .transform(pair_concentration, pairs)
         .withColumn(S.DRG, F.when(F.col("_has_drg"), F.col(S.DRG)))
         .drop("_has_drg")
         .transform(peer_zscores, peers)

@@ -1,7 +1,9 @@
 """Joining per-key results back to the rows they describe, however skewed the keys are."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,9 @@ SLICE_SHARE = 0.25
 # Up to this many stored bytes of lookup per partition, a hash join spares sorting the rows.
 HASH_JOIN_BYTES = 16 * 1024 * 1024
 
+# To find the common keys, their weights are counted in this many steps per doubling.
+LEVELS_PER_OCTAVE = 8
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
@@ -75,6 +80,27 @@ def join_shuffled(
     return _salted_join(rows, values, keys, how, load.toDF(*keys, "_rows"))
 
 
+def join_common_first(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str
+) -> DataFrame:
+    """A left ``join_lookup`` that shuffles only the rows of rare keys, but reads ``rows`` twice.
+
+    Of a lookup that is too large to broadcast, the keys of highest ``weight`` still are, once to
+    find their rows and once to find the others. Both together stay within the limit.
+    """
+    lookup = store_if_large(lookup)
+    share = broadcast_limit(rows.sparkSession) / max(planned_bytes(lookup), 1)
+    if not 0 < share < 1:
+        return join_lookup(rows, lookup, keys, weight=weight)
+    level = F.floor(F.log2(F.greatest(weight, F.lit(1))) * LEVELS_PER_OCTAVE)
+    levels, sizes = zip(*sorted(lookup.groupBy(level).count().collect(), reverse=True), (-1, 0))
+    cut = levels[bisect_right(list(accumulate(sizes[:-1])), sum(sizes) * share / 2)]
+    common = F.broadcast(lookup.where(level > cut).drop(weight))
+    others = _join(rows, common, keys, "left_anti")
+    rare = join_shuffled(others, lookup.where(level <= cut), keys, weight=weight)
+    return _join(rows, common, keys, "inner").unionByName(rare)
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join that, unlike a join by column names, leaves the rows' columns in order."""
     twins = {key: f"_lookup_{key}" for key in keys}

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.operators import quantiles
-from claimlens.operators.joins import join_lookup
+from claimlens.operators.joins import join_common_first, join_lookup
 from claimlens.operators.ranking import top_ranked, with_group_ordinal, with_ordinal
 from claimlens.queries import profiles, steps
 from claimlens.queries.features import labelled_features
-from claimlens.session import spread, temporary_settings
+from claimlens.scratch import materialize
+from claimlens.session import planned_bytes, spread, temporary_settings
 from claimlens.sources.locations import ParquetFiles
-from tests.support import bag, values
+from tests.support import bag, rows_shuffled, values
 
 ROWS = 12_000
 
@@ -49,6 +50,19 @@ def test_a_small_lookup_leaves_the_rows_where_they_are(spark, skewed):
     assert "hashpartitioning" not in plan_of(joined)
 
 
+def test_rows_of_common_keys_stay_in_place_when_the_lookup_is_large(spark):
+    key = F.expr("CASE WHEN id < 1000 THEN id WHEN id >= 1100 THEN id % 5 END")
+    rows = spark.range(ROWS).select(key.alias("key"))
+    counts = rows.where("key < 900").groupBy("key").count()
+    lookup = materialize(counts.selectExpr("*", "-key AS value"))
+    limit = str(planned_bytes(lookup) // 10)
+    tight = {"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, tight):
+        joined = join_common_first(rows, lookup, ["key"], "count")
+        assert rows_shuffled(joined) <= 1100 + 900
+        assert bag(joined) == bag(rows.join(lookup.drop("count"), "key", "left"))
+
+
 def test_only_small_tables_are_spread(spark):
     small, large = spark.range(10**6, numPartitions=1), spark.range(10**9, numPartitions=1)
     assert spread(small) is not small or spark.sparkContext.defaultParallelism <= 2
