@@ -88,7 +88,9 @@ def run_training(
     spark: SparkSession, export: Place, models_folder: str, settings: Settings = Settings()
 ) -> None:
     """Fit the detectors and their thresholds on past claims, and save them in a new folder."""
-    ensemble, _ = fit_ensemble(claim_features(read_export(spark, export)), settings)
+    features = claim_features(read_export(spark, export))
+    inputs = features.select(S.present_columns(features, (S.ROW_ID, *settings.features)))
+    ensemble, _ = fit_ensemble(inputs, settings)
     save_ensemble(spark, ensemble, models_folder)
 
 

@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from claimlens import schema as S
 from claimlens.operators import quantiles
 from claimlens.operators.joins import join_common_first, join_lookup
 from claimlens.operators.ranking import top_ranked, with_group_ordinal, with_ordinal
-from claimlens.queries import profiles, steps
+from claimlens.plans import scoring
+from claimlens.queries import profiles, steps, tables
 from claimlens.queries.features import labelled_features
 from claimlens.scratch import materialize
 from claimlens.session import planned_bytes, spread, temporary_settings
@@ -125,6 +127,14 @@ def test_stored_tables_use_zstd_unless_the_session_chooses(spark, tmp_path, chos
     assert pq.read_metadata(part).row_group(0).column(0).compression == codec
 
 
+def test_training_carries_nothing_but_ids_and_features(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "fit_ensemble", lambda rows, _: (rows.columns, None))
+    saved = []
+    monkeypatch.setattr(scoring, "save_ensemble", lambda _, columns, __: saved.extend(columns))
+    scoring.run_training(spark, tables.path(sample_dir, tables.LABELLED_CLAIMS), str(tmp_path))
+    assert saved == [S.ROW_ID, *S.FEATURES]
+
+
 def test_scans_read_only_what_they_need(spark, sample_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         bands = plan_of(profiles.payment_band_shares(spark, sample_dir))
