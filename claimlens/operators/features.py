@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.functions.numbers import finite, rescaled, zscore
 from claimlens.operators.cleaning import fill_null_keys, null_non_finite
-from claimlens.operators.joins import join_common_first, join_lookup, store_if_large
+from claimlens.operators.joins import (
+    DRAW,
+    fits_broadcast,
+    join_common_first,
+    join_lookup,
+    join_sparse,
+    possible_repeats,
+    store_if_large,
+    with_draw,
+)
 from claimlens.session import concurrently, spread
 
 DUPLICATE_DAYS = 5
@@ -85,17 +94,32 @@ def payment_per_los(claims: DataFrame) -> DataFrame:
     return claims.withColumn(S.DAILY_PAYMENT, finite(F.col(S.PAYMENT)) / days)
 
 
+def _has_provider_day() -> Column:
+    return F.isnotnull(S.PROVIDER) & F.isnotnull(S.START_DATE)
+
+
 def provider_day_counts(claims: DataFrame) -> DataFrame:
     """Per provider and start date, the claims that have an id."""
-    dated = claims.where(F.isnotnull(S.PROVIDER) & F.isnotnull(S.START_DATE))
+    dated = claims.where(_has_provider_day())
     return dated.groupBy(*S.PROVIDER_DAY).agg(_n_rows(), F.count(S.CLAIM_ID).alias(S.VELOCITY))
 
 
-def provider_velocity(claims: DataFrame, day_counts: DataFrame | None = None) -> DataFrame:
-    """Add how many claims the provider started that day; null without provider or date."""
+def provider_velocity(
+    claims: DataFrame, day_counts: DataFrame | None = None, all_counted: bool = False
+) -> DataFrame:
+    """Add how many claims the provider started that day; null without provider or date.
+
+    ``all_counted`` promises that ``day_counts`` includes these claims. The many days with a single
+    claim then need not be looked up.
+    """
     if day_counts is None:
-        day_counts = provider_day_counts(claims)
-    return join_lookup(claims, day_counts, S.PROVIDER_DAY, weight=N_ROWS)
+        day_counts, all_counted = provider_day_counts(claims), True
+    day_counts = store_if_large(day_counts)
+    if fits_broadcast(day_counts) or not all_counted:
+        return join_lookup(claims, day_counts, S.PROVIDER_DAY, weight=N_ROWS)
+    is_single = (F.col(N_ROWS) == 1) & (F.col(S.VELOCITY) == 1)
+    counted = join_sparse(claims, day_counts.where(~is_single), S.PROVIDER_DAY, weight=N_ROWS)
+    return counted.withColumn(S.VELOCITY, F.coalesce(S.VELOCITY, F.when(_has_provider_day(), 1)))
 
 
 def same_physician(claims: DataFrame) -> DataFrame:
@@ -164,14 +188,20 @@ def duplicate_days(day_counts: DataFrame, days: int = DUPLICATE_DAYS) -> DataFra
     return count_duplicates(day_counts, days).where(F.col(S.DUPLICATES) > 0)
 
 
+def _duplicate_days_of(claims: DataFrame, days: int = DUPLICATE_DAYS) -> DataFrame:
+    """Most histories have a single claim, and so no duplicates; their days need no counting."""
+    repeated = possible_repeats(fill_null_keys(claims, S.HISTORY), S.HISTORY)
+    return duplicate_days(history_day_counts(repeated), days)
+
+
 def duplicate_billing(claims: DataFrame, days: int = DUPLICATE_DAYS) -> DataFrame:
     """Add how many other claims for that patient, diagnosis and DRG start within ``days``.
 
     Nulls in those three columns become ``Unknown``. An undated claim has no duplicates.
     """
-    duplicates = duplicate_days(history_day_counts(claims), days)
+    duplicates = _duplicate_days_of(claims, days)
     keyed = fill_null_keys(claims, S.HISTORY)
-    return join_lookup(keyed, duplicates, S.HISTORY_DAY, weight=N_ROWS).fillna({S.DUPLICATES: 0})
+    return join_sparse(keyed, duplicates, S.HISTORY_DAY, weight=N_ROWS).fillna({S.DUPLICATES: 0})
 
 
 class Summaries(NamedTuple):
@@ -196,29 +226,30 @@ def summarise_claims(claims: DataFrame, exclude_drgs: Sequence[str] = ()) -> Sum
         peers=lambda: _without_peers(drg_peer_profile(claims), exclude_drgs),
         provider_days=lambda: provider_day_counts(claims),
         pairs=lambda: pair_lookup(pair_counts(claims)),
-        duplicates=lambda: duplicate_days(history_day_counts(claims)),
+        duplicates=lambda: _duplicate_days_of(claims),
     )
 
 
-def with_features(claims: DataFrame, summaries: Summaries) -> DataFrame:
-    """Add the seven signals.
+def with_features(claims: DataFrame, summaries: Summaries, all_counted: bool = False) -> DataFrame:
+    """Add the seven signals. ``all_counted`` promises that the summaries include these claims.
 
-    Pairs come first, because their join reads the claims twice. Duplicates follow, so that the
-    next shuffle need not carry their wide keys, and peers are last, so that none carries z-scores.
+    Duplicates come first: few claims are shuffled for them, and later shuffles need not carry their
+    wide keys. Pairs follow, because their join reads all before it twice, and peers are last, so
+    that no shuffle carries z-scores.
     A claim without a DRG has no peers, although its DRG reads ``Unknown`` everywhere else.
     """
     peers, provider_days, pairs, duplicates = summaries
     return (
-        null_non_finite(claims)
-        .transform(pair_concentration, pairs)
+        with_draw(null_non_finite(claims))
         .withColumn("_has_drg", F.isnotnull(S.DRG))
         .transform(fill_null_keys, S.HISTORY)
-        .transform(join_lookup, duplicates, S.HISTORY_DAY, weight=N_ROWS)
+        .transform(join_sparse, duplicates, S.HISTORY_DAY, weight=N_ROWS)
         .fillna({S.DUPLICATES: 0})
-        .transform(provider_velocity, provider_days)
+        .transform(pair_concentration, pairs)
+        .transform(provider_velocity, provider_days, all_counted)
         .withColumn(S.DRG, F.when(F.col("_has_drg"), F.col(S.DRG)))
-        .drop("_has_drg")
         .transform(peer_zscores, peers)
+        .drop("_has_drg", DRAW)
         .transform(fill_null_keys, [S.DRG])
         .transform(payment_per_los)
         .transform(same_physician)
@@ -242,4 +273,5 @@ def claim_features(
     carried = [c for c in S.present_columns(claims, (*keep, *S.LABELS)) if c not in INPUT_COLUMNS]
     rows = claims.select(*INPUT_COLUMNS, *carried)
     summaries = summarise_claims(rows, exclude_drgs)
-    return with_features(spread(rows), summaries).select(feature_columns(rows, keep))
+    measured = with_features(spread(rows), summaries, all_counted=True)
+    return measured.select(feature_columns(rows, keep))

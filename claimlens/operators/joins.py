@@ -26,6 +26,13 @@ HASH_JOIN_BYTES = 16 * 1024 * 1024
 # To find the common keys, their weights are counted in this many steps per doubling.
 LEVELS_PER_OCTAVE = 8
 
+# A Bloom filter is a table of numbered 64-bit words, and a key sets this many bits of one word.
+FILTER_BITS_PER_KEY = 3
+FILTER_BYTES_PER_WORD = 16
+
+# The column that ``with_draw`` adds.
+DRAW = "_draw"
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
@@ -101,6 +108,76 @@ def join_common_first(
     return _join(rows, common, keys, "inner").unionByName(rare)
 
 
+def join_sparse(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    weight: str | None = None,
+) -> DataFrame:
+    """A ``join_lookup`` for a lookup that many rows miss. It may read ``rows`` twice.
+
+    Of a lookup that is too large to broadcast, a Bloom filter of its keys still is. The rows that
+    the filter rules out stay where they are, and only the others are shuffled and joined.
+    """
+    lookup = store_if_large(lookup)
+    if fits_broadcast(lookup) or not _filter_words(rows.sparkSession):
+        return join_lookup(rows, lookup, keys, how, weight)
+    bloom, passes = _bloom_filter(lookup.select(F.xxhash64(*keys).alias("hash")), keys)
+    passes &= ~_lacks_key(keys)
+    joined = join_lookup(rows.join(bloom, passes, "left_semi"), lookup, keys, how, weight)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
+
+
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose key occurs more than once, and some others; only hashes are shuffled."""
+    if fits_broadcast(rows) or not _filter_words(rows.sparkSession):
+        return rows
+    hashes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    return rows.join(*_bloom_filter(hashes.where("count > 1"), keys), "left_semi")
+
+
+def with_draw(rows: DataFrame) -> DataFrame:
+    """Add the hash by which joins divide a hot key's rows, ahead of a series of such joins.
+
+    Each join would otherwise hash all columns anew, and the shuffles before it would have to carry
+    even those that nothing else reads. Spark could not move a later filter ahead of it either.
+    """
+    return rows.withColumn(DRAW, _row_hash(rows))
+
+
+def _filter_words(spark: SparkSession) -> int:
+    return max(broadcast_limit(spark), 0) // FILTER_BYTES_PER_WORD
+
+
+def _bloom_filter(hashes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A table within the broadcast limit, and a condition on which to join rows with it.
+
+    A row matches if the ``xxhash64`` of its keys is a listed ``hash``. The more hashes there are,
+    the more other rows match too.
+    """
+
+    def word(hashed: Column) -> Column:
+        unused = F.shiftright(hashed, 6 * FILTER_BITS_PER_KEY)
+        return F.pmod(unused, F.lit(_filter_words(hashes.sparkSession)))
+
+    def bits(hashed: Column) -> Column:
+        places = (F.shiftright(hashed, 6 * i).bitwiseAND(63) for i in range(FILTER_BITS_PER_KEY))
+        ones = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
+        return reduce(lambda mask, bit: mask.bitwiseOR(bit), ones)
+
+    listed, own = F.col("hash"), F.xxhash64(*keys)
+    words = hashes.groupBy(word(listed).alias("_word")).agg(F.bit_or(bits(listed)).alias("_bits"))
+    all_set = F.bitwise_not("_bits").bitwiseAND(bits(own)) == 0
+    return F.broadcast(words), (word(own) == F.col("_word")) & all_set
+
+
+def _lacks_key(keys: Sequence[str]) -> Column:
+    return reduce(or_, (F.isnull(key) for key in keys))
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join that, unlike a join by column names, leaves the rows' columns in order."""
     twins = {key: f"_lookup_{key}" for key in keys}
@@ -125,8 +202,7 @@ def _salted_join(
         )
 
     slices = F.coalesce("_slices", F.lit(1))
-    lacks_key = reduce(or_, (F.isnull(key) for key in keys))
-    row_slices = F.when(lacks_key, partitions).otherwise(slices)
+    row_slices = F.when(_lacks_key(keys), partitions).otherwise(slices)
     own_salt = F.when(row_slices > 1, F.pmod(_row_hash(rows), row_slices)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     strategy = "shuffle_hash" if planned_bytes(lookup) <= HASH_JOIN_BYTES * partitions else "merge"
@@ -153,6 +229,8 @@ def _row_hash(rows: DataFrame) -> Column:
 
     The partition id separates exact copies, which no hash of their content could.
     """
+    if DRAW in rows.columns:
+        return F.col(DRAW)
     exact_types = (IntegralType, StringType, DateType)
     exact = [field.name for field in rows.schema if isinstance(field.dataType, exact_types)]
     return F.hash(F.spark_partition_id(), *exact)

@@ -49,8 +49,11 @@ def run_rescreening(
 
     run_features(spark, output["export"], output["features"], earlier.exclude_drgs)
     results = run_scoring(spark, output["features"], output["scores"], settings=earlier.settings)
-    compared = referral_changes(before, results, S.ORIGIN, earlier.min_votes)
-    changes = locate(f"{folder}/changes").replace(compared)
+    compare = partial(referral_changes, keys=S.ORIGIN, min_votes=earlier.min_votes)
+    screened_again = compare(before, results.where(F.col(S.SOURCE) == HISTORY))
+    # The feed's claims have no earlier verdict, so they are not shuffled to look for one.
+    screened_first = compare(before.limit(0), results.where(F.col(S.SOURCE) == FEED))
+    changes = locate(f"{folder}/changes").replace(screened_again.union(screened_first))
 
     def store(status: str) -> None:
         locate(f"{folder}/{status}_referrals.csv").replace(changes.where(F.col(STATUS) == status))

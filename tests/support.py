@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from claimlens import schema as S
 from claimlens.queries import tables
+from claimlens.session import temporary_settings
 
 TABLES = (tables.RAW_CLAIMS, tables.LABELLED_CLAIMS, tables.CLAIM_FEED, tables.EXPORT_LINES)
 
@@ -114,6 +115,14 @@ def _same(found: object, wanted: object) -> bool:
     return found == wanted
 
 
+def broadcasts_up_to(spark: SparkSession, limit: str):
+    """Within this block, plans are not adaptive and broadcast no lookup above ``limit``."""
+    return temporary_settings(
+        spark,
+        {"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.adaptive.enabled": "false"},
+    )
+
+
 def rows_shuffled(rows: DataFrame) -> int:
     """Run a plan that is not adaptive, and count the rows that its exchanges write."""
 

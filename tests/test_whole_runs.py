@@ -7,6 +7,7 @@ from claimlens import schema as S
 from claimlens.cli import parse_arguments, run_job
 from claimlens.operators.profiles import claims_in_history_order
 from claimlens.operators.referrals import STATUS, referral_changes
+from claimlens.plans import rescreening
 from claimlens.plans.screening import Screening
 from claimlens.queries import tables
 from claimlens.queries.detection_sql import ECOD_SCORES, ecod_scores
@@ -81,3 +82,28 @@ def test_a_rescreening_fits_afresh_and_leaves_the_earlier_run_alone(spark, sampl
     for status in ("new", "withdrawn"):
         assert len(csv_rows(later / f"{status}_referrals.csv")) == counts[status]
     assert len(csv_rows(later / "referrals.csv")) == counts["new"] + counts["kept"]
+
+
+def test_delivered_claims_are_not_joined_with_earlier_verdicts(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    export, feed = (tables.path(sample_dir, t) for t in (tables.LABELLED_CLAIMS, tables.CLAIM_FEED))
+    earlier, later = Screening(spark, export, str(tmp_path / "earlier")), str(tmp_path / "later")
+    joined = set()
+
+    def all_referred(claims):
+        verdicts = {"ecod_score": F.lit(1.0), S.VOTES: F.lit(4)}
+        return spark.read.parquet(claims).withColumns(verdicts)
+
+    def recording_changes(before, after, *args, **kwargs):
+        if not before.isEmpty():
+            joined.update(bag(after, S.SOURCE))
+        return referral_changes(before, after, *args, **kwargs)
+
+    locate(earlier.output("scores")).replace(all_referred(export))
+    monkeypatch.setattr(rescreening, "run_scoring", lambda _, at, *__, **___: all_referred(at))
+    monkeypatch.setattr(rescreening, "referral_changes", recording_changes)
+    changes = rescreening.run_rescreening(spark, earlier, feed, later)
+    assert joined == {("history",)}
+    assert set(bag(changes, S.SOURCE, STATUS)) == {("history", "kept"), ("feed", "new")}
+    assert bag(changes, *S.ORIGIN) == bag(spark.read.parquet(f"{later}/export"), *S.ORIGIN)
