@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimlens import schema as S
 from claimlens.functions.numbers import finite
 from claimlens.functions.text import is_blank, is_negative, null_if_missing, safe_date, safe_number
-from claimlens.operators.joins import join_lookup
+from claimlens.operators.joins import join_lookup, join_sparse
 from claimlens.session import spread
 
 # The columns in which a blank is standardised to 'Unknown'.
@@ -52,7 +52,7 @@ def drop_negative_rows(raw: DataFrame) -> DataFrame:
 def drop_negative_claims(raw: DataFrame) -> DataFrame:
     """Drop every row of a claim that has a negative amount; a row without id is judged alone."""
     rows = drop_negative_rows(spread(raw))
-    return join_lookup(rows, reversed_claim_ids(raw), [S.CLAIM_ID], "left_anti")
+    return join_sparse(rows, reversed_claim_ids(raw), [S.CLAIM_ID], "left_anti")
 
 
 def drop_all_blank(raw: DataFrame, columns: Sequence[str] = S.PHYSICIANS) -> DataFrame:

@@ -11,7 +11,7 @@ from claimlens.functions.text import is_blank, is_negative, safe_date, safe_numb
 from claimlens.operators import audits, cleaning
 from claimlens.operators.profiles import payment_band_shares, payment_range_counts
 from claimlens.session import local_frame
-from tests.support import bag, raw_claims, values
+from tests.support import bag, broadcasts_up_to, raw_claims, rows_shuffled, values
 
 FIFTH = datetime.date(2008, 1, 5)
 
@@ -76,3 +76,12 @@ def test_summary_ranges_and_charted_bands_differ_at_their_edges(spark):
     ranges = {"Under 5000": 2, "5000-10000": 2, "10001-15000": 1, "Over 15000": 3}
     assert dict(payment_range_counts(raw).collect()) == ranges
     assert values(payment_band_shares(cleaning.type_claims(raw)), "n", "ordinal") == [2, 1, 2, 1]
+
+
+def test_unreversed_claims_stay_in_place_when_reversals_outgrow_a_broadcast(spark):
+    ids = [str(i // 2) for i in range(2000)]
+    raw = raw_claims(spark, clm_id=[*ids, None], clm_pmt_amt=["-5", "5"] * 50 + ["5"] * 1901)
+    with broadcasts_up_to(spark, "256"):
+        kept = cleaning.drop_negative_claims(raw)
+        assert 100 <= rows_shuffled(kept) < 500
+        assert bag(kept, S.CLAIM_ID) == {(None,): 1} | {(claim,): 2 for claim in ids[100:]}
