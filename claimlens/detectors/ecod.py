@@ -62,10 +62,13 @@ class Ecod:
         )
         return replace(self, counts=materialize(_with_count_below(merged).where("asked > 0")))
 
-    def score(self, rows: DataFrame, point: Point, output: str) -> DataFrame:
-        """Add the sum of the features' terms to stored rows whose values the model covers."""
+    def score(self, rows: DataFrame, point: Point, output: str, reread: bool = False) -> DataFrame:
+        """Add the sum of the features' terms to stored rows whose values the model covers.
+
+        If the result is to be ``reread``, the claims that had to be shuffled are stored.
+        """
         terms = [f"_term{feature}" for feature in range(len(point))]
-        looked_up = self._look_up(rows, point, ["term"])
+        looked_up = self._look_up(rows, point, ["term"], reread)
         return looked_up.withColumn(output, F.expr(" + ".join(terms))).drop(*terms)
 
     def explain(self, rows: DataFrame, point: Point, names: Sequence[str]) -> DataFrame:
@@ -104,7 +107,9 @@ class Ecod:
         tail = F.when(low > high, "low").otherwise("high")
         return self.counts.withColumns({"term": term, "tail": tail})
 
-    def _look_up(self, rows: DataFrame, point: Point, wanted: Sequence[str]) -> DataFrame:
+    def _look_up(
+        self, rows: DataFrame, point: Point, wanted: Sequence[str], reread: bool = False
+    ) -> DataFrame:
         """Add the ``wanted`` columns of ``_terms`` once per feature, with its number as suffix."""
         terms, cuts = self._terms(), self._rare_below()
         keys = [f"_value{i}" for i in range(len(point))]
@@ -131,8 +136,9 @@ class Ecod:
             found = rare.groupBy(*rare_keys).agg(F.count("*").alias("_claims"))
             for i in cuts:
                 found = join_shuffled(found, tables[i], [keys[i]], weight="asked")
-            rare = join_lookup(rare, found, rare_keys, weight="_claims")
-            rows = tried.where(~is_rare).unionByName(rare)
+            rare = join_lookup(rare, found, rare_keys, weight="_claims").drop(*rare_keys)
+            in_place = tried.where(~is_rare).drop(*rare_keys)
+            rows = in_place.unionByName(materialize(rare) if reread else rare)
         return with_common(rows, (i for i in range(len(point)) if i not in cuts)).drop(*keys)
 
     def _rare_below(self) -> dict[int, int]:

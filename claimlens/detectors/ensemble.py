@@ -20,10 +20,13 @@ from claimlens.detectors.isolation_forest import IsolationForest
 from claimlens.detectors.ocsvm import OneClassSvm
 from claimlens.detectors.training import Point, Settings, TrainingSet
 from claimlens.functions.numbers import flag_above
-from claimlens.operators.quantiles import percentiles
+from claimlens.operators.quantiles import percentiles, percentiles_near_sample
 from claimlens.scratch import materialize, scratch_path, scratch_scope
 from claimlens.session import concurrently
-from claimlens.sources.locations import ParquetFiles
+from claimlens.sources.locations import Location, ParquetFiles
+
+# The scores of about this many claims show where among all scores to look for the thresholds.
+GUIDE_CLAIMS = 100_000
 
 
 class Model(Protocol):
@@ -84,7 +87,7 @@ def fit_ensemble(
     training = TrainingSet(features, settings)
     models = _fit_models(training, settings, detectors)
     scored = store(_with_raw_scores(training.table, settings.complete_point(), models, detectors))
-    thresholds = _find_thresholds(scored, settings, detectors)
+    thresholds = _find_thresholds(partial(percentiles, scored), settings, detectors)
     return Ensemble(settings, models, thresholds), _with_flags(scored, thresholds)
 
 
@@ -102,6 +105,32 @@ def score_claims(features: DataFrame, settings: Settings = Settings()) -> DataFr
     return model_agreement(flagged)
 
 
+def store_scored_claims(
+    features: DataFrame, output: Location, settings: Settings = Settings()
+) -> DataFrame:
+    """Store and return the result of ``score_claims``, in a place that ``features`` does not read.
+
+    No claim can be written before the thresholds are known. Rather than wait for them in a copy
+    of the whole table, the claims of a large one are scored twice.
+    """
+    with scratch_scope(features.sparkSession):
+        training, point = TrainingSet(features, settings), settings.complete_point()
+        size = training.rows.count()
+        if size <= GUIDE_CLAIMS:
+            return output.replace(score_claims(training.table, settings))
+        models = _fit_models(training, settings, S.DETECTORS)
+        rows = training.table
+        if settings.exact_tails:
+            rows = models.pop("ecod").score(rows, point, S.SCORES["ecod"], reread=True)
+        scored, guide = (
+            _with_raw_scores(claims, point, models, list(models))
+            for claims in (rows, rows.sample(GUIDE_CLAIMS / size, settings.seed))
+        )
+        measure = partial(percentiles_near_sample, scored, guide)
+        thresholds = _find_thresholds(measure, settings, S.DETECTORS)
+        return output.replace(model_agreement(_with_flags(scored, thresholds)))
+
+
 def _fit_models(
     training: TrainingSet, settings: Settings, detectors: Sequence[str]
 ) -> dict[str, Model]:
@@ -125,11 +154,11 @@ def _with_raw_scores(
 
 
 def _find_thresholds(
-    scored: DataFrame, settings: Settings, detectors: Sequence[str]
+    percentiles_of: Callable[..., dict], settings: Settings, detectors: Sequence[str]
 ) -> dict[str, Threshold]:
     """The forest's score counts from its cutoff and the SVM's from its margin; others from 0."""
     columns = [S.SCORES[detector] for detector in detectors]
-    found = percentiles(scored, columns, [settings.flag_percentile, 100 * (1 - settings.nu)])
+    found = percentiles_of(columns, [settings.flag_percentile, 100 * (1 - settings.nu)])
     thresholds = dict.fromkeys(detectors, Threshold())
     for detector, (cutoff, margin) in zip(detectors, found.values()):
         if cutoff is not None:

@@ -1,7 +1,7 @@
 """Joining per-key results back to the rows they describe, however skewed the keys are."""
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import accumulate
 from operator import or_
@@ -135,8 +135,17 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs more than once, and some others; only hashes are shuffled."""
     if fits_broadcast(rows) or not _filter_words(rows.sparkSession):
         return rows
-    hashes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    return rows.join(*_bloom_filter(hashes.where("count > 1"), keys), "left_semi")
+    return rows.join(*_bloom_filter(_repeated_hashes(rows, keys), keys), "left_semi")
+
+
+def merge_repeats(
+    rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a ``merge`` that leaves a key's only row as it is, without shuffling most such rows."""
+    if fits_broadcast(rows) or not _filter_words(rows.sparkSession):
+        return merge(rows)
+    bloom = _bloom_filter(materialize(_repeated_hashes(rows, keys)), keys)
+    return merge(rows.join(*bloom, "left_semi")).unionByName(rows.join(*bloom, "left_anti"))
 
 
 def with_draw(rows: DataFrame) -> DataFrame:
@@ -148,6 +157,10 @@ def with_draw(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DRAW, _row_hash(rows))
 
 
+def _repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where("count > 1").drop("count")
+
+
 def _filter_words(spark: SparkSession) -> int:
     return max(broadcast_limit(spark), 0) // FILTER_BYTES_PER_WORD
 

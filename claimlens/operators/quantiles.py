@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.numbers import finite, flag_above
+from claimlens.scratch import materialize
 from claimlens.session import local_frame
 
 FLAG_PERCENTILE = 95
@@ -24,6 +25,9 @@ BINS_PER_OCTAVE = 32
 SMALLEST_OCTAVE = -1075
 BINS_PER_SPLIT = 4096
 
+# A percentile is expected within this many percentage points of where a sample has it.
+WINDOW_PERCENT = 1
+
 
 class _Bin(NamedTuple):
     """``size`` values of one column from ``low`` to ``high``, with ``below`` smaller ones."""
@@ -44,10 +48,62 @@ class _Bin(NamedTuple):
         return self.high if rank == self.below + self.size - 1 else None
 
 
+class _Neighbours(NamedTuple):
+    """The values on either side of a percentile, which lies a ``share`` of the way between them."""
+
+    low: float
+    high: float
+    share: Fraction
+
+    def interpolate(self) -> float:
+        return float(Fraction(self.low) + self.share * (Fraction(self.high) - Fraction(self.low)))
+
+
 def percentiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """Each column's linearly interpolated percentiles; ``None`` if it has no finite value."""
+    found = _neighbours(rows, columns, percents)
+    return {name: [pair and pair.interpolate() for pair in found[name]] for name in columns}
+
+
+def percentiles_near_sample(
+    rows: DataFrame, sample: DataFrame, columns: Sequence[str], percents: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """The exact ``percentiles`` of ``rows`` that are too costly to compute for every pass.
+
+    They are stored once, with the values far from the ``sample``'s percentiles merged, which takes
+    little room. Only if the sample has misled are they computed again and stored in full.
+    """
+    ends = [p + side * WINDOW_PERCENT for p in sorted(percents) for side in (-1, 1)]
+    ends = [min(max(end, 0), 100) for end in ends]
+    edges = percentiles(materialize(sample.select(*columns)), columns, ends)
+    if not any(None in edges[name] for name in columns):
+        windows = {name: list(zip(edges[name][::2], edges[name][1::2])) for name in columns}
+        merged = rows.select(*(_merged_outside(name, windows[name]) for name in columns))
+        found = _neighbours(materialize(merged), columns, percents)
+
+        def is_exact(name: str, pair: _Neighbours) -> bool:
+            return any(low <= pair.low and pair.high <= high for low, high in windows[name])
+
+        if all(pair and is_exact(name, pair) for name in columns for pair in found[name]):
+            return {name: [pair.interpolate() for pair in found[name]] for name in columns}
+    return percentiles(materialize(rows.select(*columns)), columns, percents)
+
+
+def _merged_outside(column: str, windows: Sequence[tuple[float, float]]) -> Column:
+    """The column with one value for each gap around the ascending ``windows``; order is kept."""
+    value = finite(F.col(column).cast("double"))
+    merged = F.when(value.isNotNull(), math.nextafter(windows[0][0], -math.inf))
+    for low, high in windows:
+        just_above = F.lit(math.nextafter(high, math.inf))
+        merged = F.when(value >= low, F.least(value, just_above)).otherwise(merged)
+    return merged.alias(column)
+
+
+def _neighbours(
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[float]
+) -> dict[str, list[_Neighbours | None]]:
     numbers = F.array(*(F.col(column).cast("double") for column in columns))
     values = rows.select(F.posexplode(numbers).alias("column", "value"))
     values = values.where(finite(F.col("value")).isNotNull())
@@ -65,13 +121,13 @@ def percentiles(
     }
     found = _values_at(values, bins, ranks)
 
-    def interpolate(column: int, position: Fraction) -> float:
+    def around(column: int, position: Fraction) -> _Neighbours:
         low, high = found[column, math.floor(position)], found[column, math.ceil(position)]
-        return float(Fraction(low) + (position % 1) * (Fraction(high) - Fraction(low)))
+        return _Neighbours(low, high, position % 1)
 
     result = {name: [None] * len(percents) for name in columns}
     for column, wanted in positions.items():
-        result[columns[column]] = [interpolate(column, position) for position in wanted]
+        result[columns[column]] = [around(column, position) for position in wanted]
     return result
 
 

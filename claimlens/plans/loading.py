@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from claimlens import schema as S
 from claimlens.operators.cleaning import null_non_finite
+from claimlens.operators.joins import merge_repeats
 from claimlens.session import concurrently, spread
 from claimlens.sources.batches import BatchTable, ReversibleClaims, keep_latest
 from claimlens.sources.exports import classify_lines, loaded_claims, malformed_lines
 from claimlens.sources.locations import Place, locate
 
-latest_versions = keep_latest([S.CLAIM_ID, S.SEGMENT], version=[S.RECEIVED_AT, S.FEED_ID])
+
+def latest_versions(messages: DataFrame) -> DataFrame:
+    """The last message about each claim segment. Most have only one, which stays where it is."""
+    keys = [S.CLAIM_ID, S.SEGMENT]
+    return merge_repeats(messages, keys, keep_latest(keys, version=[S.RECEIVED_AT, S.FEED_ID]))
 
 
 def run_export_load(lines: DataFrame, claims: Place, quarantine: Place) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
-from claimlens.operators.referrals import STATUS, referral_changes
+from claimlens.operators.joins import join_sparse
+from claimlens.operators.referrals import STATUS, is_referred, referral_changes
 from claimlens.plans.features import run_features
 from claimlens.plans.loading import CurrentClaims
 from claimlens.plans.reporting import report_rows
 from claimlens.plans.scoring import run_referrals, run_scoring
 from claimlens.plans.screening import OUTPUT_NAMES, Screening
-from claimlens.scratch import frees_scratch, scratch_path
+from claimlens.scratch import frees_scratch, materialize, scratch_path
 from claimlens.session import concurrently
 from claimlens.sources import files
 from claimlens.sources.exports import read_export
@@ -24,6 +25,9 @@ from claimlens.sources.locations import Place, locate
 
 HISTORY, FEED = "history", "feed"
 
+# What the scores and the referral lists say about a claim besides its name and verdicts.
+EVIDENCE = [column for column in (*S.CONTEXT_COLUMNS, *S.FEATURES) if column != S.CLAIM_ID]
+
 
 @frees_scratch
 def run_rescreening(
@@ -49,24 +53,40 @@ def run_rescreening(
 
     run_features(spark, output["export"], output["features"], earlier.exclude_drgs)
     results = run_scoring(spark, output["features"], output["scores"], settings=earlier.settings)
-    compare = partial(referral_changes, keys=S.ORIGIN, min_votes=earlier.min_votes)
-    screened_again = compare(before, results.where(F.col(S.SOURCE) == HISTORY))
-    # The feed's claims have no earlier verdict, so they are not shuffled to look for one.
-    screened_first = compare(before.limit(0), results.where(F.col(S.SOURCE) == FEED))
-    changes = locate(f"{folder}/changes").replace(screened_again.union(screened_first))
+    verdicts = results.drop(*EVIDENCE)
+    changes = locate(f"{folder}/changes").replace(_compare(before, verdicts, earlier.min_votes))
+    cases = materialize(_compare_referred(before, results, earlier.min_votes))
 
     def store(status: str) -> None:
-        locate(f"{folder}/{status}_referrals.csv").replace(changes.where(F.col(STATUS) == status))
+        locate(f"{folder}/{status}_referrals.csv").replace(cases.where(F.col(STATUS) == status))
 
     concurrently(
         spark,
-        lambda: run_referrals(changes, output["referrals"], earlier.min_votes),
+        lambda: run_referrals(cases, output["referrals"], earlier.min_votes),
         lambda: report_rows("Claims per referral status", changes.groupBy(STATUS).count()),
         *(partial(store, status) for status in ("new", "withdrawn")),
     )
     return changes
 
 
+def _compare(before: DataFrame, after: DataFrame, min_votes: int) -> DataFrame:
+    compare = partial(referral_changes, keys=S.ORIGIN, min_votes=min_votes)
+    screened_again = compare(before, after.where(F.col(S.SOURCE) == HISTORY))
+    # The feed's claims have no earlier verdict, so they are not shuffled to look for one.
+    return screened_again.union(compare(before.limit(0), after.where(F.col(S.SOURCE) == FEED)))
+
+
+def _compare_referred(before: DataFrame, after: DataFrame, min_votes: int) -> DataFrame:
+    """Compare just the claims that either run refers, so that no other's evidence is shuffled."""
+
+    def among(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return join_sparse(rows, materialize(others.select(*S.ORIGIN)), S.ORIGIN, "left_semi")
+
+    referred = is_referred(min_votes)
+    cases = after.where(referred).union(among(after.where(~referred), before.where(referred)))
+    return _compare(among(before, cases), cases, min_votes)
+
+
 def _from(source: str, key: str, rows: DataFrame) -> DataFrame:
     S.require_columns(rows, [key], f"the {source}")
     return rows.withColumns({S.SOURCE: F.lit(source), S.SOURCE_ID: F.col(key)})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import schema as S
-from claimlens.detectors.ensemble import fit_ensemble, score_claims
+from claimlens.detectors.ensemble import fit_ensemble, score_claims, store_scored_claims
 from claimlens.detectors.storage import load_ensemble, save_ensemble
 from claimlens.detectors.training import Settings
 from claimlens.operators.distributions import score_density, score_histogram, score_ranges
@@ -22,8 +22,9 @@ from claimlens.operators.rings import physician_ring_groups, with_ring_size
 from claimlens.plans.reporting import log, report_rows
 from claimlens.scratch import frees_scratch, materialize
 from claimlens.session import concurrently, spread
+from claimlens.sources import files
 from claimlens.sources.exports import read_export
-from claimlens.sources.locations import CsvFiles, Place, locate
+from claimlens.sources.locations import CsvFiles, ParquetFiles, Place, locate
 
 
 @frees_scratch
@@ -38,9 +39,15 @@ def run_scoring(
 
     With a ``distributions_folder``, each detector's histogram and density curve go there as CSV.
     """
-    results = score_claims(spread(locate(features).read(spark)), settings)
+    rows, target = spread(locate(features).read(spark)), locate(output)
+    # The reports scan the results several times, which is cheap only in Parquet.
+    is_direct = isinstance(target, ParquetFiles) and not files.is_read_by(target.path, rows)
+    if is_direct:
+        results = store_scored_claims(rows, target, settings)
+    else:
+        results = score_claims(rows, settings)
     steps = [
-        lambda: locate(output).replace(results),
+        lambda: results if is_direct else target.replace(results),
         lambda: report_rows("Flags per detector", flags_per_model(results)),
         lambda: _report_votes(results),
     ]

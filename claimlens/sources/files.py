@@ -43,10 +43,18 @@ def require_replaceable(path: str, rows: DataFrame) -> None:
     visible, written = (len(_glob(spark, path, names)) for names in ("[!._]*", SPARK_OUTPUT))
     if system.isFile(target) or visible > written:
         raise FileExistsError(f"{path} holds something other than an earlier output")
+    if is_read_by(path, rows):
+        raise FileExistsError(f"{path} cannot be replaced by rows that are read from it")
+
+
+def is_read_by(path: str, rows: DataFrame) -> bool:
+    """Whether ``rows`` come from a file in that folder."""
+    system, target = _resolve(rows.sparkSession, path)
     folder = urlsplit(system.makeQualified(target).toUri().toString())
-    for source in map(urlsplit, rows.inputFiles()):
-        if source.netloc == folder.netloc and source.path.startswith(f"{folder.path}/"):
-            raise FileExistsError(f"{path} cannot be replaced by rows that are read from it")
+    return any(
+        source.netloc == folder.netloc and source.path.startswith(f"{folder.path}/")
+        for source in map(urlsplit, rows.inputFiles())
+    )
 
 
 def read_text(spark: SparkSession, path: str) -> str:

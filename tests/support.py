@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimlens import schema as S
+from claimlens import scratch
 from claimlens.queries import tables
 from claimlens.session import temporary_settings
 
@@ -133,3 +135,17 @@ def rows_shuffled(rows: DataFrame) -> int:
 
     rows.collect()
     return written(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def recorded_tables() -> Iterator[list[pa.Table]]:
+    """The contents of the intermediate tables that are stored within this block."""
+    write, recorded = scratch._write, []
+
+    def recording_write(rows: DataFrame, path: str) -> DataFrame:
+        stored = write(rows, path)
+        recorded.append(stored.toArrow())
+        return stored
+
+    with patch.object(scratch, "_write", recording_write):
+        yield recorded

@@ -8,6 +8,7 @@ from claimlens.cli import parse_arguments, run_job
 from claimlens.operators.profiles import claims_in_history_order
 from claimlens.operators.referrals import STATUS, referral_changes
 from claimlens.plans import rescreening
+from claimlens.plans.loading import latest_versions
 from claimlens.plans.screening import Screening
 from claimlens.queries import tables
 from claimlens.queries.detection_sql import ECOD_SCORES, ecod_scores
@@ -15,7 +16,16 @@ from claimlens.queries.features_sql import HISTORY, with_features
 from claimlens.queries.loading_sql import CURRENT_CLAIMS, LOADED_CLAIMS
 from claimlens.queries.values_sql import EXPORT_COLUMNS
 from claimlens.sources.locations import locate
-from tests.support import assert_same_rows, bag, csv_rows, run_sql, typed_claims, values
+from tests.support import (
+    assert_same_rows,
+    bag,
+    broadcasts_up_to,
+    csv_rows,
+    rows_shuffled,
+    run_sql,
+    typed_claims,
+    values,
+)
 
 NUMBERED_LINES = f"""
 SELECT *, row_number() OVER (ORDER BY {HISTORY}, clm_from_dt, file_name, line_no) AS row_id
@@ -107,3 +117,39 @@ def test_delivered_claims_are_not_joined_with_earlier_verdicts(
     assert joined == {("history",)}
     assert set(bag(changes, S.SOURCE, STATUS)) == {("history", "kept"), ("feed", "new")}
     assert bag(changes, *S.ORIGIN) == bag(spark.read.parquet(f"{later}/export"), *S.ORIGIN)
+
+
+def test_only_referred_claims_are_compared_with_their_evidence(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    export, feed = (tables.path(sample_dir, t) for t in (tables.LABELLED_CLAIMS, tables.CLAIM_FEED))
+    earlier, later = Screening(spark, export, str(tmp_path / "earlier")), tmp_path / "later"
+
+    def scored(claims, votes):
+        verdicts = {"ecod_score": F.lit(1.0), S.VOTES: F.expr(f"int({votes})")}
+        return spark.read.parquet(claims).withColumns(verdicts)
+
+    def score_again(_, features, *args, **kwargs):
+        return scored(features, "source_id % 5")
+
+    before = locate(earlier.output("scores")).replace(scored(export, "row_id % 4"))
+    monkeypatch.setattr(rescreening, "run_scoring", score_again)
+    changes = rescreening.run_rescreening(spark, earlier, feed, str(later))
+
+    before = before.selectExpr("*", "'history' AS source", "row_id AS source_id")
+    expected = referral_changes(before, score_again(spark, str(later / "features")), S.ORIGIN)
+    assert not {S.PATIENT, *S.FEATURES} & set(changes.columns)
+    assert_same_rows(changes, expected.select(changes.columns))
+    for status in ("new", "withdrawn"):
+        listed = locate(str(later / f"{status}_referrals.csv")).read_as(spark, expected.schema)
+        assert_same_rows(listed, expected.where(F.col(STATUS) == status))
+
+
+def test_a_segment_with_one_message_is_not_shuffled(spark):
+    messages = spark.range(4000).selectExpr(
+        "id AS feed_id", "-id AS received_at", "1 AS segment", "string(id % 3950) AS clm_id"
+    )
+    with broadcasts_up_to(spark, "512"):
+        latest = latest_versions(messages)
+        assert rows_shuffled(latest) < 400
+        assert values(latest, S.FEED_ID, S.FEED_ID) == list(range(3950))
