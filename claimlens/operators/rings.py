@@ -7,7 +7,7 @@ from claimlens import schema as S
 from claimlens.functions.text import is_known
 from claimlens.operators.features import pair_counts, pair_shares
 from claimlens.operators.graphs import communities, connected_components, triangle_counts
-from claimlens.operators.joins import join_lookup, store_if_large
+from claimlens.operators.joins import join_lookup, join_shuffled, store_if_large
 from claimlens.scratch import materialize
 from claimlens.session import concurrently
 
@@ -82,7 +82,7 @@ def physician_communities(claims: DataFrame) -> DataFrame:
     edges = materialize(partnerships(claims))
     members = communities(edges)
     for end in ("a", "b"):
-        edges = join_lookup(edges, members.toDF(end, "n", f"home_{end}"), [end], weight="n")
+        edges = join_shuffled(edges, members.toDF(end, "n", f"home_{end}"), [end], weight="n")
     inner_edges = edges.where(F.col("home_a") == F.col("home_b")).select(
         F.col("home_a").alias("community"), "weight"
     )
@@ -99,7 +99,7 @@ def physician_communities(claims: DataFrame) -> DataFrame:
         )
     )
     physicians = members.toDF("npi", "shared_claims", "community")
-    return join_lookup(physicians, totals, ["community"]).drop("community")
+    return join_shuffled(physicians, materialize(totals), ["community"]).drop("community")
 
 
 def planted_rings(claims: DataFrame, min_claims: int = MIN_PLANTED_CLAIMS) -> DataFrame:

@@ -95,3 +95,12 @@ def test_physicians_bill_mostly_within_their_community(spark, medium_dir):
     modularity = (2 * communities.internal_claims / ends - (volumes / ends) ** 2).sum()
     assert volumes.sum() == ends
     assert modularity > 0.8
+
+
+def test_community_totals_are_not_broadcast(spark):
+    claims = typed_claims(spark, at_physn_npi=["A", "A", "C"], op_physn_npi=["B", "B", "D"])
+    found = physician_communities(claims)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan)) <= {"_bucket"}
+    internal = {row.npi: row.internal_claims for row in found.collect()}
+    assert internal == {"A": 2, "B": 2, "C": 1, "D": 1}
