@@ -128,7 +128,7 @@ def run_ring_aware_scoring(
     widened = replace(
         settings, features=(*settings.features, S.RING_SIZE), logged=(*settings.logged, S.RING_SIZE)
     )
-    results = locate(output).replace(score_claims(with_ring_size(features, rings), widened))
+    results = store_scored_claims(with_ring_size(features, rings), locate(output), widened)
     if set(S.LABELS) <= set(results.columns):
         report_rows(f"Recall per fraud pattern at {MIN_VOTES} votes", recall_by_pattern(results))
     return results

@@ -7,6 +7,7 @@ from claimlens.detectors import ensemble
 from claimlens.detectors.training import Settings
 from claimlens.operators.quantiles import percentiles, percentiles_near_sample
 from claimlens.plans import scoring
+from claimlens.queries import tables
 from claimlens.queries.features import labelled_features
 from claimlens.session import temporary_settings
 from claimlens.sources.locations import ParquetFiles
@@ -54,3 +55,10 @@ def test_parquet_results_need_no_copy(spark, sample_dir, tmp_path, written, exac
         found = scoring.run_scoring(spark, features, str(tmp_path / "scores"), settings=settings)
     assert written == [str(tmp_path / "scores")]
     assert_same_rows(found, expected)
+
+
+def test_ring_aware_results_need_no_copy(spark, sample_dir, tmp_path, written):
+    export, output = tables.path(sample_dir, tables.LABELLED_CLAIMS), str(tmp_path / "scores")
+    found = scoring.run_ring_aware_scoring(spark, export, output, Settings(trees=10, restarts=2))
+    assert written == [output]
+    assert found.count() == tables.labelled_claims(spark, sample_dir).count()
