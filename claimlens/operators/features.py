@@ -33,6 +33,9 @@ INPUT_COLUMNS = (*S.CONTEXT_COLUMNS, S.START_DATE, S.DIAGNOSIS)
 # Every summary counts the claims behind each of its rows, which tells joins where the hot keys are.
 N_ROWS = "n_rows"
 
+# The claims of a pair's two physicians, each in their own role.
+ROLE_TOTALS = ("attending_claims", "operating_claims")
+
 # The measures that are compared with DRG peers: name in the profile, claim column, signal.
 PEER_MEASURES = (("payment", S.PAYMENT, S.PAYMENT_ZSCORE), ("stay", S.STAY, S.STAY_ZSCORE))
 
@@ -141,17 +144,24 @@ def pair_shares(counts: DataFrame, role_counts: Sequence[DataFrame] | None = Non
     share is evidence only together with a high ``pair_claims``. If ``counts`` has only some pairs,
     ``role_counts`` gives all ``pair_claims`` of their attending and of their operating physicians.
     """
-    shares = counts = store_if_large(counts)
-    names = ("attending_claims", "operating_claims")
-    for role, total, counted in zip(S.PAIR, names, role_counts or (counts, counts)):
-        totals = counted.groupBy(role).agg(
-            F.sum("pair_claims").alias(total), F.count("*").alias("n_pairs")
-        )
-        weight = None if role_counts else "n_pairs"
-        shares = join_lookup(shares, totals, [role], weight=weight).drop("n_pairs")
-    ratio = F.try_divide("pair_claims", F.least("attending_claims", "operating_claims"))
+    counts = store_if_large(counts)
+    totals = _role_totals(role_counts or (counts, counts))
+    return _with_shares(counts, totals, weight=None if role_counts else "n_pairs")
+
+
+def _role_totals(role_counts: Sequence[DataFrame]) -> list[DataFrame]:
+    return [
+        counts.groupBy(role).agg(F.sum("pair_claims").alias(total), F.count("*").alias("n_pairs"))
+        for role, total, counts in zip(S.PAIR, ROLE_TOTALS, role_counts)
+    ]
+
+
+def _with_shares(rows: DataFrame, totals: Sequence[DataFrame], weight: str | None) -> DataFrame:
+    for role, lookup in zip(S.PAIR, totals):
+        rows = join_lookup(rows, lookup, [role], weight=weight).drop("n_pairs")
+    ratio = F.try_divide("pair_claims", F.least(*ROLE_TOTALS))
     is_solo = F.col(S.ATTENDING) == F.col(S.OPERATING)
-    return shares.withColumn(S.CONCENTRATION, F.when(is_solo, 0.0).otherwise(ratio))
+    return rows.withColumn(S.CONCENTRATION, F.when(is_solo, 0.0).otherwise(ratio))
 
 
 def pair_lookup(counts: DataFrame, role_counts: Sequence[DataFrame] | None = None) -> DataFrame:
@@ -159,11 +169,28 @@ def pair_lookup(counts: DataFrame, role_counts: Sequence[DataFrame] | None = Non
     return pair_shares(counts, role_counts).select(*S.PAIR, N_ROWS, S.CONCENTRATION)
 
 
-def pair_concentration(claims: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Add how exclusively the claim's two physicians bill together. Nulls become ``Unknown``."""
+def pair_concentration(
+    claims: DataFrame, pairs: DataFrame | None = None, all_counted: bool = False
+) -> DataFrame:
+    """Add how exclusively the claim's two physicians bill together. Nulls become ``Unknown``.
+
+    ``pairs`` is a ``pair_lookup`` or the whole ``pair_counts``. ``all_counted`` promises that these
+    counts include the claims. While the physicians' totals fit a broadcast, the many pairs with a
+    single claim then need not be looked up.
+    """
     if pairs is None:
-        pairs = pair_lookup(pair_counts(claims))
-    return join_common_first(fill_null_keys(claims, S.PAIR), pairs, S.PAIR, N_ROWS)
+        pairs, all_counted = pair_counts(claims), True
+    keyed = fill_null_keys(claims, S.PAIR)
+    if S.CONCENTRATION not in pairs.columns:
+        counts = store_if_large(pairs)
+        totals = [store_if_large(table) for table in _role_totals((counts, counts))]
+        if all_counted and not fits_broadcast(counts) and all(map(fits_broadcast, totals)):
+            repeated = counts.where((F.col(N_ROWS) != 1) | (F.col("pair_claims") != 1))
+            counted = join_common_first(keyed, repeated, S.PAIR, N_ROWS, join_sparse)
+            shares = _with_shares(counted.fillna({"pair_claims": 1}), totals, "n_pairs")
+            return shares.drop("pair_claims", *ROLE_TOTALS)
+        pairs = _with_shares(counts, totals, "n_pairs").select(*S.PAIR, N_ROWS, S.CONCENTRATION)
+    return join_common_first(keyed, pairs, S.PAIR, N_ROWS)
 
 
 def history_day_counts(claims: DataFrame) -> DataFrame:
@@ -225,7 +252,7 @@ def summarise_claims(claims: DataFrame, exclude_drgs: Sequence[str] = ()) -> Sum
         claims.sparkSession,
         peers=lambda: _without_peers(drg_peer_profile(claims), exclude_drgs),
         provider_days=lambda: provider_day_counts(claims),
-        pairs=lambda: pair_lookup(pair_counts(claims)),
+        pairs=lambda: pair_counts(claims),
         duplicates=lambda: _duplicate_days_of(claims),
     )
 
@@ -245,7 +272,7 @@ def with_features(claims: DataFrame, summaries: Summaries, all_counted: bool = F
         .transform(fill_null_keys, S.HISTORY)
         .transform(join_sparse, duplicates, S.HISTORY_DAY, weight=N_ROWS)
         .fillna({S.DUPLICATES: 0})
-        .transform(pair_concentration, pairs)
+        .transform(pair_concentration, pairs, all_counted)
         .transform(provider_velocity, provider_days, all_counted)
         .withColumn(S.DRG, F.when(F.col("_has_drg"), F.col(S.DRG)))
         .transform(peer_zscores, peers)

@@ -88,12 +88,17 @@ def join_shuffled(
 
 
 def join_common_first(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    join_rare: Callable[..., DataFrame] = join_shuffled,
 ) -> DataFrame:
     """A left ``join_lookup`` that shuffles only the rows of rare keys, but reads ``rows`` twice.
 
     Of a lookup that is too large to broadcast, the keys of highest ``weight`` still are, once to
-    find their rows and once to find the others. Both together stay within the limit.
+    find their rows and once to find the others. Both together stay within the limit. The others
+    go to ``join_rare``.
     """
     lookup = store_if_large(lookup)
     share = broadcast_limit(rows.sparkSession) / max(planned_bytes(lookup), 1)
@@ -104,7 +109,7 @@ def join_common_first(
     cut = levels[bisect_right(list(accumulate(sizes[:-1])), sum(sizes) * share / 2)]
     common = F.broadcast(lookup.where(level > cut).drop(weight))
     others = _join(rows, common, keys, "left_anti")
-    rare = join_shuffled(others, lookup.where(level <= cut), keys, weight=weight)
+    rare = join_rare(others, lookup.where(level <= cut), keys, weight=weight)
     return _join(rows, common, keys, "inner").unionByName(rare)
 
 

@@ -85,3 +85,19 @@ def test_filtered_lookups_give_the_features_of_the_sql(spark, awkward_dir):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         found = labelled_features(spark, awkward_dir).toArrow()
     assert_same_rows(found, run_sql(LABELLED_FEATURES, awkward_dir))
+
+
+def test_the_only_claim_of_a_physician_pair_stays_in_place(spark):
+    # These ids are made up for the test, and long enough for their pairs to exceed the limit.
+    claims = spark.range(ROWS).selectExpr(
+        "id AS row_id",
+        "if(id % 97 = 0, NULL, string(id)) AS clm_id",
+        "if(id % 89 = 0, NULL, sha2(string(id % 3800 % 101), 256)) AS at_physn_npi",
+        "sha2(string(id % 3800 % 103), 256) AS op_physn_npi",
+    )
+    lookup = features.pair_lookup(features.pair_counts(claims))
+    expected = features.pair_concentration(claims, lookup).toArrow()
+    with broadcasts_up_to(spark, "24k"):
+        found = features.pair_concentration(claims)
+        assert rows_shuffled(found) < ROWS / 4
+        assert_same_rows(found, expected)
