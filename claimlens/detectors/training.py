@@ -29,6 +29,9 @@ CHUNK_ROWS = 1024
 # Up to this many points, the tasks' sums are few enough to be added without a shuffle.
 DIRECT_SUM_POINTS = 1_000_000
 
+# At most this many hashes of points count as frequent, whatever the number of claims.
+FREQUENT_HASHES = 2**20
+
 # A claim as the detectors see it: one number per feature.
 Point = Sequence[Column]
 
@@ -71,12 +74,12 @@ class Settings:
         return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in self.features))
 
 
-def distinct_points(claims: DataFrame, settings: Settings) -> DataFrame:
-    """Each point of the complete claims once, with its ``weight`` in rows and ``first_row`` id."""
-    first_row = F.min(S.ROW_ID) if S.ROW_ID in claims.columns else F.lit(0)
+def claim_points(claims: DataFrame, settings: Settings) -> DataFrame:
+    """The point of each complete claim, with a ``weight`` of 1 and its id as ``first_row``."""
+    first_row = F.col(S.ROW_ID) if S.ROW_ID in claims.columns else F.lit(0)
     axes = (value.alias(axis) for value, axis in zip(settings.point(), settings.axes()))
-    by_point = claims.where(settings.is_complete()).groupBy(*axes)
-    return by_point.agg(F.count("*").alias("weight"), first_row.alias("first_row"))
+    complete = claims.where(settings.is_complete())
+    return complete.select(*axes, F.expr("1L AS weight"), first_row.alias("first_row"))
 
 
 def matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -115,8 +118,8 @@ class NotConverged(RuntimeError):
 class TrainingSet:
     """A stored feature ``table``, of which ``rows`` are the complete claims.
 
-    ``moments`` and ``points`` are computed on first use, once for all the detectors that are
-    fitted side by side.
+    ``points`` reads them where they lie. ``moments`` and the frequent points are computed on first
+    use, once for all the detectors that are fitted side by side.
     """
 
     def __init__(self, features: DataFrame, settings: Settings):
@@ -126,10 +129,10 @@ class TrainingSet:
         self.rows = self.table.where(settings.is_complete())
         self.point = settings.point()
         self.axes = settings.axes()
-        self._settings = settings
+        self.points = claim_points(self.table, settings)
         self._moments: Moments | None = None
-        self._points: DataFrame | None = None
-        self._moments_lock, self._points_lock = threading.Lock(), threading.Lock()
+        self._frequent: DataFrame | None = None
+        self._moments_lock, self._frequent_lock = threading.Lock(), threading.Lock()
 
     @property
     def moments(self) -> Moments:
@@ -139,14 +142,6 @@ class TrainingSet:
                 self._moments = feature_moments(self.rows, F.array(*self.point))
             return self._moments
 
-    @property
-    def points(self) -> DataFrame:
-        """Each distinct point as ``axes``, with its ``weight`` in rows and its ``first_row`` id."""
-        with self._points_lock:
-            if self._points is None:
-                self._points = materialize(distinct_points(self.table, self._settings))
-            return self._points
-
     @property
     def scaling(self) -> np.ndarray:
         """Each feature's mean and reciprocal deviation, rounded free of summation order."""
@@ -155,15 +150,15 @@ class TrainingSet:
         return np.stack([mean, np.divide(1, deviation, np.zeros_like(mean), where=deviation > 0)])
 
     def thinned(self, size: float, seed: int) -> DataFrame:
-        """``points`` that stand for about ``size`` rows drawn evenly, each with a hash as ``name``.
+        """Distinct points that stand for about ``size`` rows drawn evenly, hashed as ``name``.
 
         A point keeps its share of the weight, so a large group of copies is never missed.
         """
         kept = F.floor(F.col("weight") * min(size / self.moments.size, 1.0) + _uniform("name"))
-        return self._named(seed).withColumn("weight", kept).where("weight > 0")
+        return self._drawn(kept > 0, seed).withColumn("weight", kept)
 
     def coreset(self, size: int, seed: int) -> DataFrame:
-        """About ``size`` of the ``points`` at most, reweighted so that they stand for all rows.
+        """About ``size`` distinct points at most, reweighted so that they stand for all rows.
 
         Half of a point's chance follows its rows and half their squared distance from the mean
         (Bachem, Lucic and Krause, 2018), so even a tiny group is drawn if it lies far out.
@@ -173,7 +168,7 @@ class TrainingSet:
         remoteness = sum(squares) / max(np.count_nonzero(factor), 1)
         share = F.col("weight") * (1 + remoteness) / (2 * self.moments.size)
         chance = F.least(size * share, F.lit(1.0))
-        drawn = self._named(seed).where(_uniform("name") < chance)
+        drawn = self._drawn(_uniform("name") < chance, seed)
         return drawn.withColumn("weight", F.col("weight") / chance)
 
     def fit_on_coreset(
@@ -193,9 +188,29 @@ class TrainingSet:
         number = f"explode(sequence(0, {runs - 1})) AS sample"
         return self._fit_each(self.coreset(size, seed).selectExpr("*", number), fit_run, runs, seed)
 
-    def _named(self, seed: int) -> DataFrame:
+    def _drawn(self, is_drawn: Column, seed: int) -> DataFrame:
+        """The distinct points that meet a condition on their ``name`` and ``weight`` in rows.
+
+        More weight must never make the condition false. A point that is not frequent, and fails it
+        at the highest weight that it could have, is then dropped before the rows are counted.
+        """
+        usual = max(self.moments.size // FREQUENT_HASHES, 2)
+        hashed = F.hash(*self.axes)
+        with self._frequent_lock:
+            if self._frequent is None:
+                counts = self.points.groupBy(hashed.alias("_frequent")).count()
+                self._frequent = materialize(counts.where(F.col("count") > usual).drop("count"))
         digits = (F.expr(f"rint({axis} * 1e{HASH_DECIMALS}) + 0d") for axis in self.axes)
-        return self.points.withColumn("name", F.xxhash64(F.lit(seed), *digits))
+        name = F.xxhash64(F.lit(seed), *digits)
+        return (
+            self.points.withColumns({"name": name, "weight": F.lit(usual)})
+            .join(F.broadcast(self._frequent), hashed == F.col("_frequent"), "left")
+            .where(is_drawn | F.isnotnull("_frequent"))
+            .groupBy(*self.axes)
+            .agg(F.count("*").alias("weight"))
+            .withColumn("name", name)
+            .where(is_drawn)
+        )
 
     def fit_on_samples(
         self,
