@@ -30,6 +30,10 @@ LEVELS_PER_OCTAVE = 8
 FILTER_BITS_PER_KEY = 3
 FILTER_BYTES_PER_WORD = 16
 
+# With this many keys to a word, about one in a hundred other keys passes the filter.
+FILTER_KEYS_PER_WORD = 4
+SMALLEST_FILTER_WORDS = 1024
+
 # The column that ``with_draw`` adds.
 DRAW = "_draw"
 
@@ -140,7 +144,7 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs more than once, and some others; only hashes are shuffled."""
     if fits_broadcast(rows) or not _filter_words(rows.sparkSession):
         return rows
-    return rows.join(*_bloom_filter(_repeated_hashes(rows, keys), keys), "left_semi")
+    return rows.join(*_bloom_filter(materialize(_repeated_hashes(rows, keys)), keys), "left_semi")
 
 
 def merge_repeats(
@@ -167,19 +171,28 @@ def _repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _filter_words(spark: SparkSession) -> int:
-    return max(broadcast_limit(spark), 0) // FILTER_BYTES_PER_WORD
+    """The most words that a filter may have; none if nothing may be broadcast.
+
+    Spark has a limit for Bloom filters beside the one for tables, and the higher one holds.
+    """
+    if broadcast_limit(spark) <= 0:
+        return 0
+    most_bits = int(spark.conf.get("spark.sql.optimizer.runtime.bloomFilter.maxNumBits"))
+    return max(broadcast_limit(spark) // FILTER_BYTES_PER_WORD, most_bits // 64)
 
 
 def _bloom_filter(hashes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
-    """A table within the broadcast limit, and a condition on which to join rows with it.
+    """A table of bounded size, and a condition on which to join rows with it.
 
-    A row matches if the ``xxhash64`` of its keys is a listed ``hash``. The more hashes there are,
-    the more other rows match too.
+    A row matches if the ``xxhash64`` of its keys is a stored ``hash``. The table grows with the
+    hashes, so the share of other rows that match rises only once it has ``_filter_words``.
     """
+    needed = max(hashes.count() // FILTER_KEYS_PER_WORD, SMALLEST_FILTER_WORDS)
+    n_words = min(needed, _filter_words(hashes.sparkSession))
 
     def word(hashed: Column) -> Column:
         unused = F.shiftright(hashed, 6 * FILTER_BITS_PER_KEY)
-        return F.pmod(unused, F.lit(_filter_words(hashes.sparkSession)))
+        return F.pmod(unused, F.lit(n_words))
 
     def bits(hashed: Column) -> Column:
         places = (F.shiftright(hashed, 6 * i).bitwiseAND(63) for i in range(FILTER_BITS_PER_KEY))

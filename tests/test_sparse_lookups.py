@@ -101,3 +101,21 @@ def test_the_only_claim_of_a_physician_pair_stays_in_place(spark):
         found = features.pair_concentration(claims)
         assert rows_shuffled(found) < ROWS / 4
         assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("size", [ROWS, 25 * ROWS])
+def test_a_filter_stays_as_selective_when_its_keys_multiply(spark, size):
+    rows = spark.range(size).selectExpr("id - int(id % 10 = 1) AS key")
+    with broadcasts_up_to(spark, "512"):
+        assert 0.2 * size <= joins.possible_repeats(rows, ["key"]).count() < 0.22 * size
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_filter_at_its_size_limit_fills_up_but_loses_no_row(spark, how):
+    rows = spark.range(ROWS).selectExpr("nullif(id % 1500, 7) AS key", "id")
+    lookup = spark.range(400).selectExpr("nullif(id % 300 * 7, 7) AS key", "id AS value")
+    one_word = {"spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "64"}
+    with broadcasts_up_to(spark, "16"), temporary_settings(spark, one_word):
+        joined = joins.join_sparse(rows, lookup, ["key"], how)
+        assert rows_shuffled(joined) > ROWS
+        assert bag(joined) == bag(rows.join(lookup, "key", how))
