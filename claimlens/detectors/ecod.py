@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.detectors.training import Point, Settings, TrainingSet
-from claimlens.operators.joins import broadcast_limit, join_lookup, join_shuffled, store_if_large
+from claimlens.operators.joins import (
+    DRAW,
+    broadcast_limit,
+    join_lookup,
+    join_shuffled,
+    store_if_large,
+)
 from claimlens.operators.ranking import with_running_totals
 from claimlens.scratch import materialize
 
@@ -28,6 +34,9 @@ BANDS_PER_UNIT = 1000
 # The memory that a value and its term take in a broadcast hash table.
 BYTES_PER_VALUE = 64
 
+# In a join key, this stands for any value that is broadcast. The model's own values are finite.
+NOT_RARE = float("inf")
+
 
 @dataclass(frozen=True)
 class Ecod:
@@ -129,15 +138,23 @@ class Ecod:
 
         if cuts:
             tried, rare_keys = with_common(rows, cuts), [keys[i] for i in cuts]
-            missed = (f"isnotnull({keys[i]}) AND isnull(_{wanted[0]}{i})" for i in cuts)
-            is_rare = F.expr(" OR ".join(missed))
-            rare = tried.where(is_rare).drop(*(f"_{name}{i}" for name in wanted for i in cuts))
-            # Only the values travel from lookup to lookup; the claims meet them at the end.
+            missed = {keys[i]: f"isnotnull({keys[i]}) AND isnull(_{wanted[0]}{i})" for i in cuts}
+            is_rare = F.expr(" OR ".join(missed.values()))
+            masked = {key: F.when(F.expr(missed[key]), F.col(key)) for key in rare_keys}
+            rare = tried.where(is_rare).withColumns(masked).select(*rows.columns, *rare_keys)
+            # Only rare values travel from lookup to lookup; the claims meet them at the end.
             found = rare.groupBy(*rare_keys).agg(F.count("*").alias("_claims"))
-            for i in cuts:
-                found = join_shuffled(found, tables[i], [keys[i]], weight="asked")
-            rare = join_lookup(rare, found, rare_keys, weight="_claims").drop(*rare_keys)
+            for i, cut in cuts.items():
+                names = {f"_{name}{i}": f"_rare_{name}{i}" for name in wanted}
+                lookup = tables[i].where(F.col("asked") < cut).withColumnsRenamed(names)
+                drawn = found.withColumn(DRAW, F.hash(*rare_keys))
+                found = join_shuffled(drawn, lookup, [keys[i]], weight="asked").drop(DRAW)
+            rare, found = (table.fillna(NOT_RARE, rare_keys) for table in (rare, found))
+            rare = with_common(join_lookup(rare, found, rare_keys, weight="_claims"), cuts)
+            split = [f"_{name}{i}" for name in wanted for i in cuts]
+            either = {name: F.coalesce(name, f"_rare{name}") for name in split}
             in_place = tried.where(~is_rare).drop(*rare_keys)
+            rare = rare.withColumns(either).select(in_place.columns)
             rows = in_place.unionByName(materialize(rare) if reread else rare)
         return with_common(rows, (i for i in range(len(point)) if i not in cuts)).drop(*keys)
 
