@@ -289,6 +289,12 @@ def feature_columns(claims: DataFrame, keep: Sequence[str] = (S.ROW_ID,)) -> lis
     return [*keys, *S.CONTEXT_COLUMNS, *S.FEATURES, *labels]
 
 
+def claim_context(claims: DataFrame) -> DataFrame:
+    """Each claim's ``row_id`` and its context, as the feature table shows them."""
+    context = null_non_finite(claims.select(S.ROW_ID, *S.CONTEXT_COLUMNS))
+    return fill_null_keys(context, S.present_columns(context, (*S.HISTORY, *S.PAIR)))
+
+
 def claim_features(
     claims: DataFrame, keep: Sequence[str] = (S.ROW_ID,), exclude_drgs: Sequence[str] = ()
 ) -> DataFrame:

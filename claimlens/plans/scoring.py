@@ -1,5 +1,6 @@
 """Scoring claims with the four detectors, and listing those that enough of them flag."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from claimlens.detectors.storage import load_ensemble, save_ensemble
 from claimlens.detectors.training import Settings
 from claimlens.operators.distributions import score_density, score_histogram, score_ranges
 from claimlens.operators.evaluation import recall_by_pattern
-from claimlens.operators.features import claim_features
+from claimlens.operators.features import claim_context, claim_features
+from claimlens.operators.joins import join_sparse
 from claimlens.operators.referrals import (
     MIN_VOTES,
     agreement_distribution,
     flags_per_model,
+    is_referred,
     referrals,
 )
 from claimlens.operators.rings import physician_ring_groups, with_ring_size
@@ -73,6 +76,22 @@ def _store_distributions(results: DataFrame, folder: str) -> None:
     )
 
 
+def referred_claims(claims: DataFrame, exclude_drgs: Sequence[str] = ()) -> DataFrame:
+    """Score all typed claims, and return the referred ones with context, features and scores.
+
+    Few claims are referred, so their context is fetched by ``row_id`` afterwards. Only if an id
+    fails to name one claim is the context of all claims carried through the scoring.
+    """
+    features = claim_features(claims, exclude_drgs=exclude_drgs).drop(*S.LABELS)
+    scored = score_claims(features.select(S.ROW_ID, *S.FEATURES))
+    referred = materialize(scored.where(is_referred()))
+    found = materialize(join_sparse(claim_context(claims), referred, [S.ROW_ID], "inner"))
+    n_referred, n_with_id = referred.agg(F.count("*"), F.count(S.ROW_ID)).first()
+    if found.count() == n_referred == n_with_id:
+        return found
+    return score_claims(features).where(is_referred())
+
+
 def run_referrals(results: DataFrame, output: Place, min_votes: int = MIN_VOTES) -> DataFrame:
     """Store and return the investigators' list, with the claims of most votes first."""
     referred = referrals(results, min_votes)

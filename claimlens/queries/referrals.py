@@ -7,7 +7,7 @@ from claimlens.detectors.ensemble import score_claims
 from claimlens.operators import referrals
 from claimlens.operators.features import claim_features
 from claimlens.plans.rescreening import run_rescreening
-from claimlens.plans.scoring import run_referrals
+from claimlens.plans.scoring import referred_claims, run_referrals
 from claimlens.plans.screening import Screening
 from claimlens.queries import tables
 from claimlens.scratch import scratch_path
@@ -65,7 +65,7 @@ def referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_list_assigned_drgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return that list without the inflated z-scores of claims that have no real DRG."""
     claims = tables.labelled_claims(spark, data_dir)
-    results = score_claims(claim_features(claims, exclude_drgs=S.UNGROUPED_DRGS))
+    results = referred_claims(claims, exclude_drgs=S.UNGROUPED_DRGS)
     return run_referrals(results, scratch_path(spark, "referrals.csv"))
 
 
