@@ -58,7 +58,7 @@ def rescreen_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the claims that at least three detectors flag, with their evidence."""
-    results = scored_claims(spark, data_dir, *S.CONTEXT_COLUMNS)
+    results = referred_claims(tables.labelled_claims(spark, data_dir))
     return run_referrals(results, scratch_path(spark, "referrals.csv"))
 
 
