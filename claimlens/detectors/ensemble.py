@@ -97,11 +97,18 @@ def model_agreement(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn(S.VOTES, sum(map(F.col, flags), F.lit(0)))
 
 
-def score_claims(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Add all four scores and flags, and the votes, to a feature table."""
+def score_claims(
+    features: DataFrame, settings: Settings = Settings(), drop: Sequence[str] = ()
+) -> DataFrame:
+    """Add all four scores and flags, and the votes, to a feature table.
+
+    The detectors see the columns in ``drop``, but those are not stored again nor returned.
+    """
     raw_scores = ParquetFiles(scratch_path(features.sparkSession, "scores"))
     with scratch_scope(features.sparkSession):
-        _, flagged = fit_ensemble(features, settings, store=raw_scores.replace)
+        _, flagged = fit_ensemble(
+            features, settings, store=lambda scored: raw_scores.replace(scored.drop(*drop))
+        )
     return model_agreement(flagged)
 
 

@@ -14,11 +14,20 @@ from claimlens.scratch import scratch_path
 from claimlens.sources.locations import locate
 
 
-def scored_claims(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
-    """The labelled claims' ids, ``carried`` columns, features, scores, flags and votes."""
+def _inputs(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     claims = tables.labelled_claims(spark, data_dir)
     features = claim_features(claims, keep=(S.ROW_ID, S.START_DATE))
-    return score_claims(features.select(S.ROW_ID, *carried, *S.FEATURES))
+    return features.select(S.ROW_ID, *carried, *S.FEATURES)
+
+
+def scored_claims(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
+    """The labelled claims' ids, ``carried`` columns, features, scores, flags and votes."""
+    return score_claims(_inputs(spark, data_dir, *carried))
+
+
+def claim_verdicts(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
+    """``scored_claims`` without the ids and features, which no summary reads."""
+    return score_claims(_inputs(spark, data_dir, *carried), drop=(S.ROW_ID, *S.FEATURES))
 
 
 def raw_claims_to_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +80,7 @@ def referral_list_assigned_drgs(spark: SparkSession, data_dir: str) -> DataFrame
 
 def provider_referral_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank providers by their referred claims, to decide whom to review first."""
-    results = scored_claims(spark, data_dir, S.PROVIDER, S.PAYMENT)
+    results = claim_verdicts(spark, data_dir, S.PROVIDER, S.PAYMENT)
     return referrals.provider_referral_ranking(results)
 
 

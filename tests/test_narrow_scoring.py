@@ -62,3 +62,15 @@ def test_only_referred_claims_are_stored_with_their_context(spark, sample_dir, q
     with columns_beside_scores() as stored:
         assert not query(spark, sample_dir).isEmpty()
     assert stored == {S.ROW_ID, *S.FEATURES}
+
+
+@pytest.mark.parametrize(
+    ("query", "read"),
+    [
+        (referrals.provider_referral_ranking, [S.PROVIDER, S.PAYMENT]),
+    ],
+)
+def test_a_summary_stores_only_what_it_reads_with_the_scores(spark, sample_dir, query, read):
+    with columns_beside_scores() as stored:
+        assert not query(spark, sample_dir).isEmpty()
+    assert stored == set(read)
