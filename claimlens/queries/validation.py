@@ -11,7 +11,7 @@ from claimlens.plans.charts import run_charts
 from claimlens.plans.validation import run_validation
 from claimlens.queries import tables
 from claimlens.queries.features import labelled_features
-from claimlens.queries.referrals import scored_claims
+from claimlens.queries.referrals import claim_verdicts, scored_claims
 from claimlens.scratch import scratch_path
 
 # Claims from this start date on are held out when the referral rule is tuned.
@@ -21,7 +21,7 @@ TEST_PERIOD_START = datetime.date(2010, 1, 1)
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation job: each detector and vote threshold against the labels."""
     output = scratch_path(spark, "validation.csv")
-    results = scored_claims(spark, data_dir, *S.LABELS)
+    results = claim_verdicts(spark, data_dir, *S.LABELS)
     return run_validation(spark, results, output).drop("n_flagged")
 
 

@@ -11,7 +11,7 @@ from claimlens.detectors import ensemble
 from claimlens.operators.features import claim_features
 from claimlens.operators.referrals import is_referred
 from claimlens.plans.scoring import referred_claims
-from claimlens.queries import referrals, tables
+from claimlens.queries import referrals, tables, validation
 from claimlens.sources.locations import ParquetFiles
 from tests.support import assert_same_rows
 
@@ -68,6 +68,7 @@ def test_only_referred_claims_are_stored_with_their_context(spark, sample_dir, q
     ("query", "read"),
     [
         (referrals.provider_referral_ranking, [S.PROVIDER, S.PAYMENT]),
+        (validation.validation_report, S.LABELS),
     ],
 )
 def test_a_summary_stores_only_what_it_reads_with_the_scores(spark, sample_dir, query, read):
