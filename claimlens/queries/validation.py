@@ -36,7 +36,7 @@ def chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which planted patterns the referral rule finds and which it misses."""
-    return evaluation.recall_by_pattern(scored_claims(spark, data_dir, *S.LABELS))
+    return evaluation.recall_by_pattern(claim_verdicts(spark, data_dir, *S.LABELS))
 
 
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
