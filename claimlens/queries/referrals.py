@@ -87,7 +87,7 @@ def provider_referral_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def referred_patient_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the whole history of every patient with a referred claim, as a case file."""
     claims = tables.labelled_claims(spark, data_dir)
-    return referrals.referred_patient_histories(claims, scored_claims(spark, data_dir, S.PATIENT))
+    return referrals.referred_patient_histories(claims, referred_claims(claims))
 
 
 def flags_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
