@@ -41,7 +41,7 @@ def recall_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how precision, recall and review load trade off as more detectors must agree."""
-    sweep = evaluation.threshold_sweep(scored_claims(spark, data_dir, S.LABEL))
+    sweep = evaluation.threshold_sweep(claim_verdicts(spark, data_dir, S.LABEL))
     return evaluation.validation_curve(sweep).drop("fp", "fn")
 
 
