@@ -63,5 +63,5 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_referral_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the flag percentile and vote threshold on earlier claims and test them on later."""
-    results = scored_claims(spark, data_dir, S.START_DATE, S.LABEL)
+    results = claim_verdicts(spark, data_dir, S.START_DATE, S.LABEL)
     return evaluation.tune_referral_rule(results, TEST_PERIOD_START)

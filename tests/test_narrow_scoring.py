@@ -73,6 +73,7 @@ def test_only_referred_claims_are_stored_with_their_context(spark, sample_dir, q
         (validation.recall_by_pattern, S.LABELS),
         (validation.chart_tables, S.LABELS),
         (validation.validation_curve, [S.LABEL]),
+        (validation.tune_referral_rule, [S.START_DATE, S.LABEL]),
     ],
 )
 def test_a_summary_stores_only_what_it_reads_with_the_scores(spark, sample_dir, query, read):
