refresh_features_incrementally: compute each delivery once

Symptom: A refresh read its source up to seven times per delivery and repeated the duplicate recount's join and window.
Evidence: On 1 million claims in three deliveries it read 42.9 million rows in 75 scans and 173 stages; 21 of the scans were of the source.
Fix: Store the delivery's claims first and build all summaries from that copy; narrow the history once, and not at all for a first delivery. A stop halfway now shows as tables at different batches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1449 -> 863 s, shuffle 7.12 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 4.71 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5358 -> 3667 s, shuffle 50.36 -> 27.28 GB, spill 0.00 -> 0.00 GB, read 46.30 -> 33.55 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1434 -> 897 s, shuffle 7.08 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 4.67 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -18,7 +18,7 @@ from claimlens.session import concurrently, spread
 from claimlens.sources.batches import BatchTable, add_up, keep_latest
 from claimlens.sources.exports import read_export
 from claimlens.sources.locations import Place, locate
-from claimlens.streaming.known_claims import rows_near
+from claimlens.streaming.known_claims import on_days_near, rows_near
 
 # With ``row_id``, the number of the delivery that brought it names one version of a claim.
 DELIVERY = "delivery"
@@ -81,18 +81,24 @@ class FeatureTable:
         before the table can be read or take another. The first delivery decides whether the table
         has labels; where a later one lacks them, they are null.
         """
-        if self._claims.has(number):
+        reached = self._last_batches()
+        if self._claims.has(number) and number <= min(reached):
             return
-        if number != self._replaced.last_batch():
+        if number != max(reached):
             self._require_whole()
         S.require_columns(delivery, (S.ROW_ID, *features.INPUT_COLUMNS), "the delivery")
         columns = (S.ROW_ID, *features.INPUT_COLUMNS, *S.present_columns(delivery, S.LABELS))
         added = delivery.select(*columns, F.lit(number).cast("long").alias(DELIVERY))
         with scratch_scope(self._spark):
-            earlier = self._current_claims() if self._claims.last_batch() >= 0 else added.limit(0)
+            is_first = min(reached) < 0
+            stored = added.limit(0) if is_first else self._current_claims()
+            # An attempt that stopped halfway may have left this delivery's own claims.
+            earlier = stored.where(F.col(DELIVERY) != number)
             widened = added.unionByName(earlier.limit(0), allowMissingColumns=True)
-            added = widened.select(*earlier.columns)
-            removed = self._replaced.append(number, _with_ids_of(earlier, added))
+            # Every later step reads the stored claims, so the delivery is computed only here.
+            added = self._claims.append(number, widened.select(*earlier.columns))
+            again = earlier if is_first else _with_ids_of(earlier, added)
+            removed = self._replaced.append(number, again)
             change = partial(_count_change, added, removed)
             current = _without(earlier, removed).unionByName(added)
             concurrently(
@@ -100,9 +106,10 @@ class FeatureTable:
                 lambda: self._peers.replace(number, features.drg_peer_profile(current)),
                 lambda: self._pairs.append(number, change(features.pair_counts)),
                 lambda: self._provider_days.append(number, change(features.provider_day_counts)),
-                lambda: self._recount_duplicates(number, change(features.history_day_counts)),
+                lambda: self._recount_duplicates(
+                    number, change(features.history_day_counts), is_first
+                ),
             )
-            self._claims.append(number, added)
 
     def read(self) -> DataFrame:
         """The features of all claims delivered so far."""
@@ -121,26 +128,37 @@ class FeatureTable:
     def _current_claims(self) -> DataFrame:
         return _without(self._claims.read(), self._replaced.read())
 
+    def _last_batches(self) -> set[int]:
+        summaries = (self._peers, self._pairs, self._provider_days, self._duplicates)
+        return {table.last_batch() for table in (self._claims, self._replaced, *summaries)}
+
     def _require_whole(self) -> None:
-        """Replaced claims are stored first and new ones last, so a stop shows between the two."""
-        if (number := self._replaced.last_batch()) != self._claims.last_batch():
-            raise RuntimeError(f"delivery {number} stopped halfway; apply it again")
+        """A delivery adds a batch to every table, so a stop leaves some of them behind."""
+        if len(reached := self._last_batches()) > 1:
+            raise RuntimeError(f"delivery {max(reached)} stopped halfway; apply it again")
 
-    def _recount_duplicates(self, number: int, change: DataFrame) -> None:
+    def _recount_duplicates(self, number: int, change: DataFrame, is_first: bool) -> None:
         touched = self._history_days.append(number, change)
-
-        def near(days: int, rows: DataFrame) -> DataFrame:
-            return rows_near(rows, touched, S.HISTORY, days).drop("days_away")
-
-        # A count can change up to `days` from a changed claim, and depends on `days` beyond that.
-        days = features.DUPLICATE_DAYS
-        nearby = self._history_days.read(partial(near, 2 * days))
-        recounted = near(days, features.count_duplicates(nearby))
+        recounted = features.count_duplicates(touched) if is_first else self._count_near(touched)
         # A day without duplicates needs a row only if it may have lost them.
         if touched.where(F.col(features.N_ROWS) < 0).isEmpty():
             recounted = recounted.where(F.col(S.DUPLICATES) > 0)
         self._duplicates.append(number, recounted)
 
+    def _count_near(self, touched: DataFrame) -> DataFrame:
+        """The duplicate counts of the stored days that the ``touched`` days can have changed."""
+        # A count can change up to `days` from a changed claim, and depends on `days` beyond that.
+        days = features.DUPLICATE_DAYS
+
+        def near(rows: DataFrame) -> DataFrame:
+            # The table's merge adds up every column, so the mark has to be a number.
+            in_reach = (F.col("days_away") <= days).cast("int")
+            nearby = rows_near(rows, touched, S.HISTORY, 2 * days)
+            return nearby.withColumn("_in_reach", in_reach).drop("days_away")
+
+        counted = features.count_duplicates(self._history_days.read(near))
+        return on_days_near(counted.where("_in_reach > 0").drop("_in_reach"), touched, days)
+
 
 def _with_ids_of(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The stored claims that come again. The range of ids lets the scan skip other files."""

@@ -19,7 +19,8 @@ from claimlens.operators.scaling import standardize
 from claimlens.operators.stays import OPEN_ELSEWHERE, overlapping_stays
 from claimlens.plans.features import FeatureTable
 from claimlens.queries.tables import labelled_claims
-from tests.support import assert_same_rows, bag, day, typed_claims, values
+from claimlens.sources.batches import BatchTable
+from tests.support import assert_same_rows, bag, day, recorded_tables, typed_claims, values
 
 
 def test_zscores_are_zero_without_two_different_peers(spark):
@@ -144,6 +145,64 @@ def test_a_delivery_that_stopped_halfway_is_applied_once(spark, tmp_path, monkey
     assert_same_rows(restarted.read(), features.claim_features(claims))
 
 
+@pytest.mark.parametrize("number, stopped", [(0, "replaced"), (0, "peers"), (1, "duplicates")])
+def test_a_stop_after_the_claims_are_stored_counts_none_twice(
+    spark, tmp_path, monkeypatch, number, stopped
+):
+    claims = typed_claims(
+        spark, clm_from_dt=[day(0), day(1), day(2)], clm_pmt_amt=[1, 2, 6], clm_drg_cd="1"
+    )
+    table, write = FeatureTable(spark, str(tmp_path)), BatchTable._write
+
+    def write_others(batches, *args):
+        return 1 / 0 if batches.folder.endswith(stopped) else write(batches, *args)
+
+    if number:
+        table.merge(0, claims.where("row_id < 2"))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(BatchTable, "_write", write_others)
+        table.merge(number, claims)
+
+    restarted = FeatureTable(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match=f"delivery {number} stopped halfway"):
+        restarted.read()
+    restarted.merge(number, claims)
+    assert_same_rows(restarted.read(), features.claim_features(claims))
+
+
+def test_each_delivery_is_computed_once_also_with_repeated_ids_and_null_keys(spark, tmp_path):
+    claims = typed_claims(
+        spark,
+        row_id=[0, 0, 1, 2, 2, 3],
+        desynpuf_id=[None, None, "P", None, None, "P"],
+        clm_from_dt=[day(0), day(0), None, day(5), day(6), day(0)],
+    )
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(row_id):
+        computed.add(1)
+        return row_id
+
+    table = FeatureTable(spark, str(tmp_path))
+    for number, ids in ((0, "row_id < 2"), (1, "row_id >= 2"), (1, "row_id >= 2")):
+        table.merge(number, claims.where(ids).withColumn(S.ROW_ID, counted(S.ROW_ID)))
+    assert computed.value == 6
+    assert bag(table.read()) == bag(features.claim_features(claims))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_the_touched_histories_are_listed_once_and_only_for_later_deliveries(spark, tmp_path):
+    claims = typed_claims(spark, clm_from_dt=[day(n) for n in (9, 10, 14, 20, 30, 0, 40)])
+    table = FeatureTable(spark, str(tmp_path))
+    with recorded_tables() as stored:
+        table.merge(0, claims.where("row_id < 5"))
+        assert not stored
+        table.merge(1, claims.where("row_id >= 5"))
+        assert len(stored) == 1
+    assert values(table.read(), S.DUPLICATES) == [2, 2, 2, 0, 0, 0, 0]
+
+
 def test_a_transfer_on_the_day_of_discharge_is_no_overlap(spark):
     stays = [("A", 0, 9), ("A", 2, 3), ("B", 2, None), ("B", 9, 12), ("C", 9, 8), (None, 1, 30)]
     providers, starts, ends = map(list, zip(*stays))
