@@ -10,9 +10,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens import schema as S
 from claimlens.detectors.training import Point, Settings, TrainingSet
 from claimlens.operators.joins import (
     DRAW,
@@ -80,22 +81,26 @@ class Ecod:
         looked_up = self._look_up(rows, point, ["term"], reread)
         return looked_up.withColumn(output, F.expr(" + ".join(terms))).drop(*terms)
 
-    def explain(self, rows: DataFrame, point: Point, names: Sequence[str]) -> DataFrame:
-        """Add to stored rows the feature of largest term, the first on ties, and its tail."""
-        candidates = (
-            F.struct(
-                F.col(f"_term{feature}").alias("top_term"),
-                F.lit(-feature).alias("precedence"),
-                F.lit(name).alias("top_feature"),
-                F.col(f"_tail{feature}").alias("tail"),
-            )
-            for feature, name in enumerate(names)
-        )
-        return (
-            self._look_up(rows, point, ["term", "tail"])
-            .withColumn("_top", F.array_max(F.array(*candidates)))
-            .select(*rows.columns, "_top.top_feature", "_top.tail", "_top.top_term")
+    def explain(
+        self, rows: DataFrame, point: Point, names: Sequence[str], key: str = S.ROW_ID
+    ) -> DataFrame:
+        """Add to stored rows the feature of largest term, the first on ties, and its tail.
+
+        ``key`` must tell the rows apart. All their values meet the model in a single join, which
+        suits a small share of the claims better than a lookup per feature.
+        """
+        values = rows.select(key, F.posexplode(F.array(*point)).alias("feature", "value"))
+        counts = join_shuffled(values, self.counts.drop("asked"), ["feature", "value"], "inner")
+        by_term = Window.partitionBy(key).orderBy(F.desc("term"), "feature")
+        name = F.lit(list(names))[F.col("feature")]
+        reasons = (
+            replace(self, counts=counts)
+            ._terms()
+            .withColumn("_place", F.row_number().over(by_term))
+            .where("_place = 1")
+            .select(key, name.alias("top_feature"), "tail", F.col("term").alias("top_term"))
         )
+        return rows.join(reasons, key, "left").select(*rows.columns, *reasons.drop(key).columns)
 
     def _terms(self) -> DataFrame:
         """Each value's rarer ``tail``, and minus the log of that tail's share as its ``term``."""

@@ -9,6 +9,7 @@ from claimlens import schema as S
 from claimlens.detectors.ensemble import fit_ensemble
 from claimlens.detectors.kmeans import KMeans
 from claimlens.detectors.training import Settings, TrainingSet
+from claimlens.scratch import materialize
 
 
 def _with_nulls(rows: DataFrame, **types: str) -> DataFrame:
@@ -52,7 +53,10 @@ def ecod_flag_reasons(features: DataFrame, settings: Settings = Settings()) -> D
     ensemble, scored = fit_ensemble(features, replace(settings, exact_tails=True), ["ecod"])
     flagged = scored.where(F.col(S.FLAGS["ecod"]) == 1)
     if ensemble.models:
-        explained = ensemble.models["ecod"].explain(flagged, settings.point(), settings.features)
+        # Row ids may be missing or repeated; these numbers are not, and are fixed once stored.
+        numbered = materialize(flagged.withColumn("_claim", F.monotonically_increasing_id()))
+        model, point = ensemble.models["ecod"], settings.point()
+        explained = model.explain(numbered, point, settings.features, key="_claim").drop("_claim")
     else:
         explained = _with_nulls(flagged, top_feature="string", tail="string", top_term="double")
     return explained.withColumn("top_share", F.col("top_term") / F.col(S.SCORES["ecod"]))

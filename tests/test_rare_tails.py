@@ -2,13 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from numpy.testing import assert_allclose
 
 from claimlens import schema as S
+from claimlens.detectors import single
 from claimlens.detectors.ecod import Ecod
 from claimlens.detectors.training import Settings, TrainingSet
 from tests import brute_force
-from tests.support import assert_same_rows, broadcasts_up_to, recorded_tables, values
+from tests.support import assert_same_rows, bag, broadcasts_up_to, recorded_tables, values
 
 
 def test_claims_that_differ_only_in_common_values_share_one_lookup(spark):
@@ -26,3 +28,25 @@ def test_claims_that_differ_only_in_common_values_share_one_lookup(spark):
         assert_same_rows(model.explain(claims.table, two.point(), two.features), reasons)
     assert_allclose(scores, brute_force.ecod_scores(points, points))
     assert max(map(len, stored)) == 99 + 100
+
+
+def test_reasons_read_the_model_once_however_many_features_it_has(spark):
+    settings = Settings(features=["x", "y", "z"], logged=[])
+    rows = spark.range(50).selectExpr("id AS row_id", "id * id AS x", "id % 7 AS y", "id % 3 AS z")
+    claims = TrainingSet(rows, settings)
+    model = Ecod.fit(claims, settings)
+    reasons = model.explain(claims.table, settings.point(), settings.features)
+    assert reasons._jdf.queryExecution().optimizedPlan().toString().count("Relation [feature") == 1
+
+
+@pytest.mark.parametrize("row_id", [7, None])
+def test_copies_each_get_their_reason_whatever_their_ids(spark, row_id):
+    points = [(1.0, 1.0)] * 96 + [(9.0, 9.0)] * 2 + [(1.0, -5.0), (0.0, 1.0), (None, 99.0)]
+    rows = spark.createDataFrame([(row_id, *p) for p in points], "row_id long, x double, y double")
+    reasons = single.ecod_flag_reasons(rows, Settings(features=["x", "y"], logged=[]))
+    assert bag(reasons, S.ROW_ID, "x", "top_feature", "tail") == {
+        (row_id, 9.0, "x", "high"): 2,
+        (row_id, 1.0, "y", "low"): 1,
+        (row_id, 0.0, "x", "low"): 1,
+    }
+    assert "_claim" not in reasons.columns
