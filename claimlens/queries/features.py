@@ -32,7 +32,7 @@ def claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_claims_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw claims, hand them over as CSV without a header, and run the feature job."""
     export = CsvFiles(scratch_path(spark, "export.csv"), header=False)
-    export.replace(export_claims(tables.raw_claims(spark, data_dir)))
+    export = export.hand_over(export_claims(tables.raw_claims(spark, data_dir)))
     return run_features(spark, export, scratch_path(spark, "features.csv"))
 
 

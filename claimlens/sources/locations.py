@@ -3,10 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -137,6 +139,17 @@ class CsvFiles(Location):
         reader = rows.sparkSession.read.options(**CSV_DIALECT, multiLine=True, lineSep="\n")
         return self._parse(reader, rows.schema)
 
+    def hand_over(self, rows: DataFrame) -> "CsvFiles":
+        """``replace`` the table, and return its location with ``multi_line`` settled.
+
+        Line breaks are noticed as the rows are written, so the reader need not scan for them.
+        """
+        texts = (rows[name] for name, kind in rows.dtypes if kind == "string")
+        breaks = (text.contains(end) for text in texts for end in "\r\n")
+        broken_rows, written = F.count_if(reduce(or_, breaks, F.lit(False))), Observation()
+        self.replace(rows.observe(written, broken_rows.alias("broken_rows")))
+        return CsvFiles(self.path, self.header, multi_line=written.get["broken_rows"] > 0)
+
     def exists(self, spark: SparkSession) -> bool:
         return files.exists(spark, self.path)
 
